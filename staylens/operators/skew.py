@@ -1,0 +1,79 @@
+"""Orderings and percentiles that stay spread out when one key holds much of the data."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from staylens.operators.shaping import join_on_labels
+from staylens.sources.scratch import materialize
+
+
+def with_neighbour(
+    history: DataFrame,
+    clock: str,
+    value: str,
+    name: str,
+    tie_breakers: Sequence[str] = (),
+    backwards: bool = False,
+) -> DataFrame:
+    """Add, as `name`, the non-null `value` of the user's next row (previous, if `backwards`).
+
+    Rows are ordered within each of the user's days, so no task sorts a whole history. Only each
+    day's closing row goes on to a second window, where it finds the opening of the next day.
+    """
+    direction = F.desc if backwards else F.asc
+    in_day = Window.partitionBy("user_id", "_day").orderBy(*map(direction, (clock, *tie_breakers)))
+    across_days = Window.partitionBy("user_id").orderBy(direction("_day"))
+    linked = history.withColumn("_day", F.to_date(clock)).withColumns(
+        {
+            name: F.lead(value).over(in_day),
+            "_opening": F.first(value).over(in_day.rowsBetween(Window.unboundedPreceding, 0)),
+        }
+    )
+    closing = linked.where(F.col(name).isNull())
+    closing = closing.withColumn(name, F.lead("_opening").over(across_days))
+    return linked.where(F.col(name).isNotNull()).unionByName(closing).drop("_day", "_opening")
+
+
+def exact_percentiles(
+    rows: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    band_width: int = 4096,
+) -> DataFrame:
+    """Per group, `size` and the smallest whole `value` that each percent of rows doesn't exceed.
+
+    Counts per band of values locate each percentile, and only those bands are then ranked. No
+    task sees more than one row per band of a group, or more than `band_width` rows of a band.
+    """
+    band = F.floor(F.col(value) / band_width).alias("_band")
+    counts = materialize(rows.groupBy(*groups, band, value).agg(F.count("*").alias("_rows")))
+
+    group = Window.partitionBy(*groups)
+    bands = counts.groupBy(*groups, "_band").agg(F.sum("_rows").alias("_in_band"))
+    bands = bands.withColumns(
+        {
+            "_below": F.sum("_in_band").over(group.orderBy("_band")) - F.col("_in_band"),
+            "size": F.sum("_in_band").over(group),
+        }
+    )
+
+    def reaches(count: Column, percent: int) -> Column:
+        return count * 100 >= F.col("size") * percent
+
+    below, through = F.col("_below"), F.col("_below") + F.col("_in_band")
+    crossings = [reaches(through, p) & ~reaches(below, p) for p in percents.values()]
+    deciding = bands.where(F.array_contains(F.array(*crossings), True))
+
+    in_band = Window.partitionBy(*groups, "_band").orderBy(value)
+    ranked = join_on_labels(counts, deciding, [*groups, "_band"])
+    ranked = ranked.withColumn("_rank", below + F.sum("_rows").over(in_band))
+    return ranked.groupBy(*groups).agg(
+        F.max("size").alias("size"),
+        *[
+            F.min(F.when(reaches(F.col("_rank"), percent), F.col(value))).alias(name)
+            for name, percent in percents.items()
+        ],
+    )
