@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from staylens.functions.dates import month_of
 from staylens.functions.rates import or_zero
 from staylens.operators.engagement import engaged
+from staylens.operators.histories import with_neighbour
 from staylens.operators.shaping import join_on_labels, stack
-from staylens.operators.skew import with_neighbour
 from staylens.sources.lookup import Lookup
 from staylens.sources.scratch import materialize
 from staylens.vocabulary import DEFAULT, Vocabulary
@@ -48,11 +48,11 @@ def plan_history(users: DataFrame, updates: DataFrame) -> DataFrame:
     Periods are numbered within each day of changes and offset by the periods of earlier days, so
     an account that floods the feed is never ordered in one task.
     """
-    states = _plan_states(users, updates)
+    states, day = _plan_states(users, updates), F.to_date("changed_at")
     changes = materialize(
-        with_neighbour(states, "changed_at", "state", "before", backwards=True)
+        with_neighbour(states, day, ["changed_at"], "state", "before", backwards=True)
         .where(~F.col("state").eqNullSafe(F.col("before")))
-        .select("user_id", "changed_at", "state.*", F.to_date("changed_at").alias("day"))
+        .select("user_id", "changed_at", "state.*", day.alias("day"))
     )
     opens = ~F.col("is_deleted")
     days = changes.groupBy("user_id", "day").agg(

@@ -14,8 +14,8 @@ from staylens.functions.dates import month_of, time_literal, whole_seconds
 from staylens.functions.event_types import earliest, ever, flag, is_type, latest
 from staylens.functions.rates import or_zero, ratio
 from staylens.operators.engagement import end_of_log, identified
+from staylens.operators.percentiles import exact_percentiles
 from staylens.operators.shaping import stack, with_subtotals
-from staylens.operators.skew import exact_percentiles
 from staylens.sources.lookup import Lookup
 from staylens.vocabulary import DEFAULT, KEY_ACTION, SEGMENTS, Vocabulary
 
@@ -181,12 +181,16 @@ def configured_funnels(events: DataFrame, definitions: DataFrame) -> DataFrame:
     null. `cumulative_users` have reached the stage and every stage before it.
     """
     funnel = Window.partitionBy("funnel_name").orderBy("stage_order")
-    rules = definitions.withColumn("place", F.dense_rank().over(funnel))
-    rules = rules.withColumnRenamed("feature", "needed_feature")
-    fits = F.col("needed_feature").isNull() | (F.col("needed_feature") == F.col("feature"))
-    actions = events.where(F.col("user_id").isNotNull())
-    actions = actions.select("user_id", "event_type", "feature").distinct()
-    reached = actions.join(rules, "event_type").where(fits)
+    placed = definitions.withColumn("place", F.dense_rank().over(funnel))
+    rules = Lookup(placed.withColumnRenamed("feature", "needed_feature"))
+
+    # Features that no rule names are all alike, so the definitions bound the rows of any user.
+    named = definitions.select("event_type", "feature", F.col("feature").alias("named_feature"))
+    actions = Lookup(named.distinct()).join_to(events, ["event_type", "feature"])
+    actions = actions.where(F.col("user_id").isNotNull())
+    actions = actions.select("user_id", "event_type", "named_feature").distinct()
+    fits = F.col("needed_feature").isNull() | (F.col("needed_feature") == F.col("named_feature"))
+    reached = rules.join_to(actions.repartition("user_id"), ["event_type"], "inner").where(fits)
 
     # A user has skipped no stage as long as their own count of stages keeps up with the funnel's.
     own_progress = Window.partitionBy("user_id", "funnel_name").orderBy("place")
@@ -197,7 +201,7 @@ def configured_funnels(events: DataFrame, definitions: DataFrame) -> DataFrame:
         .groupBy("funnel_name", "place")
         .agg(F.count("*").alias("users"), F.count_if("unbroken").alias("cumulative_users"))
     )
-    stages = rules.select("funnel_name", "place", "stage_order").distinct()
+    stages = rules.rows.select("funnel_name", "place", "stage_order").distinct()
     conversion = ratio("cumulative_users", F.first("users").over(funnel))
     return (
         stages.join(counts, ["funnel_name", "place"], "left")

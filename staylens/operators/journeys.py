@@ -9,16 +9,18 @@ from staylens.functions.dates import time_literal
 from staylens.functions.event_types import ever, is_type, type_at, type_position
 from staylens.functions.rates import ratio
 from staylens.operators.engagement import engaged, identified
+from staylens.operators.histories import Histories, split_histories, with_next_step
 from staylens.operators.sessions import SESSION_GAP
-from staylens.operators.skew import with_neighbour
+from staylens.operators.shaping import stack
 from staylens.sources.lookup import Lookup
 from staylens.sources.scratch import materialize
 from staylens.vocabulary import DEFAULT, Vocabulary
 
 
-def _distinct_steps(events: DataFrame, types: tuple[str, ...]) -> DataFrame:
-    steps = identified(events).where(is_type(*types))
-    return steps.select("user_id", "event_time", type_position(types).alias("step")).distinct()
+def _distinct_steps(events: DataFrame, types: tuple[str, ...]) -> Histories:
+    rows = identified(events).where(is_type(*types))
+    steps = rows.select("user_id", "event_time", type_position(types).alias("step"))
+    return split_histories(steps, events)
 
 
 def first_session_paths(
@@ -29,15 +31,17 @@ def first_session_paths(
 ) -> DataFrame:
     """The opening event types of first sessions, and how often each path leads to a key action.
 
-    Spark keeps only a user's first `length` steps on each side of the window's shuffle.
+    Spark passes on only the first `length` steps of a flooding account from each partition.
     """
     types = tuple(sorted(vocabulary.engagement))
     order = Window.partitionBy("user_id").orderBy("event_time", "step")
     after_pause = F.col("event_time") > F.lag("event_time").over(order) + F.lit(gap)
+    first_steps = [
+        history.withColumn("place", F.row_number().over(order)).where(F.col("place") <= length)
+        for history in _distinct_steps(events, types)
+    ]
     opening = (
-        _distinct_steps(events, types)
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= length)
+        stack(*first_steps)
         .withColumn("after_pause", after_pause)
         .withColumn("pauses", F.count_if("after_pause").over(order))
         .where(F.col("pauses") == 0)
@@ -59,9 +63,14 @@ def first_session_paths(
 def step_transitions(events: DataFrame, vocabulary: Vocabulary = DEFAULT) -> DataFrame:
     """Which event type follows which in users' histories, with 'end' after a user's last event."""
     types = vocabulary.known_types
-    moves = with_neighbour(_distinct_steps(events, types), "event_time", "step", "next", ["step"])
-    counts = moves.groupBy("step", "next").agg(
-        F.count("*").alias("transitions"), F.count_distinct("user_id").alias("users")
+    habits = [
+        moves.groupBy("user_id", "step", "next").count()
+        for moves in with_next_step(_distinct_steps(events, types), "step", "next")
+    ]
+    counts = (
+        stack(*habits)
+        .groupBy("step", "next")
+        .agg(F.sum("count").alias("transitions"), F.count("*").alias("users"))
     )
     leaving = F.sum("transitions").over(Window.partitionBy("step"))
     return counts.select(
@@ -124,9 +133,8 @@ def feature_moves(events: DataFrame, vocabulary: Vocabulary = DEFAULT) -> DataFr
         .join_to(named, ["user_id"])
         .where(~reaches_goal | (F.col("event_time") < F.col("goal_time")))
         .select("user_id", "event_time", "feature", reaches_goal.alias("reaches_goal"))
-        .distinct()
     )
-    moves = with_neighbour(steps, "event_time", "feature", "next_feature", ["feature"])
+    moves = stack(*with_next_step(split_histories(steps, events), "feature", "next_feature"))
     succeeds = F.col("next_feature").isNull() & F.col("reaches_goal")
     return moves.groupBy("feature", "next_feature").agg(
         F.count("*").alias("moves"), F.count_if(succeeds).alias("successes")

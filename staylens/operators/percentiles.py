@@ -1,4 +1,4 @@
-"""Orderings and percentiles that stay spread out when one key holds much of the data."""
+"""Exact percentiles that never gather or sort a whole group in one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,33 +9,6 @@ from staylens.operators.shaping import join_on_labels
 from staylens.sources.scratch import materialize
 
 
-def with_neighbour(
-    history: DataFrame,
-    clock: str,
-    value: str,
-    name: str,
-    tie_breakers: Sequence[str] = (),
-    backwards: bool = False,
-) -> DataFrame:
-    """Add, as `name`, the non-null `value` of the user's next row (previous, if `backwards`).
-
-    Rows are ordered within each of the user's days, so no task sorts a whole history. Only each
-    day's closing row goes on to a second window, where it finds the opening of the next day.
-    """
-    direction = F.desc if backwards else F.asc
-    in_day = Window.partitionBy("user_id", "_day").orderBy(*map(direction, (clock, *tie_breakers)))
-    across_days = Window.partitionBy("user_id").orderBy(direction("_day"))
-    linked = history.withColumn("_day", F.to_date(clock)).withColumns(
-        {
-            name: F.lead(value).over(in_day),
-            "_opening": F.first(value).over(in_day.rowsBetween(Window.unboundedPreceding, 0)),
-        }
-    )
-    closing = linked.where(F.col(name).isNull())
-    closing = closing.withColumn(name, F.lead("_opening").over(across_days))
-    return linked.where(F.col(name).isNotNull()).unionByName(closing).drop("_day", "_opening")
-
-
 def exact_percentiles(
     rows: DataFrame,
     groups: Sequence[str],

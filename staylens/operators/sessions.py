@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.dates import slot_of, whole_seconds
 from staylens.operators.engagement import engaged
+from staylens.operators.histories import hour_of, split_histories
 from staylens.vocabulary import DEFAULT, Vocabulary
 
 SESSION_GAP = timedelta(minutes=30)
@@ -40,36 +41,33 @@ def merge_spans(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     return runs.agg(F.max("ended_at").alias("ended_at"))
 
 
+def _summarise(visits: DataFrame, gap: timedelta) -> DataFrame:
+    sessions = _with_session_start(visits, gap, "user_id").groupBy("user_id", "started_at")
+    return sessions.agg(
+        F.max("ended_at").alias("ended_at"),
+        F.sum("events").alias("event_count"),
+        F.count_distinct("feature").alias("feature_count"),
+    )
+
+
 def user_sessions(
     events: DataFrame, gap: timedelta = SESSION_GAP, vocabulary: Vocabulary = DEFAULT
 ) -> DataFrame:
     """One row per session, with its distinct events and features. Sessions have no maximum length.
 
-    Events are ordered one user-day at a time and reduced to a row per visit and feature. Only
-    those rows meet in the user's own window, which joins the visits that run past midnight.
+    A flooding account is first reduced, hour by hour, to one row per visit and feature. Only those
+    rows meet in its own window, which joins the visits that run from one hour into the next.
     """
-    distinct = engaged(events, vocabulary).select("user_id", "event_time", "event_type", "feature")
-    moments = distinct.distinct().select(
-        "user_id",
-        "feature",
-        F.to_date("event_time").alias("day"),
-        F.col("event_time").alias("started_at"),
-        F.col("event_time").alias("ended_at"),
-    )
-    visits = (
-        _with_session_start(moments, gap, "user_id", "day")
-        .groupBy("user_id", "day", "started_at", "feature")
+    rows = engaged(events, vocabulary).select("user_id", "event_time", "event_type", "feature")
+    ordinary, flooding = split_histories(rows, events)
+    as_visit = {"started_at": F.col("event_time"), "ended_at": F.col("event_time"), "events": F.lit(1)}
+    hours = flooding.withColumns({**as_visit, "hour": hour_of("event_time")})
+    hourly = (
+        _with_session_start(hours, gap, "user_id", "hour")
+        .groupBy("user_id", "hour", "started_at", "feature")
         .agg(F.max("ended_at").alias("ended_at"), F.count("*").alias("events"))
     )
-    return (
-        _with_session_start(visits, gap, "user_id")
-        .groupBy("user_id", "started_at")
-        .agg(
-            F.max("ended_at").alias("ended_at"),
-            F.sum("events").alias("event_count"),
-            F.count_distinct("feature").alias("feature_count"),
-        )
-    )
+    return _summarise(ordinary.withColumns(as_visit), gap).union(_summarise(hourly, gap))
 
 
 def pauses(

@@ -5,11 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.dates import time_literal
 from staylens.functions.day_masks import mask_of
 from staylens.operators.engagement import engaged
+from staylens.operators.shaping import stack
 from staylens.sources import files, schemas
+from staylens.sources.deliveries import received_between
 from staylens.sources.monthly_table import MonthlyTable
+from staylens.sources.scratch import materialize
 from staylens.vocabulary import DEFAULT, Vocabulary
 
 _KEY = ("user_id", "activity_month")
@@ -48,23 +50,24 @@ class ActivityTable:
     def refresh(self, events: DataFrame, until: datetime | None = None) -> None:
         """Merge the rows that arrived since the last load, up to `until`, into their own months."""
         self._table.recover()
-        arrived = engaged(schemas.conform(events, schemas.RECEIVED_EVENTS, "events"), self._vocabulary)
+        events = schemas.conform(events, schemas.RECEIVED_EVENTS, "events")
         # The last loaded instant is read again: more rows may have been stamped with it since.
-        if (since := self.loaded_through) is not None:
-            arrived = arrived.where(F.col("received_at") >= time_literal(since))
-        if until is not None:
-            arrived = arrived.where(F.col("received_at") <= time_literal(until))
-        newest_by_month = dict(arrived.groupBy("activity_month").agg(F.max("received_at")).collect())
+        arrived = received_between(events, self.loaded_through, until)
+        delivery = materialize(
+            engaged(arrived, self._vocabulary)
+            .groupBy(*_KEY)
+            .agg(
+                mask_of("activity_date").alias("day_mask"),
+                F.min("event_time").alias("first_event_time"),
+                F.max("event_time").alias("last_event_time"),
+                F.max("received_at").alias("received_at"),
+            )
+        )
+        newest_by_month = dict(delivery.groupBy("activity_month").agg(F.max("received_at")).collect())
         if not newest_by_month:
             return
-
-        delivery = arrived.groupBy(*_KEY).agg(
-            mask_of("activity_date").alias("day_mask"),
-            F.min("event_time").alias("first_event_time"),
-            F.max("event_time").alias("last_event_time"),
-        )
         merged = (
-            delivery.unionByName(self._table.read(newest_by_month))
+            stack(delivery, self._table.read(newest_by_month))
             .groupBy(*_KEY)
             .agg(
                 F.bit_or("day_mask").alias("day_mask"),

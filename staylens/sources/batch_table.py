@@ -87,7 +87,7 @@ class UpsertTable(BatchTable):
         compact_after: int = 24,
     ):
         super().__init__(spark, path, schema)
-        self._keys = keys
+        self.keys = keys
         self._newest_by = (*newest_by, "batch")
         self._compact_after = compact_after
 
@@ -104,6 +104,6 @@ class UpsertTable(BatchTable):
         return self._winners(versions), live.stop
 
     def _winners(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._keys).orderBy(*map(F.desc, self._newest_by))
+        newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self._newest_by))
         ranked = versions.withColumn("_rank", F.row_number().over(newest_first))
         return ranked.where(F.col("_rank") == 1).select(*self.schema)

@@ -1,5 +1,6 @@
-"""History cut into successive deliveries, to bring a new incremental table up to date in steps."""
+"""Parts of a log or a change feed, by when their rows arrived."""
 
+import operator
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,20 @@ from pyspark.sql import functions as F
 from staylens.functions.dates import time_literal
 
 
+def received_between(events: DataFrame, first: datetime | None, last: datetime | None) -> DataFrame:
+    """The rows that arrived from `first` to `last`, both included; None leaves that end open.
+
+    Spark does not skip Parquet row groups by a zoneless timestamp. A log that is partitioned by
+    `received_date`, the day of `received_at`, has only the folders of those days read.
+    """
+    for limit, is_within in ((first, operator.ge), (last, operator.le)):
+        if limit is not None:
+            events = events.where(is_within(F.col("received_at"), time_literal(limit)))
+            if "received_date" in events.columns:
+                events = events.where(is_within(F.col("received_date"), F.to_date(time_literal(limit))))
+    return events
+
+
 def cut_points(table: DataFrame, arrival: str, count: int) -> list:
     """The upper ends of `count` equally wide ranges of an integer or timestamp column."""
     first, last = table.agg(F.min(arrival), F.max(arrival)).first()

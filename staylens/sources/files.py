@@ -26,6 +26,14 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path that is not taken yet."""
+    system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise FileExistsError(f"Cannot create {target}; is another run writing there?")
+
+
 def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a uniquely named folder in `parent`. Only that folder is removed when Spark exits."""
     system, location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
@@ -45,16 +53,14 @@ def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 def write_marker(spark: SparkSession, path: str, content: dict) -> None:
     """Create a JSON file that appears whole or not at all. Markers are never overwritten."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
-    stream = system.create(draft)
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    stream = system.create(location)
     try:
         stream.write(bytearray(json.dumps(content, default=str), "utf-8"))
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        system.delete(draft, False)
-        raise FileExistsError(f"{path} exists already; is another run writing the same table?")
+    move(spark, draft, path)
 
 
 def read_marker(spark: SparkSession, path: str) -> dict:

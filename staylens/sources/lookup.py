@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -14,8 +14,22 @@ SALTS = 32
 _WORD = 8
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """About how many bytes a row of a table without nested columns takes in memory."""
+    if not all(isinstance(field.dataType, AtomicType) for field in table.schema):
+        raise TypeError("Nested columns cannot be measured")
+    texts = [name for name, data_type in table.dtypes if data_type in ("string", "binary")]
+    fixed = F.lit(_WORD * (len(table.columns) + 1))
+    return sum((or_zero(F.octet_length(name)) for name in texts), fixed)
+
+
+def fits_broadcast(size_in_bytes: int) -> bool:
+    """Whether a measured table is small enough to be sent to every executor."""
+    return size_in_bytes <= BROADCAST_BYTES
+
+
 class Lookup:
-    """A flat table with one row per key, computed once and measured.
+    """A table with few rows per key, computed once and measured.
 
     It is broadcast only if its uncompressed rows fit `BROADCAST_BYTES`. Otherwise each key of the
     other side is salted by input partition, which also spreads identical copies of a row, and
@@ -23,17 +37,12 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame):
-        if not all(isinstance(field.dataType, AtomicType) for field in table.schema):
-            raise TypeError("A lookup cannot measure nested columns")
         self.rows = materialize(table)
-        texts = [name for name, data_type in table.dtypes if data_type in ("string", "binary")]
-        fixed = F.lit(_WORD * (len(table.columns) + 1))
-        row_bytes = sum((or_zero(F.octet_length(name)) for name in texts), fixed)
-        self.size_in_bytes = self.rows.agg(or_zero(F.sum(row_bytes))).first()[0]
+        self.size_in_bytes = self.rows.agg(or_zero(F.sum(row_bytes(table)))).first()[0]
 
     def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """`facts` joined with the lookup on their right."""
-        if self.size_in_bytes <= BROADCAST_BYTES:
+        if fits_broadcast(self.size_in_bytes):
             return facts.join(F.broadcast(self.rows), list(keys), how)
         salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

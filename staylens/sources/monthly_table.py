@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.sources import files, schemas
+from staylens.sources.lookup import fits_broadcast, row_bytes
 
 # The folder name that Spark gives to a null partition value.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
@@ -96,11 +97,21 @@ class DistinctTable(MonthlyTable):
         super().__init__(spark, path, {**schema, "batch": "bigint"}, month_column)
         self._keys = keys
 
-    def add(self, batch: int, rows: DataFrame) -> list[Month]:
-        """Store those of `rows`, one per key, that no earlier batch had. Returns their months."""
-        months = self.months_in(rows)
-        known = self.read(months).where(F.col("batch") < batch)
-        same_key = [rows[key].eqNullSafe(known[key]) for key in self._keys]
-        fresh = rows.join(known, same_key, "left_anti")
-        self._overwrite(fresh.withColumn("batch", F.lit(batch)), "dynamic", "batch")
-        return months
+    def add(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store the keys of `rows` that no earlier batch had, and return them as stored.
+
+        The keys must include the month. Any other column keeps its least value in the batch.
+        """
+        keys = rows.select(*self._keys)
+        sizes = dict(keys.groupBy(self.month_column).agg(F.sum(row_bytes(keys))).collect())
+        known = self.read(sizes).where(F.col("batch") < batch).alias("known")
+        same_key = [F.col(f"new.{key}").eqNullSafe(F.col(f"known.{key}")) for key in self._keys]
+        if fits_broadcast(sum(sizes.values())):
+            # For a small batch the stored months are only scanned, and just its matches shuffled.
+            known = known.join(F.broadcast(keys.alias("new")), same_key, "left_semi")
+
+        others = [name for name in self.schema if name not in self._keys]
+        stamped = rows.withColumn("batch", F.lit(batch))
+        distinct = stamped.groupBy(*self._keys).agg(*[F.min(name).alias(name) for name in others])
+        self._overwrite(distinct.alias("new").join(known, same_key, "left_anti"), "dynamic", "batch")
+        return self.read(sizes).where(F.col("batch") == batch)

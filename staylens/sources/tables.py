@@ -14,9 +14,9 @@ def read_table(
     schema: schemas.Schema,
     source_columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read the declared columns of one table, checked before any work is planned on them."""
+    """Read one table and check its columns and types before any work is planned on it."""
     path = files.require(spark, f"{data_dir}/{name}.parquet", f"input table {name}")
-    return schemas.conform(spark.read.parquet(path), schema, name, source_columns).select(*schema)
+    return schemas.conform(spark.read.parquet(path), schema, name, source_columns)
 
 
 def users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,8 @@ class EventIngest(StreamJob):
 
     def open_tables(self) -> None:
         clean_schema = {**schemas.RECEIVED_EVENTS, "event_month": "date"}
-        self.clean = DistinctTable(
-            self.spark, f"{self.folder}/clean_events", clean_schema, "event_month", [*schemas.EVENTS]
-        )
+        path, keys = f"{self.folder}/clean_events", [*schemas.EVENTS, "event_month"]
+        self.clean = DistinctTable(self.spark, path, clean_schema, "event_month", keys)
         quarantine_schema = {**schemas.RECEIVED_EVENTS, "reason": "string"}
         self.table = BatchTable(self.spark, f"{self.folder}/quarantine", quarantine_schema)
 
@@ -33,8 +32,7 @@ class EventIngest(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         usable = rows.where(F.col("reason").isNull())
-        events = usable.groupBy(*schemas.EVENTS, month_of("event_time").alias("event_month"))
-        self.clean.add(batch, events.agg(F.min("received_at").alias("received_at")))
+        self.clean.add(batch, usable.withColumn("event_month", month_of("event_time")))
         self.table.write(batch, rows.where(F.col("reason").isNotNull()))
 
     def quarantined(self) -> DataFrame:

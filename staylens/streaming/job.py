@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staylens.sources import files, schemas
 from staylens.sources.batch_table import BatchTable
 from staylens.sources.deliveries import deliveries
-from staylens.sources.scratch import scratch_folder
+from staylens.sources.scratch import run_together, scratch_folder
 from staylens.vocabulary import DEFAULT, Vocabulary
 
 # How far a row's arrival may be from its event time, in either direction, to count as on time.
@@ -25,9 +26,10 @@ def is_on_time() -> Column:
 
 
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """The stream of events in the Parquet files that land in a folder."""
+    """The stream of events in the Parquet files that land in a folder or its subfolders."""
     files.require(spark, folder, "event inbox")
-    return spark.readStream.schema(schemas.ddl(schemas.RECEIVED_EVENTS)).parquet(folder)
+    reader = spark.readStream.schema(schemas.ddl(schemas.RECEIVED_EVENTS))
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 class StreamJob(ABC):
@@ -81,9 +83,12 @@ class StreamJob(ABC):
 
     def replay(self, events: DataFrame, steps: int = 3) -> DataFrame:
         """Bring a new job up to date by streaming a stored log through it in arrival order."""
-        inbox = scratch_folder(self.spark, "inbox")
-        for delivery in deliveries(events, "received_at", steps):
-            delivery.write.mode("append").parquet(inbox)
+        waiting, inbox = scratch_folder(self.spark, "replay"), scratch_folder(self.spark, "inbox")
+        parts = deliveries(events, "received_at", steps)
+        writes = [partial(part.write.parquet, f"{waiting}/{n}") for n, part in enumerate(parts)]
+        run_together(self.spark, writes)
+        for number in range(len(parts)):
+            files.move(self.spark, f"{waiting}/{number}", f"{inbox}/{number}")
             self.catch_up(inbox)
         return self.result()
 

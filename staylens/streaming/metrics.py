@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.dates import month_of
-from staylens.functions.event_types import is_type
+from staylens.functions.event_types import flag, is_type
 from staylens.functions.rates import or_zero, ratio
 from staylens.operators import cohorts
 from staylens.operators.engagement import engaged, identified
-from staylens.operators.shaping import along_calendar
+from staylens.operators.shaping import along_calendar, stack
 from staylens.sources import schemas
 from staylens.sources.batch_table import BatchTable, UpsertTable
 from staylens.sources.monthly_table import DistinctTable
@@ -21,6 +21,13 @@ from staylens.vocabulary import DEFAULT, Vocabulary
 _DAY = timedelta(days=1)
 
 
+def _raised_counts(table: UpsertTable, newcomers: DataFrame, count: str) -> DataFrame:
+    """The table's `count` plus the newly seen users, for just the keys that have any."""
+    gains = newcomers.groupBy(*table.keys).agg(F.count("*").alias("gained"))
+    joined = gains.join(table.read(), list(table.keys), "left")
+    return joined.select(*table.keys, (or_zero(count) + F.col("gained")).alias(count))
+
+
 class DailyActiveUsers(StreamJob):
     """DAU from the rows that are on time; other engagement rows are set aside.
 
@@ -64,8 +71,7 @@ class DailyActiveUsers(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        gains = rows.groupBy("activity_date").count().join(self.table.read(), "activity_date", "left")
-        self.table.write(batch, gains.withColumn("dau", or_zero("dau") + F.col("count")))
+        self.table.write(batch, _raised_counts(self.table, rows, "dau"))
 
     def not_on_time(self) -> DataFrame:
         """The engagement rows that were set aside."""
@@ -79,7 +85,7 @@ class DailyActiveUsers(StreamJob):
 class MonthlyChurn(StreamJob):
     """Monthly active users, churned users and churn rate, corrected by rows however late.
 
-    Who was seen in which month is kept in a table, and a batch recounts only the months it touches.
+    Who was seen in which month is kept in a table, so Spark holds no ever-growing state.
     """
 
     def open_tables(self) -> None:
@@ -101,17 +107,13 @@ class MonthlyChurn(StreamJob):
         return counted.select("user_id", month, is_type(churn).alias("is_churn"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        touched = self._seen.add(batch, rows.distinct())
-        recounted = (
-            self._seen.read(touched)
-            .groupBy("activity_month")
-            .agg(
-                F.count_if(~F.col("is_churn")).alias("active_users"),
-                F.count_if("is_churn").alias("churned_users"),
-            )
+        newcomers = self._seen.add(batch, rows).select(
+            "activity_month",
+            flag(~F.col("is_churn")).alias("active_users"),
+            flag(F.col("is_churn")).alias("churned_users"),
         )
-        is_touched = F.col("activity_month").cast("string").isin([str(month) for month in touched])
-        counts = recounted.unionByName(self.result().where(~is_touched).drop("churn_rate"))
+        months = stack(newcomers, self.result()).groupBy("activity_month")
+        counts = months.agg(*[F.sum(name).alias(name) for name in ("active_users", "churned_users")])
         earlier = along_calendar("activity_month").rowsBetween(Window.unboundedPreceding, -1)
         prior = F.last(F.nullifzero("active_users"), ignorenulls=True).over(earlier)
         self.table.write(batch, counts.withColumn("churn_rate", ratio("churned_users", prior)))
@@ -132,7 +134,7 @@ class CohortRetention(StreamJob):
         cell = {"cohort_month": "date", cohorts.OFFSET: "int"}
         seen = {"user_id": "bigint", "activity_month": "date"}
         path = f"{self.folder}/user_months"
-        self._seen = DistinctTable(self.spark, path, {**seen, **cell}, "activity_month", [*seen])
+        self._seen = DistinctTable(self.spark, path, seen, "activity_month", [*seen])
         counts = {"cohort_users": "bigint", "active_users": "bigint", "retention_rate": "double"}
         self.table = UpsertTable(self.spark, f"{self.folder}/retention", {**cell, **counts}, [*cell])
 
@@ -140,13 +142,8 @@ class CohortRetention(StreamJob):
         return engaged(events, self.vocabulary).select("user_id", "activity_month")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        touched = self._seen.add(batch, cohorts.place_activity(self._users, rows.distinct(), ()))
-        changed = (
-            self._seen.read(touched)
-            .groupBy("cohort_month", cohorts.OFFSET)
-            .agg(F.count("*").alias("active_users"), F.max("batch").alias("changed_in"))
-            .where(F.col("changed_in") == batch)
-        )
+        newcomers = cohorts.place_activity(self._users, self._seen.add(batch, rows), ())
+        changed = _raised_counts(self.table, newcomers, "active_users")
         self.table.write(batch, cohorts.rate_cells(changed, self._users))
 
     def result(self) -> DataFrame:
