@@ -20,7 +20,7 @@ SHARES = ("session_share", "feature_share", "report_share", "project_share")
 
 # The summary uses the finest of these grids, in steps per axis, that has few enough cells.
 _GRIDS = (2, 16, 32, 128, 2**10, 2**15, 2**30)
-_SUMMARY_CELLS = 5000
+SUMMARY_CELLS = 5000
 _RESTARTS = 24
 _MAX_PASSES = 100
 # Refinement ends once no more than this share of users is nearer to another cluster's mean.
@@ -38,7 +38,7 @@ def _summary(points: DataFrame, axes: Sequence[str]) -> tuple[np.ndarray, np.nda
         return [F.floor(F.col(axis) * steps) for axis in axes]
 
     sizes = points.agg(*[F.approx_count_distinct(F.hash(*cell(n)), 0.1) for n in _GRIDS]).first()
-    steps = max((n for n, size in zip(_GRIDS, sizes) if size <= _SUMMARY_CELLS), default=1)
+    steps = max((n for n, size in zip(_GRIDS, sizes) if size <= SUMMARY_CELLS), default=1)
     cells = points.groupBy(*cell(steps)).agg(_mean_point(axes).alias("mean"), F.count("*").alias("n"))
     rows = sorted(cells.select("mean", "n").collect())
     return np.array([row.mean for row in rows]), np.array([row.n for row in rows], dtype=float)

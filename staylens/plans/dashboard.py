@@ -68,7 +68,7 @@ def is_complete(spark: SparkSession, output_dir: str) -> bool:
 def publish(spark: SparkSession, tables: Tables, output_dir: str, file_format: str) -> Tables:
     """Write the tables as one set, and return them as read back from `output_dir`."""
     writes = [
-        partial(extracts.write_extract, table, f"{output_dir}/{name}", file_format)
+        partial(extracts.write_extract, table, output_dir, name, file_format)
         for name, table in tables.items()
     ]
     runs = _runs(spark, output_dir)
@@ -136,7 +136,7 @@ def read_measures(spark: SparkSession, output_dir: str, file_format: str = "csv"
         raise FileNotFoundError(f"{output_dir} holds no complete set of dashboard tables")
 
     def read(name: str, schema: str) -> DataFrame:
-        return extracts.read_extract(spark, f"{output_dir}/{name}", schema, file_format)
+        return extracts.read_extract(spark, output_dir, name, schema, file_format)
 
     summary = read("dashboard_summary", SUMMARY_SCHEMA)
     return kpis.dashboard_measures(summary, read("cohort_retention", RETENTION_SCHEMA))

@@ -7,7 +7,7 @@ from staylens.functions.dates import month_of
 from staylens.functions.rates import or_zero
 from staylens.operators.accounts import deleted_users
 from staylens.operators.shaping import stack
-from staylens.sources import schemas
+from staylens.sources import files, schemas
 from staylens.sources.lookup import Lookup
 from staylens.sources.monthly_table import MonthlyTable
 from staylens.sources.scratch import materialize, run_together
@@ -36,6 +36,8 @@ class ErasableStore:
 
         Only months that hold such a row are rewritten, so erasing again touches no file.
         """
+        for table in (self.users, self.events):
+            files.require(self._spark, table.path, "stored copy")
         erased = Lookup(deleted_users(updates))
         removals = [lambda: _remove(self.users, erased), lambda: _remove(self.events, erased)]
         _, losses = run_together(self._spark, removals)

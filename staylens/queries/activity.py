@@ -89,4 +89,4 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lifecycle record of each user, for messaging tools."""
     profiles = habits.user_profiles(*tables.users_and_events(spark, data_dir))
-    return write_extract(profiles, scratch_folder(spark, "profiles"))
+    return write_extract(profiles, scratch_folder(spark, "profiles"), "user_profiles")

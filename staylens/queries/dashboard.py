@@ -45,7 +45,7 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def insight_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored figures for the written findings."""
     facts = kpis.insight_facts(_reports(spark, data_dir))
-    return write_extract(facts, scratch_folder(spark, "facts"))
+    return write_extract(facts, scratch_folder(spark, "facts"), "insight_facts")
 
 
 def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per channel and week, month, quarter or year, from stored daily sketches."""
     daily = estimates.daily_segment_sketches(*tables.users_and_events(spark, data_dir))
-    return estimates.roll_up_sketches(write_extract(daily, scratch_folder(spark, "sketches")))
+    stored = write_extract(daily, scratch_folder(spark, "sketches"), "daily_sketches")
+    return estimates.roll_up_sketches(stored)
 
 
 def approx_month_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def segment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide retention triangle, and return it in the heatmap's fixed layout."""
     matrix = cohorts.retention_matrix(materialize(_cells(spark, data_dir)))
-    stored = write_extract(matrix, scratch_folder(spark, "matrix"))
+    stored = write_extract(matrix, scratch_folder(spark, "matrix"), "cohort_retention_matrix")
     return cohorts.heatmap_rows(stored, HEATMAP_OFFSETS)
 
 

@@ -47,7 +47,8 @@ def merge_user_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored periods that each user spent on each plan."""
     users, updates = tables.users(spark, data_dir), tables.user_updates(spark, data_dir)
-    return write_extract(accounts.plan_history(users, updates), scratch_folder(spark, "plans"))
+    history = accounts.plan_history(users, updates)
+    return write_extract(history, scratch_folder(spark, "plans"), "plan_history")
 
 
 def active_users_by_plan_held(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,16 +37,22 @@ def check_format(file_format: str) -> None:
 
 
 def read_extract(
-    spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Read an extract with a declared schema. A CSV header that disagrees with it is an error."""
     check_format(file_format)
-    files.require(spark, path, "extract")
+    path = files.require(spark, f"{folder}/{name}", f"extract {name}")
     return spark.read.load(path, file_format, schema, **_READ_OPTIONS[file_format])
 
 
-def write_extract(table: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write a table in place of its previous version, and return it as read back from `path`."""
+def write_extract(table: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Write the extract `name` in `folder`, in place of its last version, and read it back."""
     check_format(file_format)
-    table.write.save(path, file_format, "overwrite", **_WRITE_OPTIONS[file_format])
-    return read_extract(table.sparkSession, path, table.schema, file_format)
+    if not name.isidentifier():
+        raise ValueError(f"{name!r} is not a plain table name")
+    table.write.save(f"{folder}/{name}", file_format, "overwrite", **_WRITE_OPTIONS[file_format])
+    return read_extract(table.sparkSession, folder, name, table.schema, file_format)

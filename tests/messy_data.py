@@ -22,6 +22,7 @@ SCHEMAS = {
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "double": pa.float64(),
     "boolean": pa.bool_(),
     "string": pa.string(),
     "date": pa.date32(),

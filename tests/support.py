@@ -1,6 +1,9 @@
 """Building small inputs and comparing results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
+from unittest import mock
 
 import duckdb
 import pytest
@@ -41,6 +44,14 @@ def events_table(spark: SparkSession, *records: tuple) -> DataFrame:
     return table(spark, schemas.RECEIVED_EVENTS, [event(*record) for record in records])
 
 
+@contextmanager
+def stopping_at(owner: object, method: str) -> Iterator[None]:
+    """Expect the block to be cut short by a failure at the first call of a method."""
+    stop = OSError("simulated stop")
+    with mock.patch.object(owner, method, side_effect=stop), pytest.raises(Exception, match=str(stop)):
+        yield
+
+
 def _in_order(records) -> list[tuple]:
     def key(record: tuple) -> list:
         return [(value is not None, value) for value in record if not isinstance(value, float)]
