@@ -12,7 +12,7 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_SPELLING = {"bigint": r"-?[0-9]+", "date": _DAY, "timestamp_ntz": f"{_DAY} {_CLOCK}"}
+_SPELLING = {"bigint": r"-?0*[0-9]{1,19}", "date": _DAY, "timestamp_ntz": f"{_DAY} {_CLOCK}"}
 
 
 def split_fields(line: Column) -> Column:

@@ -20,13 +20,16 @@ _Z_95 = 1.96
 _OVERLAP = 0.02
 
 
-def _study_members(users: DataFrame, events: DataFrame, today: Column, vocabulary: Vocabulary) -> DataFrame:
+def _study_members(
+    users: DataFrame, events: DataFrame, today: Column, vocabulary: Vocabulary
+) -> DataFrame:
     """Users who have lived through their second month, with treatment, outcome and background."""
-    aged = users.withColumn("age", F.datediff(today, "signup_date"))
+    accounts = users.select("user_id", "signup_date", *SEGMENTS)
+    aged = accounts.withColumn("age", F.datediff(today, "signup_date"))
     onboarded = F.min("onboarded_time")
     outcome_opens = F.date_add("signup_date", SECOND_MONTH[0])
     members = per_user(
-        aged.where(F.col("age") >= SECOND_MONTH[1]).select("user_id", "signup_date", "age", *SEGMENTS),
+        aged.where(F.col("age") >= SECOND_MONTH[1]),
         user_months(events, vocabulary),
         has_signup=F.count("signup_time") > 0,
         early=flag(onboarded <= F.min("signup_time") + F.lit(EARLY)),

@@ -39,9 +39,11 @@ def _summary(points: DataFrame, axes: Sequence[str]) -> tuple[np.ndarray, np.nda
 
     sizes = points.agg(*[F.approx_count_distinct(F.hash(*cell(n)), 0.1) for n in _GRIDS]).first()
     steps = max((n for n, size in zip(_GRIDS, sizes) if size <= SUMMARY_CELLS), default=1)
-    cells = points.groupBy(*cell(steps)).agg(_mean_point(axes).alias("mean"), F.count("*").alias("n"))
-    rows = sorted(cells.select("mean", "n").collect())
-    return np.array([row.mean for row in rows]), np.array([row.n for row in rows], dtype=float)
+    cells = points.groupBy(*cell(steps)).agg(
+        _mean_point(axes).alias("mean"), F.count("*").cast("double").alias("size")
+    )
+    rows = sorted(cells.select("mean", "size").collect())
+    return np.array([row.mean for row in rows]), np.array([row.size for row in rows])
 
 
 def _starting_centres(means: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> list:
@@ -113,7 +115,7 @@ def usage_clusters(
     shares: Sequence[str] = SHARES,
     vocabulary: Vocabulary = DEFAULT,
 ) -> DataFrame:
-    """Each engaged user's share of rows per engagement type, named by `shares`, and their cluster."""
+    """Each engaged user's cluster, and their share of rows per type under the names `shares`."""
     mix = [
         (F.count_if(is_type(event_type)) / F.count("*")).alias(name)
         for name, event_type in zip(shares, vocabulary.engagement, strict=True)

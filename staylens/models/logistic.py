@@ -30,7 +30,7 @@ class LogisticModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
-def label_indicators(rows: DataFrame, columns: Sequence[str], labels: int = 10) -> dict[str, Column]:
+def label_indicators(rows: DataFrame, columns: Sequence[str], labels: int = 10) -> Features:
     """A 0/1 feature for each of the commonest labels of each column; the rest share a baseline."""
     commonest = Window.partitionBy("column").orderBy(F.desc("count"), "label")
     chosen = (

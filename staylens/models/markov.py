@@ -1,4 +1,4 @@
-"""Markov chains: between lifecycle states from month to month, and between features on a journey."""
+"""Markov chains: of lifecycle states from month to month, and of features along a journey."""
 
 import numpy as np
 import pyarrow as pa
@@ -123,7 +123,7 @@ def journey_activation_odds(events: DataFrame, vocabulary: Vocabulary = DEFAULT)
         )
         .withColumn("state", F.monotonically_increasing_id())
     )
-    targets = states.select(F.col("feature").alias("next_feature"), F.col("state").alias("following"))
+    targets = states.select("feature", "state").toDF("next_feature", "following")
     links = (
         moves.where(leaves)
         .join(states, "feature")

@@ -45,12 +45,10 @@ def _evidence(
         has_not_churned=~before_goal("churned"),
         is_retained=engaged_in_month(GOAL_MONTH),
     )
-    steps = [
-        F.struct(F.lit(name).alias("action"), F.col(whom).alias("applies"), F.col(step).alias("step"))
-        for name, whom, step in ACTIONS
-    ]
+    cells = [cell for name, who, step in ACTIONS for cell in (F.lit(name), F.col(who), F.col(step))]
+    steps = F.stack(F.lit(len(ACTIONS)), *cells)
     return (
-        members.select(*dimensions, "is_retained", F.inline(F.array(*steps)))
+        members.select(*dimensions, "is_retained", steps.alias("action", "applies", "step"))
         .where("applies")
         .groupBy("action", *dimensions)
         .agg(

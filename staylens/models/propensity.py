@@ -16,7 +16,9 @@ GOAL = timedelta(days=14)
 _SEGMENTS = ("plan", "channel")
 
 
-def _candidates(users: DataFrame, events: DataFrame, today: Column, vocabulary: Vocabulary) -> DataFrame:
+def _candidates(
+    users: DataFrame, events: DataFrame, today: Column, vocabulary: Vocabulary
+) -> DataFrame:
     """Users without a key action after their first day, whose two weeks are over."""
 
     def happened(event_type: str, span: timedelta) -> Column:

@@ -22,7 +22,7 @@ _PRIOR_USERS = 20
 
 
 def _profiles(history: DataFrame, popularity: Lookup, suggestions: int) -> DataFrame:
-    """Each user's signature, and the `depth` of a ranking that must hold enough untried features."""
+    """Each user's signature, and the `depth` to which any ranking has enough untried features."""
     distinctive = F.struct(-F.col("uses") / F.col("popularity"), "feature")
     weighed = popularity.join_to(history, ["feature"])
     return weighed.groupBy("user_id").agg(
@@ -34,15 +34,17 @@ def _profiles(history: DataFrame, popularity: Lookup, suggestions: int) -> DataF
 def _rankings(history: DataFrame, profiles: DataFrame, popularity: DataFrame) -> DataFrame:
     """Per signature, the features of its users and enough popular ones, best `place` first."""
     among_peers = history.join(profiles, "user_id").groupBy("signature", "feature").count()
-    overall = Window.orderBy(F.desc("popularity"), "feature")
+    user_count, deepest = profiles.agg(F.count("*"), or_zero(F.max("depth"))).first()
+    order = [F.desc("popularity"), "feature"]
+    popular = popularity.orderBy(*order).limit(deepest)
     fallbacks = (
         profiles.groupBy("signature")
         .agg(F.max("depth").alias("depth"))
         .withColumn("place", F.explode(count_up(1, F.col("depth"))))
-        .join(popularity.withColumn("place", F.row_number().over(overall)), "place")
+        .join(popular.withColumn("place", F.row_number().over(Window.orderBy(*order))), "place")
         .select("signature", "feature")
     )
-    usual_share = F.col("popularity") / profiles.select(F.count("*")).scalar()
+    usual_share = F.col("popularity") / max(user_count, 1)
     best_first = Window.partitionBy("signature").orderBy(F.desc("score"), "feature")
     return (
         stack(among_peers, fallbacks)

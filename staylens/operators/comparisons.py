@@ -85,7 +85,9 @@ def key_action_retention_lift(
     )
 
 
-def _first_week_features(members: DataFrame, events: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _first_week_features(
+    members: DataFrame, events: DataFrame, vocabulary: Vocabulary
+) -> DataFrame:
     """The rows of `members`, once per feature tried in their first week, with the `days` on it."""
     months = F.array(*[month_of(F.date_add("signup_date", day)) for day in FIRST_WEEK])
     weeks = members.withColumn("activity_month", F.explode(F.array_distinct(months)))

@@ -17,6 +17,7 @@ from staylens.operators.engagement import end_of_log, identified
 from staylens.operators.percentiles import exact_percentiles
 from staylens.operators.shaping import stack, with_subtotals
 from staylens.sources.lookup import Lookup
+from staylens.sources.scratch import materialize
 from staylens.vocabulary import DEFAULT, KEY_ACTION, SEGMENTS, Vocabulary
 
 ALL_USERS = "All Users"
@@ -49,7 +50,9 @@ def _stage_columns(vocabulary: Vocabulary) -> list[str]:
     return [stage.column for stage in vocabulary.stages]
 
 
-def attach_stages(users: DataFrame, flags: DataFrame, vocabulary: Vocabulary = DEFAULT) -> DataFrame:
+def attach_stages(
+    users: DataFrame, flags: DataFrame, vocabulary: Vocabulary = DEFAULT
+) -> DataFrame:
     """`users` with the greatest of each stage flag among their rows of `flags`; 0 without rows."""
     columns = _stage_columns(vocabulary)
     reached = flags.groupBy("user_id").agg(*[F.max(name).alias(name) for name in columns])
@@ -259,22 +262,29 @@ def ordered_funnel(
 ) -> DataFrame:
     """A strict funnel: each stage at or after the one before, and all `within` the first signup.
 
-    Each stage reads only its own event types and joins them to the users still in the funnel.
+    Each stage joins its own events to the users still in the funnel. The rare lifecycle events
+    are set apart first, so that the log is read once for them and once for engagement.
     """
-    first, *later = vocabulary.stages
-    timed = identified(events)
+    timed = identified(events).select("user_id", "event_time", "event_type")
+    lifecycle = materialize(
+        timed.where(is_type(vocabulary.signup, vocabulary.onboarding, vocabulary.key_action))
+    )
     survivors = (
-        timed.where(is_type(*first.types))
+        lifecycle.where(is_type(vocabulary.signup))
         .groupBy("user_id")
         .agg(F.min("event_time").alias("reached_at"))
         .withColumn("deadline", F.col("reached_at") + F.lit(within))
     )
     reached = []
-    for stage in later:
-        lookup = Lookup(survivors)
-        reached.append(lookup.rows)
+    for steps in (
+        lifecycle.where(is_type(vocabulary.onboarding)),
+        lifecycle.where(is_type(vocabulary.key_action)),
+        timed.where(is_type(*vocabulary.engagement)),
+    ):
+        waiting = Lookup(survivors)
+        reached.append(waiting.rows)
         survivors = (
-            lookup.join_to(timed.where(is_type(*stage.types)), ["user_id"], "inner")
+            waiting.join_to(steps, ["user_id"], "inner")
             .where(F.col("event_time").between(F.col("reached_at"), F.col("deadline")))
             .groupBy("user_id", "deadline")
             .agg(F.min("event_time").alias("reached_at"))

@@ -34,7 +34,7 @@ def split_histories(rows: DataFrame, log: DataFrame) -> Histories:
 
 
 def hour_of(clock: str) -> Column:
-    """A number for the hour of a timestamp that rises with time: the slice of a flooding account."""
+    """The hours from 1970 to a timestamp: the slices in which a flooding account is ordered."""
     return F.unix_date(F.to_date(clock)).cast("long") * 24 + F.hour(clock)
 
 

@@ -15,7 +15,7 @@ from staylens.sources import schemas
 from staylens.sources.scratch import materialize, run_together
 from staylens.vocabulary import DEFAULT, KEY_ACTION, ONBOARDING, Vocabulary
 
-_USER_COLUMNS = {name: schemas.USERS[name] for name in ("user_id", "signup_date", "channel")}
+_USER_COLUMNS = schemas.without(schemas.USERS, "signup_month", "plan", "country")
 _COUNTS = ("total_users", "latest_dau", "latest_mau")
 
 
@@ -77,7 +77,9 @@ def kpi_summary(reports: CoreReports) -> DataFrame:
             mean_rate(cohorts.rate_at(1)).alias("average_month_1_retention"),
             mean_rate(cohorts.rate_at(3)).alias("average_month_3_retention"),
         ),
-        reports.churn.agg(F.max_by("churn_rate", "activity_month").alias("latest_month_churn_rate")),
+        reports.churn.agg(
+            F.max_by("churn_rate", "activity_month").alias("latest_month_churn_rate")
+        ),
         reports.funnel.agg(
             _overall(KEY_ACTION, "conversion_from_signup").alias("first_key_action_conversion")
         ),

@@ -60,7 +60,8 @@ def user_sessions(
     """
     rows = engaged(events, vocabulary).select("user_id", "event_time", "event_type", "feature")
     ordinary, flooding = split_histories(rows, events)
-    as_visit = {"started_at": F.col("event_time"), "ended_at": F.col("event_time"), "events": F.lit(1)}
+    moment = F.col("event_time")
+    as_visit = {"started_at": moment, "ended_at": moment, "events": F.lit(1)}
     hours = flooding.withColumns({**as_visit, "hour": hour_of("event_time")})
     hourly = (
         _with_session_start(hours, gap, "user_id", "hour")

@@ -63,7 +63,8 @@ class ActivityTable:
                 F.max("received_at").alias("received_at"),
             )
         )
-        newest_by_month = dict(delivery.groupBy("activity_month").agg(F.max("received_at")).collect())
+        months = delivery.groupBy("activity_month").agg(F.max("received_at"))
+        newest_by_month = dict(months.collect())
         if not newest_by_month:
             return
         merged = (

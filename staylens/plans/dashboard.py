@@ -120,6 +120,8 @@ def csv_to_dashboard(
     Rejected lines are kept beside the typed inputs and affect no figure. Returns the summary row
     as it was written.
     """
+    for export in (csv_lines.USER_EXPORT, csv_lines.EVENT_EXPORT):
+        csv_lines.find_export(spark, input_dir, export)
     loads = [
         partial(csv_load.load_users, csv_lines.user_lines(spark, input_dir), output_dir),
         partial(csv_load.load_events, csv_lines.event_lines(spark, input_dir), output_dir),

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylens.sources import files, schemas, tables
+from staylens.sources import files, schemas
 from staylens.sources.lookup import Lookup
 from staylens.sources.scratch import materialize
 
+# An export is CSV text, in one file or a folder of files, or else a table of its lines.
+USER_EXPORT = ("users.csv", "user_csv_lines.parquet")
+EVENT_EXPORT = ("events.csv", "event_csv_lines.parquet")
+
 
 def number_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file, or of a folder's files numbered from 1 in the order of their names.
@@ -27,7 +31,8 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = raw.groupBy("file", "offset", "split", "task").agg(
         F.min("position").alias("first"), F.count("*").alias("lines")
     )
-    lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("offset")) - F.col("lines")
+    in_file = Window.partitionBy("file").orderBy("offset")
+    lines_before = F.sum("lines").over(in_file) - F.col("lines")
     starts = splits.select(
         "split",
         "task",
@@ -38,20 +43,26 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     return Lookup(starts).join_to(raw, ["split", "task"]).select("file_id", line_no, "line_text")
 
 
-def _export_lines(spark: SparkSession, input_dir: str, csv_name: str, table: str) -> DataFrame:
-    csv_path = f"{input_dir}/{csv_name}"
-    if files.exists(spark, csv_path):
-        return number_lines(spark, csv_path)
-    if files.exists(spark, f"{input_dir}/{table}.parquet"):
-        return tables.read_table(spark, input_dir, table, schemas.CSV_LINES)
-    raise FileNotFoundError(f"Missing input: {input_dir} has neither {csv_name} nor {table}.parquet")
+def find_export(spark: SparkSession, input_dir: str, names: tuple[str, str]) -> str:
+    """Which of an export's two possible names is in the folder."""
+    for name in names:
+        if files.exists(spark, f"{input_dir}/{name}"):
+            return name
+    raise FileNotFoundError(f"Missing input: {input_dir} has neither {' nor '.join(names)}")
+
+
+def _export_lines(spark: SparkSession, input_dir: str, names: tuple[str, str]) -> DataFrame:
+    name = find_export(spark, input_dir, names)
+    if name.endswith(".csv"):
+        return number_lines(spark, f"{input_dir}/{name}")
+    return schemas.conform(spark.read.parquet(f"{input_dir}/{name}"), schemas.CSV_LINES, name)
 
 
 def user_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The user export: `users.csv` (a file or a folder of files), or else its table of lines."""
-    return _export_lines(spark, input_dir, "users.csv", "user_csv_lines")
+    """The numbered lines of the user export."""
+    return _export_lines(spark, input_dir, USER_EXPORT)
 
 
 def event_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The event export: `events.csv` (a file or a folder of files), or else its table of lines."""
-    return _export_lines(spark, input_dir, "events.csv", "event_csv_lines")
+    """The numbered lines of the event export."""
+    return _export_lines(spark, input_dir, EVENT_EXPORT)

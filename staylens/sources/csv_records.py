@@ -83,7 +83,7 @@ def parse_users(lines: DataFrame) -> DataFrame:
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
-    """Judge the lines of event exports, and add day and month. Empty values and repeats are fine."""
+    """Judge the lines of event exports and add day and month. Empty values and repeats pass."""
     status = (
         _structural_fault()
         .when(_is_invalid("user_id"), "bad_id")

@@ -16,10 +16,11 @@ def received_between(events: DataFrame, first: datetime | None, last: datetime |
     `received_date`, the day of `received_at`, has only the folders of those days read.
     """
     for limit, is_within in ((first, operator.ge), (last, operator.le)):
-        if limit is not None:
-            events = events.where(is_within(F.col("received_at"), time_literal(limit)))
-            if "received_date" in events.columns:
-                events = events.where(is_within(F.col("received_date"), F.to_date(time_literal(limit))))
+        if limit is None:
+            continue
+        events = events.where(is_within(F.col("received_at"), time_literal(limit)))
+        if "received_date" in events.columns:
+            events = events.where(is_within(F.col("received_date"), F.to_date(time_literal(limit))))
     return events
 
 

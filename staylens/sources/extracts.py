@@ -49,7 +49,9 @@ def read_extract(
     return spark.read.load(path, file_format, schema, **_READ_OPTIONS[file_format])
 
 
-def write_extract(table: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
+def write_extract(
+    table: DataFrame, folder: str, name: str, file_format: str = "parquet"
+) -> DataFrame:
     """Write the extract `name` in `folder`, in place of its last version, and read it back."""
     check_format(file_format)
     if not name.isidentifier():

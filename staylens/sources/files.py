@@ -26,6 +26,12 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path that is not taken yet."""
     system, origin = _locate(spark, source)

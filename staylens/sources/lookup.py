@@ -10,7 +10,8 @@ from staylens.functions.rates import or_zero
 from staylens.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-SALTS = 32
+HOT_KEYS = 100
+SALTS = 512
 _WORD = 8
 
 
@@ -31,9 +32,9 @@ def fits_broadcast(size_in_bytes: int) -> bool:
 class Lookup:
     """A table with few rows per key, computed once and measured.
 
-    It is broadcast only if its uncompressed rows fit `BROADCAST_BYTES`. Otherwise each key of the
-    other side is salted by input partition, which also spreads identical copies of a row, and
-    adaptive execution splits whatever skew remains.
+    It is broadcast only if its uncompressed rows fit `BROADCAST_BYTES`. Otherwise the join is a
+    shuffle in which the other side's commonest keys are salted by input partition, which also
+    spreads identical copies of a row. Only those keys' lookup rows are replicated.
     """
 
     def __init__(self, table: DataFrame):
@@ -44,6 +45,11 @@ class Lookup:
         """`facts` joined with the lookup on their right."""
         if fits_broadcast(self.size_in_bytes):
             return facts.join(F.broadcast(self.rows), list(keys), how)
-        salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        types = dict(self.rows.dtypes)
+        key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
+        commonest = facts.agg(F.call_function("approx_top_k", key_hash, F.lit(HOT_KEYS))).first()[0]
+        is_hot = key_hash.isin([entry.item for entry in commonest])
+        own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(SALTS))).otherwise(0)
+        all_salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
+        copies = self.rows.withColumn("_salt", F.explode(all_salts))
+        return facts.withColumn("_salt", own_salt).join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -113,5 +113,6 @@ class DistinctTable(MonthlyTable):
         others = [name for name in self.schema if name not in self._keys]
         stamped = rows.withColumn("batch", F.lit(batch))
         distinct = stamped.groupBy(*self._keys).agg(*[F.min(name).alias(name) for name in others])
-        self._overwrite(distinct.alias("new").join(known, same_key, "left_anti"), "dynamic", "batch")
+        fresh = distinct.alias("new").join(known, same_key, "left_anti")
+        self._overwrite(fresh, "dynamic", "batch")
         return self.read(sizes).where(F.col("batch") == batch)

@@ -49,6 +49,11 @@ class SchemaError(ValueError):
     """An input lacks a required column or holds it in an unusable type."""
 
 
+def without(schema: Schema, *unneeded: str) -> Schema:
+    """The schema for a reader that can do without some of its columns."""
+    return {name: data_type for name, data_type in schema.items() if name not in unneeded}
+
+
 def ddl(schema: Schema) -> str:
     """The schema in the text form that Spark's readers take."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())

@@ -48,7 +48,7 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable]) -> list:
-    """Run independent Spark actions at once, so that they share the cluster. Returns each result."""
+    """The results of independent Spark actions, run at once so that they share the cluster."""
     with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [job.result() for job in running]

@@ -42,4 +42,6 @@ class EventIngest(StreamJob):
     def result(self) -> DataFrame:
         """The stored events and their distinct users, per day and type."""
         days = self.clean.read().groupBy(F.to_date("event_time").alias("event_date"), "event_type")
-        return days.agg(F.count("*").alias("event_count"), F.count_distinct("user_id").alias("users"))
+        return days.agg(
+            F.count("*").alias("event_count"), F.count_distinct("user_id").alias("users")
+        )

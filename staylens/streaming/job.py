@@ -1,6 +1,8 @@
 """What all streaming jobs share: the inbox they read, their checkpoint, and replaying history."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
 
@@ -18,6 +20,7 @@ from staylens.vocabulary import DEFAULT, Vocabulary
 ALLOWANCE = timedelta(hours=72)
 # How far the source may hand over rows out of arrival order without changing any result.
 DISORDER = timedelta(hours=24)
+_PARTITION_BYTES = 32 * 1024 * 1024
 
 
 def is_on_time() -> Column:
@@ -32,6 +35,26 @@ def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+@contextmanager
+def _partitions_for(spark: SparkSession, log_bytes: int) -> Iterator[None]:
+    """Within the block, use no more shuffle partitions than the cores or the log's size call for.
+
+    Spark fixes a job's state partitions at its first start and saves each one in every batch.
+    Adaptive execution cannot merge them, so a surplus would slow the job for good.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    chosen = spark.conf.get(setting, None)
+    useful = max(spark.sparkContext.defaultParallelism, log_bytes // _PARTITION_BYTES)
+    spark.conf.set(setting, min(int(spark.conf.get(setting)), useful))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, chosen)
+
+
 class StreamJob(ABC):
     """A streaming computation whose tables and checkpoint live together in one folder.
 
@@ -39,6 +62,8 @@ class StreamJob(ABC):
     After a stop Spark replays the unfinished micro-batch, so no row is lost or doubled.
     """
 
+    # The columns of the log that the job needs.
+    reads = schemas.RECEIVED_EVENTS
     output_mode = "append"
     table: BatchTable
 
@@ -64,10 +89,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's current answer, read from its stored tables."""
 
+    def needed_columns(self, events: DataFrame) -> DataFrame:
+        """The columns that the job reads, checked for presence and type."""
+        return schemas.conform(events, self.reads, "events").select(*self.reads)
+
     def start(self, events: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start or resume on any stream of events. `trigger` is as in `DataStreamWriter.trigger`."""
-        events = schemas.conform(events, schemas.RECEIVED_EVENTS, "event stream")
-        writer = self.transform(events).writeStream.outputMode(self.output_mode)
+        """Start or resume on any stream of events, with a trigger such as `processingTime`."""
+        writer = self.transform(self.needed_columns(events)).writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return [writer.foreachBatch(self._store_once).trigger(**trigger).start()]
 
@@ -84,12 +112,13 @@ class StreamJob(ABC):
     def replay(self, events: DataFrame, steps: int = 3) -> DataFrame:
         """Bring a new job up to date by streaming a stored log through it in arrival order."""
         waiting, inbox = scratch_folder(self.spark, "replay"), scratch_folder(self.spark, "inbox")
-        parts = deliveries(events, "received_at", steps)
+        parts = [self.needed_columns(part) for part in deliveries(events, "received_at", steps)]
         writes = [partial(part.write.parquet, f"{waiting}/{n}") for n, part in enumerate(parts)]
         run_together(self.spark, writes)
-        for number in range(len(parts)):
-            files.move(self.spark, f"{waiting}/{number}", f"{inbox}/{number}")
-            self.catch_up(inbox)
+        with _partitions_for(self.spark, files.size_in_bytes(self.spark, waiting)):
+            for number in range(len(parts)):
+                files.move(self.spark, f"{waiting}/{number}", f"{inbox}/{number}")
+                self.catch_up(inbox)
         return self.result()
 
     def _store_once(self, rows: DataFrame, batch: int) -> None:

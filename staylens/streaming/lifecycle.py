@@ -14,6 +14,7 @@ from staylens.functions.dates import time_literal
 from staylens.functions.event_types import earliest, is_type
 from staylens.operators.funnel import user_milestones
 from staylens.operators.shaping import stack
+from staylens.sources import schemas
 from staylens.sources.batch_table import BatchTable, UpsertTable
 from staylens.sources.scratch import cached
 from staylens.streaming.job import StreamJob
@@ -22,11 +23,12 @@ from staylens.streaming.job import StreamJob
 class UserMilestones(StreamJob):
     """When each user first reached each funnel stage, was last active and last churned."""
 
+    reads = schemas.BARE_EVENTS
     output_mode = "update"
 
     def open_tables(self) -> None:
-        moments = ("signup", "onboarded", "key_action", "first_active", "last_active", "last_churned")
-        schema = {"user_id": "bigint", **{f"{name}_time": "timestamp_ntz" for name in moments}}
+        no_events = schemas.empty_table(self.spark, self.reads)
+        schema = dict(self.transform(no_events).dtypes)
         self.table = UpsertTable(self.spark, f"{self.folder}/milestones", schema, ["user_id"])
 
     def transform(self, events: DataFrame) -> DataFrame:
@@ -47,6 +49,7 @@ class OnboardingNudges(StreamJob):
     decided in the one batch in which the clock passes it, so nobody is nudged twice.
     """
 
+    reads = schemas.without(schemas.RECEIVED_EVENTS, "event_time", "feature")
     output_mode = "update"
     grace = timedelta(hours=24)
 
@@ -93,6 +96,7 @@ class InactivityAlerts(StreamJob):
     all their alerts and is replaced as a whole, so a late row can add, change or withdraw any.
     """
 
+    reads = schemas.BARE_EVENTS
     output_mode = "update"
     idle_days = 45
 

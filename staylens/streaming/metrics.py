@@ -43,9 +43,8 @@ class DailyActiveUsers(StreamJob):
 
     def start(self, events: DataFrame, **trigger) -> list[StreamingQuery]:
         counting = super().start(events, **trigger)
-        events = schemas.conform(events, schemas.RECEIVED_EVENTS, "event stream")
-        rest = engaged(events, self.vocabulary).where(~is_on_time())
-        writer = rest.select(*schemas.RECEIVED_EVENTS).writeStream.trigger(**trigger)
+        rest = engaged(self.needed_columns(events), self.vocabulary).where(~is_on_time())
+        writer = rest.select(*self.reads).writeStream.trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/not_on_time_checkpoint")
         return [*counting, writer.start(self._set_aside, "parquet")]
 
@@ -75,7 +74,7 @@ class DailyActiveUsers(StreamJob):
 
     def not_on_time(self) -> DataFrame:
         """The engagement rows that were set aside."""
-        return self.spark.read.schema(schemas.ddl(schemas.RECEIVED_EVENTS)).parquet(self._set_aside)
+        return self.spark.read.schema(schemas.ddl(self.reads)).parquet(self._set_aside)
 
     def result(self) -> DataFrame:
         """DAU of every day so far, including the days that are still open."""
@@ -88,6 +87,8 @@ class MonthlyChurn(StreamJob):
     Who was seen in which month is kept in a table, so Spark holds no ever-growing state.
     """
 
+    reads = schemas.BARE_EVENTS
+
     def open_tables(self) -> None:
         seen = {"user_id": "bigint", "activity_month": "date", "is_churn": "boolean"}
         path = f"{self.folder}/user_months"
@@ -113,7 +114,10 @@ class MonthlyChurn(StreamJob):
             flag(F.col("is_churn")).alias("churned_users"),
         )
         months = stack(newcomers, self.result()).groupBy("activity_month")
-        counts = months.agg(*[F.sum(name).alias(name) for name in ("active_users", "churned_users")])
+        counts = months.agg(
+            F.sum("active_users").alias("active_users"),
+            F.sum("churned_users").alias("churned_users"),
+        )
         earlier = along_calendar("activity_month").rowsBetween(Window.unboundedPreceding, -1)
         prior = F.last(F.nullifzero("active_users"), ignorenulls=True).over(earlier)
         self.table.write(batch, counts.withColumn("churn_rate", ratio("churned_users", prior)))
@@ -126,6 +130,8 @@ class MonthlyChurn(StreamJob):
 class CohortRetention(StreamJob):
     """The cohort retention table of a fixed set of users, corrected by rows however late."""
 
+    reads = schemas.BARE_EVENTS
+
     def __init__(self, users: DataFrame, folder: str, vocabulary: Vocabulary = DEFAULT):
         super().__init__(users.sparkSession, folder, vocabulary)
         self._users = users
@@ -136,7 +142,7 @@ class CohortRetention(StreamJob):
         path = f"{self.folder}/user_months"
         self._seen = DistinctTable(self.spark, path, seen, "activity_month", [*seen])
         counts = {"cohort_users": "bigint", "active_users": "bigint", "retention_rate": "double"}
-        self.table = UpsertTable(self.spark, f"{self.folder}/retention", {**cell, **counts}, [*cell])
+        self.table = UpsertTable(self.spark, f"{self.folder}/retention", cell | counts, [*cell])
 
     def transform(self, events: DataFrame) -> DataFrame:
         return engaged(events, self.vocabulary).select("user_id", "activity_month")

@@ -10,6 +10,7 @@ from staylens.operators.sessions import (
     daily_session_totals,
     merge_spans,
 )
+from staylens.sources import schemas
 from staylens.sources.batch_table import BatchTable
 from staylens.streaming.job import ALLOWANCE, DISORDER, StreamJob, is_on_time
 
@@ -22,6 +23,8 @@ class Sessions(StreamJob):
     would hide a session until it closes, three days later.
     """
 
+    reads = schemas.without(schemas.RECEIVED_EVENTS, "feature")
+
     def open_tables(self) -> None:
         times = {"started_at": "timestamp_ntz", "ended_at": "timestamp_ntz"}
         schema = {"user_id": "bigint", **times, "is_closed": "boolean"}

@@ -14,7 +14,11 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # Thousands of tiny jobs spend their time on planning and compiling, not on rows.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.buffer.pageSize": "1m",
         # Clocks in this zone jump at midnight, which exposes any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/Santiago",
     }

@@ -91,7 +91,7 @@ def _user(draw: random.Random, user: int) -> tuple:
 def _events(draw: random.Random, users: list[tuple]) -> list[tuple]:
     actions = []
     for user, signup, *_ in [*users[:-4], (9001, None), (9002, None), (None, None)]:
-        time = datetime.fromisoformat(str(signup or START)) + timedelta(days=draw.choice([0, 0, -35]))
+        time = datetime.fromisoformat(str(signup or START)) + timedelta(draw.choice([0, 0, -35]))
         opening = [name for name in DEFAULT.known_types[:3] if draw.random() < 0.7]
         for event_type in opening + draw.choices(TYPES, k=draw.choice([0, 3, 10, 60])):
             actions.append((user, time, event_type))
@@ -128,8 +128,8 @@ def _updates(draw: random.Random, events: list[tuple]) -> list[tuple]:
 
 def _csv_lines(draw: random.Random, columns: list[str], rows: list[tuple]) -> list[tuple]:
     """Exports with shuffled, extra and missing columns, and with lines corrupted on purpose."""
-    junk = ["", '""', "+1", " 1", "1.0", "9" * 20, "-0", "2024-02-30", "2024-2-3", 'a"b', '"a"b', '"']
-    junk += ["2024-06-01 24:00:00", "2024-06-01T10:00:00", "2024-06-01 10:00:60", "٣", "1,2"]
+    junk = ["", '""', "+1", " 1", "1.0", "9" * 20, "-0", "2024-02-30", "2024-2-3", 'a"b', '"a"b']
+    junk += ['"', "2024-06-01 24:00:00", "2024-06-01T10:00:00", "2024-06-01 10:00:60", "٣", "1,2"]
 
     def field(value) -> str:
         if draw.random() < 0.04:

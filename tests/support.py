@@ -47,8 +47,8 @@ def events_table(spark: SparkSession, *records: tuple) -> DataFrame:
 @contextmanager
 def stopping_at(owner: object, method: str) -> Iterator[None]:
     """Expect the block to be cut short by a failure at the first call of a method."""
-    stop = OSError("simulated stop")
-    with mock.patch.object(owner, method, side_effect=stop), pytest.raises(Exception, match=str(stop)):
+    failing = mock.patch.object(owner, method, side_effect=OSError("simulated stop"))
+    with failing, pytest.raises(Exception, match="simulated stop"):
         yield
 
 

@@ -24,7 +24,8 @@ def test_every_query_is_listed_with_its_purpose(run):
 
 
 def test_a_query_can_store_its_result(spark, run, messy_dir, tmp_path):
-    assert "dau" in run("query", "stickiness", messy_dir, "--output", tmp_path, "--format", "parquet")
+    shown = run("query", "stickiness", messy_dir, "--output", tmp_path, "--format", "parquet")
+    assert "dau" in shown
     assert_matches_sql(spark.read.parquet(str(tmp_path / "stickiness")), "stickiness", messy_dir)
 
 

@@ -83,7 +83,8 @@ def test_return_gap_quantiles(spark, data_dir):
         SELECT plan, list_sort(list(micros // 1000000))
         FROM (
             SELECT user_id, epoch_us(event_time)
-                   - lag(epoch_us(event_time)) OVER (PARTITION BY user_id ORDER BY event_time) AS micros
+                   - lag(epoch_us(event_time)) OVER (PARTITION BY user_id ORDER BY event_time)
+                   AS micros
             FROM engaged
         )
         JOIN app_users USING (user_id)
@@ -102,7 +103,7 @@ def test_return_gap_quantiles(spark, data_dir):
 
 
 def test_heavy_users(spark, data_dir):
-    exact = duck(data_dir).execute("SELECT activity_month, user_id, count(*) FROM engaged GROUP BY ALL")
+    exact = duck(data_dir).sql("SELECT activity_month, user_id, count(*) FROM engaged GROUP BY ALL")
     counts, totals = {}, defaultdict(int)
     for month, user, events in exact.fetchall():
         counts[month, user] = events

@@ -192,7 +192,9 @@ def test_clusters_are_stable_tight_and_independent_of_partitioning(spark, data_d
     assert rows(clusters.usage_clusters(tables.events(spark, data_dir).repartition(5))) == found
 
 
-@pytest.mark.parametrize("mixes", [["0", "0"], ["0", "1", "01"], ["0", "00", "1", "01", "001", "23", "3"]])
+@pytest.mark.parametrize(
+    "mixes", [["0", "0"], ["0", "1", "01"], ["0", "00", "1", "01", "001", "23", "3"]]
+)
 def test_few_users_get_the_best_of_all_splits(spark, mixes):
     actions = [
         (user, "2024-06-01", DEFAULT.engagement[int(kind)])
@@ -210,4 +212,4 @@ def test_all_clusters_are_used_even_if_the_summary_is_too_coarse(spark, monkeypa
     monkeypatch.setattr(clusters, "SUMMARY_CELLS", 1)
     actions = [(user, "2024-06-01", "session_start") for user in range(5) for _ in range(20 + user)]
     events = events_table(spark, *actions, *[(user, "2024-06-01") for user in range(5)])
-    assert rows(clusters.usage_clusters(events).select("cluster_id").distinct()) == [(0,), (1,), (2,), (3,)]
+    assert {row.cluster_id for row in clusters.usage_clusters(events).collect()} == {0, 1, 2, 3}

@@ -33,7 +33,8 @@ def with_another_future(events, data_dir: str, hidden_days: int):
     """The log with the same end, but with every event of its last days turned into a churn."""
     cutoff = duck(data_dir).execute(f"SELECT {LAST_DAY} - {hidden_days}").fetchone()[0]
     is_hidden = F.to_date("event_time") > F.lit(cutoff)
-    return events.withColumn("event_type", F.when(is_hidden, "churned").otherwise(events.event_type))
+    event_type = F.when(is_hidden, "churned").otherwise(events.event_type)
+    return events.withColumn("event_type", event_type)
 
 
 def test_logistic_regression_recovers_known_odds_beside_a_constant_feature(spark):
@@ -63,7 +64,7 @@ def test_churn_risk(spark, data_dir):
 def test_churn_risk_is_repeatable_and_blind_to_the_held_out_days(spark, sample_dir):
     users, events = tables.users_and_events(spark, sample_dir)
     altered = with_another_future(events, sample_dir, 45).repartition(5)
-    scores = [rows(churn_risk.churn_risk(users, log), "user_id", "risk") for log in (events, altered)]
+    scores = [rows(churn_risk.churn_risk(users, log).drop("lapsed")) for log in (events, altered)]
     assert scores[0] == scores[1]
 
 
@@ -112,7 +113,8 @@ def test_suggestions_are_untried_complete_and_better_than_popularity(spark, data
     assert suggested.keys() <= tried.keys()
     for user, features in tried.items():
         candidates = [feature for feature in popular_first if feature not in features]
-        assert set(suggested[user]) <= set(candidates) and len(suggested[user]) == len(candidates[:3])
+        assert set(suggested[user]) <= set(candidates)
+        assert len(suggested[user]) == len(candidates[:3])
         popular_hits += len(later[user].intersection(candidates[:3]))
     assert len(tried) < 5000 or hits > popular_hits
 
@@ -149,7 +151,8 @@ def test_cohort_retention_forecast(spark, sample_root, scale):
     data_dir = str(sample_root / scale)
     triangle = duck(data_dir).execute(f"""
         WITH cells AS (
-            SELECT cohort_month, months_since_signup, cohort_users, coalesce(active_users, 0) AS active,
+            SELECT cohort_month, months_since_signup, cohort_users,
+                   coalesce(active_users, 0) AS active,
                    months_since_signup - date_diff('month', cohort_month, {LAST_DAY}) + 4 AS ahead
             FROM (SELECT *, unnest(range(1, 13)) AS months_since_signup
                   FROM ({sql.statement("cohort_sizes")}))

@@ -1,5 +1,7 @@
 """Every exact query gives the same table as its independent SQL statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from staylens.queries import sql
@@ -9,13 +11,26 @@ from tests.support import assert_matches_sql
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module", params=["messy_dir", "sample_dir", "empty_dir"])
+def comparisons(spark, request) -> dict[str, Future]:
+    """The selected comparisons on one data folder, run side by side to keep all cores busy."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", sql.names())
-@pytest.mark.parametrize("data", ["messy_dir", "sample_dir", "empty_dir"])
-def test_query_matches_its_statement(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(sql.names())))
 def test_estimates_and_models_cope_with_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == 11 * (name == "retention_decay_fit")
+    expected_rows = {"retention_decay_fit": 11}.get(name, 0)
+    assert len(QUERIES[name](spark, empty_dir).collect()) == expected_rows

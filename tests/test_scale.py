@@ -20,7 +20,8 @@ METRICS = [name for name, query in QUERIES.items() if query.__module__ in METRIC
 @pytest.fixture
 def plan_of(capsys, settings):
     """The physical plan that Spark chooses when no input is small."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.maxMetadataStringLength": "999"})
 
     def explain(result) -> str:
         result.explain()
@@ -77,7 +78,7 @@ def test_core_metrics_scan_once_and_aggregate_before_any_shuffle(
         "user_sessions",
     ],
 )
-def test_the_routes_for_large_inputs_give_the_same_rows(spark, messy_dir, monkeypatch, settings, name):
+def test_routes_for_large_inputs_give_the_same_rows(spark, messy_dir, monkeypatch, settings, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(histories, "FLOOD_ROWS", 30)

@@ -76,7 +76,12 @@ def test_the_ordered_funnel_waits_for_a_stage_in_its_turn_and_includes_the_deadl
         (2, "2024-06-03", "feature_used"),
     )
     steps = funnel.ordered_funnel(users_table(spark, (1, None, None), (2, None, None)), events)
-    assert rows(steps) == [(None, 1, 2, None), (None, 2, 2, 1.0), (None, 3, 1, 0.5), (None, 4, 0, 0.0)]
+    assert rows(steps) == [
+        (None, 1, 2, None),
+        (None, 2, 2, 1.0),
+        (None, 3, 1, 0.5),
+        (None, 4, 0, 0.0),
+    ]
 
 
 def test_streaks_run_across_months_and_the_earliest_of_the_longest_wins(spark):

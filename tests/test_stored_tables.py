@@ -149,7 +149,7 @@ def deletions(spark):
     return table(spark, schemas.USER_UPDATES, images)
 
 
-def test_erasure_leaves_no_trace_and_erasing_again_touches_no_file(spark, store, deletions, tmp_path):
+def test_erasure_leaves_no_trace_and_a_rerun_touches_no_file(spark, store, deletions, tmp_path):
     january = data_files(tmp_path / "stored_events" / "event_month=2024-01-01")
     assert rows(store.erase(deletions)) == [
         (None, 0, 1, 1),

@@ -52,7 +52,7 @@ def arriving(received, user, time, event_type="feature_used"):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_stops_before_and_after_the_last_write_change_nothing(spark, messy_dir, inbox, folder, name):
+def test_stops_around_the_last_write_change_nothing(spark, messy_dir, inbox, folder, name):
     def restarted():
         kind = JOBS[name]
         return kind(tables.users(spark, messy_dir) if kind is CohortRetention else spark, folder)
@@ -86,7 +86,7 @@ def test_ingest_drops_a_copy_that_comes_years_later_and_says_why_rows_are_unusab
 ):
     job = EventIngest(spark, folder)
     deliver(job, arriving("2024-06-01", 1, "2024-06-01"), (None, None), (1, None))
-    deliver(job, arriving("2027-01-01", 1, "2024-06-01"), arriving("2027-01-01", 1, "2026-12-31", None))
+    deliver(job, arriving("2027-01-01", 1, "2024-06-01"), (1, "2027-01-01", None))
     assert rows(job.clean.read(), "user_id", "received_at") == [(1, at("2024-06-01"))]
     reasons = [reason for (reason,) in rows(job.quarantined(), "reason")]
     assert reasons == ["null_event_time", "null_event_type", "null_user_id"]
@@ -100,7 +100,11 @@ def test_an_early_row_does_not_close_a_day_that_an_on_time_row_can_still_reach(
     deliver(job, (1, "1969-12-31"), (1, "2024-06-07 01:00"), arriving(now, 2, "2024-06-13 23:00"))
     deliver(job, *[arriving(now, user, "2024-06-07 23:00") for user in (1, 3)])
     deliver(job, arriving(now, 3, "2024-06-07 23:30"), arriving(now, 4, "2024-06-07 22:59:59"))
-    assert rows(job.result()) == [(day("1969-12-31"), 1), (day("2024-06-07"), 2), (day("2024-06-13"), 1)]
+    assert rows(job.result()) == [
+        (day("1969-12-31"), 1),
+        (day("2024-06-07"), 2),
+        (day("2024-06-13"), 1),
+    ]
     assert rows(job.not_on_time(), "user_id") == [(4,)]
 
 
