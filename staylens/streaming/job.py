@@ -95,7 +95,8 @@ class StreamJob(ABC):
 
     def start(self, events: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start or resume on any stream of events, with a trigger such as `processingTime`."""
-        writer = self.transform(self.needed_columns(events)).writeStream.outputMode(self.output_mode)
+        changes = self.transform(self.needed_columns(events))
+        writer = changes.writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return [writer.foreachBatch(self._store_once).trigger(**trigger).start()]
 
