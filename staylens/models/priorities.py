@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import months_apart
 from staylens.functions.rates import PLACES, ratio
-from staylens.operators.comparisons import engaged_in_month
+from staylens.operators.comparisons import engaged_in_month, flagged_by_month
 from staylens.operators.engagement import AsOf, last_day, per_user, user_months
 from staylens.sources.scratch import materialize
 from staylens.vocabulary import DEFAULT, SEGMENTS, Vocabulary
@@ -30,19 +30,14 @@ def _evidence(
     users: DataFrame, events: DataFrame, dimensions: Sequence[str], vocabulary: Vocabulary
 ) -> DataFrame:
     """Per action and segment: its audience, who took the step, and who was retained."""
-
-    def before_goal(flag_column: str) -> Column:
-        in_time = months_apart("activity_month", "signup_date") < GOAL_MONTH
-        return F.count_if(in_time & (F.col(flag_column) == 1)) > 0
-
     members = per_user(
         users.select("user_id", "signup_date", *dimensions),
         user_months(events, vocabulary),
         registered=F.lit(True),
-        is_onboarded=before_goal("onboarded"),
-        is_activated=before_goal("first_key_action"),
+        is_onboarded=flagged_by_month("onboarded", GOAL_MONTH - 1),
+        is_activated=flagged_by_month("first_key_action", GOAL_MONTH - 1),
         came_back=engaged_in_month(1),
-        has_not_churned=~before_goal("churned"),
+        has_not_churned=~flagged_by_month("churned", GOAL_MONTH - 1),
         is_retained=engaged_in_month(GOAL_MONTH),
     )
     cells = [cell for name, who, step in ACTIONS for cell in (F.lit(name), F.col(who), F.col(step))]

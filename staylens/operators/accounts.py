@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staylens.functions.dates import month_of
 from staylens.functions.rates import or_zero
 from staylens.operators.engagement import engaged
-from staylens.operators.histories import with_neighbour
+from staylens.operators.histories import hour_of, with_neighbour
 from staylens.operators.shaping import join_on_labels, stack
 from staylens.sources.lookup import Lookup
 from staylens.sources.scratch import materialize
@@ -45,32 +45,32 @@ def _plan_states(users: DataFrame, updates: DataFrame) -> DataFrame:
 def plan_history(users: DataFrame, updates: DataFrame) -> DataFrame:
     """Each user's numbered periods on a plan. A deletion ends a period and opens none.
 
-    Periods are numbered within each day of changes and offset by the periods of earlier days, so
-    an account that floods the feed is never ordered in one task.
+    Periods are numbered within each hour of changes and offset by the periods of earlier hours,
+    so an account that floods the feed is never ordered in one task.
     """
-    states, day = _plan_states(users, updates), F.to_date("changed_at")
+    states, hour = _plan_states(users, updates), hour_of("changed_at")
     changes = materialize(
-        with_neighbour(states, day, ["changed_at"], "state", "before", backwards=True)
+        with_neighbour(states, hour, ["changed_at"], "state", "before", backwards=True)
         .where(~F.col("state").eqNullSafe(F.col("before")))
-        .select("user_id", "changed_at", "state.*", day.alias("day"))
+        .select("user_id", "changed_at", "state.*", hour.alias("hour"))
     )
     opens = ~F.col("is_deleted")
-    days = changes.groupBy("user_id", "day").agg(
+    hours = changes.groupBy("user_id", "hour").agg(
         F.count_if(opens).alias("opened"), F.min("changed_at").alias("first_change")
     )
-    across_days = Window.partitionBy("user_id").orderBy("day")
-    context = days.select(
+    across_hours = Window.partitionBy("user_id").orderBy("hour")
+    context = hours.select(
         "user_id",
-        "day",
-        (F.sum("opened").over(across_days) - F.col("opened")).alias("opened_before"),
-        F.lead("first_change").over(across_days).alias("next_change"),
+        "hour",
+        (F.sum("opened").over(across_hours) - F.col("opened")).alias("opened_before"),
+        F.lead("first_change").over(across_hours).alias("next_change"),
     )
-    in_day = Window.partitionBy("user_id", "day").orderBy("changed_at")
-    periods = join_on_labels(changes, context, ["user_id", "day"]).withColumns(
+    in_hour = Window.partitionBy("user_id", "hour").orderBy("changed_at")
+    periods = join_on_labels(changes, context, ["user_id", "hour"]).withColumns(
         {
-            "period_no": (F.col("opened_before") + F.count_if(opens).over(in_day)).cast("int"),
+            "period_no": (F.col("opened_before") + F.count_if(opens).over(in_hour)).cast("int"),
             "valid_from": F.col("changed_at"),
-            "valid_to": F.coalesce(F.lead("changed_at").over(in_day), "next_change"),
+            "valid_to": F.coalesce(F.lead("changed_at").over(in_hour), "next_change"),
         }
     )
     return periods.where(opens).select("user_id", "period_no", "plan", "valid_from", "valid_to")
@@ -82,8 +82,8 @@ def active_users_by_plan_held(
     """Monthly active users and events by the plan held at the moment of each event.
 
     This is an as-of join without pairs: events and changes share one timeline, on which the last
-    state is carried forward, first within each day and then from day to day. In months without a
-    change to the account, its events enter the timeline as a single row.
+    state is carried forward, first within each hour and then from hour to hour. In months without
+    a change to the account, its events enter the timeline as a single row.
     """
     changing = updates.select("user_id", month_of("changed_at").alias("activity_month")).distinct()
     marked = Lookup(changing.withColumn("changes", F.lit(True))).join_to(
@@ -99,16 +99,16 @@ def active_users_by_plan_held(
         return rows.withColumn("state", F.last("state", ignorenulls=True).over(so_far))
 
     # A change has no events, and nulls sort first, so it applies to events of the same moment.
-    dated = timeline.withColumn("day", F.to_date("moment"))
+    dated = timeline.withColumn("hour", hour_of("moment"))
     stretches = (
-        carry_state(dated, ["user_id", "day"], ["moment", "events"])
-        .groupBy("user_id", "day", "state")
+        carry_state(dated, ["user_id", "hour"], ["moment", "events"])
+        .groupBy("user_id", "hour", "state")
         .agg(F.max("moment").alias("moment"), or_zero(F.sum("events")).alias("events"))
     )
     return (
         carry_state(stretches, ["user_id"], ["moment"])
         .where((F.col("events") > 0) & ~F.col("state.is_deleted"))
-        .groupBy(month_of("day").alias("activity_month"), F.col("state.plan").alias("plan"))
+        .groupBy(month_of("moment").alias("activity_month"), F.col("state.plan").alias("plan"))
         .agg(
             F.count_distinct("user_id").alias("active_users"),
             F.sum("events").alias("engagement_events"),

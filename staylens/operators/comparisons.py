@@ -36,6 +36,12 @@ def engaged_in_month(offset: int) -> Column:
     return F.count_if(hit) > 0
 
 
+def flagged_by_month(flag_column: str, offset: int) -> Column:
+    """Aggregate over a user's months: whether a flag was set by the end of month `offset`."""
+    in_time = months_apart("activity_month", "signup_date") <= offset
+    return F.count_if(in_time & (F.col(flag_column) == 1)) > 0
+
+
 def days_after_signup(span: tuple[int, int]) -> Column:
     """How many of a month's active days fall in a span of days counted from `signup_date`."""
     first, last = span

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators import churn
+from staylens.operators import churn, thresholds
 from staylens.sources import tables
 
 
@@ -31,6 +31,11 @@ def inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.inactive_users(*tables.users_and_events(spark, data_dir))
 
 
+def idle_return_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often users still come back after 7 to 90 idle days."""
+    return thresholds.idle_return_odds(tables.events(spark, data_dir))
+
+
 def churn_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plan, the share of users who have not churned so many days after signup."""
     return churn.churn_survival(*tables.users_and_events(spark, data_dir))

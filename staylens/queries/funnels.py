@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators import funnel, journeys
+from staylens.operators import funnel, journeys, thresholds
 from staylens.sources import tables
 
 
@@ -62,6 +62,11 @@ def stalled_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.stalled_onboarding(tables.events(spark, data_dir))
 
 
+def nudge_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many onboarding nudges each delay would send, and how many would be needless."""
+    return thresholds.nudge_timing(tables.events(spark, data_dir))
+
+
 def first_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How first sessions begin, and which beginnings lead to the key action."""
     return journeys.first_session_paths(tables.events(spark, data_dir))

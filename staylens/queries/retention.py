@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators import cohorts, comparisons, panel
+from staylens.operators import cohorts, comparisons, panel, thresholds
 from staylens.sources import tables
 from staylens.sources.extracts import write_extract
 from staylens.sources.scratch import materialize, scratch_folder
@@ -109,3 +109,8 @@ def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def referral_behavior_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that referred users try in their first week and other channels miss."""
     return comparisons.referral_behavior_gap(*tables.users_and_events(spark, data_dir))
+
+
+def north_star_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each cohort's month-1 retention has really moved from that of the six before it."""
+    return thresholds.north_star_tracker(*tables.users_and_events(spark, data_dir))

@@ -1,6 +1,6 @@
 """Parquet tables that are written batch by batch and survive a stop at any point.
 
-Batch N goes to the folder `batch=N` and counts only once its journal entry exists. An interrupted
+Each batch has a folder of its own and counts only once its journal entry exists. An interrupted
 batch is therefore invisible and is simply written again, and a finished one is recognised and
 skipped. The entry also carries the job's progress, so data and progress cannot drift apart.
 """
@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 
 from staylens.sources import files, schemas
 
+# A superseded batch stays readable for this many more batches; then its folder is used again.
+_GRACE_BATCHES = 4
+
 
 class BatchTable:
     """An append-only table with one writer, whose batches are numbered from 0."""
 
+    # The most batches that can be live at once; None if they all stay.
+    max_live: int | None = None
+
     def __init__(self, spark: SparkSession, path: str, schema: schemas.Schema):
         self.spark = spark
         self.path = path
@@ -32,51 +38,59 @@ class BatchTable:
         """What the job noted with its latest batch."""
         return (self._journal.last() or {}).get("progress", {})
 
-    def live_batches(self) -> range:
-        """The batches that make up the table. Earlier folders are superseded and may be expired."""
-        entry = self._journal.last()
-        return range(entry["first_live_batch"], entry["batch"] + 1) if entry else range(0)
-
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        return self.versions(self.live_batches()).drop("batch")
-
-    def read_last_batch(self) -> DataFrame:
-        """The rows of the latest finished batch alone."""
-        return self.versions(self.live_batches()[-1:]).drop("batch")
-
-    def versions(self, batches: range) -> DataFrame:
-        """The rows of some finished batches, each with the number of its `batch`."""
-        schema = {**self.schema, "batch": "bigint"}
-        if not batches:
-            return schemas.empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schemas.ddl(schema)).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/batch={batch}" for batch in batches])
+    def read(self, batches: range | None = None) -> DataFrame:
+        """The current rows, or those of some finished batches."""
+        return self._versions(self._live() if batches is None else batches).drop("batch")
 
     def write(self, batch: int, rows: DataFrame, **progress) -> None:
         """Store `rows` as batch number `batch`, unless that batch is stored already."""
-        live = self.live_batches()
+        live = self._live()
         if batch < live.stop:
             return
         if batch > live.stop:
             raise ValueError(f"{self.path} expects batch {live.stop}, not batch {batch}")
-        rows, first_live = self._content(rows.select(*self.schema), live)
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        rows, first_live = rows.select(*self.schema, F.lit(batch).alias("batch")), live.start
+        if self.max_live is not None and len(live) >= self.max_live:
+            rows, first_live = self._superseding(rows, live), batch
+        rows.write.mode("overwrite").parquet(self._folder(batch))
         entry = {"batch": batch, "first_live_batch": first_live, "progress": progress}
         self._journal.write(batch, entry)
 
-    def _content(self, rows: DataFrame, live: range) -> tuple[DataFrame, int]:
-        return rows, live.start
+    def _superseding(self, rows: DataFrame, live: range) -> DataFrame:
+        """What a batch holds when it takes the place of all live ones."""
+        return rows
+
+    def _live(self) -> range:
+        entry = self._journal.last()
+        return range(entry["first_live_batch"], entry["batch"] + 1) if entry else range(0)
+
+    def _folder(self, batch: int) -> str:
+        slot = batch if self.max_live is None else batch % (self.max_live + 1 + _GRACE_BATCHES)
+        return f"{self.path}/slot-{slot}"
+
+    def _versions(self, batches: range) -> DataFrame:
+        schema = {**self.schema, "batch": "int"}
+        if not batches:
+            return schemas.empty_table(self.spark, schema)
+        return self.spark.read.schema(schemas.ddl(schema)).parquet(*map(self._folder, batches))
+
+
+class SnapshotTable(BatchTable):
+    """A table that each batch replaces as a whole."""
+
+    max_live = 1
 
 
 class UpsertTable(BatchTable):
     """A table with one row per key, in which a batch holds only the rows that it changes.
 
     The row that is greatest by the columns `newest_by` wins, and otherwise the one written last.
-    After `compact_after` batches the winners are written out as one batch, so a reader never has
-    more than that many versions of a key to choose from.
+    Every `max_live` batches the winners are written out as one batch, so a reader never has more
+    than that many versions of a key to choose from.
     """
 
+    max_live = 24
+
     def __init__(
         self,
         spark: SparkSession,
@@ -84,26 +98,21 @@ class UpsertTable(BatchTable):
         schema: schemas.Schema,
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
-        compact_after: int = 24,
     ):
         super().__init__(spark, path, schema)
         self.keys = keys
         self._newest_by = (*newest_by, "batch")
-        self._compact_after = compact_after
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        live = self.live_batches()
-        versions = self.versions(live)
-        return self._winners(versions) if len(live) > 1 else versions.drop("batch")
+    def read(self, batches: range | None = None) -> DataFrame:
+        """The winning row of every key, among all live batches or among some."""
+        batches = self._live() if batches is None else batches
+        versions = self._versions(batches)
+        return (self._winners(versions) if len(batches) > 1 else versions).drop("batch")
 
-    def _content(self, rows: DataFrame, live: range) -> tuple[DataFrame, int]:
-        if len(live) < self._compact_after:
-            return rows, live.start
-        versions = self.versions(live).unionByName(rows.withColumn("batch", F.lit(live.stop)))
-        return self._winners(versions), live.stop
+    def _superseding(self, rows: DataFrame, live: range) -> DataFrame:
+        return self._winners(self._versions(live).unionByName(rows))
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self._newest_by))
         ranked = versions.withColumn("_rank", F.row_number().over(newest_first))
-        return ranked.where(F.col("_rank") == 1).select(*self.schema)
+        return ranked.where(F.col("_rank") == 1).drop("_rank")

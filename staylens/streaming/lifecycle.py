@@ -15,7 +15,7 @@ from staylens.functions.event_types import earliest, is_type
 from staylens.operators.funnel import user_milestones
 from staylens.operators.shaping import stack
 from staylens.sources import schemas
-from staylens.sources.batch_table import BatchTable, UpsertTable
+from staylens.sources.batch_table import BatchTable, SnapshotTable, UpsertTable
 from staylens.sources.scratch import cached
 from staylens.streaming.job import StreamJob
 
@@ -57,7 +57,7 @@ class OnboardingNudges(StreamJob):
         times = {"signup_received_at": "timestamp_ntz", "nudge_at": "timestamp_ntz"}
         schema = {"user_id": "bigint", **times}
         self.outbox = BatchTable(self.spark, f"{self.folder}/outbox", schema)
-        self.table = BatchTable(self.spark, f"{self.folder}/waiting", schema)
+        self.table = SnapshotTable(self.spark, f"{self.folder}/waiting", schema)
 
     def transform(self, events: DataFrame) -> DataFrame:
         signup, onboarding = self.vocabulary.signup, self.vocabulary.onboarding
@@ -74,7 +74,7 @@ class OnboardingNudges(StreamJob):
         with cached(rows):
             clock = rows.agg(F.greatest(F.max("clock"), before)).first()[0]
             undecided = (
-                stack(rows.where(F.col("user_id").isNotNull()), self.table.read_last_batch())
+                stack(rows.where(F.col("user_id").isNotNull()), self.table.read())
                 .groupBy("user_id")
                 .agg(*[F.min(name).alias(name) for name in ("signup_received_at", "onboarded_at")])
                 .withColumn("nudge_at", F.col("signup_received_at") + F.lit(self.grace))

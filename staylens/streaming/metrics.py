@@ -13,7 +13,7 @@ from staylens.operators import cohorts
 from staylens.operators.engagement import engaged, identified
 from staylens.operators.shaping import along_calendar, stack
 from staylens.sources import schemas
-from staylens.sources.batch_table import BatchTable, UpsertTable
+from staylens.sources.batch_table import SnapshotTable, UpsertTable
 from staylens.sources.monthly_table import DistinctTable
 from staylens.streaming.job import ALLOWANCE, DISORDER, StreamJob, is_on_time
 from staylens.vocabulary import DEFAULT, Vocabulary
@@ -99,7 +99,7 @@ class MonthlyChurn(StreamJob):
             "churned_users": "bigint",
             "churn_rate": "double",
         }
-        self.table = BatchTable(self.spark, f"{self.folder}/monthly", report)
+        self.table = SnapshotTable(self.spark, f"{self.folder}/monthly", report)
 
     def transform(self, events: DataFrame) -> DataFrame:
         churn = self.vocabulary.churn
@@ -124,7 +124,7 @@ class MonthlyChurn(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per month with engagement or churn."""
-        return self.table.read_last_batch()
+        return self.table.read()
 
 
 class CohortRetention(StreamJob):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.dates import time_literal
 from staylens.operators.engagement import engaged
 from staylens.operators.sessions import (
     SESSION_GAP,
@@ -11,7 +12,8 @@ from staylens.operators.sessions import (
     merge_spans,
 )
 from staylens.sources import schemas
-from staylens.sources.batch_table import BatchTable
+from staylens.sources.batch_table import BatchTable, SnapshotTable
+from staylens.sources.scratch import cached
 from staylens.streaming.job import ALLOWANCE, DISORDER, StreamJob, is_on_time
 
 
@@ -26,26 +28,26 @@ class Sessions(StreamJob):
     reads = schemas.without(schemas.RECEIVED_EVENTS, "feature")
 
     def open_tables(self) -> None:
-        times = {"started_at": "timestamp_ntz", "ended_at": "timestamp_ntz"}
-        schema = {"user_id": "bigint", **times, "is_closed": "boolean"}
-        self.table = BatchTable(self.spark, f"{self.folder}/sessions", schema)
+        schema = {"user_id": "bigint", "started_at": "timestamp_ntz", "ended_at": "timestamp_ntz"}
+        self._closed = BatchTable(self.spark, f"{self.folder}/closed_sessions", schema)
+        self.table = SnapshotTable(self.spark, f"{self.folder}/open_sessions", schema)
 
     def transform(self, events: DataFrame) -> DataFrame:
         counted = engaged(events, self.vocabulary).where(is_on_time())
         return counted.select("user_id", "event_time", "received_at")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        still_open = self.table.read_last_batch().where(~F.col("is_closed")).drop("is_closed")
-        sessions = merge_spans(activity_spans(rows).unionByName(still_open))
-        clock = rows.select(F.max("received_at")).scalar()
+        clock = time_literal(rows.agg(F.max("received_at")).first()[0])
         out_of_reach = F.col("ended_at") + F.lit(SESSION_GAP + ALLOWANCE + DISORDER) < clock
-        self.table.write(batch, sessions.withColumn("is_closed", out_of_reach.eqNullSafe(True)))
+        with cached(merge_spans(activity_spans(rows).unionByName(self.table.read()))) as sessions:
+            self._closed.write(batch, sessions.where(out_of_reach))
+            self.table.write(batch, sessions.where(clock.isNull() | ~out_of_reach))
 
     def sessions(self) -> DataFrame:
-        """Every session so far, open or closed."""
-        batches = self.table.live_batches()
-        is_current = F.col("is_closed") | (F.col("batch") == batches.stop - 1)
-        return self.table.versions(batches).where(is_current).drop("batch")
+        """Every session so far, open or closed, as of the last finished batch."""
+        finished = range(self.table.next_batch)
+        closed = self._closed.read(finished).withColumn("is_closed", F.lit(True))
+        return closed.union(self.table.read(finished[-1:]).withColumn("is_closed", F.lit(False)))
 
     def result(self) -> DataFrame:
         """Sessions, users and seconds per day."""

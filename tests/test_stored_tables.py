@@ -53,14 +53,15 @@ def test_a_batch_counts_only_once_and_only_when_finished(spark, tmp_path):
         stored.write(2, table(spark, PAIR, []))
 
 
-def test_compaction_keeps_the_newest_row_of_every_key(spark, tmp_path):
-    stored, expected = UpsertTable(spark, str(tmp_path), PAIR, ["key"], compact_after=2), {}
-    for batch, keys in enumerate([(1, 2, None), (2,), (3, None), (), (2,), (1,)]):
+def test_compaction_keeps_the_newest_rows_in_a_bounded_set_of_folders(spark, tmp_path):
+    stored, expected = UpsertTable(spark, str(tmp_path), PAIR, ["key"]), {}
+    stored.max_live = 2
+    for batch, keys in enumerate([(1, 2, None), (2,), (3, None), (), (2,), (4,), (2,), (5,), (3,)]):
         changes = {key: f"batch {batch}" for key in keys}
         stored.write(batch, table(spark, PAIR, list(changes.items())))
         expected.update(changes)
         assert sorted(rows(stored.read()), key=str) == sorted(expected.items(), key=str)
-        assert len(stored.live_batches()) <= 2
+    assert len(list(tmp_path.glob("slot-*"))) == 7
 
 
 def test_activity_refresh_resumes_and_takes_in_late_and_tied_rows(spark, tmp_path):
