@@ -38,7 +38,8 @@ def _snapshots(
     last_active = F.max(last_day_of(mask_through(cutoff)))
     last_churn = F.max(last_day_of(mask_through(cutoff, "churn_mask")))
     return (
-        months.join(users, "user_id")
+        months.repartition("user_id")
+        .join(users, "user_id")
         .select("*", F.posexplode(cutoffs).alias("snapshot", "cutoff"))
         .groupBy("user_id", "signup_date", *_SEGMENTS, "snapshot", "cutoff")
         .agg(

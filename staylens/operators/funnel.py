@@ -86,7 +86,8 @@ def funnel_from_stages(stages: DataFrame, by: str, vocabulary: Vocabulary = DEFA
         .agg(*_stage_sums(vocabulary))
         .withColumn("segment", F.explode(F.array_compact(F.array(F.lit(ALL_USERS), own_segment))))
     )
-    total_of_nobody = stages.sparkSession.range(1).select(F.lit(ALL_USERS).alias("segment"))
+    # The total is reported even if there is no user.
+    total_of_nobody = stages.sparkSession.sql("SELECT ? AS segment", [ALL_USERS])
     counts = stack(memberships, total_of_nobody).groupBy("segment").agg(*_stage_sums(vocabulary))
 
     steps = [

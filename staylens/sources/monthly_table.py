@@ -104,15 +104,15 @@ class DistinctTable(MonthlyTable):
         """
         keys = rows.select(*self._keys)
         sizes = dict(keys.groupBy(self.month_column).agg(F.sum(row_bytes(keys))).collect())
-        known = self.read(sizes).where(F.col("batch") < batch).alias("known")
-        same_key = [F.col(f"new.{key}").eqNullSafe(F.col(f"known.{key}")) for key in self._keys]
+        known = self.read(sizes).where(F.col("batch") < batch).select(*self._keys, "batch")
         if fits_broadcast(sum(sizes.values())):
             # For a small batch the stored months are only scanned, and just its matches shuffled.
-            known = known.join(F.broadcast(keys.alias("new")), same_key, "left_semi")
+            same_key = [known[key].eqNullSafe(keys[key]) for key in self._keys]
+            known = known.join(F.broadcast(keys), same_key, "left_semi")
 
         others = [name for name in self.schema if name not in self._keys]
-        stamped = rows.withColumn("batch", F.lit(batch))
-        distinct = stamped.groupBy(*self._keys).agg(*[F.min(name).alias(name) for name in others])
-        fresh = distinct.alias("new").join(known, same_key, "left_anti")
-        self._overwrite(fresh, "dynamic", "batch")
-        return self.read(sizes).where(F.col("batch") == batch)
+        both = rows.withColumn("batch", F.lit(batch)).unionByName(known, allowMissingColumns=True)
+        first_seen = both.groupBy(*self._keys).agg(*[F.min(name).alias(name) for name in others])
+        is_new = F.col("batch") == batch
+        self._overwrite(first_seen.where(is_new), "dynamic", "batch")
+        return self.read(sizes).where(is_new)
