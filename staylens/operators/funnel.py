@@ -23,12 +23,20 @@ from staylens.vocabulary import DEFAULT, KEY_ACTION, SEGMENTS, Vocabulary
 ALL_USERS = "All Users"
 
 
+def logged_types(events: DataFrame, most: int = 1000) -> list[str]:
+    """The distinct event types in the log, sorted. More than `most` is an error, not a cut."""
+    types = events.select("event_type").dropna().distinct().take(most + 1)
+    if len(types) > most:
+        raise ValueError(f"The log has more than {most} event types; name the ones you need")
+    return sorted(row.event_type for row in types)
+
+
 def event_type_flags(
     events: DataFrame, types: Sequence[str] | None = None, vocabulary: Vocabulary = DEFAULT
 ) -> DataFrame:
     """Per user in the log, a 0/1 column for each of `types` and the count of engagement rows.
 
-    `types` defaults to those of the vocabulary.
+    `types` defaults to those of the vocabulary; `logged_types` gives all that occur.
     """
     if types is None:
         lifecycle = (vocabulary.signup, vocabulary.onboarding, vocabulary.key_action)

@@ -25,11 +25,10 @@ def received_between(events: DataFrame, first: datetime | None, last: datetime |
 
 
 def cut_points(table: DataFrame, arrival: str, count: int) -> list:
-    """The upper ends of `count` equally wide ranges of an integer or timestamp column."""
-    first, last = table.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return []
-    return sorted({first + (last - first) * step // count for step in range(1, count + 1)})
+    """The upper ends of up to `count` about equally full ranges of an integer or time column."""
+    shares = [step / count for step in range(1, count + 1)]
+    quantiles, last = table.agg(F.percentile_approx(arrival, shares, 100), F.max(arrival)).first()
+    return [] if last is None else sorted({*quantiles[:-1], last})
 
 
 def deliveries(table: DataFrame, arrival: str, count: int) -> list[DataFrame]:

@@ -36,6 +36,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path that is not taken yet."""
     system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(origin, destination):
         raise FileExistsError(f"Cannot create {target}; is another run writing there?")
 

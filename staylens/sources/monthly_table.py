@@ -1,5 +1,6 @@
 """A plain Parquet table with one folder per month, so that a change touches only its months."""
 
+import logging
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from staylens.sources import files, schemas
 from staylens.sources.lookup import fits_broadcast, row_bytes
 
+_LOG = logging.getLogger(__name__)
 # The folder name that Spark gives to a null partition value.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
@@ -51,19 +53,22 @@ class MonthlyTable:
             return
         with files.working_folder(self.spark, f"{self.path}/_staged") as staged:
             rows.select(*self.schema).write.mode("append").parquet(staged)
-            self._journal.append({"staged": staged, "months": list(months)})
-            self.recover()
+            change = {"staged": staged, "months": list(months)}
+            self._journal.append(change)
+            self._publish(**change)
 
     def recover(self) -> None:
         """Finish an interrupted `replace`. A job calls this before it reads the table."""
-        pending = self._journal.last()
-        if not pending:
-            return
-        staged = self.spark.read.schema(schemas.ddl(self.schema)).parquet(pending["staged"])
-        self._overwrite(staged, "dynamic")
-        filled = {self._folder(month) for month in self.months_in(staged)}
-        no_rows = staged.drop(self.month_column).where(F.lit(False))
-        for emptied in {self._folder(month) for month in pending["months"]} - filled:
+        if pending := self._journal.last():
+            self._publish(**pending)
+            _LOG.warning("Finished an interrupted rewrite; %s can be removed", pending["staged"])
+
+    def _publish(self, staged: str, months: Collection[Month]) -> None:
+        rows = self.spark.read.schema(schemas.ddl(self.schema)).parquet(staged)
+        self._overwrite(rows, "dynamic")
+        filled = {self._folder(month) for month in self.months_in(rows)}
+        no_rows = rows.drop(self.month_column).where(F.lit(False))
+        for emptied in {self._folder(month) for month in months} - filled:
             no_rows.write.mode("overwrite").parquet(emptied)
         self._journal.append({})
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.sources import files
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -23,7 +24,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
-    return files.new_temporary_folder(spark, _shared_folder(spark), f"staylens-{purpose}")
+    return files.new_temporary_folder(spark, shared_folder(spark), f"staylens-{purpose}")
 
 
 def materialize(table: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staylens.sources import files, schemas
 from staylens.sources.batch_table import BatchTable
 from staylens.sources.deliveries import deliveries
-from staylens.sources.scratch import run_together, scratch_folder
+from staylens.sources.scratch import run_together, shared_folder
 from staylens.vocabulary import DEFAULT, Vocabulary
 
 # How far a row's arrival may be from its event time, in either direction, to count as on time.
@@ -111,15 +111,19 @@ class StreamJob(ABC):
                 query.stop()
 
     def replay(self, events: DataFrame, steps: int = 3) -> DataFrame:
-        """Bring a new job up to date by streaming a stored log through it in arrival order."""
-        waiting, inbox = scratch_folder(self.spark, "replay"), scratch_folder(self.spark, "inbox")
+        """Bring a new job up to date by streaming a stored log through it in arrival order.
+
+        The log is delivered to a private inbox in `steps` parts. Afterwards the job can go on with
+        the inbox of live events.
+        """
         parts = [self.needed_columns(part) for part in deliveries(events, "received_at", steps)]
-        writes = [partial(part.write.parquet, f"{waiting}/{n}") for n, part in enumerate(parts)]
-        run_together(self.spark, writes)
-        with _partitions_for(self.spark, files.size_in_bytes(self.spark, waiting)):
-            for number in range(len(parts)):
-                files.move(self.spark, f"{waiting}/{number}", f"{inbox}/{number}")
-                self.catch_up(inbox)
+        with files.working_folder(self.spark, shared_folder(self.spark)) as folder:
+            writes = [partial(part.write.parquet, f"{folder}/{n}") for n, part in enumerate(parts)]
+            run_together(self.spark, writes)
+            with _partitions_for(self.spark, files.size_in_bytes(self.spark, folder)):
+                for number in range(len(parts)):
+                    files.move(self.spark, f"{folder}/{number}", f"{folder}/inbox/{number}")
+                    self.catch_up(f"{folder}/inbox")
         return self.result()
 
     def _store_once(self, rows: DataFrame, batch: int) -> None:

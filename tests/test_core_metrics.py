@@ -155,6 +155,15 @@ def test_conversion_can_exceed_one_and_is_zero_without_signups(spark):
     assert rows(funnel.segment_extremes(steps)) == [("b", 0.0, "a", 2.0)]
 
 
+def test_flags_can_cover_whatever_types_the_log_has(spark):
+    events = events_table(spark, (1, None, "a.b"), (2, None, "feature_used"), (3, None, None))
+    flags = funnel.event_type_flags(events, funnel.logged_types(events))
+    assert flags.columns[1:3] == ["a.b", "feature_used"]
+    assert rows(flags) == [(1, 1, 0, 0, 0), (2, 0, 1, 1, 1)]
+    with pytest.raises(ValueError, match="more than 1"):
+        funnel.logged_types(events, most=1)
+
+
 def test_onboarding_at_the_deadline_or_before_signup_is_on_time(events):
     assert rows(funnel.stalled_onboarding(events), "user_id") == [(3,), (4,), (5,)]
     then = funnel.stalled_onboarding(events, as_of=at("2024-02-06 09:00"))

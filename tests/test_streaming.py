@@ -81,6 +81,18 @@ def test_stops_around_the_last_write_change_nothing(spark, messy_dir, inbox, fol
     assert_matches_sql(job.result(), name, messy_dir)
 
 
+@pytest.mark.parametrize("name", ["stream_daily_active_users", "stream_user_milestones"])
+def test_a_job_goes_live_after_replaying_history(spark, messy_dir, inbox, folder, settings, name):
+    history, live = deliveries(tables.received_events(spark, messy_dir), "received_at", 2)
+    settings({"spark.sql.shuffle.partitions": "500"})
+    job = JOBS[name](spark, folder)
+    job.replay(history, steps=2)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    live.write.parquet(inbox)
+    job.catch_up(inbox)
+    assert_matches_sql(job.result(), name, messy_dir)
+
+
 def test_ingest_drops_a_copy_that_comes_years_later_and_says_why_rows_are_unusable(
     spark, folder, deliver
 ):
