@@ -16,6 +16,11 @@ def week_of(moment: Column | str) -> Column:
     return F.trunc(F.to_date(moment), "week")
 
 
+def hour_of(moment: Column | str) -> Column:
+    """The whole hours from the start of 1970 to a timestamp."""
+    return F.unix_date(F.to_date(moment)).cast("long") * 24 + F.hour(moment)
+
+
 def months_apart(later: Column | str, earlier: Column | str) -> Column:
     """Month boundaries between two dates, so 31 January to 1 February is 1."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)

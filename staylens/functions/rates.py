@@ -40,7 +40,7 @@ def wilson_limits(hits: Column, trials: Column, z: float = 1.96) -> tuple[Column
     return (centre - margin) / scale, (centre + margin) / scale
 
 
-def lookup(label: Column | str, values: Mapping[str, float], default: float = 0.0) -> Column:
+def by_label(label: Column | str, values: Mapping[str, float], default: float = 0.0) -> Column:
     """The number that a small constant table gives a label; `default` for any other label."""
     result = F.lit(default)
     for name, value in values.items():

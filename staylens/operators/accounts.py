@@ -7,10 +7,10 @@ moment, the one with the greatest `update_id` counts.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.dates import month_of
+from staylens.functions.dates import hour_of, month_of
 from staylens.functions.rates import or_zero
 from staylens.operators.engagement import engaged
-from staylens.operators.histories import hour_of, with_neighbour
+from staylens.operators.histories import with_neighbour
 from staylens.operators.shaping import join_on_labels, stack
 from staylens.sources.lookup import Lookup
 from staylens.sources.scratch import materialize

@@ -1,7 +1,7 @@
 """Putting each user's rows in order when one account may hold a large part of them.
 
 Ordinary users are shuffled once and ordered whole. Accounts that flood the log are found first,
-lose their copies before any shuffle, and are ordered one slice of time at a time.
+lose their copies before any shuffle, and are ordered an hour at a time.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.functions.dates import hour_of
 from staylens.sources.lookup import Lookup
 
 # An account with more rows than this floods the log.
@@ -33,11 +34,6 @@ def split_histories(rows: DataFrame, log: DataFrame) -> Histories:
     )
 
 
-def hour_of(clock: str) -> Column:
-    """The hours from 1970 to a timestamp: the slices in which a flooding account is ordered."""
-    return F.unix_date(F.to_date(clock)).cast("long") * 24 + F.hour(clock)
-
-
 def with_neighbour(
     history: DataFrame,
     time_slice: Column,

@@ -63,12 +63,12 @@ def first_session_paths(
 def step_transitions(events: DataFrame, vocabulary: Vocabulary = DEFAULT) -> DataFrame:
     """Which event type follows which in users' histories, with 'end' after a user's last event."""
     types = vocabulary.known_types
-    habits = [
+    per_user_counts = [
         moves.groupBy("user_id", "step", "next").count()
         for moves in with_next_step(_distinct_steps(events, types), "step", "next")
     ]
     counts = (
-        stack(*habits)
+        stack(*per_user_counts)
         .groupBy("step", "next")
         .agg(F.sum("count").alias("transitions"), F.count("*").alias("users"))
     )

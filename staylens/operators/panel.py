@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.dates import count_up, months_apart
 from staylens.functions.event_types import flag
-from staylens.functions.rates import lookup, or_zero
+from staylens.functions.rates import by_label, or_zero
 from staylens.operators.cohorts import OFFSET, signup_cohorts
 from staylens.operators.engagement import (
     AsOf,
@@ -52,8 +52,8 @@ class ScoreModel:
         """The score of a panel row that also has `plan`, `channel` and `has_key_action`."""
         base = (
             self.amplitude * F.exp(-self.decay * F.col(OFFSET))
-            + lookup("plan", self.plan_lifts)
-            + lookup("channel", self.channel_lifts)
+            + by_label("plan", self.plan_lifts)
+            + by_label("channel", self.channel_lifts)
         )
         limited = F.least(F.greatest(base, F.lit(self.lowest)), F.lit(self.highest))
         return limited + self.key_action_lift * F.col("has_key_action")

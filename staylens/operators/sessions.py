@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.dates import slot_of, whole_seconds
+from staylens.functions.dates import hour_of, slot_of, whole_seconds
 from staylens.operators.engagement import engaged
-from staylens.operators.histories import hour_of, split_histories
+from staylens.operators.histories import split_histories
 from staylens.vocabulary import DEFAULT, Vocabulary
 
 SESSION_GAP = timedelta(minutes=30)

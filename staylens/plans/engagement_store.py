@@ -37,10 +37,7 @@ class EngagementStore:
         self.table.write(engagement_events(events, self._vocabulary))
 
     def rebuild_month(self, events: DataFrame, month: date) -> None:
-        """Replace one month with all of its rows in the log. Other months' files are not touched.
-
-        The month is selected by a range of event times, which the scan can use to skip data.
-        """
+        """Replace one month with all of its rows in the log, leaving other months' files alone."""
         first_day = month.replace(day=1)
         start = time_literal(first_day)
         end = F.add_months(start, 1).cast("timestamp_ntz")

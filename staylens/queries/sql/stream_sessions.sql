@@ -4,7 +4,7 @@ marked AS (
               + lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS after_pause
     FROM steps
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY event_time) AS visit
+    SELECT *, sum(if(after_pause, 1, 0)) OVER (PARTITION BY user_id ORDER BY event_time) AS visit
     FROM marked
 ), visits AS (
     SELECT user_id, min(event_time)::DATE AS session_date,

@@ -18,7 +18,7 @@ from staylens.vocabulary import DEFAULT, Vocabulary
 
 # How far a row's arrival may be from its event time, in either direction, to count as on time.
 ALLOWANCE = timedelta(hours=72)
-# How far the source may hand over rows out of arrival order without changing any result.
+# How far the source may hand over rows out of arrival order before a day or session closes.
 DISORDER = timedelta(hours=24)
 _PARTITION_BYTES = 32 * 1024 * 1024
 

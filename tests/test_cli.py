@@ -1,12 +1,15 @@
 """The command line, run inside the tests' Spark session."""
 
+import re
 import shutil
+from pathlib import Path
 
 import pytest
 
 from staylens.cli import main
 from staylens.plans.engagement_store import EngagementStore
 from staylens.plans.user_merge import UserTable
+from staylens.queries.catalog import all_queries
 from tests.support import assert_matches_sql
 
 
@@ -23,6 +26,12 @@ def test_every_query_is_listed_with_its_purpose(run):
     assert all(line.endswith(".") for line in run("list").splitlines())
 
 
+def test_the_query_guide_matches_the_code():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    listed = dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", guide, re.MULTILINE))
+    assert listed == {name: query.__doc__ for name, query in all_queries().items()}
+
+
 def test_a_query_can_store_its_result(spark, run, messy_dir, tmp_path):
     shown = run("query", "stickiness", messy_dir, "--output", tmp_path, "--format", "parquet")
     assert "dau" in shown
