@@ -25,6 +25,8 @@ _RESTARTS = 24
 _MAX_PASSES = 100
 # Refinement ends once no more than this share of users is nearer to another cluster's mean.
 _RESTLESS_SHARE = 0.005
+# A squared distance below this comes from rounding the means to decimals.
+_ROUNDING_NOISE = 1e-28
 
 
 def _mean_point(axes: Sequence[str]) -> Column:
@@ -59,7 +61,7 @@ def _starting_centres(means: np.ndarray, weights: np.ndarray, clusters: int, see
             centres = np.vstack([centres, random.choice(means, p=appeal / appeal.sum())])
             appeal = weights * distances(centres).min(axis=0)
         for _ in range(_MAX_PASSES):
-            members = (distances(centres).argmin(axis=0) == np.c_[: len(centres)]) * weights
+            members = np.identity(len(centres))[:, distances(centres).argmin(axis=0)] * weights
             sizes = members.sum(axis=1, keepdims=True)
             moved = np.where(sizes > 0, members @ means / np.maximum(sizes, 1), centres)
             if np.array_equal(moved, centres):
@@ -81,30 +83,32 @@ def _nearest(centres: list, axes: Sequence[str]) -> Column:
     return F.array_min(F.array(*[option(*numbered) for numbered in enumerate(centres)]))
 
 
+def _worst_served(points: DataFrame, axes: Sequence[str], centres: list) -> list | None:
+    """The point farthest from any centre; None if every point lies on one."""
+    distance = _nearest(centres, axes)["distance"]
+    farthest = F.max(F.struct(distance, F.array(*axes).alias("point")))
+    return points.where(distance > _ROUNDING_NOISE).agg(farthest["point"]).first()[0]
+
+
 def _refine(points: DataFrame, axes: Sequence[str], centres: list, clusters: int) -> list:
-    """Lloyd's passes over all points. A missing cluster starts at the worst-served point."""
+    """Lloyd's passes over all points. A missing cluster starts at the worst-served point.
+
+    Each pass also counts who would leave the grouping of the pass before, and so proves it stable.
+    """
     previous = None
     for _ in range(_MAX_PASSES):
-        assigned = points.withColumns(
-            {"now": _nearest(centres, axes), "before": _nearest(previous or centres, axes)}
-        )
-        point = F.array(*axes)
-        groups = assigned.groupBy("now.cluster").agg(
-            _mean_point(axes).alias("mean"),
-            F.count("*").alias("size"),
-            F.count_if(F.col("now.cluster") != F.col("before.cluster")).alias("moved"),
-            (F.min(point) != F.max(point)).alias("can_split"),
-            F.max(F.struct("now.distance", point.alias("point"))).alias("farthest"),
+        now, before = (_nearest(at, axes)["cluster"] for at in (centres, previous or centres))
+        groups = points.withColumns({"cluster": now, "before": before}).groupBy("cluster")
+        totals = groups.agg(
+            _mean_point(axes), F.count("*"), F.count_if(F.col("cluster") != F.col("before"))
         )
-        found = sorted(groups.collect())
-        if previous and sum(g.moved for g in found) <= _RESTLESS_SHARE * sum(g.size for g in found):
+        used, means, sizes, moved = map(list, zip(*sorted(totals.collect())))
+        if previous and sum(moved) <= _RESTLESS_SHARE * sum(sizes):
             return previous
-        means = [group.mean for group in found]
-        outliers = [group.farthest for group in found if group.can_split]
-        if len(found) < clusters and outliers:
-            previous, centres = None, [*means, max(outliers).point]
+        if len(used) < clusters and (outlier := _worst_served(points, axes, means)):
+            previous, centres = None, [*means, outlier]
         else:
-            previous, centres = [centres[group.cluster] for group in found], means
+            previous, centres = [centres[cluster] for cluster in used], means
     return centres
 
 

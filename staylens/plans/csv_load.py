@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.sources import csv_records
 from staylens.sources.csv_records import OK, POSITION
+from staylens.sources.tables import ACCEPTED, LOADED
 
 
 @dataclass(frozen=True)
@@ -18,7 +19,7 @@ class LoadedExport:
     @property
     def accepted(self) -> DataFrame:
         """The typed table."""
-        rows = self.stored.where(F.col("outcome") == "accepted")
+        rows = self.stored.where(F.col("outcome") == ACCEPTED)
         return rows.drop(*POSITION, "status", "line_text", "outcome")
 
     @property
@@ -35,7 +36,7 @@ class LoadedExport:
 
 def _store(parsed: DataFrame, path: str) -> LoadedExport:
     """Write both outcomes in a single pass, replacing an earlier load."""
-    outcome = F.when(F.col("status") == OK, "accepted").otherwise("quarantined")
+    outcome = F.when(F.col("status") == OK, ACCEPTED).otherwise("quarantined")
     rows = parsed.withColumn("outcome", outcome)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("outcome").parquet(path)
@@ -44,9 +45,9 @@ def _store(parsed: DataFrame, path: str) -> LoadedExport:
 
 def load_users(lines: DataFrame, output_dir: str) -> LoadedExport:
     """Store user exports as `loaded_users` in `output_dir`, with one accepted row per user."""
-    return _store(csv_records.parse_users(lines), f"{output_dir}/loaded_users")
+    return _store(csv_records.parse_users(lines), f"{output_dir}/{LOADED['app_users']}")
 
 
 def load_events(lines: DataFrame, output_dir: str) -> LoadedExport:
     """Store event exports as `loaded_events` in `output_dir`."""
-    return _store(csv_records.parse_events(lines), f"{output_dir}/loaded_events")
+    return _store(csv_records.parse_events(lines), f"{output_dir}/{LOADED['app_events']}")

@@ -1,4 +1,7 @@
-"""The input tables of a data folder, each stored as `<name>.parquet` (a file or a folder)."""
+"""The input tables of a data folder, each stored as `<name>.parquet` (a file or a folder).
+
+A folder into which CSV exports have been loaded serves as a data folder too.
+"""
 
 from collections.abc import Mapping
 
@@ -6,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.sources import files, schemas
 
+# The folders in which a CSV load stores each input, and the part of them with the accepted rows.
+LOADED = {"app_users": "loaded_users", "app_events": "loaded_events"}
+ACCEPTED = "accepted"
+
 
 def read_table(
     spark: SparkSession,
@@ -15,8 +22,12 @@ def read_table(
     source_columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read one table and check its columns and types before any work is planned on it."""
-    path = files.require(spark, f"{data_dir}/{name}.parquet", f"input table {name}")
-    return schemas.conform(spark.read.parquet(path), schema, name, source_columns)
+    path = f"{data_dir}/{name}.parquet"
+    if name in LOADED and not files.exists(spark, path):
+        loaded = f"{data_dir}/{LOADED[name]}/outcome={ACCEPTED}"
+        path = loaded if files.exists(spark, loaded) else path
+    table = spark.read.parquet(files.require(spark, path, f"input table {name}"))
+    return schemas.conform(table, schema, name, source_columns)
 
 
 def users(spark: SparkSession, data_dir: str) -> DataFrame:

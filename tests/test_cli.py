@@ -43,11 +43,13 @@ def test_sql_sees_the_reports_under_another_vocabulary(run, messy_dir):
     assert "days: 0" in run("sql", messy_dir, question, "--vocabulary", '{"engagement": ["none"]}')
 
 
-def test_publishing_commands(run, messy_dir, tmp_path):
+def test_publishing_commands(spark, run, messy_dir, tmp_path):
     assert "dropoff_funnel" in run("export", messy_dir, tmp_path)
     assert "month_1_retention" in run("measures", tmp_path)
     assert "repeated_id" in run("load-users", messy_dir, tmp_path)
     assert "bad_time" in run("load-events", messy_dir, tmp_path)
+    from_loaded = all_queries()["kpi_summary"](spark, str(tmp_path))
+    assert_matches_sql(from_loaded, "csv_to_dashboard", messy_dir)
 
 
 def test_upkeep_commands_can_share_a_folder(spark, run, messy_dir, tmp_path):
