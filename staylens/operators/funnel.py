@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import month_of, time_literal, whole_seconds
+from staylens.functions.day_masks import bit
 from staylens.functions.event_types import earliest, ever, flag, is_type, latest
 from staylens.functions.rates import or_zero, ratio
 from staylens.operators.engagement import end_of_log, identified
@@ -21,6 +22,7 @@ from staylens.sources.scratch import materialize
 from staylens.vocabulary import DEFAULT, KEY_ACTION, SEGMENTS, Vocabulary
 
 ALL_USERS = "All Users"
+_WORD_BITS = 64
 
 
 def logged_types(events: DataFrame, most: int = 1000) -> list[str]:
@@ -43,7 +45,7 @@ def event_type_flags(
         types = (*lifecycle, vocabulary.churn, *vocabulary.engagement)
     typed = events.where(F.col("user_id").isNotNull() & F.col("event_type").isNotNull())
     flags = typed.groupBy("user_id").agg(
-        *[ever(name).alias(name) for name in types],
+        *[ever(name).alias(name) for name in dict.fromkeys(types)],
         F.count_if(is_type(*vocabulary.engagement)).alias("engagement_events"),
     )
     return flags.withColumn("became_active", flag(F.col("engagement_events") > 0))
@@ -186,41 +188,50 @@ def funnel_cube(
     return with_subtotals(cells, slicers)
 
 
+def _reached_stages(events: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Each user's distinct `stage_id`s. They cross the shuffle as bits, 64 stages to a word."""
+    stage_id, needed = F.col("stage_id"), F.col("needed_feature")
+    rules = (
+        definitions.withColumnRenamed("feature", "needed_feature")
+        .groupBy("event_type", needed, (stage_id - stage_id % _WORD_BITS).alias("first_id"))
+        .agg(F.bit_or(bit((stage_id % _WORD_BITS).cast("int"))).alias("bits"))
+    )
+    return (
+        Lookup(rules)
+        .join_to(events.where(F.col("user_id").isNotNull()), ["event_type"], "inner")
+        .where(needed.isNull() | (needed == F.col("feature")))
+        .groupBy("user_id", "first_id")
+        .agg(F.bit_or("bits").alias("bits"))
+        .repartition("user_id")
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        .where(F.getbit("bits", "bit") == 1)
+        .select("user_id", (F.col("first_id") + F.col("bit")).alias("stage_id"))
+    )
+
+
 def configured_funnels(events: DataFrame, definitions: DataFrame) -> DataFrame:
     """Evaluate every funnel of a table of stage definitions in one pass over the log.
 
     A definition row gives one way to reach a stage: an event type, and a feature unless that is
     null. `cumulative_users` have reached the stage and every stage before it.
     """
+    key = ["funnel_name", "stage_order"]
     funnel = Window.partitionBy("funnel_name").orderBy("stage_order")
-    placed = definitions.withColumn("place", F.dense_rank().over(funnel))
-    rules = Lookup(placed.withColumnRenamed("feature", "needed_feature"))
-
-    # Features that no rule names are all alike, so the definitions bound the rows of any user.
-    named = definitions.select("event_type", "feature", F.col("feature").alias("named_feature"))
-    actions = Lookup(named.distinct()).join_to(events, ["event_type", "feature"])
-    actions = actions.where(F.col("user_id").isNotNull())
-    actions = actions.select("user_id", "event_type", "named_feature").distinct()
-    fits = F.col("needed_feature").isNull() | (F.col("needed_feature") == F.col("named_feature"))
-    reached = rules.join_to(actions.repartition("user_id"), ["event_type"], "inner").where(fits)
+    placed = definitions.select(key).distinct().withColumn("place", F.row_number().over(funnel))
+    stages = Lookup(placed.withColumn("stage_id", F.monotonically_increasing_id()))
+    reached = _reached_stages(events, definitions.join(stages.rows, key))
 
     # A user has skipped no stage as long as their own count of stages keeps up with the funnel's.
     own_progress = Window.partitionBy("user_id", "funnel_name").orderBy("place")
     counts = (
-        reached.select("user_id", "funnel_name", "place")
-        .distinct()
+        stages.join_to(reached, ["stage_id"], "inner")
         .withColumn("unbroken", F.row_number().over(own_progress) == F.col("place"))
-        .groupBy("funnel_name", "place")
+        .groupBy("stage_id")
         .agg(F.count("*").alias("users"), F.count_if("unbroken").alias("cumulative_users"))
     )
-    stages = rules.rows.select("funnel_name", "place", "stage_order").distinct()
-    conversion = ratio("cumulative_users", F.first("users").over(funnel))
-    return (
-        stages.join(counts, ["funnel_name", "place"], "left")
-        .fillna(0)
-        .withColumn("conversion", F.coalesce(conversion, F.lit(0.0)))
-        .drop("place")
-    )
+    conversion = F.coalesce(ratio("cumulative_users", F.first("users").over(funnel)), F.lit(0.0))
+    every_stage = stages.rows.join(counts, "stage_id", "left").fillna(0)
+    return every_stage.select(*key, "users", "cumulative_users", conversion.alias("conversion"))
 
 
 def user_milestones(events: DataFrame, vocabulary: Vocabulary = DEFAULT) -> DataFrame:

@@ -84,6 +84,15 @@ def test_the_ordered_funnel_waits_for_a_stage_in_its_turn_and_includes_the_deadl
     ]
 
 
+def test_a_configured_funnel_may_have_any_number_of_stages(spark):
+    stages = [("long", 10 * n, "feature_used", f"step {n}") for n in range(130)]
+    actions = [(user, None, "feature_used", f"step {n}") for user in (1, 2) for n in range(130)]
+    actions.remove((2, None, "feature_used", "step 63"))
+    definitions = table(spark, schemas.FUNNEL_STAGES, stages)
+    steps = rows(funnel.configured_funnels(events_table(spark, *actions), definitions))
+    assert [step[2:] for step in steps] == [(2, 2, 1.0)] * 63 + [(1, 1, 0.5)] + [(2, 1, 0.5)] * 66
+
+
 def test_streaks_run_across_months_and_the_earliest_of_the_longest_wins(spark):
     days = ("2024-02-29", "2024-03-01", "2024-03-03", "2024-03-04", "2024-03-09")
     events = events_table(spark, *[(1, visit) for visit in days])
