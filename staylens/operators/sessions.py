@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from staylens.functions.dates import hour_of, slot_of, whole_seconds
 from staylens.operators.engagement import engaged
 from staylens.operators.histories import split_histories
+from staylens.operators.shaping import stack
+from staylens.sources.scratch import materialize
 from staylens.vocabulary import DEFAULT, Vocabulary
 
 SESSION_GAP = timedelta(minutes=30)
@@ -41,34 +43,40 @@ def merge_spans(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     return runs.agg(F.max("ended_at").alias("ended_at"))
 
 
-def _summarise(visits: DataFrame, gap: timedelta) -> DataFrame:
-    sessions = _with_session_start(visits, gap, "user_id").groupBy("user_id", "started_at")
-    return sessions.agg(
-        F.max("ended_at").alias("ended_at"),
-        F.sum("events").alias("event_count"),
-        F.count_distinct("feature").alias("feature_count"),
+def _flooding_sessions(moments: DataFrame, gap: timedelta) -> DataFrame:
+    """The events of flooding accounts per visit and feature, each with its session's start.
+
+    Visits are found hour by hour. Only their first and last times, at most a few rows an hour,
+    meet in an account's own window, which joins those that run from one hour into the next.
+    """
+    hours = moments.withColumn("hour", hour_of("event_time"))
+    visits = materialize(
+        _with_session_start(hours, gap, "user_id", "hour")
+        .groupBy("user_id", "hour", F.col("started_at").alias("visit"), "feature")
+        .agg(F.max("ended_at").alias("ended_at"), F.sum("events").alias("events"))
     )
+    spans = visits.groupBy("user_id", "visit").agg(F.max("ended_at").alias("ended_at"))
+    starts = _with_session_start(spans.withColumn("started_at", F.col("visit")), gap, "user_id")
+    return visits.join(starts.drop("ended_at"), ["user_id", "visit"])
 
 
 def user_sessions(
     events: DataFrame, gap: timedelta = SESSION_GAP, vocabulary: Vocabulary = DEFAULT
 ) -> DataFrame:
-    """One row per session, with its distinct events and features. Sessions have no maximum length.
-
-    A flooding account is first reduced, hour by hour, to one row per visit and feature. Only those
-    rows meet in its own window, which joins the visits that run from one hour into the next.
-    """
+    """One row per session, however long, with its distinct events and features."""
     rows = engaged(events, vocabulary).select("user_id", "event_time", "event_type", "feature")
-    ordinary, flooding = split_histories(rows, events)
     moment = F.col("event_time")
-    as_visit = {"started_at": moment, "ended_at": moment, "events": F.lit(1)}
-    hours = flooding.withColumns({**as_visit, "hour": hour_of("event_time")})
-    hourly = (
-        _with_session_start(hours, gap, "user_id", "hour")
-        .groupBy("user_id", "hour", "started_at", "feature")
-        .agg(F.max("ended_at").alias("ended_at"), F.count("*").alias("events"))
+    ordinary, flooding = (
+        history.withColumns({"started_at": moment, "ended_at": moment, "events": F.lit(1)})
+        for history in split_histories(rows, events)
+    )
+    placed = (_with_session_start(ordinary, gap, "user_id"), _flooding_sessions(flooding, gap))
+    totals = (
+        F.max("ended_at").alias("ended_at"),
+        F.sum("events").alias("event_count"),
+        F.count_distinct("feature").alias("feature_count"),
     )
-    return _summarise(ordinary.withColumns(as_visit), gap).union(_summarise(hourly, gap))
+    return stack(*[part.groupBy("user_id", "started_at").agg(*totals) for part in placed])
 
 
 def pauses(
