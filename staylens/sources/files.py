@@ -27,9 +27,9 @@ def require(spark: SparkSession, path: str, what: str) -> str:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
+    """The size of a file, or of all files under a folder; 0 if nothing is there."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -110,7 +110,9 @@ class DistinctTable(MonthlyTable):
         keys = rows.select(*self._keys)
         sizes = dict(keys.groupBy(self.month_column).agg(F.sum(row_bytes(keys))).collect())
         known = self.read(sizes).where(F.col("batch") < batch).select(*self._keys, "batch")
-        if fits_broadcast(sum(sizes.values())):
+        stored_bytes = sum(files.size_in_bytes(self.spark, self._folder(month)) for month in sizes)
+        batch_bytes = sum(sizes.values())
+        if batch_bytes < stored_bytes and fits_broadcast(batch_bytes):
             # For a small batch the stored months are only scanned, and just its matches shuffled.
             same_key = [known[key].eqNullSafe(keys[key]) for key in self._keys]
             known = known.join(F.broadcast(keys), same_key, "left_semi")

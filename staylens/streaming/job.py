@@ -95,9 +95,12 @@ class StreamJob(ABC):
 
     def start(self, events: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start or resume on any stream of events, with a trigger such as `processingTime`."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if self.table.next_batch > 0:
+            files.require(self.spark, checkpoint, "checkpoint of the stored tables")
         changes = self.transform(self.needed_columns(events))
         writer = changes.writeStream.outputMode(self.output_mode)
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = writer.option("checkpointLocation", checkpoint)
         return [writer.foreachBatch(self._store_once).trigger(**trigger).start()]
 
     def catch_up(self, inbox: str) -> None:

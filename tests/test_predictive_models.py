@@ -189,6 +189,18 @@ def test_forecasts_are_blind_to_the_held_out_days(spark, messy_dir):
         assert original and original == altered
 
 
+def test_without_a_holdout_the_models_predict_what_their_backtests_did(spark, messy_dir):
+    users, events = tables.users_and_events(spark, messy_dir)
+    (today,) = duck(messy_dir).execute(f"SELECT {LAST_DAY}").fetchone()
+
+    live = churn_risk.churn_risk(users, events, backtest=False, as_of=today - timedelta(45))
+    assert rows(live) == rows(churn_risk.churn_risk(users, events).drop("lapsed"))
+
+    live = forecasts.dau_forecast(users, events, holdout_days=0, as_of=today - timedelta(28))
+    backtest = forecasts.dau_forecast(users, events)
+    assert rows(live) == rows(backtest.withColumn("actual_dau", F.lit(None)))
+
+
 def test_the_causal_estimate_removes_a_planted_confounder(spark):
     """Pro users onboard early and stay more often anyway; early onboarding itself adds 0.1."""
     draw, accounts, actions = random.Random(3), [], [(None, "2024-06-01")]

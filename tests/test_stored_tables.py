@@ -9,10 +9,10 @@ from staylens.plans.activity_refresh import ActivityTable
 from staylens.plans.engagement_store import EngagementStore
 from staylens.plans.erasure import ErasableStore
 from staylens.plans.user_merge import UserTable
-from staylens.sources import files, schemas, tables
+from staylens.sources import files, lookup, schemas, tables
 from staylens.sources.batch_table import BatchTable, UpsertTable
 from staylens.sources.deliveries import deliveries, received_between
-from staylens.sources.monthly_table import MonthlyTable
+from staylens.sources.monthly_table import DistinctTable, MonthlyTable
 from tests.support import (
     assert_matches_sql,
     at,
@@ -64,6 +64,27 @@ def test_compaction_keeps_the_newest_rows_in_a_bounded_set_of_folders(spark, tmp
     assert len(list(tmp_path.glob("slot-*"))) == 7
 
 
+def test_an_old_version_stays_beaten_after_compaction(spark, tmp_path):
+    stored = UpsertTable(spark, str(tmp_path), PAIR, ["key"], newest_by=["value"])
+    stored.max_live = 2
+    for batch, version in enumerate(["v9", None, "v2", "v1"]):
+        stored.write(batch, table(spark, PAIR, [(1, version)]))
+    assert rows(stored.read()) == [(1, "v9")]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, lookup.BROADCAST_BYTES])
+def test_a_distinct_table_takes_each_key_once(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    schema = {"month": "date", **PAIR}
+    june, july = day("2024-06-01"), day("2024-07-01")
+    stored = DistinctTable(spark, str(tmp_path), schema, "month", ["month", "key"])
+    stored.add(0, table(spark, schema, [(june, 1, "c"), (june, 1, "b"), (june, None, "b")]))
+    later = table(spark, schema, [*[(june, key, "a") for key in (1, None, 2)], (july, 1, "a")])
+    for _ in range(2):
+        assert rows(stored.add(1, later)) == [(june, 2, "a", 1), (july, 1, "a", 1)]
+    assert rows(stored.read([june]), "key", "value") == [(None, "b"), (1, "b"), (2, "a")]
+
+
 def test_activity_refresh_resumes_and_takes_in_late_and_tied_rows(spark, tmp_path):
     early = [(1, "2024-01-05"), (2, "2024-02-07"), (1, "2024-03-01")]
     tied = (3, "2024-03-01")

@@ -93,6 +93,16 @@ def test_a_job_goes_live_after_replaying_history(spark, messy_dir, inbox, folder
     assert_matches_sql(job.result(), name, messy_dir)
 
 
+def test_tables_and_checkpoint_are_only_used_together(spark, folder, deliver):
+    job, other = UserMilestones(spark, folder), UserMilestones(spark, f"{folder}-other")
+    deliver(job, (1, "2024-06-01"))
+    job.table, other.table = other.table, job.table
+    with pytest.raises(StreamingQueryException, match="does not belong to its tables"):
+        deliver(job, (1, "2024-06-02"))
+    with pytest.raises(FileNotFoundError, match="Missing checkpoint"):
+        deliver(other, (1, "2024-06-03"))
+
+
 def test_ingest_drops_a_copy_that_comes_years_later_and_says_why_rows_are_unusable(
     spark, folder, deliver
 ):
