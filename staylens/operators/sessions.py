@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import hour_of, slot_of, whole_seconds
+from staylens.functions.event_types import type_position
 from staylens.operators.engagement import engaged
 from staylens.operators.histories import split_histories
 from staylens.operators.shaping import stack
@@ -64,19 +65,26 @@ def user_sessions(
     events: DataFrame, gap: timedelta = SESSION_GAP, vocabulary: Vocabulary = DEFAULT
 ) -> DataFrame:
     """One row per session, however long, with its distinct events and features."""
-    rows = engaged(events, vocabulary).select("user_id", "event_time", "event_type", "feature")
+    kind = type_position(vocabulary.engagement).alias("kind")
+    rows = engaged(events, vocabulary).select("user_id", "event_time", kind, "feature")
     moment = F.col("event_time")
     ordinary, flooding = (
         history.withColumns({"started_at": moment, "ended_at": moment, "events": F.lit(1)})
         for history in split_histories(rows, events)
     )
-    placed = (_with_session_start(ordinary, gap, "user_id"), _flooding_sessions(flooding, gap))
-    totals = (
-        F.max("ended_at").alias("ended_at"),
-        F.sum("events").alias("event_count"),
-        F.count_distinct("feature").alias("feature_count"),
+
+    def totals(placed: DataFrame, feature_count: Column) -> DataFrame:
+        return placed.groupBy("user_id", "started_at").agg(
+            F.max("ended_at").alias("ended_at"),
+            F.sum("events").alias("event_count"),
+            feature_count.cast("long").alias("feature_count"),
+        )
+
+    # A set is the cheaper count, but only an ordinary user's rows are few enough to bound it.
+    return stack(
+        totals(_with_session_start(ordinary, gap, "user_id"), F.size(F.collect_set("feature"))),
+        totals(_flooding_sessions(flooding, gap), F.count_distinct("feature")),
     )
-    return stack(*[part.groupBy("user_id", "started_at").agg(*totals) for part in placed])
 
 
 def pauses(
