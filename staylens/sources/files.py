@@ -49,6 +49,19 @@ def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return system.makeQualified(location).toString()
 
 
+class TemporaryFolder:
+    """A folder made by `new_temporary_folder` that its maker can give up before Spark exits."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = new_temporary_folder(spark, parent, prefix)
+        self._system, self._location = _locate(spark, self.path)
+
+    def release(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+
 @contextmanager
 def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new, uniquely named folder in `parent`: removed after success, kept after a failure."""
@@ -58,18 +71,23 @@ def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     system.delete(location, True)
 
 
-def write_marker(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a JSON file that appears whole or not at all. Markers are never overwritten."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. Nothing is ever overwritten."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location)
     try:
-        stream.write(bytearray(json.dumps(content, default=str), "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     move(spark, draft, path)
 
 
+def write_marker(spark: SparkSession, path: str, content: dict) -> None:
+    """Create a JSON file by `write_bytes`."""
+    write_bytes(spark, path, json.dumps(content, default=str).encode())
+
+
 def read_marker(spark: SparkSession, path: str) -> dict:
     """The content of a file made by `write_marker`."""
     system, location = _locate(spark, path)

@@ -33,10 +33,29 @@ def materialize(table: DataFrame) -> DataFrame:
     Parquet, unlike a cache or an RDD checkpoint, lets each reader prune columns and tells the
     optimizer the true size of the result.
     """
-    spark = table.sparkSession
-    folder = scratch_folder(spark, "table")
-    table.write.mode("append").parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
+    return _stored(table, scratch_folder(table.sparkSession, "table"))
+
+
+def _stored(table: DataFrame, folder: str) -> DataFrame:
+    table.write.mode("append").parquet(folder, compression="zstd")
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+class Generations:
+    """The successive values of one table in a loop. Only the newest one is kept on disk."""
+
+    def __init__(self):
+        self._newest: files.TemporaryFolder | None = None
+
+    def advance(self, table: DataFrame) -> DataFrame:
+        """Materialize `table`, which may read the previous value, and release that value."""
+        spark = table.sparkSession
+        folder = files.TemporaryFolder(spark, shared_folder(spark), "staylens-loop")
+        stored = _stored(table, folder.path)
+        if self._newest:
+            self._newest.release()
+        self._newest = folder
+        return stored
 
 
 @contextmanager
