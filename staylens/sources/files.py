@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same everywhere."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """The path itself, or an error that names the missing input."""
     if not exists(spark, path):
