@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType
 
 from staylens.functions.rates import or_zero
 from staylens.sources.scratch import materialize
@@ -15,13 +15,20 @@ SALTS = 512
 _WORD = 8
 
 
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StringType | BinaryType):
+        return _WORD + or_zero(F.octet_length(value)).cast("bigint")
+    if isinstance(data_type, AtomicType):
+        return F.lit(_WORD).cast("bigint")
+    if isinstance(data_type, ArrayType):
+        sizes = F.transform(value, lambda element: _value_bytes(element, data_type.elementType))
+        return 3 * _WORD + or_zero(F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, b: a + b))
+    raise TypeError(f"A column of type {data_type.simpleString()} cannot be measured")
+
+
 def row_bytes(table: DataFrame) -> Column:
-    """About how many bytes a row of a table without nested columns takes in memory."""
-    if not all(isinstance(field.dataType, AtomicType) for field in table.schema):
-        raise TypeError("Nested columns cannot be measured")
-    texts = [name for name, data_type in table.dtypes if data_type in ("string", "binary")]
-    fixed = F.lit(_WORD * (len(table.columns) + 1))
-    return sum((or_zero(F.octet_length(name)) for name in texts), fixed)
+    """About how many bytes a row of plain values and arrays takes in memory."""
+    return sum((_value_bytes(F.col(f.name), f.dataType) for f in table.schema), F.lit(_WORD))
 
 
 def fits_broadcast(size_in_bytes: int) -> bool:
