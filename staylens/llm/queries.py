@@ -5,13 +5,32 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import byte_bpe, packing, token_counts
-from staylens.llm.vocabularies import tokenizer_file
+from staylens.llm import (
+    byte_bpe,
+    decontamination,
+    language_mixture,
+    lattice_scoring,
+    near_duplicates,
+    packing,
+    site_templates,
+    spot_signatures,
+    token_counts,
+    url_filter,
+)
+from staylens.llm.vocabularies import read_pieces, tokenizer_file
 from staylens.sources import files
 from staylens.sources.scratch import scratch_folder
 
 BYTE_BPE_FILE = "byte_bpe_50k.tiktoken"
 PIECES_FILE = "piece_bpe_32k.model"
+# Verdict, host and path of each URL rule.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +44,11 @@ def byte_vocabulary() -> byte_bpe.ByteBpe:
     return byte_bpe.ByteBpe.from_rank_file(tokenizer_file(BYTE_BPE_FILE))
 
 
+def held_out(folds: int) -> Column:
+    """Whether a document lies in the one of `folds` stable folds that models do not learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as sequences of 2,048 token ids, written as NumPy shards and read back."""
     vocabulary, folder = byte_vocabulary(), scratch_folder(spark, "packed")
@@ -42,17 +66,55 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_bpe.decode(tokens, vocabulary, keep=tokens.columns).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _sha256(F.concat_ws(" ", F.col("token_ids").cast("array<string>"))).alias("ids_sha256"),
-        _sha256(F.col("decoded_bytes")).alias("decoded_sha256"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
         "chars_covered",
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, at a weighted Jaccard similarity of 0.8."""
+    return near_duplicates.duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def lattice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's subword lattice likelihood, under weights learned from four fifths of them."""
+    model = lattice_scoring.UnigramModel.from_pieces(read_pieces(tokenizer_file(PIECES_FILE)))
+    documents = read_table(spark, data_dir, "documents")
+    return lattice_scoring.score_documents(documents, model, held_out(5))
+
+
+def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's languages and their proportions, learned from two thirds of them."""
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", held_out(3))
+    model = language_mixture.train(documents.where(~F.col("held_out")))
+    return language_mixture.identify(documents, model, keep=["doc_id", "held_out"])
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by its own rule or by that of an alias."""
+    listed = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
+    rules = spark.range(1).select(F.inline(listed)).toDF("verdict", "host", "path")
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items of which it has 80% of the five-word shingles."""
+    documents, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return decontamination.contamination(documents, benchmark)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, without its site's template and other furniture."""
+    return site_templates.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of documents whose spot signatures match at a Jaccard of 0.8."""
+    return spot_signatures.matching_classes(read_table(spark, data_dir, "documents"))
+
+
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of words, of greedy word pieces and of unknown words."""
     automaton = token_counts.LongestMatchAutomaton.from_sentencepiece(tokenizer_file(PIECES_FILE))
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), automaton)
-
-
-def _sha256(value: Column) -> Column:
-    return F.sha2(value, 256)
