@@ -30,7 +30,7 @@ def consistent_samples(features: np.ndarray, weights: np.ndarray, count: int) ->
     feature and the sample's number, so every task makes the same ones.
     """
     samples = np.arange(count)
-    seeds = scramble(samples.astype(np.uint64) + 1)
+    seeds = scramble(~scramble(samples.astype(np.uint64) + 1))
     least, chosen = np.full(count, np.inf, np.float32), np.zeros(count, np.uint64)
     for start in range(0, len(features), _FEATURES_AT_ONCE):
         part = slice(start, start + _FEATURES_AT_ONCE)
