@@ -46,10 +46,12 @@ _MENU_LINK_SHARE = 0.7
 
 
 class Subtree(NamedTuple):
-    """An element that holds the blocks `first` to before `last`. `key` hashes place and text."""
+    """An element that holds the blocks `first` to before `last`.
+
+    `key` hashes its place and its text. It is negative for prose, such as paragraphs and lists.
+    """
 
     key: int
-    is_prose: bool
     first: int
     last: int
 
@@ -217,10 +219,12 @@ def outline(html: str) -> tuple[list[str], list[Subtree]]:
     blocks = [text for text, keep in zip(page.blocks, kept) if keep]
     numbers = [0, *accumulate(kept)]
     digests = [0, *accumulate(xxh3_64_intdigest(text.encode()) for text in blocks)]
-    subtrees = []
+    subtrees = {}
     for element in page.elements:
         first, last = int(numbers[element.first]), int(numbers[element.last])
         if first < last:
             key = (element.place ^ (digests[last] - digests[first])) % (1 << 63)
-            subtrees.append(Subtree(key, element.tag in _PROSE, first, last))
-    return blocks, subtrees
+            is_prose = element.tag in _PROSE
+            # Of nested elements with the same text, the outermost one stands for all.
+            subtrees[first, last, is_prose] = Subtree(~key if is_prose else key, first, last)
+    return blocks, list(subtrees.values())

@@ -18,11 +18,8 @@ from staylens.llm.words import let
 from staylens.sources.lookup import Lookup
 from staylens.sources.scratch import materialize
 
-_OUTLINES = """blocks array<string>,
-    subtrees array<struct<key: bigint, is_prose: boolean, first: int, last: int>>"""
-_SUBTREE = pa.struct(
-    {"key": pa.int64(), "is_prose": pa.bool_(), "first": pa.int32(), "last": pa.int32()}
-)
+_OUTLINES = "blocks array<string>, subtrees array<struct<key: bigint, first: int, last: int>>"
+_SUBTREE = pa.struct({"key": pa.int64(), "first": pa.int32(), "last": pa.int32()})
 
 
 @dataclass(frozen=True)
@@ -44,14 +41,14 @@ def _parse(pages: pa.Array) -> list[pa.Array]:
 
 def _templates(outlines: DataFrame, wrappers: Recurrence, prose: Recurrence) -> DataFrame:
     """Each `host` with its `template` keys: at most its mean subtrees per page over the share."""
-    keys = F.array_distinct(F.transform("subtrees", lambda s: s.dropFields("first", "last")))
+    keys = F.array_distinct("subtrees.key")
     hosted = outlines.where((F.col("host") != "") & (F.size("subtrees") > 0))
     versions = hosted.select("host", keys.alias("keys")).distinct()
     sizes = Lookup(versions.groupBy("host").agg(F.count("*").alias("host_pages")))
-    counts = versions.select("host", F.inline("keys")).groupBy("host", "key", "is_prose").count()
+    counts = versions.select("host", F.explode("keys").alias("key")).groupBy("host", "key").count()
     repeated = counts.where(F.col("count") >= min(wrappers.pages, prose.pages))
     evidence = F.col("count"), F.col("host_pages")
-    recurs = F.when(F.col("is_prose"), prose.holds(*evidence)).otherwise(wrappers.holds(*evidence))
+    recurs = F.when(F.col("key") < 0, prose.holds(*evidence)).otherwise(wrappers.holds(*evidence))
     template = sizes.join_to(repeated, ["host"]).where(recurs)
     return template.groupBy("host").agg(F.collect_list("key").alias("template"))
 
