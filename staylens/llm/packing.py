@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -209,8 +210,14 @@ def pack(tokens: DataFrame, layout: Layout) -> DataFrame:
     return batches.map_batches(_tokenized(tokens), run, SEQUENCES)
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a path as Hadoop writes it: unescaped, and with `s3a` for S3."""
+    scheme, _, rest = uri.partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def _put(uri: str, content: io.BytesIO) -> None:
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     system.create_dir(folder)
@@ -220,7 +227,7 @@ def _put(uri: str, content: io.BytesIO) -> None:
 
 
 def _load(uri: str):
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     with system.open_input_stream(path) as stream:
         return np.load(io.BytesIO(stream.read()))
 

@@ -2,18 +2,17 @@
 
 import random
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-DOCUMENTS = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "text": pa.string(),
-        "lang": pa.string(),
-        "source": pa.string(),
-        "n_chars": pa.int64(),
-    }
-)
+from tests.support import table
+
+DOCUMENTS = {
+    "doc_id": "bigint",
+    "text": "string",
+    "lang": "string",
+    "source": "string",
+    "n_chars": "bigint",
+}
 # Syllables of three invented languages.
 SYLLABLES = {
     "north": "th ing er sh ou wh ble nd ly ea".split(),
@@ -33,8 +32,12 @@ def prose(seed: int, count: int, language: str = "north") -> str:
 
 def documents(spark: SparkSession, records: list[tuple]) -> DataFrame:
     """A documents table from (doc_id, text) or (doc_id, text, lang)."""
-    rows = [dict(zip(DOCUMENTS.names, record)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, DOCUMENTS))
+    return table(spark, DOCUMENTS, records)
+
+
+def pages(spark: SparkSession, records: list[tuple]) -> DataFrame:
+    """A pages table from (page_id, url, html)."""
+    return table(spark, {"page_id": "bigint", "url": "string", "html": "string"}, records)
 
 
 def odd_records() -> list[tuple]:
@@ -55,10 +58,33 @@ def odd_records() -> list[tuple]:
     ]
 
 
-def with_clashing_columns(table: DataFrame, *names: str) -> DataFrame:
+def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
     """The table with extra columns that are named like an operator's own."""
-    return table.selectExpr("*", *[f"'clash' AS `{name}`" for name in names])
+    return rows.selectExpr("*", *[f"'clash' AS `{name}`" for name in names])
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def edited_families() -> dict[int, str]:
+    """Texts whose similarities lie all around 0.8: one big family, chains and exact copies."""
+    draw, texts = random.Random(11), []
+    for family, size in enumerate([70, 25, 12, 6, 3, 2, 2, 1, 1]):
+        versions = [words(1000 + family, 160)]
+        while len(versions) < size:
+            version = list(draw.choice([versions[0], draw.choice(versions), versions[-1]]))
+            for _ in range(draw.randrange(6)):
+                version[draw.randrange(len(version))] = words(draw.getrandbits(30), 1)[0]
+            versions.append(version)
+        texts += map(" ".join, versions)
+    return dict(zip(draw.sample(range(1000), len(texts)), texts))
 
 
-def physical_plan(table: DataFrame) -> str:
-    return table._jdf.queryExecution().executedPlan().toString()
+def components(nodes, edges) -> dict:
+    """Each node's smallest connected node."""
+    classes = {node: {node} for node in nodes}
+    for a, b in edges:
+        merged = classes[a] | classes[b]
+        classes.update(dict.fromkeys(merged, merged))
+    return {node: min(members) for node, members in classes.items()}
