@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.event_types import flag
-from staylens.models.logistic import Features, fit_logistic, label_indicators
+from staylens.models.labels import LabelOdds
+from staylens.models.logistic import fit_logistic
 from staylens.operators.comparisons import SECOND_MONTH, days_after_signup
 from staylens.operators.engagement import AsOf, last_day, per_user, user_months
 from staylens.operators.shaping import stack
@@ -39,9 +40,17 @@ def _study_members(
     return members.where("has_signup").drop("user_id", "has_signup")
 
 
-def _effects(members: DataFrame, background: Features, compared_with: str) -> DataFrame:
+def _effects(members: DataFrame, compared_with: str) -> DataFrame:
     early, retained = F.col("early"), F.col("retained")
-    chance = fit_logistic(members, background, "early").probability(background)
+    labels = LabelOdds(members, SEGMENTS, ["early", "retained"])
+    members = labels.attach(members)
+    timing = {
+        "quarters_old": F.floor(F.col("age") / 91),
+        "weekend_signup": flag(F.weekday("signup_date") >= 5),
+    }
+    habits = {**timing, **labels.features("early")}
+    background = {**habits, **labels.features("retained")}
+    chance = fit_logistic(members, habits, "early").probability(habits)
     outcome = fit_logistic(members, {**background, "early": early}, "retained")
     predicted = members.withColumns(
         {
@@ -59,6 +68,7 @@ def _effects(members: DataFrame, background: Features, compared_with: str) -> Da
     has_both_sides = raw.isNotNull()
     return predicted.groupBy("channel").agg(
         F.lit(compared_with).alias("compared_with"),
+        F.lit(compared_with == "late_onboarders").alias("is_answer"),
         F.sum(early).alias("early_users"),
         F.sum(1 - early).alias("other_users"),
         raw.alias("raw_difference"),
@@ -73,21 +83,17 @@ def onboarding_causal_effect(
     """Per channel, the effect of onboarding within a day on being active on days 30 to 59.
 
     The estimate is doubly robust (augmented inverse propensity weighting) and adjusts only for
-    what precedes onboarding: channel, plan, country and when the user signed up. Motivation is not
-    observed, so each channel has two rows. `all_others` compares with everyone else, including
-    users who never onboard. `late_onboarders` compares with those who onboard later in their first
-    month, who are more alike and isolate the timing. A channel with one side only has no estimate.
+    what precedes onboarding: every channel, plan and country, and when the user signed up. Each
+    channel has two rows. The one that `is_answer` compares with `late_onboarders`, who onboard
+    later in their first month, and so isolates the timing. `all_others` includes users who never
+    onboard; it also picks up their lower motivation, which is not observed, and serves only as an
+    upper reference. A channel with one side only has no estimate.
     """
     members = materialize(_study_members(users, events, last_day(events, as_of), vocabulary))
-    background = {
-        "quarters_old": F.floor(F.col("age") / 91),
-        "weekend_signup": flag(F.weekday("signup_date") >= 5),
-        **label_indicators(members, SEGMENTS),
-    }
     onboarders = members.where(F.col("early") + F.col("onboarded_in_time") > 0)
     studies = [
-        partial(_effects, members, background, "all_others"),
-        partial(_effects, onboarders, background, "late_onboarders"),
+        partial(_effects, onboarders, "late_onboarders"),
+        partial(_effects, members, "all_others"),
     ]
     effect, margin = F.col("effect"), _Z_95 * F.col("standard_error")
     figures = {

@@ -7,7 +7,8 @@ from staylens.functions.dates import month_of
 from staylens.functions.day_masks import days_between, last_day_of, mask_of, mask_through
 from staylens.functions.event_types import earliest, flag, is_type
 from staylens.functions.rates import or_zero
-from staylens.models.logistic import fit_logistic, label_indicators
+from staylens.models.labels import LabelOdds
+from staylens.models.logistic import fit_logistic
 from staylens.operators.engagement import AsOf, identified, settled_last_day, through_day
 from staylens.sources.scratch import materialize
 from staylens.vocabulary import DEFAULT, Vocabulary
@@ -81,13 +82,18 @@ def churn_risk(
     A backtest puts the cutoff `horizon` days before the end of the log and reports `lapsed` beside
     `risk`; otherwise today's users are scored. Either way the model learns from earlier cutoffs
     alone, whose outcomes were known by then.
+
+    `training_periods` bounds the labelled rows: they are all active users at that many earlier
+    cutoffs, `horizon` days apart. Their features still come from the whole history.
     """
     cutoff = F.date_sub(settled_last_day(events, as_of), horizon if backtest else 0)
     cutoffs = F.array(*[F.date_sub(cutoff, horizon * back) for back in range(training_periods + 1)])
     known = through_day(events, as_of)
     snapshots = materialize(_snapshots(users, known, cutoffs, horizon, vocabulary))
-    past = snapshots.where(F.col("snapshot") > 0)
-    features = {**_behaviour(), **label_indicators(past, _SEGMENTS)}
+    is_past = F.col("snapshot") > 0
+    labels = LabelOdds(snapshots.where(is_past), _SEGMENTS, ["lapsed"])
+    snapshots = labels.attach(snapshots)
+    past, features = snapshots.where(is_past), {**_behaviour(), **labels.features("lapsed")}
     risk = fit_logistic(past, features, "lapsed").probability(features).alias("risk")
     scored = snapshots.where(F.col("snapshot") == 0).select("user_id", "idle_days", "lapsed", risk)
     return scored if backtest else scored.drop("lapsed")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.event_types import earliest, flag, is_type
-from staylens.models.logistic import fit_logistic, label_indicators
+from staylens.models.labels import LabelOdds
+from staylens.models.logistic import fit_logistic
 from staylens.operators.engagement import AsOf, identified, last_day
 from staylens.sources.scratch import materialize
 from staylens.vocabulary import DEFAULT, Vocabulary
@@ -54,14 +55,17 @@ def activation_propensity(
     weeks had ended before the first scored user signed up.
     """
     candidates = materialize(_candidates(users, events, last_day(events, as_of), vocabulary))
-    earlier = candidates.where(F.col("age") > scored_days + GOAL.days)
+    is_earlier = F.col("age") > scored_days + GOAL.days
+    labels = LabelOdds(candidates.where(is_earlier), _SEGMENTS, ["activated"])
+    candidates = labels.attach(candidates)
+    earlier = candidates.where(is_earlier)
     onboarded, has_used = F.col("onboarded_day_1"), flag(F.col("kinds_of_use") > 0)
     features = {
         "onboarded": onboarded,
         "has_used": has_used,
         "onboarded_and_used": onboarded * has_used,
         "kinds_of_use": F.col("kinds_of_use"),
-        **label_indicators(earlier, _SEGMENTS),
+        **labels.features("activated"),
     }
     propensity = fit_logistic(earlier, features, "activated").probability(features)
     recent = candidates.where(F.col("age") <= scored_days)
