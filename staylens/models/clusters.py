@@ -1,13 +1,14 @@
 """Behavioural segments by k-means over each user's mix of engagement types.
 
-Restarts are what make k-means good and passes are what make it expensive. The restarts therefore
-run on a bounded grid summary that Spark builds, and only the winning centres are refined over all
-users. Sums are decimal and the random starts are seeded, so partitioning cannot change the result.
+Restarts are what make k-means good and passes are what make it expensive, so all restarts share
+their passes. Each is seeded, refined and scored on all points. Sums are decimal and the random
+draws are hashes, so partitioning cannot change the result.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,103 +19,96 @@ from staylens.vocabulary import DEFAULT, Vocabulary
 
 SHARES = ("session_share", "feature_share", "report_share", "project_share")
 
-# The summary uses the finest of these grids, in steps per axis, that has few enough cells.
-_GRIDS = (2, 16, 32, 128, 2**10, 2**15, 2**30)
-SUMMARY_CELLS = 5000
-_RESTARTS = 24
-_MAX_PASSES = 100
-# Refinement ends once no more than this share of users is nearer to another cluster's mean.
+# A run has settled once no more than this share of users is nearer to another cluster's mean.
 _RESTLESS_SHARE = 0.005
 # A squared distance below this comes from rounding the means to decimals.
 _ROUNDING_NOISE = 1e-28
 
+Centres = list[list[float]]
 
-def _mean_point(axes: Sequence[str]) -> Column:
-    return F.array(*[F.avg(F.col(axis).cast("decimal(18,15)")).cast("double") for axis in axes])
 
+def _constant(value: list, depth: int) -> Column:
+    """Nested lists of numbers as one literal, so that every pass runs the same compiled code."""
+    return F.from_json(F.lit(json.dumps(value)), "array<" * depth + "double" + ">" * depth)
 
-def _summary(points: DataFrame, axes: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the number of the points in each occupied cell of a grid."""
 
-    def cell(steps: int) -> list[Column]:
-        return [F.floor(F.col(axis) * steps) for axis in axes]
-
-    sizes = points.agg(*[F.approx_count_distinct(F.hash(*cell(n)), 0.1) for n in _GRIDS]).first()
-    steps = max((n for n, size in zip(_GRIDS, sizes) if size <= SUMMARY_CELLS), default=1)
-    cells = points.groupBy(*cell(steps)).agg(
-        _mean_point(axes).alias("mean"), F.count("*").cast("double").alias("size")
-    )
-    rows = sorted(cells.select("mean", "size").collect())
-    return np.array([row.mean for row in rows]), np.array([row.size for row in rows])
-
-
-def _starting_centres(means: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> list:
-    """The best of several weighted k-means++ runs on the summary."""
-    random = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.stack([np.einsum("ij,ij->i", means - at, means - at) for at in centres])
-
-    def one_run() -> np.ndarray:
-        centres, appeal = np.empty((0, means.shape[1])), weights
-        while len(centres) < clusters and appeal.any():
-            centres = np.vstack([centres, random.choice(means, p=appeal / appeal.sum())])
-            appeal = weights * distances(centres).min(axis=0)
-        for _ in range(_MAX_PASSES):
-            members = np.identity(len(centres))[:, distances(centres).argmin(axis=0)] * weights
-            sizes = members.sum(axis=1, keepdims=True)
-            moved = np.where(sizes > 0, members @ means / np.maximum(sizes, 1), centres)
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        return centres
-
-    runs = [one_run() for _ in range(_RESTARTS)]
-    return min(runs, key=lambda centres: weights @ distances(centres).min(axis=0)).tolist()
-
-
-def _nearest(centres: list, axes: Sequence[str]) -> Column:
+def _nearest(centres: Column, axes: Sequence[str]) -> Column:
     """The `cluster` of the centre nearest to a row, and the squared `distance` to it."""
 
-    def option(cluster: int, centre: list) -> Column:
-        distance = sum((F.col(axis) - at) ** 2 for axis, at in zip(axes, centre))
-        return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster"))
-
-    return F.array_min(F.array(*[option(*numbered) for numbered in enumerate(centres)]))
-
-
-def _worst_served(points: DataFrame, axes: Sequence[str], centres: list) -> list | None:
-    """The point farthest from any centre; None if every point lies on one."""
-    distance = _nearest(centres, axes)["distance"]
-    farthest = F.max(F.struct(distance, F.array(*axes).alias("point")))
-    return points.where(distance > _ROUNDING_NOISE).agg(farthest["point"]).first()[0]
-
-
-def _refine(points: DataFrame, axes: Sequence[str], centres: list, clusters: int) -> list:
-    """Lloyd's passes over all points. A missing cluster starts at the worst-served point.
-
-    Each pass also counts who would leave the grouping of the pass before, and so proves it stable.
-    """
-    previous = None
-    for _ in range(_MAX_PASSES):
-        now, before = (_nearest(at, axes)["cluster"] for at in (centres, previous or centres))
-        groups = points.withColumns({"cluster": now, "before": before}).groupBy("cluster")
-        totals = groups.agg(
-            _mean_point(axes), F.count("*"), F.count_if(F.col("cluster") != F.col("before"))
-        )
-        used, means, sizes, moved = map(list, zip(*sorted(totals.collect())))
-        if previous and sum(moved) <= _RESTLESS_SHARE * sum(sizes):
-            return previous
-        if len(used) < clusters and (outlier := _worst_served(points, axes, means)):
-            previous, centres = None, [*means, outlier]
-        else:
-            previous, centres = [centres[cluster] for cluster in used], means
-    return centres
+    def option(centre: Column, cluster: Column) -> Column:
+        gaps = [F.col(axis) - centre[number] for number, axis in enumerate(axes)]
+        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), cluster.alias("cluster"))
+
+    return F.array_min(F.transform(centres, option))
+
+
+def _assigned(points: DataFrame, axes: Sequence[str], runs: list[Centres]) -> DataFrame:
+    """Each point once for each `run`, with its `cluster` and `distance` there."""
+    copies = points.select("*", F.posexplode(_constant(runs, 3)).alias("run", "centres"))
+    return copies.select("*", F.inline_outer(F.array(_nearest(F.col("centres"), axes))))
+
+
+def _exact_sum(value: str) -> Column:
+    return F.sum(F.col(value).cast("decimal(16,15)") * F.col("users").cast("decimal(12,0)"))
+
+
+def _with_one_more_centre(
+    points: DataFrame, axes: Sequence[str], runs: list[Centres], clusters: int, seed: int
+) -> list[Centres]:
+    """A k-means++ draw for each run that lacks a centre: far points win an exponential race."""
+    draw = F.xxhash64(*axes, "run", F.size("centres"), F.lit(seed))
+    waiting = -F.log((F.pmod(draw, F.lit(2**52)) + 0.5) / 2**52)
+    distance = F.coalesce("distance", F.lit(1.0))
+    racers = _assigned(points, axes, runs).where(distance > _ROUNDING_NOISE)
+    first = F.min(F.struct(waiting / (distance * F.col("users")), F.array(*axes).alias("point")))
+    lacking = racers.where(F.size("centres") < clusters)
+    drawn = dict(lacking.groupBy("run").agg(first["point"]).collect())
+    return [[*centres, drawn[run]] if run in drawn else centres for run, centres in enumerate(runs)]
+
+
+def _lloyd_pass(
+    points: DataFrame, axes: Sequence[str], runs: list[Centres], previous: list[Centres]
+) -> list[tuple]:
+    """For each run, its summed squared distance, its new means, and the share of users who moved."""
+    before = _nearest(_constant(previous, 3)[F.col("run")], axes)["cluster"]
+    moved = F.when(F.col("cluster").eqNullSafe(before), 0).otherwise(F.col("users"))
+    sums = [_exact_sum(name) for name in ("distance", *axes)]
+    groups = _assigned(points, axes, runs).groupBy("run", "cluster")
+    by_run = defaultdict(list)
+    for run, _, *totals in sorted(groups.agg(F.sum("users"), F.sum(moved), *sums).collect()):
+        by_run[run].append(totals)
+    outcomes = []
+    for found in by_run.values():
+        users, movers, cost, *_ = map(sum, zip(*found))
+        means = [[float(total / size) for total in totals] for size, _, _, *totals in found]
+        outcomes.append((cost, means, movers / users))
+    return outcomes
+
+
+def _best_centres(
+    points: DataFrame, axes: Sequence[str], clusters: int, restarts: int, seed: int
+) -> Centres:
+    """Improve all runs together until the one with the least squared distance has settled."""
+    runs = previous = [[]] * restarts
+    for _ in range(clusters):
+        runs = _with_one_more_centre(points, axes, runs, clusters, seed)
+    if len(runs[0]) < clusters:
+        return runs[0]
+    while True:
+        costs, means, restless = zip(*_lloyd_pass(points, axes, runs, previous))
+        best = costs.index(min(costs))
+        if restless[best] <= _RESTLESS_SHARE and len(means[best]) == clusters:
+            return previous[best]
+        previous = [at if len(moved) == clusters else [] for at, moved in zip(runs, means)]
+        runs = list(means)
+        if [] in previous:
+            runs = _with_one_more_centre(points, axes, runs, clusters, seed)
 
 
 def usage_clusters(
     events: DataFrame,
     clusters: int = 4,
+    restarts: int = 24,
     seed: int = 1,
     shares: Sequence[str] = SHARES,
     vocabulary: Vocabulary = DEFAULT,
@@ -124,9 +118,7 @@ def usage_clusters(
         (F.count_if(is_type(event_type)) / F.count("*")).alias(name)
         for name, event_type in zip(shares, vocabulary.engagement, strict=True)
     ]
-    points = materialize(engaged(events, vocabulary).groupBy("user_id").agg(*mix))
-    means, weights = _summary(points, shares)
-    if not len(means):
-        return points.withColumn("cluster_id", F.lit(0))
-    centres = _refine(points, shares, _starting_centres(means, weights, clusters, seed), clusters)
-    return points.withColumn("cluster_id", _nearest(centres, shares)["cluster"])
+    users = materialize(engaged(events, vocabulary).groupBy("user_id").agg(*mix))
+    points = materialize(users.groupBy(*shares).agg(F.count("*").alias("users")))
+    centres = _best_centres(points, shares, clusters, restarts, seed)
+    return users.withColumn("cluster_id", _nearest(_constant(centres, 2), shares)["cluster"])

@@ -24,26 +24,39 @@ from staylens.vocabulary import DEFAULT, Vocabulary
 _LEVEL_GAIN = 0.5
 _TREND_GAIN = 0.05
 _DAMPING = 0.9
-_TREND_WEEKS = 26
-_WEEKDAY_WEEKS = 12
+# In the weekday pattern, each week counts this much of the week after it.
+_WEEKDAY_MEMORY = 0.9
 
 # A cohort's record is blended with this many active months of an average cohort.
 _PRIOR_ACTIVE_MONTHS = 300
 
 
-def _smoothed(totals: Column) -> Column:
-    """The final `level` and `trend` of weekly totals, starting from the first that is not 0."""
+def _smoothed(weeks: Column) -> Column:
+    """The final `level` and `trend` of the weekly totals, and the fading sums of the `weekdays`.
 
-    def state(level: Column, trend: Column) -> Column:
-        return F.struct(level.cast("double").alias("level"), trend.cast("double").alias("trend"))
+    `weeks` lists the active weeks in order, each with its `days` and the `silent` weeks after it.
+    """
+
+    def state(level: Column, trend: Column, weekdays: Column) -> Column:
+        parts = F.struct(level, trend, weekdays)
+        return parts.cast("struct<level: double, trend: double, weekdays: array<double>>")
 
-    def update(so_far: Column, total: Column) -> Column:
+    def update(so_far: Column, days: Column) -> Column:
+        total = F.aggregate(days, F.lit(0.0), lambda summed, day: summed + day)
+        weekdays = F.zip_with(so_far["weekdays"], days, lambda old, new: _WEEKDAY_MEMORY * old + new)
         drift = _DAMPING * so_far["trend"]
         surprise = total - so_far["level"] - drift
-        learned = state(total - (1 - _LEVEL_GAIN) * surprise, drift + _TREND_GAIN * surprise)
-        return F.when(so_far["level"] <= 0, state(total, F.lit(0))).otherwise(learned)
+        level, trend = total - (1 - _LEVEL_GAIN) * surprise, drift + _TREND_GAIN * surprise
+        restarted = state(total, F.lit(0), weekdays)
+        return F.when(so_far["level"] <= 0, restarted).otherwise(state(level, trend, weekdays))
+
+    no_days = F.array_repeat(F.lit(0), 7)
 
-    return F.aggregate(totals, state(F.lit(0), F.lit(0)), update)
+    def advance(so_far: Column, week: Column) -> Column:
+        silence = F.array_repeat(no_days, week["silent"])
+        return F.aggregate(silence, update(so_far, week["days"]), update)
+
+    return F.aggregate(weeks, state(F.lit(0), F.lit(0), no_days), advance)
 
 
 def dau_forecast(
@@ -55,48 +68,41 @@ def dau_forecast(
     as_of: AsOf = None,
     vocabulary: Vocabulary = DEFAULT,
 ) -> DataFrame:
-    """Each segment's DAU on the `days` days after the cutoff: weekly trend times weekday share."""
+    """Each segment's DAU on the `days` days after the cutoff: weekly trend times weekday share.
+
+    Both are smoothed over the segment's whole history, in which older weeks count less and less.
+    """
     cutoff = F.date_sub(settled_last_day(events, as_of), holdout_days)
     masks = day_masks(engaged(events, vocabulary)).join(users, "user_id")
-    ahead = F.col("ahead")
-    # A segment's series is one map from days after the cutoff to DAU, bounded by the calendar.
+    ahead, week = F.col("ahead"), F.col("week")
+    # Week 0 ends with the cutoff.
+    calendar = {"week": F.ceil(ahead / 7).cast("int"), "weekday": F.pmod(ahead - 1, F.lit(7))}
+    following = F.least(F.lead(week).over(Window.partitionBy(by).orderBy(week)), F.lit(1))
+    # A segment's series is one array with an entry per active week, bounded by the calendar.
     series = (
         expand_days(masks)
-        .groupBy(by, F.datediff("activity_date", cutoff).alias("ahead"))
-        .count()
+        .withColumn("ahead", F.datediff("activity_date", cutoff))
+        .withColumns(calendar)
+        .groupBy(by, "week")
+        .agg(F.array(*[F.count_if(F.col("weekday") == day) for day in range(7)]).alias("days"))
+        .withColumn("entry", F.struct(week, "days", (following - week - 1).alias("silent")))
         .groupBy(by)
         .agg(
-            F.min(ahead).alias("first_day"),
-            F.map_from_entries(
-                F.collect_list(F.when(ahead > -7 * _TREND_WEEKS, F.struct(ahead, "count")))
-            ).alias("dau"),
+            F.sort_array(F.collect_list(F.when(week <= 0, F.col("entry")))).alias("past"),
+            F.map_from_entries(F.collect_list(F.when(week > 0, F.struct(week, "days")))).alias("later"),
         )
-        .where(F.col("first_day") <= 0)
-    )
-
-    def dau_on(day: Column) -> Column:
-        return or_zero(F.try_element_at("dau", day))
-
-    def total(last: Column, count: int, step: int = 1) -> Column:
-        chosen = F.sequence(last - step * (count - 1), last, F.lit(step))
-        return F.aggregate(chosen, F.lit(0).cast("long"), lambda so_far, day: so_far + dau_on(day))
-
-    week_ends = F.sequence(F.lit(7 - 7 * _TREND_WEEKS), F.lit(0), F.lit(7))
-    fitted = series.withColumns(
-        {
-            "fit": _smoothed(F.transform(week_ends, lambda last: total(last, 7))),
-            "recent_total": total(F.lit(0), 7 * _WEEKDAY_WEEKS),
-        }
     )
-    weeks = F.ceil(ahead / 7).cast("int")
-    drift = F.col("fit.trend") * _DAMPING * (1 - F.pow(_DAMPING, weeks)) / (1 - _DAMPING)
-    weekday_share = (total(ahead - 7 * weeks, _WEEKDAY_WEEKS, 7) + 1) / (F.col("recent_total") + 7)
-    forecast = F.greatest(F.col("fit.level") + drift, F.lit(0.0)) * weekday_share
-    return fitted.withColumn("ahead", F.explode(count_up(1, F.lit(days)))).select(
+    fitted = series.where(F.size("past") > 0).select(by, "later", _smoothed(series.past).alias("fit"))
+    drift = F.col("fit.trend") * _DAMPING * (1 - F.pow(_DAMPING, week)) / (1 - _DAMPING)
+    whole_week = F.aggregate("fit.weekdays", F.lit(7.0), lambda summed, day: summed + day)
+    weekday_share = (F.get("fit.weekdays", "weekday") + 1) / whole_week
+    actual = or_zero(F.get(F.try_element_at("later", week), "weekday"))
+    horizon = fitted.withColumn("ahead", F.explode(count_up(1, F.lit(days)))).withColumns(calendar)
+    return horizon.select(
         by,
         F.date_add(cutoff, ahead).alias("activity_date"),
-        F.when(ahead <= holdout_days, dau_on(ahead)).alias("actual_dau"),
-        forecast.alias("forecast_dau"),
+        F.when(ahead <= holdout_days, actual).alias("actual_dau"),
+        (F.greatest(F.col("fit.level") + drift, F.lit(0.0)) * weekday_share).alias("forecast_dau"),
     )
 
 

@@ -1,26 +1,20 @@
 """Markov chains: of lifecycle states from month to month, and of features along a journey."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import count_up
-from staylens.functions.rates import or_zero
+from staylens.models.absorption import success_chances
 from staylens.operators.cohorts import OFFSET
 from staylens.operators.engagement import AsOf
 from staylens.operators.journeys import feature_moves
 from staylens.operators.panel import detailed_panel
-from staylens.sources.lookup import Lookup
+from staylens.operators.shaping import numbered
 from staylens.sources.scratch import materialize
 from staylens.vocabulary import DEFAULT, Vocabulary
 
 STATES = ("active", "idle", "churned")
 
-# A chain of at most this many features is solved as one linear system, a larger one by iteration.
-DENSE_FEATURES = 1000
-_TOLERANCE = 1e-12
-
 
 def lifecycle_projection(
     users: DataFrame,
@@ -70,67 +64,26 @@ def lifecycle_projection(
     return horizons.select(by, "months_ahead", by_state.alias("state", "expected_users"))
 
 
-def _solve_directly(states: DataFrame, links: DataFrame) -> DataFrame:
-    """Solve a chain whose number of states has been checked; only numbers leave the cluster."""
-    wins = dict(states.orderBy("feature").select("state", "win").collect())
-    place = {state: index for index, state in enumerate(wins)}
-    system = np.identity(len(wins))
-    for state, following, chance in links.collect():
-        system[place[state], place[following]] -= chance
-    odds = np.linalg.solve(system, np.array(list(wins.values())))
-    solution = pa.table({"state": pa.array(list(wins), pa.int64()), "odds": odds})
-    return states.sparkSession.createDataFrame(solution)
-
-
-def _solve_by_iteration(states: DataFrame, links: DataFrame) -> DataFrame:
-    """Solve a chain of any size, following the journeys one step further with each join.
-
-    `win` and `open` are the chances of having succeeded and of still being under way. An open
-    journey is worth somewhere between the lowest and highest success rate of the finished ones,
-    which bounds the error long before all have finished (sound value iteration).
-    """
-    reached = states.select("state", F.lit(0.0).alias("win"), F.lit(1.0).alias("open"))
-    while True:
-        known = Lookup(reached.withColumnRenamed("state", "following"))
-        finished = 1 - F.col("open")
-        rate = F.when(finished > _TOLERANCE, F.col("win") / finished)
-        low, high, most_open = known.rows.agg(
-            F.min(or_zero(rate)), F.max(F.coalesce(rate, F.lit(1.0))), F.max("open")
-        ).first()
-        if (high - low) * most_open <= _TOLERANCE:
-            odds = F.col("win") + F.col("open") * (low + high) / 2
-            return known.rows.select(F.col("following").alias("state"), odds.alias("odds"))
-        onward = known.join_to(links, ["following"]).select(
-            "state", *[(F.col("chance") * F.col(name)).alias(name) for name in ("win", "open")]
-        )
-        at_once = states.select("state", "win", F.lit(0.0).alias("open"))
-        totals = onward.unionByName(at_once).groupBy("state")
-        reached = totals.agg(F.sum("win").alias("win"), F.sum("open").alias("open"))
-
-
 def journey_activation_odds(events: DataFrame, vocabulary: Vocabulary = DEFAULT) -> DataFrame:
     """For each feature, the chance that a journey now at it ends in the first key action."""
     moves = materialize(feature_moves(events, vocabulary))
     # Staying at a feature changes nothing about how the journey ends, so such moves are left out.
     leaves = ~F.col("feature").eqNullSafe(F.col("next_feature"))
     departures = F.sum(F.when(leaves, F.col("moves")))
-    states = materialize(
-        moves.groupBy("feature")
-        .agg(
-            F.sum("moves").alias("visits"),
-            departures.alias("departures"),
-            (F.sum("successes") / departures).alias("win"),
-        )
-        .withColumn("state", F.monotonically_increasing_id())
+    features = moves.groupBy("feature").agg(
+        F.sum("moves").alias("visits"),
+        departures.alias("departures"),
+        (F.sum("successes") / departures).alias("win"),
     )
+    # The busiest features, between which most moves happen, come to lie in one block.
+    states = materialize(numbered(features, [F.desc("visits"), "feature"], "state"))
     targets = states.select("feature", "state").toDF("next_feature", "following")
-    links = (
+    links = materialize(
         moves.where(leaves)
         .join(states, "feature")
         .join(targets, "next_feature")
         .select("state", "following", (F.col("moves") / F.col("departures")).alias("chance"))
     )
-    solve = _solve_directly if states.count() <= DENSE_FEATURES else _solve_by_iteration
     probability = F.least(F.greatest("odds", F.lit(0.0)), F.lit(1.0))
-    solved = states.join(solve(states, links), "state")
+    solved = states.join(success_chances(states, links), "state")
     return solved.select("feature", "visits", probability.alias("activation_probability"))

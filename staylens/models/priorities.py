@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import months_apart
 from staylens.functions.rates import PLACES, ratio
 from staylens.operators.comparisons import engaged_in_month, flagged_by_month
 from staylens.operators.engagement import AsOf, last_day, per_user, user_months
+from staylens.operators.shaping import numbered
 from staylens.sources.scratch import materialize
 from staylens.vocabulary import DEFAULT, SEGMENTS, Vocabulary
 
@@ -61,12 +62,11 @@ def _evidence(
 def retention_action_priorities(
     users: DataFrame,
     events: DataFrame,
-    top: int = 25,
     dimensions: Sequence[str] = SEGMENTS,
     as_of: AsOf = None,
     vocabulary: Vocabulary = DEFAULT,
 ) -> DataFrame:
-    """The `top` pairs of action and segment, by the users that they could add in month 3.
+    """Every pair of action and segment that could add users in month 3, the largest gain first.
 
     The gain is the segment's audience, times its gap to the best segment of the same dimension,
     times how much more often users who take the step are retained. That last figure is observed,
@@ -86,9 +86,8 @@ def retention_action_priorities(
     gain = F.col("audience") * (F.col("target") - F.col("blended")) * F.col("lift")
     order = [F.desc("gain"), "action", "dimension", "segment"]
     promising = rated.join(best, peers).withColumn("gain", gain).where(F.col("gain") > 0)
-    shortlist = promising.orderBy(*order).limit(top)
-    return shortlist.select(
-        F.row_number().over(Window.orderBy(*order)).alias("priority"),
+    return numbered(promising, order, "place").select(
+        (F.col("place") + 1).alias("priority"),
         "action",
         "dimension",
         "segment",

@@ -16,7 +16,7 @@ from staylens.functions.dates import months_apart
 from staylens.operators.cohorts import signup_cohorts
 from staylens.operators.engagement import AsOf, last_day, monthly_activity
 from staylens.operators.shaping import join_on_labels
-from staylens.sources.scratch import materialize
+from staylens.sources.scratch import Generations, materialize
 from staylens.vocabulary import DEFAULT, SEGMENTS, Vocabulary
 
 # Cohorts are raked each in one task if none has more cells than this, and otherwise by joins.
@@ -40,12 +40,12 @@ def _rake_in_tasks(cells: DataFrame, passes: Sequence[str]) -> DataFrame:
 
 
 def _rake_by_joins(cells: DataFrame, passes: Sequence[str]) -> DataFrame:
-    weighted = cells.withColumn("weight", F.col("users").cast("double"))
+    weighted, stored = cells.withColumn("weight", F.col("users").cast("double")), Generations()
     for name in passes:
         sums = weighted.groupBy("cohort_month", name).agg(F.sum("weight").alias("current"))
         rescaled = F.col("weight") * F.col(f"{name}_target") / F.col("current")
         joined = join_on_labels(weighted, sums, ["cohort_month", name])
-        weighted = materialize(joined.withColumn("weight", rescaled).drop("current"))
+        weighted = stored.advance(joined.withColumn("weight", rescaled).drop("current"))
     adjusted = F.sum(F.col("weight") * F.col("rate")) / F.sum("weight")
     return weighted.groupBy("cohort_month").agg(adjusted.alias("adjusted"))
 

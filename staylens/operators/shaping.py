@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import months_apart
+from staylens.sources.scratch import materialize
 
 
 def along_calendar(period: str) -> WindowSpec:
@@ -29,6 +30,20 @@ def fill_calendar(series: DataFrame, period: str, unit: str = "day") -> DataFram
     )
 
 
+def numbered(table: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """All rows with their place in `order`, from 0, without sorting them in one task.
+
+    The rows are sorted in ranges. Only the ranges' sizes meet, to give each range its offset.
+    """
+    marks = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = materialize(table.orderBy(*order).withColumns(marks))
+    ranges = placed.groupBy("_range").agg(F.count("*").alias("rows"), F.min("_id").alias("first"))
+    before = F.sum("rows").over(Window.orderBy("_range")) - F.col("rows")
+    shifts = ranges.select("_range", (before - F.col("first")).alias("_shift"))
+    place = F.col("_id") + F.col("_shift")
+    return placed.join(shifts, "_range").select(*table.columns, place.alias(name))
+
+
 def join_on_labels(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,18 +1,19 @@
 """Models with a well-defined answer, against brute-force versions in plain Python."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
-from staylens.models import clusters, decay, markov, raking
+from staylens.models import absorption, clusters, decay, markov, raking
 from staylens.operators.panel import CHANNEL_LIFTS, PLAN_LIFTS
 from staylens.queries import models as queries
 from staylens.queries import sql
 from staylens.sources import tables
 from staylens.vocabulary import DEFAULT
-from tests.support import assert_same_rows, duck, events_table, rows, users_table
+from tests.support import assert_same_rows, at, duck, events_table, rows, users_table
 
 
 @pytest.fixture(params=["messy_dir", "sample_dir"])
@@ -72,11 +73,13 @@ def brute_force_odds(events: list[tuple]) -> list[tuple]:
     for user, steps in journeys.items():
         for here, there in pairwise([feature for _, feature in sorted(steps)] + [user in goals]):
             moves[here][there] += 1
-    odds = defaultdict(float, {True: 1.0})
-    for _ in range(3000):
-        for here, onward in moves.items():
-            odds[here] = sum(odds[there] * n for there, n in onward.items()) / onward.total()
-    return [(feature, onward.total(), odds[feature]) for feature, onward in moves.items()]
+    place = {feature: number for number, feature in enumerate(moves)}
+    system = np.diag([float(onward.total()) for onward in moves.values()])
+    for here, onward in moves.items():
+        for there in onward.keys() & place.keys():
+            system[place[here], place[there]] -= onward[there]
+    odds = np.linalg.solve(system, [onward[True] for onward in moves.values()])
+    return [(feature, onward.total(), odds[place[feature]]) for feature, onward in moves.items()]
 
 
 def test_journey_odds(spark, data_dir):
@@ -84,19 +87,26 @@ def test_journey_odds(spark, data_dir):
     assert_same_rows(found, brute_force_odds(Log(data_dir).events))
 
 
-def test_journey_odds_of_a_chain_too_large_to_solve_directly(spark, monkeypatch):
-    journeys = {1: "aab!", 2: "ab", 3: "cab!", 4: "ca", 5: "d", 6: "e!"}
-    events = events_table(
-        spark,
-        *[
-            (user, f"2024-06-0{n}", "first_key_action" if step == "!" else "feature_used", step)
-            for user, steps in journeys.items()
-            for n, step in enumerate(steps, start=1)
-        ],
-    )
-    monkeypatch.setattr(markov, "DENSE_FEATURES", 2)
-    found = markov.journey_activation_odds(events).collect()
-    assert_same_rows(found, brute_force_odds(events.collect()))
+def assert_exact_odds(spark, journeys: list) -> None:
+    """Each journey lists its features, and "!" for the key action."""
+    actions = [
+        (user, str(at("2024-06-01") + timedelta(minutes=n)), kind, step)
+        for user, steps in enumerate(journeys)
+        for n, step in enumerate(steps)
+        for kind in ["first_key_action" if step == "!" else "feature_used"]
+    ]
+    found = markov.journey_activation_odds(events_table(spark, *actions)).collect()
+    assert_same_rows(found, brute_force_odds([(*action, None) for action in actions]))
+
+
+def test_journey_odds_where_a_long_cycle_crosses_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(absorption, "BLOCK_STATES", 2)
+    assert_exact_odds(spark, ["aab!", "ab", "cab!", "ca", "d", "e!", "abc" * 400])
+
+
+def test_journey_odds_of_many_features_with_a_thousand_step_cycle(spark):
+    rare = [[f"feature {n}", "home", *["!"] * (n % 3 == 0)] for n in range(1300)]
+    assert_exact_odds(spark, [*rare, ["ping", "pong"] * 500 + ["feature 999", "!"]])
 
 
 def brute_force_raking(data_dir: str, sweeps: int) -> list[tuple]:
@@ -208,8 +218,7 @@ def test_few_users_get_the_best_of_all_splits(spark, mixes):
     assert spread(points, labels) == pytest.approx(min(spread(points, np.array(s)) for s in splits))
 
 
-def test_all_clusters_are_used_even_if_the_summary_is_too_coarse(spark, monkeypatch):
-    monkeypatch.setattr(clusters, "SUMMARY_CELLS", 1)
+def test_all_clusters_are_used_even_if_the_points_lie_close_together(spark):
     actions = [(user, "2024-06-01", "session_start") for user in range(5) for _ in range(20 + user)]
     events = events_table(spark, *actions, *[(user, "2024-06-01") for user in range(5)])
     assert {row.cluster_id for row in clusters.usage_clusters(events).collect()} == {0, 1, 2, 3}

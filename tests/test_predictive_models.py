@@ -223,6 +223,32 @@ def test_the_causal_estimate_removes_a_planted_confounder(spark):
             assert row.effect_low < 0.1 < row.effect_high < row.effect_low + 0.06
 
 
+def test_forty_confounding_countries_leave_no_false_effect(spark):
+    draw, accounts, actions = random.Random(4), [], [(None, "2024-06-01")]
+    for user in range(16_000):
+        keenness = 0.1 + 0.8 * (user % 40) / 39
+        accounts.append((user, "2024-01-01", "Email", "Free", f"Country {user % 40}"))
+        onboarded = "2024-01-02" if draw.random() < keenness else "2024-01-09"
+        actions += [(user, "2024-01-01", "signup"), (user, onboarded, "onboarding_completed")]
+        if draw.random() < keenness:
+            actions.append((user, "2024-02-15"))
+    inputs = users_table(spark, *accounts), events_table(spark, *actions)
+    (answer,) = causal.onboarding_causal_effect(*inputs).where("is_answer").collect()
+    assert answer.compared_with == "late_onboarders" and answer.raw_difference > 0.2
+    assert -0.04 < answer.effect_low < 0 < answer.effect_high < 0.04
+
+
+def test_a_forecast_remembers_history_older_than_half_a_year(spark):
+    users = users_table(spark, *[(user, "2023-01-01") for user in range(40)])
+    weekly = [(0, str(at("2023-01-02") + timedelta(7 * week))) for week in range(40)]
+    old_tuesday = [(user, "2023-01-03") for user in range(40)]
+    plain, remembering = (
+        rows(forecasts.dau_forecast(users, events_table(spark, *log), days=1, holdout_days=0))[0][-1]
+        for log in (weekly, weekly + old_tuesday)
+    )
+    assert remembering > 1.2 * plain
+
+
 def test_causal_estimates_cover_every_eligible_user(spark, messy_dir):
     estimates = queries.onboarding_causal_effect(spark, messy_dir)
     counts = estimates.where("compared_with = 'all_others'")
@@ -252,6 +278,18 @@ def test_the_first_priority_is_a_planted_weakness_and_not_a_tiny_segment(spark):
     assert second[3] == "Tiny" and second[-1] < 1
 
 
+def test_every_segment_with_something_to_gain_is_ranked(spark):
+    """Channel n onboards n of its 60 users, and exactly the onboarded ones stay."""
+    members = [(60 * channel + place, channel, place) for channel in range(60) for place in range(60)]
+    users = users_table(spark, *[(user, "2024-01-01", f"{n:02}") for user, n, _ in members])
+    steps = [("2024-01-01", "onboarding_completed"), ("2024-04-15",)]
+    actions = [(user, *step) for user, n, place in members if place < n for step in steps]
+    ranked = priorities.retention_action_priorities(
+        users, events_table(spark, *actions), as_of=at("2024-05-01")
+    )
+    assert rows(ranked, "priority", "segment") == [(n + 1, f"{n:02}") for n in range(59)]
+
+
 def test_priorities_are_ranked_by_their_gain(spark, messy_dir):
     ranked = rows(queries.retention_action_priorities(spark, messy_dir))
     assert ranked and [row[0] for row in ranked] == list(range(1, len(ranked) + 1))
