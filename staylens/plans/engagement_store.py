@@ -37,11 +37,16 @@ class EngagementStore:
         self.table.write(engagement_events(events, self._vocabulary))
 
     def rebuild_month(self, events: DataFrame, month: date) -> None:
-        """Replace one month with all of its rows in the log, leaving other months' files alone."""
+        """Replace one month with all of its rows in the log, leaving other months' files alone.
+
+        Of a log that is partitioned by `event_date` or `event_month`, only that month is read.
+        """
         first_day = month.replace(day=1)
         start = time_literal(first_day)
         end = F.add_months(start, 1).cast("timestamp_ntz")
         rows = events.where((F.col("event_time") >= start) & (F.col("event_time") < end))
+        for folder_column in {"event_date", "event_month"}.intersection(events.columns):
+            rows = rows.where(month_of(folder_column) == F.to_date(start))
         self.table.recover()
         self.table.replace(engagement_events(rows, self._vocabulary), [first_day])
 

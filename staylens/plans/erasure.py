@@ -1,5 +1,7 @@
 """Physically remove deleted accounts from stored copies of the users and the log."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from staylens.operators.shaping import stack
 from staylens.sources import files, schemas
 from staylens.sources.lookup import Lookup
 from staylens.sources.monthly_table import MonthlyTable
-from staylens.sources.scratch import materialize, run_together
+from staylens.sources.scratch import run_together
+
+_LOSSES = "array<struct<event_month: date, rows_erased: bigint, users_erased: bigint>>"
 
 
 class ErasableStore:
@@ -34,27 +38,33 @@ class ErasableStore:
     def erase(self, updates: DataFrame) -> DataFrame:
         """Remove every row of the users whom the feed leaves deleted, and report on each month.
 
-        Only months that hold such a row are rewritten, so erasing again touches no file.
+        Only months that hold such a row are rewritten, so erasing again touches no file. The report
+        covers all erasures since the store was filled, whether or not a run was stopped on the way.
         """
         for table in (self.users, self.events):
             files.require(self._spark, table.path, "stored copy")
         erased = Lookup(deleted_users(updates))
         removals = [lambda: _remove(self.users, erased), lambda: _remove(self.events, erased)]
-        _, losses = run_together(self._spark, removals)
+        run_together(self._spark, removals)
+        noted = F.from_json(F.lit(json.dumps(self.events.note.get("losses", []))), _LOSSES)
+        losses = self._spark.range(1).select(F.inline(noted))
         kept = self.events.read().groupBy("event_month").agg(F.count("*").alias("rows_kept"))
         counts = ("rows_kept", "rows_erased", "users_erased")
         months = stack(kept, losses).groupBy("event_month")
         return months.agg(*[or_zero(F.sum(name)).alias(name) for name in counts])
 
 
-def _remove(table: MonthlyTable, erased: Lookup) -> DataFrame:
-    """Rewrite the table's affected months without the erased users; returns what each lost."""
+def _remove(table: MonthlyTable, erased: Lookup) -> None:
+    """Rewrite the table's affected months without the erased users, and note what each has lost."""
     table.recover()
-    losses = materialize(
-        erased.join_to(table.read(), ["user_id"], "left_semi")
-        .groupBy(table.month_column)
-        .agg(F.count("*").alias("rows_erased"), F.count_distinct("user_id").alias("users_erased"))
-    )
-    months = table.months_in(losses)
-    table.replace(erased.join_to(table.read(months), ["user_id"], "left_anti"), months)
-    return losses
+    month = table.month_column
+    doomed = erased.join_to(table.read(), ["user_id"], "left_semi").groupBy(F.col(month).cast("string"))
+    found = doomed.agg(F.count("*"), F.count_distinct("user_id")).collect()
+    losses = {entry[month]: entry for entry in table.note.get("losses", [])}
+    for name, rows, users in found:
+        entry = losses.setdefault(name, {month: name, "rows_erased": 0, "users_erased": 0})
+        entry["rows_erased"] += rows
+        entry["users_erased"] += users
+    months = [name for name, _, _ in found]
+    kept = erased.join_to(table.read(months), ["user_id"], "left_anti")
+    table.replace(kept, months, {"losses": list(losses.values())}, keep_files=True)

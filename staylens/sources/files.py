@@ -47,6 +47,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"Cannot create {target}; is another run writing there?")
 
 
+def put_in_place(spark: SparkSession, source: str, target: str) -> None:
+    """Make a file the new version of the file `target`, in one step where the store allows it."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    system, destination = _locate(spark, target)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(hadoop.Path(source), system.makeQualified(destination), options)
+
+
+def matching(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """The paths directly in a folder whose names end with `suffix`."""
+    system, location = _locate(spark, folder)
+    paths = [entry.getPath().toString() for entry in system.listStatus(location)]
+    return [path for path in paths if path.endswith(suffix)]
+
+
 def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a uniquely named folder in `parent`. Only that folder is removed when Spark exits."""
     system, location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType
 
 from staylens.functions.rates import or_zero
+from staylens.sources.key_filter import MAX_KEYS, KeyFilter
 from staylens.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -41,19 +42,30 @@ class Lookup:
 
     It is broadcast only if its uncompressed rows fit `BROADCAST_BYTES`. Otherwise the join is a
     shuffle in which the other side's commonest keys are salted by input partition, which also
-    spreads identical copies of a row. Only those keys' lookup rows are replicated.
+    spreads identical copies of a row. Only those keys' lookup rows are replicated. In joins that
+    select rows, a Bloom filter first settles most rows without a partner, and those do not move.
     """
 
     def __init__(self, table: DataFrame):
         self.rows = materialize(table)
-        self.size_in_bytes = self.rows.agg(or_zero(F.sum(row_bytes(table)))).first()[0]
+        measured = self.rows.agg(F.count("*"), or_zero(F.sum(row_bytes(table))))
+        self.row_count, self.size_in_bytes = measured.first()
 
     def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-        """`facts` joined with the lookup on their right."""
+        """`facts` joined with the lookup on their right: left, inner, left_semi or left_anti."""
         if fits_broadcast(self.size_in_bytes):
             return facts.join(F.broadcast(self.rows), list(keys), how)
         types = dict(self.rows.dtypes)
         key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
+        if how == "left" or self.row_count > MAX_KEYS:
+            return self._salted_join(facts, keys, key_hash, how)
+        unsettled, unmatched = KeyFilter(self.rows, key_hash, self.row_count).split(facts)
+        joined = self._salted_join(unsettled, keys, key_hash, how)
+        return joined.unionByName(unmatched) if how == "left_anti" else joined
+
+    def _salted_join(
+        self, facts: DataFrame, keys: Sequence[str], key_hash: Column, how: str
+    ) -> DataFrame:
         commonest = facts.agg(F.call_function("approx_top_k", key_hash, F.lit(HOT_KEYS))).first()[0]
         is_hot = key_hash.isin([entry.item for entry in commonest])
         own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(SALTS))).otherwise(0)

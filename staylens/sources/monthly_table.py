@@ -1,6 +1,5 @@
 """A plain Parquet table with one folder per month, so that a change touches only its months."""
 
-import logging
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -8,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.sources import files, schemas
-from staylens.sources.lookup import fits_broadcast, row_bytes
+from staylens.sources.key_filter import KeyFilter
 
-_LOG = logging.getLogger(__name__)
 # The folder name that Spark gives to a null partition value.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
@@ -39,56 +37,87 @@ class MonthlyTable:
         reader = self.spark.read.schema(schemas.ddl(self.schema)).option("basePath", self.path)
         return reader.parquet(*present).select(*self.schema)
 
+    @property
+    def note(self) -> dict:
+        """What the job noted with the latest `replace`. It is stored with the change itself."""
+        return (self._journal.last() or {}).get("note", {})
+
     def write(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
-        self._overwrite(rows, "static")
+        """Make `rows` the whole content of the table, and forget any note or unfinished change."""
+        self._overwrite(self._gathered(rows), self.path, "static")
+        if self._journal.last():
+            self._finish({})
 
-    def replace(self, rows: DataFrame, months: Collection[Month]) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        months: Collection[Month],
+        note: dict | None = None,
+        keep_files: bool = False,
+    ) -> None:
         """Make `rows` the content of `months` and leave all other months alone.
 
         The rows may be derived from this very table. They are staged and journalled before any
         month is touched, so after a stop `recover` can finish the change and no row is lost.
+        `keep_files` saves the shuffle for rows that are only filtered from the stored months.
         """
         if not months:
             return
-        with files.working_folder(self.spark, f"{self.path}/_staged") as staged:
-            rows.select(*self.schema).write.mode("append").parquet(staged)
-            change = {"staged": staged, "months": list(months)}
-            self._journal.append(change)
-            self._publish(**change)
+        self._journal.append({"step": "staging", "note": self.note})
+        self._overwrite(rows if keep_files else self._gathered(rows), self._staged, "static")
+        note = self.note if note is None else note
+        self._journal.append({"step": "publishing", "months": list(months), "note": note})
+        self._publish(months)
+        self._finish(note)
 
     def recover(self) -> None:
         """Finish an interrupted `replace`. A job calls this before it reads the table."""
-        if pending := self._journal.last():
-            self._publish(**pending)
-            _LOG.warning("Finished an interrupted rewrite; %s can be removed", pending["staged"])
-
-    def _publish(self, staged: str, months: Collection[Month]) -> None:
-        rows = self.spark.read.schema(schemas.ddl(self.schema)).parquet(staged)
-        self._overwrite(rows, "dynamic")
-        filled = {self._folder(month) for month in self.months_in(rows)}
-        no_rows = rows.drop(self.month_column).where(F.lit(False))
-        for emptied in {self._folder(month) for month in months} - filled:
-            no_rows.write.mode("overwrite").parquet(emptied)
-        self._journal.append({})
+        entry = self._journal.last() or {}
+        if entry.get("step") == "publishing":
+            self._publish(entry["months"])
+        if entry.get("step"):
+            self._finish(entry["note"])
+
+    def _publish(self, months: Collection[Month]) -> None:
+        rows = self.spark.read.schema(schemas.ddl(self.schema)).parquet(self._staged)
+        self._overwrite(rows, self.path, "dynamic")
+        no_rows = schemas.empty_table(self.spark, self.schema).drop(self.month_column)
+        for month in months:
+            if not files.exists(self.spark, self._folder(month, self._staged)):
+                no_rows.write.mode("overwrite").parquet(self._folder(month))
+
+    def _finish(self, note: dict) -> None:
+        """Empty the staging table, so that the table's folder holds no second copy of any row."""
+        self._journal.append({"step": "clearing", "note": note})
+        self._overwrite(schemas.empty_table(self.spark, self.schema), self._staged, "static")
+        self._journal.append({"note": note})
+
+    @property
+    def _staged(self) -> str:
+        return f"{self.path}/_staging/months"
 
     @property
     def _journal(self) -> files.Journal:
         return files.Journal(self.spark, f"{self.path}/_journal")
 
-    def _folder(self, month: Month) -> str:
-        return f"{self.path}/{self.month_column}={month or _NO_MONTH}"
+    def _folder(self, month: Month, root: str | None = None) -> str:
+        return f"{root or self.path}/{self.month_column}={month or _NO_MONTH}"
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Each month in as few tasks as its bytes need, so that files follow bytes and not tasks."""
+        return rows.select(*self.schema).hint("rebalance", self.month_column)
 
-    def _overwrite(self, rows: DataFrame, scope: str, *subfolders: str) -> None:
+    def _overwrite(self, rows: DataFrame, path: str, scope: str, *subfolders: str) -> None:
         writer = rows.select(*self.schema).write.option("partitionOverwriteMode", scope)
-        writer.mode("overwrite").partitionBy(self.month_column, *subfolders).parquet(self.path)
+        writer.mode("overwrite").partitionBy(self.month_column, *subfolders).parquet(path)
 
 
 class DistinctTable(MonthlyTable):
     """A monthly table that takes in each key once, however far apart its copies arrive.
 
-    The table is its own memory: a batch is compared with the months it touches and no others.
-    Its new rows go to subfolders `batch=N`, so adding the same batch again rewrites just those.
+    The table is its own memory. A batch is compared only with the stored rows of the days that it
+    touches, and of those only the ones that pass a Bloom filter of the batch are shuffled. Its new
+    rows go to subfolders `batch=N`, so adding the same batch again rewrites just those.
     """
 
     def __init__(
@@ -98,28 +127,35 @@ class DistinctTable(MonthlyTable):
         schema: schemas.Schema,
         month_column: str,
         keys: Sequence[str],
+        day_column: str | None = None,
     ):
         super().__init__(spark, path, {**schema, "batch": "bigint"}, month_column)
         self._keys = keys
+        self._day_column = day_column or month_column
 
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the keys of `rows` that no earlier batch had, and return them as stored.
 
-        The keys must include the month. Any other column keeps its least value in the batch.
+        The keys must include the month and the non-null day. Any other column keeps its least
+        value in the batch.
         """
-        keys = rows.select(*self._keys)
-        sizes = dict(keys.groupBy(self.month_column).agg(F.sum(row_bytes(keys))).collect())
-        known = self.read(sizes).where(F.col("batch") < batch).select(*self._keys, "batch")
-        stored_bytes = sum(files.size_in_bytes(self.spark, self._folder(month)) for month in sizes)
-        batch_bytes = sum(sizes.values())
-        if batch_bytes < stored_bytes and fits_broadcast(batch_bytes):
-            # For a small batch the stored months are only scanned, and just its matches shuffled.
-            same_key = [known[key].eqNullSafe(keys[key]) for key in self._keys]
-            known = known.join(F.broadcast(keys), same_key, "left_semi")
-
+        days = rows.groupBy(self.month_column, F.col(self._day_column).alias("_day")).count()
+        months, days, sizes = list(zip(*days.collect())) or ((), (), ())
+        known = self.possible_copies(rows, set(months), days, sum(sizes)).where(F.col("batch") < batch)
         others = [name for name in self.schema if name not in self._keys]
         both = rows.withColumn("batch", F.lit(batch)).unionByName(known, allowMissingColumns=True)
         first_seen = both.groupBy(*self._keys).agg(*[F.min(name).alias(name) for name in others])
         is_new = F.col("batch") == batch
-        self._overwrite(first_seen.where(is_new), "dynamic", "batch")
-        return self.read(sizes).where(is_new)
+        # Sorted days let Parquet skip the row groups of the days that a later batch does not touch.
+        layout = dict.fromkeys((self.month_column, "batch", self._day_column))
+        new_rows = self._gathered(first_seen.where(is_new)).sortWithinPartitions(*layout)
+        self._overwrite(new_rows, self.path, "dynamic", "batch")
+        return self.read(set(months)).where(is_new)
+
+    def possible_copies(
+        self, rows: DataFrame, months: Collection[Month], days: Collection[date], count: int
+    ) -> DataFrame:
+        """The stored keys, with their batch, that may be among `count` rows of the given days."""
+        stored = self.read(months).where(F.col(self._day_column).isin(*days))
+        batch_keys = KeyFilter(rows, F.xxhash64(*self._keys), count)
+        return batch_keys.split(stored.select(*self._keys, "batch"))[0]

@@ -9,7 +9,7 @@ from staylens.plans.activity_refresh import ActivityTable
 from staylens.plans.engagement_store import EngagementStore
 from staylens.plans.erasure import ErasableStore
 from staylens.plans.user_merge import UserTable
-from staylens.sources import files, lookup, schemas, tables
+from staylens.sources import files, schemas, tables
 from staylens.sources.batch_table import BatchTable, UpsertTable
 from staylens.sources.deliveries import deliveries, received_between
 from staylens.sources.monthly_table import DistinctTable, MonthlyTable
@@ -25,6 +25,12 @@ from tests.support import (
 )
 
 PAIR = {"key": "bigint", "value": "string"}
+ERASURE_REPORT = [
+    (None, 0, 1, 1),
+    (day("2024-01-01"), 1, 0, 0),
+    (day("2024-02-01"), 3, 1, 1),
+    (day("2024-03-01"), 0, 1, 1),
+]
 
 
 def data_files(folder: Path) -> dict[Path, int]:
@@ -72,9 +78,7 @@ def test_an_old_version_stays_beaten_after_compaction(spark, tmp_path):
     assert rows(stored.read()) == [(1, "v9")]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [-1, lookup.BROADCAST_BYTES])
-def test_a_distinct_table_takes_each_key_once(spark, tmp_path, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+def test_a_distinct_table_takes_each_key_once(spark, tmp_path):
     schema = {"month": "date", **PAIR}
     june, july = day("2024-06-01"), day("2024-07-01")
     stored = DistinctTable(spark, str(tmp_path), schema, "month", ["month", "key"])
@@ -85,6 +89,37 @@ def test_a_distinct_table_takes_each_key_once(spark, tmp_path, monkeypatch, broa
     assert rows(stored.read([june]), "key", "value") == [(None, "b"), (1, "b"), (2, "a")]
 
 
+def test_what_a_batch_shuffles_does_not_grow_with_the_stored_month(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    june = day("2024-06-01")
+
+    def keys(first: int, last: int):
+        return spark.range(first, last).select(F.lit(june).alias("month"), F.col("id").alias("key"))
+
+    stored = DistinctTable(spark, str(tmp_path), {"month": "date", "key": "bigint"}, "month", ["month", "key"])
+    for batch, history in enumerate([1_000, 200_000]):
+        stored.add(batch, keys(0, history))
+        assert 500 <= stored.possible_copies(keys(-500, 500), [june], [june], 1000).count() < 550
+
+
+def test_files_follow_the_months_and_not_the_tasks(spark, tmp_path):
+    scattered = spark.range(4800, numPartitions=16)
+    months = scattered.withColumn("month", F.add_months(F.lit(day("2024-01-01")), F.col("id") % 12))
+    MonthlyTable(spark, str(tmp_path), {"id": "bigint", "month": "date"}, "month").write(months)
+    assert len(data_files(tmp_path)) == 12
+
+
+def test_a_rebuild_reads_only_its_month_of_a_partitioned_log(spark, tmp_path):
+    log = events_table(spark, (1, "2024-01-31 23:59"), (2, "2024-02-01"), (3, "2024-02-29 23:59"))
+    dated, folder = log.withColumn("event_date", F.to_date("event_time")), tmp_path / "log"
+    dated.write.partitionBy("event_date").parquet(str(folder))
+    # A file corrupted on purpose: reading January's folder would fail.
+    (folder / "event_date=2024-01-31" / "broken.parquet").write_text("not Parquet")
+    store = EngagementStore(spark, str(tmp_path))
+    store.rebuild_month(spark.read.schema(dated.schema).parquet(str(folder)), day("2024-02-01"))
+    assert rows(store.table.read(), "user_id") == [(2,), (3,)]
+
+
 def test_activity_refresh_resumes_and_takes_in_late_and_tied_rows(spark, tmp_path):
     early = [(1, "2024-01-05"), (2, "2024-02-07"), (1, "2024-03-01")]
     tied = (3, "2024-03-01")
@@ -173,12 +208,7 @@ def deletions(spark):
 
 def test_erasure_leaves_no_trace_and_a_rerun_touches_no_file(spark, store, deletions, tmp_path):
     january = data_files(tmp_path / "stored_events" / "event_month=2024-01-01")
-    assert rows(store.erase(deletions)) == [
-        (None, 0, 1, 1),
-        (day("2024-01-01"), 1, 0, 0),
-        (day("2024-02-01"), 3, 1, 1),
-        (day("2024-03-01"), 0, 1, 1),
-    ]
+    assert rows(store.erase(deletions)) == ERASURE_REPORT
     after = data_files(tmp_path)
     assert january and january.items() <= after.items()
     ids = spark.read.schema("user_id bigint").parquet(*map(str, after)).distinct()
@@ -188,11 +218,24 @@ def test_erasure_leaves_no_trace_and_a_rerun_touches_no_file(spark, store, delet
 
 
 def test_erasure_stopped_while_a_month_is_empty_loses_no_kept_row(spark, store, deletions):
-    with stopping_at(MonthlyTable, "_overwrite"):
+    with stopping_at(MonthlyTable, "_publish"):
         store.erase(deletions)
     # The worst moment for a stop: the month's old files are gone and its new ones not yet in.
     no_rows = schemas.empty_table(spark, schemas.RECEIVED_EVENTS)
     no_rows.write.parquet(f"{store.events.path}/event_month=2024-02-01", "overwrite")
-    store.erase(deletions)
+    assert rows(store.erase(deletions)) == ERASURE_REPORT
     assert rows(store.events.read(), "user_id") == [(None,), (1,), (1,), (1,)]
     assert rows(store.users.read(), "user_id") == [(1,)]
+
+
+@pytest.mark.parametrize("step", ["_overwrite", "_publish", "_finish"])
+def test_a_stopped_erasure_leaves_no_copy_that_a_later_one_would_miss(
+    spark, store, deletions, tmp_path, step
+):
+    with stopping_at(MonthlyTable, step):
+        store.erase(deletions)
+    assert rows(store.erase(deletions)) == ERASURE_REPORT
+    report = store.erase(table(spark, schemas.USER_UPDATES, [(4, 1, at("2024-04-01"), True)]))
+    assert sum(kept + erased for _, kept, erased, _ in rows(report)) == 7
+    ids = spark.read.schema("user_id bigint").parquet(*map(str, data_files(tmp_path)))
+    assert rows(ids) == [(None,)]
