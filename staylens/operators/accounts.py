@@ -82,16 +82,19 @@ def active_users_by_plan_held(
     """Monthly active users and events by the plan held at the moment of each event.
 
     This is an as-of join without pairs: events and changes share one timeline, on which the last
-    state is carried forward, first within each hour and then from hour to hour. In months without
-    a change to the account, its events enter the timeline as a single row.
+    state is carried forward, first within each hour and then from hour to hour. On a day without
+    a change to the account, its events enter the timeline as a single row. Only the events of the
+    few days with a change are fetched one by one.
     """
-    changing = updates.select("user_id", month_of("changed_at").alias("activity_month")).distinct()
-    marked = Lookup(changing.withColumn("changes", F.lit(True))).join_to(
-        engaged(events, vocabulary), ["user_id", "activity_month"]
-    )
-    month_start = F.col("activity_month").cast("timestamp_ntz")
-    moment = F.when(F.col("changes"), F.col("event_time")).otherwise(month_start)
-    usage = marked.groupBy("user_id", moment.alias("moment")).agg(F.count("*").alias("events"))
+    user_day = ["user_id", "activity_date"]
+    changing = Lookup(updates.select("user_id", F.to_date("changed_at")).toDF(*user_day).distinct())
+    engagement, count = engaged(events, vocabulary), F.count("*").alias("events")
+    calm_days = engagement.groupBy(*user_day).agg(count).join(changing.rows, user_day, "left_anti")
+    around_changes = changing.join_to(engagement, user_day, "left_semi")
+    usage = stack(
+        calm_days.withColumn("moment", F.col("activity_date").cast("timestamp_ntz")),
+        around_changes.groupBy("user_id", F.col("event_time").alias("moment")).agg(count),
+    ).drop("activity_date")
     timeline = stack(_plan_states(users, updates).withColumnRenamed("changed_at", "moment"), usage)
 
     def carry_state(rows: DataFrame, within: list[str], order: list[str]) -> DataFrame:

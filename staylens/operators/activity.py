@@ -67,7 +67,11 @@ def stickiness(events: DataFrame, vocabulary: Vocabulary = DEFAULT) -> DataFrame
 
 def activity_calendar(events: DataFrame, vocabulary: Vocabulary = DEFAULT) -> DataFrame:
     """DAU and MAU on every day from the first to the last active one, 0 where nobody came."""
-    series = daily_series(day_masks(engagement_events(events, vocabulary)))
+    return as_calendar(daily_series(day_masks(engagement_events(events, vocabulary))))
+
+
+def as_calendar(series: DataFrame) -> DataFrame:
+    """The `activity_calendar` of a `daily_series`."""
     days = fill_calendar(series.select("activity_date", "dau", "mau"), "activity_date")
     month = month_of("activity_date")
     return days.select(

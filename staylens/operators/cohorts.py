@@ -21,7 +21,7 @@ from staylens.operators.engagement import (
     per_user,
     through_day,
 )
-from staylens.operators.shaping import join_on_labels
+from staylens.operators.shaping import join_on_labels, with_subtotals
 from staylens.vocabulary import DEFAULT, SEGMENTS, Vocabulary
 
 OFFSET = "months_since_signup"
@@ -68,9 +68,9 @@ def _active_cells(users: DataFrame, activity: DataFrame, by: Sequence[str]) -> D
     return cells.agg(F.count("*").alias("active_users"))
 
 
-def rate_cells(cells: DataFrame, users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Complete counts of `active_users` per cohort and offset with the cohort's size and rate."""
-    sized = join_on_labels(cells, cohort_sizes(users, by), [*by, "cohort_month"])
+def rate_cells(cells: DataFrame, sizes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Complete counts of `active_users` per cohort and offset with `cohort_sizes` and the rate."""
+    sized = join_on_labels(cells, sizes, [*by, "cohort_month"])
     rate = ratio("active_users", "cohort_users").alias("retention_rate")
     return sized.select(*by, "cohort_month", OFFSET, "cohort_users", "active_users", rate)
 
@@ -79,7 +79,7 @@ def retention_from_activity(
     users: DataFrame, activity: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """Cohort retention from one row per user and active month. Empty cells have no row."""
-    return rate_cells(_active_cells(users, activity, by), users, by)
+    return rate_cells(_active_cells(users, activity, by), cohort_sizes(users, by), by)
 
 
 def cohort_retention(
@@ -135,6 +135,34 @@ def average_retention(retention: DataFrame, offsets: Sequence[int] = (1, 3)) ->
     return chosen.groupBy(OFFSET).agg(mean_rate("retention_rate").alias("average_retention"))
 
 
+def slicer_retention_measures(
+    users: DataFrame,
+    events: DataFrame,
+    offsets: Sequence[int] = (1, 3),
+    slicers: Sequence[str] = SEGMENTS,
+    vocabulary: Vocabulary = DEFAULT,
+) -> DataFrame:
+    """The unrounded mean of the cohorts' rates at each offset, for every setting of the slicers.
+
+    A mean of rates cannot be rolled up by a BI tool, so each subset of `slicers` is computed from
+    counts. As on the dashboard, a cohort takes part only where it has an engaged user.
+    """
+    since_signup = months_apart("activity_month", "cohort_month")
+    engaged_at = {f"active_{offset}": F.count_if(since_signup == offset) for offset in offsets}
+    activity = monthly_activity(events, vocabulary)
+    members = per_user(signup_cohorts(users, slicers), activity, **engaged_at)
+    cells = members.groupBy("cohort_month", *slicers).agg(
+        F.count("*").alias("users"), *[F.sum(name).alias(name) for name in engaged_at]
+    )
+    rates = {offset: ratio(F.nullifzero(f"active_{offset}"), "users") for offset in offsets}
+    settings = with_subtotals(cells, slicers, ["cohort_month"]).groupBy("grouped_by", *slicers)
+    return settings.agg(
+        F.sum("users").alias("users"),
+        *[F.count(rate).alias(f"month_{offset}_cohorts") for offset, rate in rates.items()],
+        *[mean_rate(rate, False).alias(f"month_{offset}_retention") for offset, rate in rates.items()],
+    )
+
+
 def recent_cohort_retention(retention: DataFrame, offset: int = 1, cohorts: int = 6) -> DataFrame:
     """The unrounded mean rate at `offset` of the newest cohorts: the leading indicator."""
     newest = retention.where(F.col(OFFSET) == offset).orderBy(F.desc("cohort_month")).limit(cohorts)

@@ -86,11 +86,11 @@ def user_days(events: DataFrame, vocabulary: Vocabulary = DEFAULT) -> DataFrame:
     return expand_days(masks).select("user_id", "activity_date")
 
 
-def user_months(events: DataFrame, vocabulary: Vocabulary = DEFAULT) -> DataFrame:
+def user_months(events: DataFrame, vocabulary: Vocabulary = DEFAULT, **extras: Column) -> DataFrame:
     """What each user did in each month, for metrics that need activity and lifecycle in one scan.
 
     A null user or month is a group of its own, and `day_mask` is 0 in a month without engagement.
-    Spark computes only the columns that the caller goes on to use.
+    Spark computes only the columns that the caller goes on to use. `extras` are more aggregates.
     """
     engaged_day = F.when(is_type(*vocabulary.engagement), F.to_date("event_time"))
     return (
@@ -105,6 +105,7 @@ def user_months(events: DataFrame, vocabulary: Vocabulary = DEFAULT) -> DataFram
             earliest(vocabulary.key_action).alias("key_action_time"),
             latest(*vocabulary.engagement).alias("last_active_time"),
             latest(vocabulary.churn).alias("last_churned_time"),
+            *[aggregate.alias(name) for name, aggregate in extras.items()],
         )
     )
 

@@ -94,13 +94,13 @@ def approx_month_overlap(events: DataFrame, vocabulary: Vocabulary = DEFAULT) ->
     """
     months = engaged(events, vocabulary).groupBy("activity_month")
     months = materialize(months.agg(F.theta_sketch_agg("user_id", PRECISION).alias("sketch")))
-    rest = along_calendar("base_month").rowsBetween(0, Window.unboundedFollowing)
-    base = (
-        months.toDF("base_month", "base")
-        .withColumn("remaining", months_apart(F.max("base_month").over(rest), "base_month"))
-        .withColumn("ahead", F.explode(count_up(1, F.col("remaining"))))
-        .withColumn("later_month", F.add_months("base_month", "ahead"))
+    rest = along_calendar("base_month").rowsBetween(1, Window.unboundedFollowing)
+    pairs = (
+        months.select(F.col("activity_month").alias("base_month"))
+        .withColumn("later_months", F.collect_list("base_month").over(rest))
+        .select("base_month", F.explode("later_months").alias("later_month"))
     )
+    base = pairs.join(months.toDF("base_month", "base"), "base_month")
     base_users = F.theta_sketch_estimate("base")
     shared = F.theta_sketch_estimate(F.theta_intersection("base", "later"))
     return base.join(months.toDF("later_month", "later"), "later_month").select(

@@ -162,16 +162,25 @@ def funnel_by_segment(
     return funnel_from_all_users(user_stages(users, events, [by], vocabulary), by)
 
 
-def segment_extremes(funnel: DataFrame, stage: str = KEY_ACTION) -> DataFrame:
-    """The weakest and the strongest segment of a long funnel; ties go to the first name."""
-    segments = funnel.where((F.col("stage") == stage) & (F.col("segment") != ALL_USERS))
-    conversion = F.col("conversion_from_signup")
-    return segments.agg(
-        F.min_by("segment", F.struct(conversion, "segment")).alias("weakest_segment"),
+def extreme_segments(stage: str = KEY_ACTION) -> list[Column]:
+    """Aggregates over a long funnel: the columns of `segment_extremes`."""
+    competes = (F.col("stage") == stage) & (F.col("segment") != ALL_USERS)
+    conversion = F.when(competes, F.col("conversion_from_signup"))
+
+    def first_by(value: Column) -> Column:
+        return F.min_by("segment", F.when(competes, F.struct(value, "segment")))
+
+    return [
+        first_by(conversion).alias("weakest_segment"),
         F.min(conversion).alias("weakest_conversion"),
-        F.min_by("segment", F.struct(-conversion, "segment")).alias("strongest_segment"),
+        first_by(-conversion).alias("strongest_segment"),
         F.max(conversion).alias("strongest_conversion"),
-    )
+    ]
+
+
+def segment_extremes(funnel: DataFrame, stage: str = KEY_ACTION) -> DataFrame:
+    """The weakest and the strongest segment of a long funnel; ties go to the first name."""
+    return funnel.agg(*extreme_segments(stage))
 
 
 def funnel_cube(
@@ -273,6 +282,31 @@ def stalled_onboarding(
     )
 
 
+def _engaged_in_time(waiting: DataFrame, engagement: DataFrame) -> DataFrame:
+    """The waiting users who engage from their `reached_at` to their `deadline`.
+
+    A day's first and last time settle that, unless the whole span lies between the two. Only for
+    such users are single events fetched.
+    """
+
+    def in_span(moment: str) -> Column:
+        return F.col(moment).between(F.col("reached_at"), F.col("deadline"))
+
+    days = engagement.groupBy("user_id", F.to_date("event_time")).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last")
+    )
+    overlaps = (F.col("first") <= F.col("deadline")) & (F.col("last") >= F.col("reached_at"))
+    judged = materialize(
+        days.join(waiting, "user_id")
+        .where(overlaps)
+        .groupBy(*waiting.columns)
+        .agg(F.max(in_span("first") | in_span("last")).alias("is_sure"))
+    )
+    unsure = Lookup(judged.where("NOT is_sure")).join_to(engagement, ["user_id"], "inner")
+    confirmed = unsure.where(in_span("event_time")).select("user_id").distinct()
+    return judged.where("is_sure").select("user_id").union(confirmed)
+
+
 def ordered_funnel(
     users: DataFrame,
     events: DataFrame,
@@ -283,7 +317,7 @@ def ordered_funnel(
     """A strict funnel: each stage at or after the one before, and all `within` the first signup.
 
     Each stage joins its own events to the users still in the funnel. The rare lifecycle events
-    are set apart first, so that the log is read once for them and once for engagement.
+    are set apart first, and engagement is reduced to each user's days before it is joined.
     """
     timed = identified(events).select("user_id", "event_time", "event_type")
     lifecycle = materialize(
@@ -296,20 +330,18 @@ def ordered_funnel(
         .withColumn("deadline", F.col("reached_at") + F.lit(within))
     )
     reached = []
-    for steps in (
-        lifecycle.where(is_type(vocabulary.onboarding)),
-        lifecycle.where(is_type(vocabulary.key_action)),
-        timed.where(is_type(*vocabulary.engagement)),
-    ):
+    for step in (vocabulary.onboarding, vocabulary.key_action):
         waiting = Lookup(survivors)
         reached.append(waiting.rows)
         survivors = (
-            waiting.join_to(steps, ["user_id"], "inner")
+            waiting.join_to(lifecycle.where(is_type(step)), ["user_id"], "inner")
             .where(F.col("event_time").between(F.col("reached_at"), F.col("deadline")))
             .groupBy("user_id", "deadline")
             .agg(F.min("event_time").alias("reached_at"))
         )
-    depths = stack(*reached, survivors).groupBy("user_id").agg(F.count("*").alias("depth"))
+    activated = materialize(survivors)
+    active = _engaged_in_time(activated, timed.where(is_type(*vocabulary.engagement)))
+    depths = stack(*reached, activated, active).groupBy("user_id").agg(F.count("*").alias("depth"))
 
     at_stage = [F.count_if(F.col("depth") > done) for done in range(len(vocabulary.stages))]
     counts = depths.join(users, "user_id").groupBy(by).agg(F.array(*at_stage).alias("at_stage"))

@@ -24,10 +24,15 @@ class Histories(NamedTuple):
     flooding: DataFrame
 
 
-def split_histories(rows: DataFrame, log: DataFrame) -> Histories:
-    """Remove the repeats from `rows`, and part them by how many rows their user has in `log`."""
-    sizes = log.where(F.col("user_id").isNotNull()).groupBy("user_id").count()
-    floods = Lookup(sizes.where(F.col("count") > FLOOD_ROWS).select("user_id"))
+def flooding_users(rows: DataFrame) -> Lookup:
+    """The users who have more than `FLOOD_ROWS` of the rows."""
+    sizes = rows.groupBy("user_id").count()
+    return Lookup(sizes.where(F.col("count") > FLOOD_ROWS).select("user_id"))
+
+
+def split_histories(rows: DataFrame) -> Histories:
+    """Remove the repeats from `rows`, and part them by how many of them their user has."""
+    floods = flooding_users(rows)
     return Histories(
         floods.join_to(rows, ["user_id"], "left_anti").repartition("user_id").distinct(),
         floods.join_to(rows, ["user_id"], "left_semi").distinct(),

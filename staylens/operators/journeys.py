@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from staylens.functions.dates import time_literal
 from staylens.functions.event_types import ever, is_type, type_at, type_position
 from staylens.functions.rates import ratio
-from staylens.operators.engagement import engaged, identified
-from staylens.operators.histories import Histories, split_histories, with_next_step
+from staylens.operators.engagement import identified
+from staylens.operators.histories import Histories, flooding_users, split_histories, with_next_step
 from staylens.operators.sessions import SESSION_GAP
 from staylens.operators.shaping import stack
 from staylens.sources.lookup import Lookup
@@ -17,10 +17,9 @@ from staylens.sources.scratch import materialize
 from staylens.vocabulary import DEFAULT, Vocabulary
 
 
-def _distinct_steps(events: DataFrame, types: tuple[str, ...]) -> Histories:
+def _steps(events: DataFrame, types: tuple[str, ...]) -> DataFrame:
     rows = identified(events).where(is_type(*types))
-    steps = rows.select("user_id", "event_time", type_position(types).alias("step"))
-    return split_histories(steps, events)
+    return rows.select("user_id", "event_time", type_position(types).alias("step"))
 
 
 def first_session_paths(
@@ -31,17 +30,22 @@ def first_session_paths(
 ) -> DataFrame:
     """The opening event types of first sessions, and how often each path leads to a key action.
 
-    Spark passes on only the first `length` steps of a flooding account from each partition.
+    Spark passes on only the first `length` steps of each user from each partition.
     """
     types = tuple(sorted(vocabulary.engagement))
     order = Window.partitionBy("user_id").orderBy("event_time", "step")
     after_pause = F.col("event_time") > F.lag("event_time").over(order) + F.lit(gap)
-    first_steps = [
-        history.withColumn("place", F.row_number().over(order)).where(F.col("place") <= length)
-        for history in _distinct_steps(events, types)
+    rows = _steps(events, types)
+    floods = flooding_users(rows)
+    # Copies of a step share its place, so only a flooding account must lose them beforehand.
+    histories = [
+        floods.join_to(rows, ["user_id"], "left_anti"),
+        floods.join_to(rows, ["user_id"], "left_semi").distinct(),
     ]
     opening = (
-        stack(*first_steps)
+        stack(*histories)
+        .withColumn("place", F.dense_rank().over(order))
+        .where(F.col("place") <= length)
         .withColumn("after_pause", after_pause)
         .withColumn("pauses", F.count_if("after_pause").over(order))
         .where(F.col("pauses") == 0)
@@ -65,7 +69,7 @@ def step_transitions(events: DataFrame, vocabulary: Vocabulary = DEFAULT) -> Dat
     types = vocabulary.known_types
     per_user_counts = [
         moves.groupBy("user_id", "step", "next").count()
-        for moves in with_next_step(_distinct_steps(events, types), "step", "next")
+        for moves in with_next_step(split_histories(_steps(events, types)), "step", "next")
     ]
     counts = (
         stack(*per_user_counts)
@@ -120,21 +124,22 @@ def feature_moves(events: DataFrame, vocabulary: Vocabulary = DEFAULT) -> DataFr
     Where `next_feature` is null the journey ended, and `successes` of those `moves` ended in the
     key action.
     """
-    key_actions = (
-        identified(events)
-        .where(is_type(vocabulary.key_action))
-        .groupBy("user_id")
-        .agg(F.min("event_time").alias("goal_time"))
+    # A key action is a step without a feature, so one shuffle finds the goal and orders the steps.
+    is_goal = is_type(vocabulary.key_action)
+    is_step = is_type(*vocabulary.engagement) & F.col("feature").isNotNull()
+    rows = identified(events).where(is_goal | is_step)
+    feature = F.when(~is_goal, F.col("feature")).alias("feature")
+    ordinary, flooding = split_histories(rows.select("user_id", "event_time", feature))
+    goal_time = F.min(F.when(F.col("feature").isNull(), F.col("event_time")))
+    goals = flooding.where(F.col("feature").isNull()).groupBy("user_id")
+    with_goals = (
+        ordinary.withColumn("goal_time", goal_time.over(Window.partitionBy("user_id"))),
+        Lookup(goals.agg(goal_time.alias("goal_time"))).join_to(flooding, ["user_id"]),
     )
-    named = engaged(events, vocabulary).where(F.col("feature").isNotNull())
     reaches_goal = F.col("goal_time").isNotNull()
-    steps = (
-        Lookup(key_actions)
-        .join_to(named, ["user_id"])
-        .where(~reaches_goal | (F.col("event_time") < F.col("goal_time")))
-        .select("user_id", "event_time", "feature", reaches_goal.alias("reaches_goal"))
-    )
-    moves = stack(*with_next_step(split_histories(steps, events), "feature", "next_feature"))
+    on_the_way = ~reaches_goal | (F.col("event_time") < F.col("goal_time"))
+    steps = [part.where(on_the_way).withColumn("reaches_goal", reaches_goal) for part in with_goals]
+    moves = stack(*with_next_step(Histories(*steps), "feature", "next_feature"))
     succeeds = F.col("next_feature").isNull() & F.col("reaches_goal")
     return moves.groupBy("feature", "next_feature").agg(
         F.count("*").alias("moves"), F.count_if(succeeds).alias("successes")

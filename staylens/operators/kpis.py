@@ -3,7 +3,7 @@
 from dataclasses import dataclass, fields
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.display import as_count, as_percent
@@ -17,13 +17,26 @@ from staylens.vocabulary import DEFAULT, KEY_ACTION, ONBOARDING, Vocabulary
 
 _USER_COLUMNS = schemas.without(schemas.USERS, "signup_month", "plan", "country")
 _COUNTS = ("total_users", "latest_dau", "latest_mau")
+_SUMMARY = (
+    *_COUNTS,
+    "latest_dau_mau_stickiness",
+    "average_month_1_retention",
+    "average_month_3_retention",
+    "latest_month_churn_rate",
+    "first_key_action_conversion",
+)
+_RECENT_COHORTS = 6
 
 
-def monthly_ledger(events: DataFrame, vocabulary: Vocabulary = DEFAULT) -> DataFrame:
+def ledger_marks(vocabulary: Vocabulary = DEFAULT) -> list[str]:
+    """The ledger's day mask and flags. Two rows of a user and month merge by a bitwise OR."""
+    return ["day_mask", "churned", *[stage.column for stage in vocabulary.stages]]
+
+
+def monthly_ledger(events: DataFrame, vocabulary: Vocabulary = DEFAULT, **extras: Column) -> DataFrame:
     """All that the core reports need from the log, read once and stored per user and month."""
-    flags = [stage.column for stage in vocabulary.stages]
-    months = user_months(events, vocabulary)
-    return materialize(months.select("user_id", "activity_month", "day_mask", "churned", *flags))
+    months = user_months(schemas.conform(events, schemas.BARE_EVENTS, "events"), vocabulary, **extras)
+    return materialize(months.select("user_id", "activity_month", *ledger_marks(vocabulary), *extras))
 
 
 @dataclass(frozen=True)
@@ -42,8 +55,13 @@ class CoreReports:
     ) -> "CoreReports":
         """Check the inputs and define the reports over a single scan of the log."""
         users = schemas.conform(users, _USER_COLUMNS, "users")
-        events = schemas.conform(events, schemas.BARE_EVENTS, "events")
-        ledger = monthly_ledger(events, vocabulary)
+        return cls.from_ledger(users, monthly_ledger(events, vocabulary), vocabulary)
+
+    @classmethod
+    def from_ledger(
+        cls, users: DataFrame, ledger: DataFrame, vocabulary: Vocabulary = DEFAULT
+    ) -> "CoreReports":
+        """Define the reports over a `monthly_ledger`."""
         stages = funnel.attach_stages(users.select("user_id", "channel"), ledger, vocabulary)
         return cls(
             user_count=users.agg(F.count("*").alias("total_users")),
@@ -64,8 +82,14 @@ def _overall(stage: str, column: str) -> Column:
     return F.max(F.when(is_wanted, F.col(column)))
 
 
-def kpi_summary(reports: CoreReports) -> DataFrame:
-    """One row of eight figures. "Latest" is the last period with engagement, even if partial."""
+def _figures(reports: CoreReports) -> DataFrame:
+    """Every headline figure in one row, from one aggregation of each report.
+
+    Spark computes only the columns that the caller goes on to use.
+    """
+    newest_first = Window.partitionBy(cohorts.OFFSET).orderBy(F.desc("cohort_month"))
+    is_recent = F.row_number().over(newest_first) <= _RECENT_COHORTS
+    recent_rate = F.when(is_recent, cohorts.rate_at(1))
     return side_by_side(
         reports.user_count,
         reports.daily.agg(
@@ -73,33 +97,30 @@ def kpi_summary(reports: CoreReports) -> DataFrame:
             F.max_by("mau", "activity_date").alias("latest_mau"),
             F.max_by("dau_mau_stickiness", "activity_date").alias("latest_dau_mau_stickiness"),
         ),
-        reports.retention.agg(
+        reports.retention.withColumn("recent_rate", recent_rate).agg(
             mean_rate(cohorts.rate_at(1)).alias("average_month_1_retention"),
             mean_rate(cohorts.rate_at(3)).alias("average_month_3_retention"),
+            mean_rate("recent_rate", rounded=False).alias("recent_month_1_retention"),
         ),
         reports.churn.agg(
             F.max_by("churn_rate", "activity_month").alias("latest_month_churn_rate")
         ),
         reports.funnel.agg(
-            _overall(KEY_ACTION, "conversion_from_signup").alias("first_key_action_conversion")
+            _overall(KEY_ACTION, "conversion_from_signup").alias("first_key_action_conversion"),
+            _overall(ONBOARDING, "conversion_from_signup").alias("onboarding_rate"),
+            _overall(KEY_ACTION, "dropoff_rate_from_signup").alias("key_action_dropoff"),
+            *funnel.extreme_segments(),
         ),
     )
 
 
+def kpi_summary(reports: CoreReports) -> DataFrame:
+    """One row of eight figures. "Latest" is the last period with engagement, even if partial."""
+    return _figures(reports).select(*_SUMMARY)
+
+
 def insight_facts(reports: CoreReports) -> DataFrame:
     """The thirteen figures that written findings quote, each as a number and as display text."""
-    summary = kpi_summary(reports)
-    recent = cohorts.recent_cohort_retention(reports.retention)
-    extras = {
-        "onboarding_rate": _overall(ONBOARDING, "conversion_from_signup"),
-        "key_action_dropoff": _overall(KEY_ACTION, "dropoff_rate_from_signup"),
-    }
-    figures = side_by_side(
-        summary,
-        recent.select(F.col("average_retention").alias("recent_month_1_retention")),
-        reports.funnel.agg(*[value.alias(name) for name, value in extras.items()]),
-        funnel.segment_extremes(reports.funnel),
-    )
 
     def fact(metric: str, source: str, segment: str | None = None) -> Column:
         display = as_count if metric in _COUNTS else as_percent
@@ -110,10 +131,11 @@ def insight_facts(reports: CoreReports) -> DataFrame:
             display(F.col(source)).alias("display"),
         )
 
-    facts = [fact(name, name) for name in (*summary.columns, "recent_month_1_retention", *extras)]
+    extras = ("recent_month_1_retention", "onboarding_rate", "key_action_dropoff")
+    facts = [fact(name, name) for name in (*_SUMMARY, *extras)]
     facts.append(fact("weakest_channel", "weakest_conversion", "weakest_segment"))
     facts.append(fact("strongest_channel", "strongest_conversion", "strongest_segment"))
-    return figures.select(F.inline(F.array(*facts)))
+    return _figures(reports).select(F.inline(F.array(*facts)))
 
 
 def dashboard_measures(summary: DataFrame, retention: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def user_sessions(
     moment = F.col("event_time")
     ordinary, flooding = (
         history.withColumns({"started_at": moment, "ended_at": moment, "events": F.lit(1)})
-        for history in split_histories(rows, events)
+        for history in split_histories(rows)
     )
 
     def totals(placed: DataFrame, feature_count: Column) -> DataFrame:

@@ -20,9 +20,10 @@ class EventIngest(StreamJob):
     """
 
     def open_tables(self) -> None:
-        clean_schema = {**schemas.RECEIVED_EVENTS, "event_month": "date"}
-        path, keys = f"{self.folder}/clean_events", [*schemas.EVENTS, "event_month"]
-        self.clean = DistinctTable(self.spark, path, clean_schema, "event_month", keys)
+        dates = {"event_date": "date", "event_month": "date"}
+        path, keys = f"{self.folder}/clean_events", [*schemas.EVENTS, *dates]
+        schema = {**schemas.RECEIVED_EVENTS, **dates}
+        self.clean = DistinctTable(self.spark, path, schema, "event_month", keys, "event_date")
         quarantine_schema = {**schemas.RECEIVED_EVENTS, "reason": "string"}
         self.table = BatchTable(self.spark, f"{self.folder}/quarantine", quarantine_schema)
 
@@ -32,7 +33,8 @@ class EventIngest(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         usable = rows.where(F.col("reason").isNull())
-        self.clean.add(batch, usable.withColumn("event_month", month_of("event_time")))
+        dates = {"event_date": F.to_date("event_time"), "event_month": month_of("event_time")}
+        self.clean.add(batch, usable.withColumns(dates))
         self.table.write(batch, rows.where(F.col("reason").isNotNull()))
 
     def quarantined(self) -> DataFrame:
@@ -41,7 +43,7 @@ class EventIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """The stored events and their distinct users, per day and type."""
-        days = self.clean.read().groupBy(F.to_date("event_time").alias("event_date"), "event_type")
+        days = self.clean.read().groupBy("event_date", "event_type")
         return days.agg(
             F.count("*").alias("event_count"), F.count_distinct("user_id").alias("users")
         )

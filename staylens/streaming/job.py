@@ -1,11 +1,11 @@
 """What all streaming jobs share: the inbox they read, their checkpoint, and replaying history."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,8 +18,10 @@ from staylens.vocabulary import DEFAULT, Vocabulary
 
 # How far a row's arrival may be from its event time, in either direction, to count as on time.
 ALLOWANCE = timedelta(hours=72)
-# How far the source may hand over rows out of arrival order before a day or session closes.
+# How far the source may hand over rows out of arrival order before a session closes.
 DISORDER = timedelta(hours=24)
+# A backlog in a live inbox is worked off in micro-batches of about this many bytes of files.
+BATCH_BYTES = 16 * 1024**3
 _PARTITION_BYTES = 32 * 1024 * 1024
 
 
@@ -28,31 +30,45 @@ def is_on_time() -> Column:
     return F.abs(F.col("received_at") - F.col("event_time")) <= F.lit(ALLOWANCE)
 
 
-def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
+def read_inbox(spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """The stream of events in the Parquet files that land in a folder or its subfolders."""
     files.require(spark, folder, "event inbox")
     reader = spark.readStream.schema(schemas.ddl(schemas.RECEIVED_EVENTS))
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-@contextmanager
-def _partitions_for(spark: SparkSession, log_bytes: int) -> Iterator[None]:
-    """Within the block, use no more shuffle partitions than the cores or the log's size call for.
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the one micro-batch in which it first comes.
+
+    Spark's state has one entry per distinct row, so a batch costs the same however long the history
+    is. Repeats are thinned out before the shuffle, where a busy account would fill one task.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates()
+
+
+def _session_for(spark: SparkSession, log_bytes: int) -> SparkSession:
+    """A session like `spark` with no more shuffle partitions than the cores or the log call for.
 
     Spark fixes a job's state partitions at its first start and saves each one in every batch.
     Adaptive execution cannot merge them, so a surplus would slow the job for good.
     """
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if defaults.get(key) != value and session.conf.isModifiable(key):
+            session.conf.set(key, value)
     setting = "spark.sql.shuffle.partitions"
-    chosen = spark.conf.get(setting, None)
     useful = max(spark.sparkContext.defaultParallelism, log_bytes // _PARTITION_BYTES)
-    spark.conf.set(setting, min(int(spark.conf.get(setting)), useful))
-    try:
-        yield
-    finally:
-        if chosen is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, chosen)
+    session.conf.set(setting, min(int(spark.conf.get(setting)), useful))
+    return session
 
 
 class StreamJob(ABC):
@@ -105,7 +121,10 @@ class StreamJob(ABC):
 
     def catch_up(self, inbox: str) -> None:
         """Process whatever has landed in `inbox` since the last run, then stop."""
-        running = self.start(read_inbox(self.spark, inbox), availableNow=True)
+        self._work_off(read_inbox(self.spark, inbox))
+
+    def _work_off(self, events: DataFrame) -> None:
+        running = self.start(events, availableNow=True)
         try:
             for query in running:
                 query.awaitTermination()
@@ -123,10 +142,11 @@ class StreamJob(ABC):
         with files.working_folder(self.spark, shared_folder(self.spark)) as folder:
             writes = [partial(part.write.parquet, f"{folder}/{n}") for n, part in enumerate(parts)]
             run_together(self.spark, writes)
-            with _partitions_for(self.spark, files.size_in_bytes(self.spark, folder)):
-                for number in range(len(parts)):
-                    files.move(self.spark, f"{folder}/{number}", f"{folder}/inbox/{number}")
-                    self.catch_up(f"{folder}/inbox")
+            session = _session_for(self.spark, files.size_in_bytes(self.spark, folder))
+            for number in range(len(parts)):
+                files.move(self.spark, f"{folder}/{number}", f"{folder}/inbox/{number}")
+                # The files of a part are in no order, so each part is one micro-batch.
+                self._work_off(read_inbox(session, f"{folder}/inbox", batch_bytes=None))
         return self.result()
 
     def _store_once(self, rows: DataFrame, batch: int) -> None:

@@ -46,7 +46,9 @@ class OnboardingNudges(StreamJob):
     """One message for each user whose onboarding has not arrived `grace` after their signup did.
 
     The clock is the arrival time, since a message can only use what is known. A deadline is
-    decided in the one batch in which the clock passes it, so nobody is nudged twice.
+    decided in the one batch in which the clock passes it, so nobody is nudged twice. A signup
+    that is handed over out of order, after its deadline, is nudged at once unless the user has
+    onboarded or been nudged by then.
     """
 
     reads = schemas.without(schemas.RECEIVED_EVENTS, "event_time", "feature")
@@ -73,15 +75,20 @@ class OnboardingNudges(StreamJob):
         nudge_at, onboarded_at = F.col("nudge_at"), F.col("onboarded_at")
         with cached(rows):
             clock = rows.agg(F.greatest(F.max("clock"), before)).first()[0]
-            undecided = (
+            unfinished = (
                 stack(rows.where(F.col("user_id").isNotNull()), self.table.read())
                 .groupBy("user_id")
                 .agg(*[F.min(name).alias(name) for name in ("signup_received_at", "onboarded_at")])
                 .withColumn("nudge_at", F.col("signup_received_at") + F.lit(self.grace))
-                .where(before.isNull() | (nudge_at >= before))
                 .where(onboarded_at.isNull() | (onboarded_at > nudge_at))
             )
-            self.outbox.write(batch, undecided.where(nudge_at < time_literal(clock)))
+            undecided = unfinished.where(before.isNull() | (nudge_at >= before))
+            due = undecided.where(nudge_at < time_literal(clock))
+            overdue = unfinished.where((nudge_at < before) & onboarded_at.isNull())
+            if not overdue.isEmpty():
+                nudged = self.outbox.read(range(batch))
+                due = due.unionByName(overdue.join(nudged, "user_id", "left_anti"))
+            self.outbox.write(batch, due)
             self.table.write(batch, undecided.where(nudge_at >= time_literal(clock)), clock=clock)
 
     def result(self) -> DataFrame:

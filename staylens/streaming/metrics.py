@@ -1,10 +1,9 @@
 """Live, exact versions of the core metrics."""
 
-from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.dates import month_of
 from staylens.functions.event_types import flag, is_type
@@ -13,13 +12,13 @@ from staylens.operators import cohorts
 from staylens.operators.engagement import engaged, identified
 from staylens.operators.shaping import along_calendar, stack
 from staylens.sources import schemas
-from staylens.sources.batch_table import SnapshotTable, UpsertTable
+from staylens.sources.batch_table import BatchTable, SnapshotTable, UpsertTable
+from staylens.sources.key_filter import KeyFilter
 from staylens.sources.monthly_table import DistinctTable
-from staylens.streaming.job import ALLOWANCE, DISORDER, StreamJob, is_on_time
+from staylens.sources.scratch import cached, materialize
+from staylens.streaming.job import StreamJob, first_sightings, is_on_time
 from staylens.vocabulary import DEFAULT, Vocabulary
 
-_DAY = timedelta(days=1)
-
 
 def _raised_counts(table: UpsertTable, newcomers: DataFrame, count: str) -> DataFrame:
     """The table's `count` plus the newly seen users, for just the keys that have any."""
@@ -31,50 +30,29 @@ def _raised_counts(table: UpsertTable, newcomers: DataFrame, count: str) -> Data
 class DailyActiveUsers(StreamJob):
     """DAU from the rows that are on time; other engagement rows are set aside.
 
-    Spark remembers who was seen on a day only until no on-time row can reach that day any more.
+    Who was seen on which day is kept in a table, of which a batch reads only the few days that its
+    on-time rows touch. No day ever closes, so a row counts even if its file comes out of order.
     """
 
-    output_mode = "update"
-
     def open_tables(self) -> None:
+        seen = {"user_id": "bigint", "activity_date": "date", "activity_month": "date"}
+        path = f"{self.folder}/user_days"
+        self._seen = DistinctTable(self.spark, path, seen, "activity_month", [*seen], "activity_date")
+        self._set_aside = BatchTable(self.spark, f"{self.folder}/not_on_time", self.reads)
         schema = {"activity_date": "date", "dau": "bigint"}
         self.table = UpsertTable(self.spark, f"{self.folder}/daily", schema, ["activity_date"])
-        self._set_aside = f"{self.folder}/not_on_time"
-
-    def start(self, events: DataFrame, **trigger) -> list[StreamingQuery]:
-        counting = super().start(events, **trigger)
-        rest = engaged(self.needed_columns(events), self.vocabulary).where(~is_on_time())
-        writer = rest.select(*self.reads).writeStream.trigger(**trigger)
-        writer = writer.option("checkpointLocation", f"{self.folder}/not_on_time_checkpoint")
-        return [*counting, writer.start(self._set_aside, "parquet")]
 
     def transform(self, events: DataFrame) -> DataFrame:
-        # One row may be early, and a later one late, by the whole allowance.
-        patience = 2 * ALLOWANCE + DISORDER + _DAY
-        # A watermark starts at zero, so days are counted from year 1: none is late from the outset.
-        day_number = F.datediff("activity_date", F.lit(str(date.min)).cast("date")) + 1
-        visits = engaged(events, self.vocabulary).where(is_on_time())
-        visits = visits.select(
-            "user_id",
-            "activity_date",
-            F.timestamp_seconds(day_number * _DAY.total_seconds()).alias("day_mark"),
-            F.current_timestamp().alias("batch_time"),
-        )
-        # Unlike dropDuplicates, an aggregation thins out a busy account before the shuffle. A
-        # visit is new if all of its rows so far belong to one micro-batch.
-        return (
-            visits.withWatermark("day_mark", f"{patience.total_seconds():.0f} seconds")
-            .groupBy("day_mark", "activity_date", "user_id")
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-        )
+        return engaged(events, self.vocabulary)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.write(batch, _raised_counts(self.table, rows, "dau"))
+        self._set_aside.write(batch, rows.where(~is_on_time()))
+        visits = rows.where(is_on_time()).select("user_id", "activity_date", "activity_month")
+        self.table.write(batch, _raised_counts(self.table, self._seen.add(batch, visits), "dau"))
 
     def not_on_time(self) -> DataFrame:
         """The engagement rows that were set aside."""
-        return self.spark.read.schema(schemas.ddl(self.reads)).parquet(self._set_aside)
+        return self._set_aside.read()
 
     def result(self) -> DataFrame:
         """DAU of every day so far, including the days that are still open."""
@@ -84,15 +62,12 @@ class DailyActiveUsers(StreamJob):
 class MonthlyChurn(StreamJob):
     """Monthly active users, churned users and churn rate, corrected by rows however late.
 
-    Who was seen in which month is kept in a table, so Spark holds no ever-growing state.
+    Spark's state says who was seen in which month, so a batch never reads earlier ones again.
     """
 
     reads = schemas.BARE_EVENTS
 
     def open_tables(self) -> None:
-        seen = {"user_id": "bigint", "activity_month": "date", "is_churn": "boolean"}
-        path = f"{self.folder}/user_months"
-        self._seen = DistinctTable(self.spark, path, seen, "activity_month", [*seen])
         report = {
             "activity_month": "date",
             "active_users": "bigint",
@@ -105,10 +80,10 @@ class MonthlyChurn(StreamJob):
         churn = self.vocabulary.churn
         counted = identified(events).where(is_type(*self.vocabulary.engagement, churn))
         month = month_of("event_time").alias("activity_month")
-        return counted.select("user_id", month, is_type(churn).alias("is_churn"))
+        return first_sightings(counted.select("user_id", month, is_type(churn).alias("is_churn")))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        newcomers = self._seen.add(batch, rows).select(
+        newcomers = rows.select(
             "activity_month",
             flag(~F.col("is_churn")).alias("active_users"),
             flag(F.col("is_churn")).alias("churned_users"),
@@ -138,19 +113,22 @@ class CohortRetention(StreamJob):
 
     def open_tables(self) -> None:
         cell = {"cohort_month": "date", cohorts.OFFSET: "int"}
-        seen = {"user_id": "bigint", "activity_month": "date"}
-        path = f"{self.folder}/user_months"
-        self._seen = DistinctTable(self.spark, path, seen, "activity_month", [*seen])
         counts = {"cohort_users": "bigint", "active_users": "bigint", "retention_rate": "double"}
         self.table = UpsertTable(self.spark, f"{self.folder}/retention", cell | counts, [*cell])
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return engaged(events, self.vocabulary).select("user_id", "activity_month")
+        return first_sightings(engaged(events, self.vocabulary).select("user_id", "activity_month"))
+
+    @cached_property
+    def _sizes(self) -> DataFrame:
+        return materialize(cohorts.cohort_sizes(self._users))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        newcomers = cohorts.place_activity(self._users, self._seen.add(batch, rows), ())
-        changed = _raised_counts(self.table, newcomers, "active_users")
-        self.table.write(batch, cohorts.rate_cells(changed, self._users))
+        with cached(rows):
+            in_batch = KeyFilter(rows, F.xxhash64(F.col("user_id").cast("bigint")), rows.count())
+            newcomers = cohorts.place_activity(in_batch.split(self._users)[0], rows, ())
+            changed = _raised_counts(self.table, newcomers, "active_users")
+            self.table.write(batch, cohorts.rate_cells(changed, self._sizes))
 
     def result(self) -> DataFrame:
         """One row per cohort and month since signup that has an engaged member."""

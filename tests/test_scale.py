@@ -4,12 +4,13 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from staylens.operators import histories
+from staylens.operators import histories, journeys
 from staylens.queries import activity, churn, estimates, funnels, retention
 from staylens.queries.catalog import all_queries
-from staylens.sources import lookup, scratch
+from staylens.sources import lookup, scratch, tables
 from tests.support import assert_matches_sql, rows, table
 
 QUERIES = all_queries()
@@ -85,6 +86,45 @@ def test_routes_for_large_inputs_give_the_same_rows(spark, messy_dir, monkeypatc
     assert_matches_sql(QUERIES[name](spark, messy_dir), name, messy_dir)
 
 
+def raw_log_shuffles(plan: str) -> int:
+    """How many scans of the log reach a shuffle with no aggregate or Bloom filter on the way."""
+    path, count = [], 0
+    for line in plan.splitlines():
+        depth = re.search("[A-Z]|$", line).start()
+        path = [*[(level, text) for level, text in path if level < depth], (depth, line)]
+        if "FileScan" in line and re.search("app_events|stored_events", line):
+            _, shuffle, below = "".join(text for _, text in path).rpartition("Exchange hashpartitioning")
+            count += bool(shuffle) and not re.search("Aggregate|_bits", below)
+    return count
+
+
+@pytest.mark.parametrize(
+    ("name", "allowed"),
+    [("ordered_funnel", 0), ("active_users_by_plan_held", 0), ("erase_deleted_users", 1)],
+)
+def test_large_lookups_do_not_shuffle_the_raw_log(spark, messy_dir, plan_of, monkeypatch, name, allowed):
+    """Erasure shuffles the log once, by month, when it makes its copy."""
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as spy:
+        result = QUERIES[name](spark, messy_dir)
+    computed = [result, *[call.args[0]._df for call in spy.call_args_list]]
+    assert sum(raw_log_shuffles(plan_of(step)) for step in computed) == allowed
+
+
+def test_journeys_find_their_goal_and_their_order_in_one_shuffle(spark, messy_dir, plan_of):
+    plan = plan_of(journeys.feature_moves(tables.events(spark, messy_dir)))
+    assert raw_log_shuffles(plan) == 1
+
+
+def test_a_loop_keeps_only_its_newest_table(spark, tmp_path, settings):
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    settings({"spark.checkpoint.dir": str(tmp_path)})
+    generations, value = scratch.Generations(), spark.range(1)
+    for _ in range(3):
+        value = generations.advance(value.selectExpr("id + 1 AS id"))
+    assert rows(value) == [(3,)] and len(list(tmp_path.iterdir())) == 1
+
+
 def test_a_lookup_is_broadcast_by_its_measured_bytes(spark, plan_of, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 1000)
 

@@ -86,7 +86,8 @@ def test_a_job_goes_live_after_replaying_history(spark, messy_dir, inbox, folder
     history, live = deliveries(tables.received_events(spark, messy_dir), "received_at", 2)
     settings({"spark.sql.shuffle.partitions": "500"})
     job = JOBS[name](spark, folder)
-    job.replay(history, steps=2)
+    with mock.patch.object(spark.conf, "set", side_effect=AssertionError("session changed")):
+        job.replay(history, steps=2)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
     live.write.parquet(inbox)
     job.catch_up(inbox)
@@ -130,7 +131,7 @@ def test_an_early_row_does_not_close_a_day_that_an_on_time_row_can_still_reach(
     assert rows(job.not_on_time(), "user_id") == [(4,)]
 
 
-def test_a_running_count_forgets_the_users_of_closed_days(spark, inbox, folder):
+def test_a_running_count_keeps_no_users_in_memory(spark, inbox, folder):
     events_table(spark, *[(user, "2024-06-01") for user in range(50)]).write.parquet(inbox)
     job = DailyActiveUsers(spark, folder)
     running = job.start(read_inbox(spark, inbox), processingTime="0 seconds")
@@ -138,13 +139,27 @@ def test_a_running_count_forgets_the_users_of_closed_days(spark, inbox, folder):
         running[0].processAllAvailable()
         events_table(spark, (1, "2024-07-01")).write.parquet(inbox, "append")
         running[0].processAllAvailable()
-        assert running[0].lastProgress.stateOperators[0].numRowsTotal == 1
+        assert not running[0].lastProgress.stateOperators
     finally:
         for query in running:
             query.stop()
     assert rows(job.result()) == [(day("2024-06-01"), 50), (day("2024-07-01"), 1)]
 
 
+def test_a_file_that_comes_out_of_order_still_counts_exactly(spark, folder, deliver):
+    job = DailyActiveUsers(spark, folder)
+    deliver(job, (1, "2024-06-01"), (1, "2024-06-20"))
+    deliver(job, (1, "2024-06-01"), (2, "2024-06-01"))
+    assert rows(job.result()) == [(day("2024-06-01"), 2), (day("2024-06-20"), 1)]
+
+
+def test_a_signup_that_comes_out_of_order_is_nudged_once(spark, folder, deliver):
+    job = OnboardingNudges(spark, folder)
+    deliver(job, (1, "2024-06-02", "signup"), (None, "2024-06-20"))
+    deliver(job, (1, "2024-06-01", "signup"), (2, "2024-06-01", "signup"))
+    assert rows(job.result(), "user_id", "nudge_at") == [(1, at("2024-06-03")), (2, at("2024-06-02"))]
+
+
 def test_a_silent_user_is_nudged_once_and_only_after_the_deadline(spark, folder, deliver):
     job = OnboardingNudges(spark, folder)
     signups = [arriving("2024-06-01", user, None, "signup") for user in (1, 2)]
