@@ -8,8 +8,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.plans import csv_load, dashboard
+from staylens.plans import csv_load, dashboard, handoff
 from staylens.plans.activity_refresh import ActivityTable
+from staylens.plans.dashboard_refresh import LiveDashboard
 from staylens.plans.engagement_store import EngagementStore
 from staylens.plans.erasure import ErasableStore
 from staylens.plans.sql_views import register_views
@@ -35,11 +36,13 @@ STREAM_JOBS = {
     "inactivity-alerts": InactivityAlerts,
     "sessions": Sessions,
 }
+_INPUT_PROBLEMS = (FileNotFoundError, SchemaError, dashboard.RejectedLines, handoff.InconsistentTables)
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn raw CSV exports into the dashboard tables and report figures."""
-    return dashboard.csv_to_dashboard(spark, args.input_dir, args.output_dir, args.vocabulary)
+    folders = args.input_dir, args.output_dir
+    return dashboard.csv_to_dashboard(spark, *folders, args.vocabulary, args.strict)
 
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -48,6 +51,20 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     return dashboard.export_metrics(users, events, args.output_dir, args.format, args.vocabulary)
 
 
+def _handoff(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish all that the dashboard imports as ten CSV files with fixed names."""
+    users, events = tables.users_and_events(spark, args.data_dir)
+    return handoff.dashboard_handoff(users, events, args.output_dir, args.vocabulary)
+
+
+def _refresh_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring the dashboard tables up to date from the events and account changes that are new."""
+    job = LiveDashboard(spark, args.store_dir, args.output_dir, args.format, args.vocabulary)
+    job.start_from(tables.users(spark, args.data_dir))
+    events = tables.received_events(spark, args.data_dir)
+    return dashboard.manifest(job.refresh(events, tables.user_updates(spark, args.data_dir)))
+
+
 def _measures(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the headline measures of published dashboard tables."""
     return dashboard.read_measures(spark, args.output_dir, args.format)
@@ -153,13 +170,16 @@ _ARGUMENTS = {
     "--format": {"choices": extracts.FORMATS, "default": "csv"},
     "--output": {"help": "folder in which to store the result under the query's name"},
     "--until": {"type": datetime.fromisoformat, "help": "the last arrival time to load"},
+    "--strict": {"action": "store_true", "help": "publish nothing if any line is rejected"},
     "--every": {"help": "the trigger interval, such as '10 minutes'"},
     "--users-from": {"help": "folder with app_users.parquet, for cohort-retention"},
     "--vocabulary": {"type": vocabulary, "default": DEFAULT, "help": "event names as JSON"},
 }
 _COMMANDS: dict[str, tuple[Callable, str]] = {
-    "dashboard": (_dashboard, "input_dir output_dir --vocabulary"),
+    "dashboard": (_dashboard, "input_dir output_dir --vocabulary --strict"),
     "export": (_export, "data_dir output_dir --format --vocabulary"),
+    "handoff": (_handoff, "data_dir output_dir --vocabulary"),
+    "refresh-dashboard": (_refresh_dashboard, "data_dir store_dir output_dir --format --vocabulary"),
     "measures": (_measures, "output_dir --format"),
     "load-users": (_load_users, "input_dir output_dir"),
     "load-events": (_load_events, "input_dir output_dir"),
@@ -200,7 +220,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error("cohort-retention needs --users-from")
     try:
         result = args.run(build_session(), args)
-    except (FileNotFoundError, SchemaError) as problem:
+    except _INPUT_PROBLEMS as problem:
         print(f"staylens: {problem}", file=sys.stderr)
         return 1
     if result is not None:

@@ -4,7 +4,9 @@ Each table is a folder named after it inside the output folder, and a run replac
 the run before. A journal beside them says whether the latest run got to its end.
 """
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,8 @@ from staylens.sources import csv_lines, extracts, files
 from staylens.sources.scratch import run_together
 from staylens.vocabulary import DEFAULT, Vocabulary
 
+_LOG = logging.getLogger(__name__)
+
 Tables = Mapping[str, DataFrame]
 
 SUMMARY_SCHEMA = (
@@ -38,9 +42,16 @@ _CONTROL_COLUMNS = {
     "churn_summary": "churned_users",
     "dropoff_funnel": "users",
     "dashboard_summary": "total_users",
+    "activity_calendar": "dau",
+    "monthly_new_users": "new_users",
+    "segment_retention": "active_users",
 }
 
 
+class RejectedLines(ValueError):
+    """A strict run met lines that it could not use, and published nothing."""
+
+
 def metric_tables(reports: kpis.CoreReports) -> dict[str, DataFrame]:
     """The seven dashboard tables by name, each in its reading order."""
     churn = reports.churn.orderBy("activity_month")
@@ -65,20 +76,27 @@ def is_complete(spark: SparkSession, output_dir: str) -> bool:
     return (_runs(spark, output_dir).last() or {}).get("state") == "complete"
 
 
+@contextmanager
+def publishing(spark: SparkSession, output_dir: str, **details) -> Iterator[None]:
+    """Mark `output_dir` as incomplete until the block has ended well."""
+    runs = _runs(spark, output_dir)
+    runs.append({"state": "writing"})
+    yield
+    runs.append({"state": "complete", **details})
+
+
 def publish(spark: SparkSession, tables: Tables, output_dir: str, file_format: str) -> Tables:
     """Write the tables as one set, and return them as read back from `output_dir`."""
     writes = [
         partial(extracts.write_extract, table, output_dir, name, file_format)
         for name, table in tables.items()
     ]
-    runs = _runs(spark, output_dir)
-    runs.append({"state": "writing"})
-    written = run_together(spark, writes)
-    runs.append({"state": "complete", "format": file_format, "tables": list(tables)})
-    return dict(zip(tables, written))
+    with publishing(spark, output_dir, format=file_format, tables=list(tables)):
+        return dict(zip(tables, run_together(spark, writes)))
 
 
-def _control_value(name: str, table: DataFrame) -> Column:
+def control_value(name: str, table: DataFrame) -> Column:
+    """What a row of a dashboard table adds to the table's control total."""
     if name in _CONTROL_COLUMNS:
         return F.col(_CONTROL_COLUMNS[name])
     rates = [column for column in table.columns if column.startswith("month_")]
@@ -92,7 +110,7 @@ def manifest(tables: Tables) -> DataFrame:
             table.agg(
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("row_count"),
-                or_zero(F.sum(_control_value(name, table))).alias("control_total"),
+                or_zero(F.sum(control_value(name, table))).alias("control_total"),
             )
             for name, table in tables.items()
         ]
@@ -112,13 +130,25 @@ def export_metrics(
     return manifest(publish(users.sparkSession, metric_tables(reports), output_dir, file_format))
 
 
+def _rejections(**exports: csv_load.LoadedExport) -> str:
+    """How many lines of each export were rejected for which reason, in words."""
+    lines = [loaded.quarantined.withColumn("export", F.lit(name)) for name, loaded in exports.items()]
+    counts = sorted(stack(*lines).groupBy("export", "status").count().collect())
+    return ", ".join(f"{count} {status} in {export}" for export, status, count in counts)
+
+
 def csv_to_dashboard(
-    spark: SparkSession, input_dir: str, output_dir: str, vocabulary: Vocabulary = DEFAULT
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    vocabulary: Vocabulary = DEFAULT,
+    strict: bool = False,
 ) -> DataFrame:
     """The whole run, from raw CSV exports to the seven CSV tables and `insight_facts`.
 
-    Rejected lines are kept beside the typed inputs and affect no figure. Returns the summary row
-    as it was written.
+    Rejected lines are kept beside the typed inputs and affect no figure. A warning counts them;
+    with `strict`, any of them stops the run before it publishes. Returns the summary row as it
+    was written.
     """
     for export in (csv_lines.USER_EXPORT, csv_lines.EVENT_EXPORT):
         csv_lines.find_export(spark, input_dir, export)
@@ -127,7 +157,15 @@ def csv_to_dashboard(
         partial(csv_load.load_events, csv_lines.event_lines(spark, input_dir), output_dir),
     ]
     users, events = run_together(spark, loads)
-    reports = kpis.CoreReports.of(users.accepted, events.accepted, vocabulary).materialized()
+    work = [
+        lambda: kpis.CoreReports.of(users.accepted, events.accepted, vocabulary).materialized(),
+        lambda: _rejections(users=users, events=events),
+    ]
+    reports, rejected = run_together(spark, work)
+    if rejected and strict:
+        raise RejectedLines(f"Rejected lines: {rejected}")
+    if rejected:
+        _LOG.warning("Rejected lines: %s", rejected)
     tables = {**metric_tables(reports), "insight_facts": kpis.insight_facts(reports)}
     return publish(spark, tables, output_dir, "csv")["dashboard_summary"]
 

@@ -1,13 +1,19 @@
 """Queries that load the raw exports and produce the dashboard and its headline figures."""
 
+from dataclasses import replace
+from datetime import date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import kpis
-from staylens.plans import csv_load, dashboard
+from staylens.plans import csv_load, dashboard, handoff
+from staylens.plans.dashboard_refresh import LiveDashboard, key_figures, revisions
+from staylens.plans.engagement_store import open_month
 from staylens.plans.sql_views import MONTHLY_OVERVIEW, register_views
 from staylens.sources import csv_lines, tables
+from staylens.sources.deliveries import cut_points, received_between
 from staylens.sources.extracts import write_extract
-from staylens.sources.scratch import scratch_folder
+from staylens.sources.scratch import materialize, scratch_folder
 
 
 def _reports(spark: SparkSession, data_dir: str) -> kpis.CoreReports:
@@ -37,6 +43,25 @@ def export_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.export_metrics(users, events, scratch_folder(spark, "metrics"))
 
 
+def dashboard_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the ten CSV files that the dashboard imports, and return what each one holds."""
+    users, events = tables.users_and_events(spark, data_dir)
+    return handoff.dashboard_handoff(users, events, scratch_folder(spark, "handoff"))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's figures when the last month opened, and after refreshing it since."""
+    events, updates = tables.received_events(spark, data_dir), tables.user_updates(spark, data_dir)
+    folder = scratch_folder(spark, "refresh")
+    job = LiveDashboard(spark, f"{folder}/store", f"{folder}/published", "parquet")
+    job.start_from(tables.users(spark, data_dir))
+    cutoff = datetime.combine(open_month(events) or date.min, time())
+    first = key_figures(job.refresh(events, updates, before=cutoff))
+    halves = cut_points(received_between(events, cutoff, None), "received_at", 2)
+    job.refresh(events, updates, before=min(halves, default=cutoff))
+    return revisions(first, key_figures(job.refresh(events, updates)))
+
+
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight headline figures in one row."""
     return kpis.kpi_summary(_reports(spark, data_dir))
@@ -51,6 +76,7 @@ def insight_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's measures, computed from the CSV tables as a BI tool would load them."""
     reports, folder = _reports(spark, data_dir), scratch_folder(spark, "measures")
+    reports = replace(reports, retention=materialize(reports.retention))
     needed = {"dashboard_summary": kpis.kpi_summary(reports), "cohort_retention": reports.retention}
     dashboard.publish(spark, needed, folder, "csv")
     return dashboard.read_measures(spark, folder)

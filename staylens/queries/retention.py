@@ -61,6 +61,11 @@ def average_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.average_retention(_cells(spark, data_dir))
 
 
+def slicer_retention_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-1 and month-3 retention for every setting of the channel, plan and country slicers."""
+    return cohorts.slicer_retention_measures(*tables.users_and_events(spark, data_dir))
+
+
 def recent_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean month-1 retention of the six newest cohorts."""
     return cohorts.recent_cohort_retention(_cells(spark, data_dir))
