@@ -16,8 +16,8 @@ _SCRIPTS_END = 0x40000
 @cache
 def _folding(categories: str) -> np.ndarray:
     table = np.zeros(sys.maxunicode + 1, np.uint32)
-    kept = [code for code in range(_SCRIPTS_END) if unicodedata.category(chr(code))[0] in categories]
-    table[kept] = [ord(chr(code).lower()[0]) for code in kept]
+    kept = [n for n in range(_SCRIPTS_END) if unicodedata.category(chr(n))[0] in categories]
+    table[kept] = [ord(chr(n).lower()[0]) for n in kept]
     return table
 
 

@@ -97,8 +97,8 @@ def _contained(documents: DataFrame, benchmark: DataFrame, rule: Containment) ->
     detailed = Lookup(items.select("item", "size", "shingles")).join_to(candidates, ["item"])
     wanted = detailed.select(_KEY, "item", "size", F.explode("shingles").alias("shingle"))
     present = _shingles(suspects.dropDuplicates([_KEY]), rule.width)
-    found = wanted.join(present, [_KEY, "shingle"], "left_semi").groupBy(_KEY, "item", "size").count()
-    verified = found.where(F.col("count") >= rule.needed(F.col("size")))
+    found = wanted.join(present, [_KEY, "shingle"], "left_semi").groupBy(_KEY, "item", "size")
+    verified = found.count().where(F.col("count") >= rule.needed(F.col("size")))
     names = Lookup(_keyed(benchmark).select(F.col(_KEY).alias("item"), "item_id").distinct())
     share = (F.col("count") / F.col("size")).alias("containment")
     return names.join_to(verified, ["item"], "inner").select(_KEY, "item_id", share)

@@ -94,15 +94,16 @@ class _BlockParser(HTMLParser):
             return
         is_block = tag in _BLOCKS and not self._silent
         if is_block:
-            ended = _ENDS.get(tag, ())
-            while self._open_blocks and ((last := self._open_blocks[-1].tag) == "p" or last in ended):
-                self.handle_endtag(last)
+            ended = {"p", *_ENDS.get(tag, ())}
+            while self._open_blocks and self._open_blocks[-1].tag in ended:
+                self.handle_endtag(self._open_blocks[-1].tag)
             self._end_block()
         hints, is_hidden = _read_attributes(attrs) if attrs else (frozenset(), False)
         is_silent = tag in _TEXTLESS or not is_block and (is_hidden or bool(hints & _ADVERT_HINTS))
         if is_block and is_hidden:
             hints = _ADVERT_HINTS
-        place = xxh3_64_intdigest(tag.encode(), self._open_blocks[-1].place if self._open_blocks else 0)
+        outer_place = self._open_blocks[-1].place if self._open_blocks else 0
+        place = xxh3_64_intdigest(tag.encode(), outer_place)
         in_article = self._open_tags["article"] > 0
         self._open.append(_Element(tag, hints, place, len(self.blocks), is_silent, in_article))
         self._open_tags[tag] += 1

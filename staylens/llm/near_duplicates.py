@@ -36,7 +36,9 @@ def _grouped_texts(documents: DataFrame, minhash: WeightedMinHash) -> Lookup:
     sized = _identified(documents, or_zero(F.octet_length("text")).alias("bytes"))
     texts = materialize(
         sized.groupBy("digest").agg(
-            F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.max("bytes").alias("bytes")
+            F.min("doc_id").alias("node"),
+            F.count("*").alias("copies"),
+            F.max("bytes").alias("bytes"),
         )
     )
     is_repeated = F.col("copies") > 1

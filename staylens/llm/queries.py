@@ -78,7 +78,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lattice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's subword lattice likelihood, under weights learned from four fifths of them."""
+    """Each document's subword lattice likelihood, with weights learned from four in five."""
     model = lattice_scoring.UnigramModel.from_pieces(read_pieces(tokenizer_file(PIECES_FILE)))
     documents = read_table(spark, data_dir, "documents")
     return lattice_scoring.score_documents(documents, model, held_out(5))

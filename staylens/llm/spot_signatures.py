@@ -141,7 +141,8 @@ def _pruned_index(sets: DataFrame, spots: SpotSigs) -> DataFrame:
         F.explode(F.slice("shared", 1, F.greatest(probed, F.lit(0)))).alias("signature"),
     )
     buckets = [F.xxhash64("signature", F.col("partition") + step) for step in (0, 1)]
-    return prefixes.select("node", "size", "centrality", F.explode(F.array(*buckets)).alias("bucket"))
+    bucket = F.explode(F.array(*buckets)).alias("bucket")
+    return prefixes.select("node", "size", "centrality", bucket)
 
 
 def matching_classes(documents: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFrame:

@@ -54,8 +54,8 @@ def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
     def suffixes(host: Column) -> Column:
-        depths = F.sequence(F.lit(1), F.size(F.split(host, r"\.")))
-        return F.transform(depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+        dot, depths = F.lit("."), F.sequence(F.lit(1), F.size(F.split(host, r"\.")))
+        return F.transform(depths, lambda n: F.call_function("substring_index", host, dot, -n))
 
     domains = addresses.select("url", F.explode(let(urls.host("url"), suffixes)).alias("domain"))
     near = Lookup(usable.distinct()).join_to(domains, ["domain"], "inner")

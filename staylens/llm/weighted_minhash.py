@@ -64,7 +64,7 @@ class WeightedMinHash:
             raise ValueError("threshold must lie in (0, 1], and the other settings be positive")
 
     def _band_keys(self, vector: Vector) -> np.ndarray:
-        # Shingles that no other text has act as one feature, which leaves every similarity as it is.
+        # Shingles that no other text has act as one feature, which changes no similarity.
         own = scramble(np.array([vector.node]).view(np.uint64))
         own_weight = max(vector.total - vector.weights.sum(), _ROUNDING)
         features, weights = np.append(vector.shingles, own), np.append(vector.weights, own_weight)
@@ -72,7 +72,7 @@ class WeightedMinHash:
         return samples.reshape(self.bands, self.rows).sum(axis=1).view(np.int64)
 
     def sketch(self, vectors: Iterable[Vector]) -> pa.Table:
-        """`SKETCHES` of the vectors that share enough of their weight to have a near copy at all."""
+        """`SKETCHES` of the vectors that share enough of their weight to have a near copy."""
         least = self.threshold - _ROUNDING
         kept = [v for v in vectors if v.total and v.weights.sum() >= least * v.total]
         columns = {

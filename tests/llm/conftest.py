@@ -8,7 +8,7 @@ from tests.llm.corpus import physical_plan
 
 @pytest.fixture
 def natively(monkeypatch):
-    """Collect a result, checking that neither it nor a table written for it needs Python workers."""
+    """Collect a result, checking that neither it nor a table written for it runs Python."""
     write = DataFrameWriter.parquet
 
     def check(table):

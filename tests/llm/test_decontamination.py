@@ -39,8 +39,9 @@ def test_no_partial_copy_of_any_size_is_missed(spark, natively, monkeypatch, bro
         item = draw.choice(items)
         length = round(len(item) * draw.uniform(0.7, 1))
         start = draw.randint(0, len(item) - length)
-        texts.append(f"{prose(500 + number, draw.choice([0, 900]))} {' '.join(item[start:][:length])}")
-    tables = documents(spark, [*enumerate(texts)]), benchmark(spark, [*enumerate(map(" ".join, items))])
+        texts.append(" ".join(words(500 + number, draw.choice([0, 900])) + item[start:][:length]))
+    questions = benchmark(spark, [*enumerate(map(" ".join, items))])
+    tables = documents(spark, [*enumerate(texts)]), questions
     found = sorted(natively(contamination(*tables)))
     assert found == exact(*tables) and 80 < sum(row[1] for row in found) < 220
 
@@ -53,7 +54,9 @@ def test_exactly_four_fifths_count(spark, natively):
 
 
 def test_odd_rows(spark, natively):
-    table = with_clashing_columns(documents(spark, odd_records()), "item", "words", "row", "_text_key")
+    table = with_clashing_columns(
+        documents(spark, odd_records()), "item", "words", "row", "_text_key"
+    )
     leaked = [(1, prose(4, 20)), (1, prose(4, 20)), (2, prose(4, 20)), (None, prose(6, 9))]
     items = benchmark(spark, [*leaked, (3, None), (4, "?"), (5, "12, 3"), (6, prose(8, 2))])
     found = natively(contamination(table, items))
@@ -72,5 +75,6 @@ def test_odd_rows(spark, natively):
 
 def test_empty_tables(spark, natively):
     one = [(1, prose(1, 9))]
-    assert natively(contamination(documents(spark, one), benchmark(spark, []))) == [(1, False, 0, [])]
+    unchallenged = contamination(documents(spark, one), benchmark(spark, []))
+    assert natively(unchallenged) == [(1, False, 0, [])]
     assert natively(contamination(documents(spark, []), benchmark(spark, one))) == []

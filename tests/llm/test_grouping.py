@@ -15,8 +15,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     edges = [*zip(chain, chain[1:]), *[(700, leaf) for leaf in range(500, 900)]]
     edges += [(draw.randrange(1000, 1300), draw.randrange(1000, 1300)) for _ in range(170)]
     table = spark.createDataFrame([*edges, *edges[:9], (5, None), (None, None)], "a long, b long")
-    expected = components(range(1300), edges)
-    assert sorted(component_roots(table).collect()) == [(n, r) for n, r in expected.items() if n != r]
+    expected = {n: root for n, root in components(range(1300), edges).items() if n != root}
+    assert sorted(component_roots(table).collect()) == list(expected.items())
 
 
 def test_a_hot_group_is_spread_over_tasks(spark, settings):
@@ -38,7 +38,9 @@ def test_a_family_costs_one_comparison_a_member_and_strays_find_each_other(spark
         compared.append(pairs.count())
         return pairs.where("(a < 2000) = (b < 2000)")
 
-    members = spark.range(2002).selectExpr("id AS node", "1 AS size", "-id AS centrality", "7L AS bucket")
+    members = spark.range(2002).selectExpr(
+        "id AS node", "1 AS size", "-id AS centrality", "7L AS bucket"
+    )
     roots = dict(link_buckets(members, compare).collect())
     assert roots == {**dict.fromkeys(range(1, 2000), 0), 2001: 2000}
     assert compared == [2001, 2 * 2002]

@@ -86,7 +86,9 @@ def test_adaptation_helps_held_out_prose_and_never_sees_it(spark, model):
 
 
 def test_odd_rows(spark, model):
-    table = with_clashing_columns(documents(spark, odd_records()), "score", "held_out", "word", "row")
+    table = with_clashing_columns(
+        documents(spark, odd_records()), "score", "held_out", "word", "row"
+    )
     scored = score_documents(table, model, F.col("doc_id") == 9).collect()
     expected = [(doc_id, len((text or "").split()) + 1) for doc_id, text in odd_records()]
     assert Counter((row.doc_id, row.n_tokens) for row in scored) == Counter(expected)

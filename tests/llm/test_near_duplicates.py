@@ -39,7 +39,8 @@ def brute_force_classes(texts: dict[int, str]) -> dict[int, int]:
         return not a.keys().isdisjoint(b) and weight(a & b) >= 0.8 * weight(a | b)
 
     pairs = combinations(texts, 2)
-    return components(texts, [(a, b) for a, b in pairs if similar(counts[texts[a]], counts[texts[b]])])
+    links = [(a, b) for a, b in pairs if similar(counts[texts[a]], counts[texts[b]])]
+    return components(texts, links)
 
 
 @pytest.mark.parametrize("size", [3, 700])

@@ -24,7 +24,8 @@ def segments(sequences) -> list[tuple]:
     for row in sequences:
         assert row.cu_seqlens[0] == 0 and row.cu_seqlens[-1] == row.n_tokens
         assert set(row.input_ids[row.n_tokens :]) <= {END}
-        for doc_id, offset, (start, end) in zip(row.doc_ids, row.doc_offsets, pairwise(row.cu_seqlens)):
+        spans = pairwise(row.cu_seqlens)
+        for doc_id, offset, (start, end) in zip(row.doc_ids, row.doc_offsets, spans):
             assert row.position_ids[start:end] == list(range(end - start))
             found.append((doc_id, offset, tuple(row.input_ids[start:end])))
     return found

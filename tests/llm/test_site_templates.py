@@ -51,7 +51,7 @@ def test_any_tag_soup_has_an_outline(fragments):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [-1, lookup.BROADCAST_BYTES])
-def test_unmarked_furniture_goes_only_where_it_recurs_on_its_host(spark, monkeypatch, broadcast_bytes):
+def test_unmarked_furniture_goes_where_it_recurs_on_its_host(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
     crawl, expected = [], []
 
@@ -59,7 +59,9 @@ def test_unmarked_furniture_goes_only_where_it_recurs_on_its_host(spark, monkeyp
         body = "".join(f"<p>{line}</p>" for line in story)
         page = f"<div><b>Welcome</b></div><div>{body}<p>Printed here</p></div>"
         crawl.append((len(crawl), f"http://{host}/{len(crawl)}", page))
-        expected.append("\n".join(["Welcome", *story, "Printed here"] if keeps_furniture else story))
+        expected.append(
+            "\n".join(["Welcome", *story, "Printed here"] if keeps_furniture else story)
+        )
 
     for number in range(10):
         add("big.test", [prose(number, 9), *["A popular quotation."] * (number < 6)], False)
@@ -74,7 +76,7 @@ def test_odd_rows(spark):
     hostless = [(n, None, f"<div>Same</div>{n}") for n in (5, 6, 7)]
     records = [(1, "http://a.test/", None), (None, "x", ""), *[(3, "http://a.test/", deep)] * 2]
     crawl = with_clashing_columns(pages(spark, records + hostless), "text", "host", "blocks")
-    assert Counter((row.page_id, row.text, row.n_chars) for row in extract_text(crawl).collect()) == {
+    assert Counter(map(tuple, extract_text(crawl).drop("url").collect())) == {
         (1, "", 0): 1,
         (None, "", 0): 1,
         (3, "😀", 1): 2,

@@ -32,7 +32,9 @@ def chains(text: str, spots: SpotSigs) -> set[tuple]:
     places = [at for at, word in enumerate(words) if word in spots.anchors] or range(len(words))
     after = {at: [word for word in words[at + 1 :] if word not in spots.anchors] for at in places}
     step = spots.distance
-    return {(words[at], *rest[step - 1 :: step][: spots.chain_length]) for at, rest in after.items()}
+    return {
+        (words[at], *rest[step - 1 :: step][: spots.chain_length]) for at, rest in after.items()
+    }
 
 
 def likeness(a: set, b: set) -> float:
@@ -69,4 +71,5 @@ def test_odd_rows(spark, natively):
     assert [row[0] for row in prints if not row[1]] == [1, 2, 3] and prints[3] == prints[4]
     expected = [(doc_id, 1 if doc_id in (2, 3) else doc_id) for doc_id, _ in odd_records()]
     assert Counter(natively(matching_classes(table))) == Counter(expected)
-    assert natively(matching_classes(table.limit(0))) == natively(fingerprints(table.limit(0))) == []
+    assert natively(matching_classes(table.limit(0))) == []
+    assert natively(fingerprints(table.limit(0))) == []

@@ -35,7 +35,9 @@ def test_counts_equal_those_of_longest_match_first(first, continuing, words):
 def test_odd_rows(spark):
     automaton = LongestMatchAutomaton.from_word_pieces("a abcdx ##b ##c ##cdy ##dz ,".split())
     records = [(1, "abcdz,a"), (1, "abcdz,a"), (2, None), (3, " \n"), (None, "abcd 日本!")]
-    table = with_clashing_columns(documents(spark, [*records, (4, "a" + "b" * 200_000)]), "n_tokens")
+    table = with_clashing_columns(
+        documents(spark, [*records, (4, "a" + "b" * 200_000)]), "n_tokens"
+    )
     assert [tuple(row) for row in count_tokens(table, automaton).collect()] == [
         (1, 3, 6, 0),
         (1, 3, 6, 0),

@@ -85,4 +85,5 @@ def test_links_resolve_to_the_normal_form_of_their_target(spark):
     }
     crawl = pages(spark, [(0, "http://site.test/a/b/c?x=1", canonical(link)) for link in expected])
     target = declared_aliases(F.col("url"), F.col("html"))[0]
-    assert [row[0] for row in crawl.select(urls.normal_form(target)).collect()] == [*expected.values()]
+    found = crawl.select(urls.normal_form(target)).collect()
+    assert [row[0] for row in found] == [*expected.values()]
