@@ -36,7 +36,12 @@ STREAM_JOBS = {
     "inactivity-alerts": InactivityAlerts,
     "sessions": Sessions,
 }
-_INPUT_PROBLEMS = (FileNotFoundError, SchemaError, dashboard.RejectedLines, handoff.InconsistentTables)
+_INPUT_PROBLEMS = (
+    FileNotFoundError,
+    SchemaError,
+    dashboard.RejectedLines,
+    handoff.InconsistentTables,
+)
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -179,7 +184,10 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "dashboard": (_dashboard, "input_dir output_dir --vocabulary --strict"),
     "export": (_export, "data_dir output_dir --format --vocabulary"),
     "handoff": (_handoff, "data_dir output_dir --vocabulary"),
-    "refresh-dashboard": (_refresh_dashboard, "data_dir store_dir output_dir --format --vocabulary"),
+    "refresh-dashboard": (
+        _refresh_dashboard,
+        "data_dir store_dir output_dir --format --vocabulary",
+    ),
     "measures": (_measures, "output_dir --format"),
     "load-users": (_load_users, "input_dir output_dir"),
     "load-events": (_load_events, "input_dir output_dir"),

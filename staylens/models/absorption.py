@@ -61,9 +61,9 @@ def success_chances(states: DataFrame, links: DataFrame) -> DataFrame:
     `states` numbers them from 0, related ones close together, with the chance `win` of succeeding
     at once. `links` has the `chance` of each move from a `state` to a `following` one.
     """
-    no_history = F.array().cast("array<double>")
+    history = dict.fromkeys(("steps", "effects"), F.array().cast("array<double>"))
     search = states.select("state", F.lit(0.0).alias("odds"), F.col("win").alias("residual"))
-    search = search.withColumns({"seed": search.residual, "steps": no_history, "effects": no_history})
+    search = search.withColumns({"seed": search.residual, **history})
     stored_steps, stored_search = Generations(), Generations()
     residual, odds, passes = F.col("residual"), F.col("odds"), 0
     (error,), scale = _inner_products(search, [(residual, residual)]), 0.0

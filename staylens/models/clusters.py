@@ -69,7 +69,7 @@ def _with_one_more_centre(
 def _lloyd_pass(
     points: DataFrame, axes: Sequence[str], runs: list[Centres], previous: list[Centres]
 ) -> list[tuple]:
-    """For each run, its summed squared distance, its new means, and the share of users who moved."""
+    """Each run's summed squared distance, new means, and share of users who moved."""
     before = _nearest(_constant(previous, 3)[F.col("run")], axes)["cluster"]
     moved = F.when(F.col("cluster").eqNullSafe(before), 0).otherwise(F.col("users"))
     sums = [_exact_sum(name) for name in ("distance", *axes)]

@@ -43,7 +43,7 @@ def _smoothed(weeks: Column) -> Column:
 
     def update(so_far: Column, days: Column) -> Column:
         total = F.aggregate(days, F.lit(0.0), lambda summed, day: summed + day)
-        weekdays = F.zip_with(so_far["weekdays"], days, lambda old, new: _WEEKDAY_MEMORY * old + new)
+        weekdays = F.zip_with(so_far["weekdays"], days, lambda old, n: _WEEKDAY_MEMORY * old + n)
         drift = _DAMPING * so_far["trend"]
         surprise = total - so_far["level"] - drift
         level, trend = total - (1 - _LEVEL_GAIN) * surprise, drift + _TREND_GAIN * surprise
@@ -89,14 +89,15 @@ def dau_forecast(
         .groupBy(by)
         .agg(
             F.sort_array(F.collect_list(F.when(week <= 0, F.col("entry")))).alias("past"),
-            F.map_from_entries(F.collect_list(F.when(week > 0, F.struct(week, "days")))).alias("later"),
+            F.collect_list(F.when(week > 0, F.struct(week, "days"))).alias("later"),
         )
+        .where(F.size("past") > 0)
     )
-    fitted = series.where(F.size("past") > 0).select(by, "later", _smoothed(series.past).alias("fit"))
+    fitted = series.select(by, "later", _smoothed(series.past).alias("fit"))
     drift = F.col("fit.trend") * _DAMPING * (1 - F.pow(_DAMPING, week)) / (1 - _DAMPING)
     whole_week = F.aggregate("fit.weekdays", F.lit(7.0), lambda summed, day: summed + day)
     weekday_share = (F.get("fit.weekdays", "weekday") + 1) / whole_week
-    actual = or_zero(F.get(F.try_element_at("later", week), "weekday"))
+    actual = or_zero(F.get(F.try_element_at(F.map_from_entries("later"), week), "weekday"))
     horizon = fitted.withColumn("ahead", F.explode(count_up(1, F.lit(days)))).withColumns(calendar)
     return horizon.select(
         by,

@@ -158,8 +158,8 @@ def slicer_retention_measures(
     settings = with_subtotals(cells, slicers, ["cohort_month"]).groupBy("grouped_by", *slicers)
     return settings.agg(
         F.sum("users").alias("users"),
-        *[F.count(rate).alias(f"month_{offset}_cohorts") for offset, rate in rates.items()],
-        *[mean_rate(rate, False).alias(f"month_{offset}_retention") for offset, rate in rates.items()],
+        *[F.count(rates[n]).alias(f"month_{n}_cohorts") for n in offsets],
+        *[mean_rate(rates[n], rounded=False).alias(f"month_{n}_retention") for n in offsets],
     )
 
 

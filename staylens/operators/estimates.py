@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.dates import count_up, months_apart
 from staylens.functions.rates import or_zero
 from staylens.operators.cohorts import OFFSET, observed_triangle
 from staylens.operators.engagement import AsOf, engaged, last_day, monthly_activity, through_day

@@ -33,10 +33,13 @@ def ledger_marks(vocabulary: Vocabulary = DEFAULT) -> list[str]:
     return ["day_mask", "churned", *[stage.column for stage in vocabulary.stages]]
 
 
-def monthly_ledger(events: DataFrame, vocabulary: Vocabulary = DEFAULT, **extras: Column) -> DataFrame:
+def monthly_ledger(
+    events: DataFrame, vocabulary: Vocabulary = DEFAULT, **extras: Column
+) -> DataFrame:
     """All that the core reports need from the log, read once and stored per user and month."""
-    months = user_months(schemas.conform(events, schemas.BARE_EVENTS, "events"), vocabulary, **extras)
-    return materialize(months.select("user_id", "activity_month", *ledger_marks(vocabulary), *extras))
+    events = schemas.conform(events, schemas.BARE_EVENTS, "events")
+    columns = ["user_id", "activity_month", *ledger_marks(vocabulary), *extras]
+    return materialize(user_months(events, vocabulary, **extras).select(columns))
 
 
 @dataclass(frozen=True)

@@ -132,7 +132,7 @@ def export_metrics(
 
 def _rejections(**exports: csv_load.LoadedExport) -> str:
     """How many lines of each export were rejected for which reason, in words."""
-    lines = [loaded.quarantined.withColumn("export", F.lit(name)) for name, loaded in exports.items()]
+    lines = [exports[name].quarantined.withColumn("export", F.lit(name)) for name in exports]
     counts = sorted(stack(*lines).groupBy("export", "status").count().collect())
     return ", ".join(f"{count} {status} in {export}" for export, status, count in counts)
 

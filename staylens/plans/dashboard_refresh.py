@@ -21,6 +21,7 @@ from staylens.sources.monthly_table import MonthlyTable
 from staylens.sources.scratch import materialize, run_together
 from staylens.vocabulary import DEFAULT, Vocabulary
 
+_EVENT_COLUMNS = schemas.without(schemas.RECEIVED_EVENTS, "feature")
 # The key columns and the leading figure of each table that has one figure per key.
 _FIGURES = {
     "daily_active_users": (["activity_date"], "dau"),
@@ -51,7 +52,8 @@ class LiveDashboard:
         self._file_format, self._vocabulary = file_format, vocabulary
         self._marks = kpis.ledger_marks(vocabulary)
         schema = {"user_id": "bigint", "activity_month": "date"} | dict.fromkeys(self._marks, "int")
-        self._ledger = MonthlyTable(spark, f"{store_dir}/dashboard_ledger", schema, "activity_month")
+        ledger_dir = f"{store_dir}/dashboard_ledger"
+        self._ledger = MonthlyTable(spark, ledger_dir, schema, "activity_month")
         self._users = UserTable(spark, f"{store_dir}/dashboard_accounts")
         self._intake = files.Journal(spark, f"{store_dir}/_dashboard_intake")
 
@@ -74,13 +76,16 @@ class LiveDashboard:
         With `before`, events that arrive and changes that take effect from then on are left for a
         later refresh.
         """
-        events = schemas.conform(events, schemas.without(schemas.RECEIVED_EVENTS, "feature"), "events")
+        events = schemas.conform(events, _EVENT_COLUMNS, "events")
         updates = schemas.conform(updates, schemas.USER_UPDATES, "user updates")
         done = self.taken_in
         if before is not None:
             events = events.where(F.col("received_at") < time_literal(before))
             updates = updates.where(F.col("changed_at") < time_literal(before))
-        merges = [lambda: self._merge_events(events, done), lambda: self._merge_updates(updates, done)]
+        merges = [
+            lambda: self._merge_events(events, done),
+            lambda: self._merge_updates(updates, done),
+        ]
         received_through, last_update_id = run_together(self._spark, merges)
         users = materialize(self._users.read().select("user_id", "signup_date", "channel"))
         reports = kpis.CoreReports.from_ledger(users, self._ledger.read(), self._vocabulary)
@@ -101,9 +106,9 @@ class LiveDashboard:
         arrived = received_between(events, done["received_through"], None)
         delivery = kpis.monthly_ledger(arrived, self._vocabulary, newest=F.max("received_at"))
         newest_by_month = dict(delivery.groupBy("activity_month").agg(F.max("newest")).collect())
-        rows = stack(delivery, self._ledger.read(newest_by_month)).groupBy("user_id", "activity_month")
-        merged = rows.agg(*[F.bit_or(name).alias(name) for name in self._marks])
-        self._ledger.replace(merged, newest_by_month)
+        rows = stack(delivery, self._ledger.read(newest_by_month))
+        marks = [F.bit_or(name).alias(name) for name in self._marks]
+        self._ledger.replace(rows.groupBy("user_id", "activity_month").agg(*marks), newest_by_month)
         return max(newest_by_month.values(), default=done["received_through"])
 
     def _merge_updates(self, updates: DataFrame, done: dict) -> int | None:

@@ -58,8 +58,9 @@ def _remove(table: MonthlyTable, erased: Lookup) -> None:
     """Rewrite the table's affected months without the erased users, and note what each has lost."""
     table.recover()
     month = table.month_column
-    doomed = erased.join_to(table.read(), ["user_id"], "left_semi").groupBy(F.col(month).cast("string"))
-    found = doomed.agg(F.count("*"), F.count_distinct("user_id")).collect()
+    doomed = erased.join_to(table.read(), ["user_id"], "left_semi")
+    by_month = doomed.groupBy(F.col(month).cast("string"))
+    found = by_month.agg(F.count("*"), F.count_distinct("user_id")).collect()
     losses = {entry[month]: entry for entry in table.note.get("losses", [])}
     for name, rows, users in found:
         entry = losses.setdefault(name, {month: name, "rows_erased": 0, "users_erased": 0})

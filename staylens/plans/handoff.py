@@ -62,7 +62,7 @@ def check_consistency(tables: Tables) -> None:
 
     def uncovered(name: str, period: str, listed: str) -> DataFrame:
         missing = tables[name].join(calendar, F.col(period) == F.col(listed), "left_anti")
-        return missing.select(F.format_string(f"the calendar lacks %s of {name}", F.col(period).cast("string")))
+        return missing.select(F.concat(F.lit("the calendar lacks "), period, F.lit(f" of {name}")))
 
     def differing(one: str, other: str) -> DataFrame:
         totals = dashboard.manifest({name: tables[name] for name in (one, other)})

@@ -104,7 +104,7 @@ class MonthlyTable:
         return f"{root or self.path}/{self.month_column}={month or _NO_MONTH}"
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Each month in as few tasks as its bytes need, so that files follow bytes and not tasks."""
+        """Each month in as few tasks as its bytes need, so that files follow bytes, not tasks."""
         return rows.select(*self.schema).hint("rebalance", self.month_column)
 
     def _overwrite(self, rows: DataFrame, path: str, scope: str, *subfolders: str) -> None:
@@ -141,7 +141,8 @@ class DistinctTable(MonthlyTable):
         """
         days = rows.groupBy(self.month_column, F.col(self._day_column).alias("_day")).count()
         months, days, sizes = list(zip(*days.collect())) or ((), (), ())
-        known = self.possible_copies(rows, set(months), days, sum(sizes)).where(F.col("batch") < batch)
+        known = self.possible_copies(rows, set(months), days, sum(sizes))
+        known = known.where(F.col("batch") < batch)
         others = [name for name in self.schema if name not in self._keys]
         both = rows.withColumn("batch", F.lit(batch)).unionByName(known, allowMissingColumns=True)
         first_seen = both.groupBy(*self._keys).agg(*[F.min(name).alias(name) for name in others])

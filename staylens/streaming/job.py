@@ -30,7 +30,9 @@ def is_on_time() -> Column:
     return F.abs(F.col("received_at") - F.col("event_time")) <= F.lit(ALLOWANCE)
 
 
-def read_inbox(spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """The stream of events in the Parquet files that land in a folder or its subfolders."""
     files.require(spark, folder, "event inbox")
     reader = spark.readStream.schema(schemas.ddl(schemas.RECEIVED_EVENTS))

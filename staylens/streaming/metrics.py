@@ -36,8 +36,8 @@ class DailyActiveUsers(StreamJob):
 
     def open_tables(self) -> None:
         seen = {"user_id": "bigint", "activity_date": "date", "activity_month": "date"}
-        path = f"{self.folder}/user_days"
-        self._seen = DistinctTable(self.spark, path, seen, "activity_month", [*seen], "activity_date")
+        path, keys = f"{self.folder}/user_days", [*seen]
+        self._seen = DistinctTable(self.spark, path, seen, "activity_month", keys, "activity_date")
         self._set_aside = BatchTable(self.spark, f"{self.folder}/not_on_time", self.reads)
         schema = {"activity_date": "date", "dau": "bigint"}
         self.table = UpsertTable(self.spark, f"{self.folder}/daily", schema, ["activity_date"])

@@ -52,7 +52,9 @@ def test_publishing_commands(spark, run, messy_dir, tmp_path):
     assert_matches_sql(from_loaded, "csv_to_dashboard", messy_dir)
 
 
-def test_a_strict_run_names_the_rejected_lines_and_publishes_nothing(spark, messy_dir, tmp_path, capsys):
+def test_a_strict_run_names_the_rejected_lines_and_publishes_nothing(
+    spark, messy_dir, tmp_path, capsys
+):
     assert main(["dashboard", messy_dir, str(tmp_path), "--strict"]) == 1
     assert re.search(r"\d+ bad_time in events", capsys.readouterr().err)
     assert not (tmp_path / "dashboard_summary").exists()

@@ -28,20 +28,26 @@ def test_files_keep_their_names_and_labels_through_failed_checks_and_stops(spark
     with (tmp_path / "monthly_new_users.csv").open(newline="", encoding="utf-8") as file:
         assert [row["channel"] for row in csv.DictReader(file)] == sorted(x or "" for x in LABELS)
 
-    tables = handoff.handoff_tables(users, events_table(spark, (1, "2024-01-05"), (2, "2024-02-05")))
+    tables = handoff.handoff_tables(
+        users, events_table(spark, (1, "2024-01-05"), (2, "2024-02-05"))
+    )
     gapped = tables["activity_calendar"].where("calendar_month = '2024-01-01'")
     with pytest.raises(handoff.InconsistentTables, match="lacks 2024-02-01.*2024-02-05.*totals"):
         handoff.publish_files({**tables, "activity_calendar": gapped}, str(tmp_path))
     assert published(tmp_path) == first and dashboard.is_complete(spark, str(tmp_path))
 
     outcomes = [mock.DEFAULT, mock.DEFAULT, OSError("simulated stop")]
-    failing = mock.patch.object(files, "put_in_place", wraps=files.put_in_place, side_effect=outcomes)
+    failing = mock.patch.object(
+        files, "put_in_place", wraps=files.put_in_place, side_effect=outcomes
+    )
     with failing, pytest.raises(OSError, match="simulated stop"):
         handoff.publish_files(tables, str(tmp_path))
     assert not dashboard.is_complete(spark, str(tmp_path))
     manifest = rows(handoff.publish_files(tables, str(tmp_path)))
-    assert {("activity_calendar.csv", 32, 0, 2), ("segment_retention.csv", 2, 0, 2)} <= set(manifest)
-    assert published(tmp_path).keys() == first.keys() and dashboard.is_complete(spark, str(tmp_path))
+    assert ("activity_calendar.csv", 32, 0, 2) in manifest
+    assert ("segment_retention.csv", 2, 0, 2) in manifest
+    assert published(tmp_path).keys() == first.keys()
+    assert dashboard.is_complete(spark, str(tmp_path))
     assert not list(tmp_path.glob("_draft*"))
 
 
@@ -60,7 +66,8 @@ def test_a_refresh_reads_only_new_deliveries_and_revises_old_periods(spark, tmp_
 
     # Both inputs get a row among the deliveries already taken in. Neither must be read.
     late = (3, "2024-01-10", "feature_used", None, "2024-03-02")
-    inputs = events_table(spark, late, (7, "2024-01-06")), feed(deletion, (0, 1, at("2024-01-02"), True))
+    log = events_table(spark, late, (7, "2024-01-06"))
+    inputs = log, feed(deletion, (0, 1, at("2024-01-02"), True))
     with stopping_at(dashboard, "publish"):
         job.refresh(*inputs)
     assert job.taken_in["received_through"] == "2024-02-05 00:00:00"

@@ -32,9 +32,13 @@ def using(user_id: int, time: str, feature: str | None) -> tuple:
 def test_north_star_tracker(report):
     users = [(n, "2024-01-31") for n in range(8)] + [(n, "2024-02-01") for n in range(8, 16)]
     events = [(n, "2024-02-29") for n in range(8)]
-    events += [(0, "2024-02-29", ONBOARDED), (1, "2024-03-01", ONBOARDED), (8, "2024-03-31", KEY_ACTION)]
+    events += [
+        (0, "2024-02-29", ONBOARDED), (1, "2024-03-01", ONBOARDED), (8, "2024-03-31", KEY_ACTION)
+    ]
     # March's second month is not over. For February, z = (0 - 1) / sqrt(1/4 * (1/8 + 1/8)).
-    found = report("north_star_tracker", [*events, log_ends("2024-04-30")], [*users, (16, "2024-03-01")])
+    found = report(
+        "north_star_tracker", [*events, log_ends("2024-04-30")], [*users, (16, "2024-03-01")]
+    )
     assert found == [
         (JAN, 8, 0.125, 0.0, 1.0, None, None, None),
         (FEB, 8, 0.0, 0.125, 0.0, 1.0, -4.0, "drop"),
@@ -42,7 +46,8 @@ def test_north_star_tracker(report):
 
 
 def test_nudge_timing(report):
-    events = [(n, "2024-01-01", "signup") for n in range(4)] + [(4, "2024-01-02 00:00:01", "signup")]
+    events = [(n, "2024-01-01", "signup") for n in range(4)]
+    events += [(4, "2024-01-02 00:00:01", "signup")]
     waits = ["2024-01-01 01:00", "2024-01-15 00:00", "2024-01-15 00:00:01"]
     events += [(n, time, ONBOARDED) for n, time in enumerate(waits)]
     events += [(5, "2024-01-02", "signup"), (5, "2024-01-03", ONBOARDED), log_ends("2024-01-16")]
@@ -58,12 +63,15 @@ def test_idle_return_odds(report):
 
     gaps = {1: 7, 2: 8, 3: 97, 4: 98}
     events = [(n, after(days)) for n, gap in gaps.items() for days in (0, gap)]
-    # User 1's gap is no pause of 7 days, but their silence from day 7 on is observed just long enough.
-    assert report("idle_return_odds", [*events, log_ends(after(104))]) == [(7, 4, 2, 0.5), (14, 2, 2, 1.0)]
+    # User 1's gap is no pause, but their later silence is observed just long enough.
+    found = report("idle_return_odds", [*events, log_ends(after(104))])
+    assert found == [(7, 4, 2, 0.5), (14, 2, 2, 1.0)]
 
 
 def test_rolling_active_users(report):
-    found = report("rolling_active_users", [(1, "2024-01-01"), (2, "2024-01-02"), (2, "2024-02-02")])
+    found = report(
+        "rolling_active_users", [(1, "2024-01-01"), (2, "2024-01-02"), (2, "2024-02-02")]
+    )
     assert len(found) == 33
     assert [found[offset][1:] for offset in (1, 6, 7, 8, 29, 30, 31, 32)] == [
         (1, 2, 2, 0.5),
@@ -92,8 +100,8 @@ def test_active_user_cube(report):
 
 @pytest.mark.parametrize(("dau", "is_anomaly"), [(14, False), (15, True)])
 def test_dau_anomalies(report, dau, is_anomaly):
-    mondays = [1, 2, 3, 4, 4, 5, 6, 9, dau]
-    events = [(n, str(JAN + timedelta(7 * week))) for week, size in enumerate(mondays) for n in range(size)]
+    mondays = zip((str(JAN + timedelta(7 * n)) for n in range(9)), [1, 2, 3, 4, 4, 5, 6, 9, dau])
+    events = [(n, monday) for monday, size in mondays for n in range(size)]
     assert report("dau_anomalies", events) == [(day("2024-02-26"), dau, 4.0, 1.5, is_anomaly)]
 
 
@@ -149,9 +157,13 @@ def test_weekly_cohort_retention(report):
 
 
 def test_key_action_retention_lift(report):
-    events = [(1, "2024-01-08 23:59", KEY_ACTION), (2, "2024-01-09", KEY_ACTION), log_ends("2024-04-30")]
+    events = [
+        (1, "2024-01-08 23:59", KEY_ACTION), (2, "2024-01-09", KEY_ACTION), log_ends("2024-04-30")
+    ]
     users = [(n, "2024-01-01") for n in (1, 2, 3)]
-    found = report("key_action_retention_lift", [*events, (1, "2024-02-01"), (2, "2024-02-29")], users)
+    found = report(
+        "key_action_retention_lift", [*events, (1, "2024-02-01"), (2, "2024-02-29")], users
+    )
     assert found == [("Free", 1, 1, 2, 1.0, 0.5, 2.0)]
 
 
@@ -167,7 +179,9 @@ def test_early_feature_retention(report):
 
 def test_channel_scorecard(report):
     users = [(1, "2024-01-31"), (2, "2024-02-01"), (3, None, None)]
-    events = [(1, None, KEY_ACTION), (1, "2024-02-01"), (3, None, "churned"), log_ends("2024-03-31")]
+    events = [
+        (1, None, KEY_ACTION), (1, "2024-02-01"), (3, None, "churned"), log_ends("2024-03-31")
+    ]
     assert report("channel_scorecard", events, users) == [
         (None, 1, 0.0, 0.0, 0.7935, None, 1.0),
         ("Social", 2, 0.5, 0.0945, 0.9055, 1.0, 0.0),
@@ -186,7 +200,9 @@ def test_referral_behavior_gap(report):
 
 def test_segment_churn(report):
     events = [(1, "2024-01-05"), (2, "2024-01-05"), (3, "2024-01-05"), (1, "2024-03-05")]
-    events += [(2, "2024-02-29", "churned"), (3, "2024-03-01", "churned"), (9, "2024-03-01", "churned")]
+    events += [
+        (2, "2024-02-29", "churned"), (3, "2024-03-01", "churned"), (9, "2024-03-01", "churned")
+    ]
     found = report("segment_churn", events, [(n, None, None) for n in (1, 2, 3)])
     assert len(found) == 6
     assert found[:2] == [
@@ -223,7 +239,8 @@ def test_time_to_activation(report):
 
 
 def test_dropoff_last_steps(report):
-    events = [(n, None, "signup") for n in (1, 2, 3, 4)] + [(2, None, ONBOARDED), (4, None, KEY_ACTION)]
+    events = [(n, None, "signup") for n in (1, 2, 3, 4)]
+    events += [(2, None, ONBOARDED), (4, None, KEY_ACTION)]
     events += [using(2, "2024-01-01", "a"), (2, "2024-01-02", "session_start", "a")]
     events += [using(2, "2024-01-02", None), using(2, "2024-01-02", "z")]
     assert report("dropoff_last_steps", events) == [
@@ -257,7 +274,9 @@ def test_input_quality_audit(report):
 
 
 def test_slicer_retention_measures(report):
-    users = [(1, "2024-01-01"), (2, "2024-01-31"), (3, "2024-01-31", None), (4, "2024-02-01"), (5, None)]
+    users = [
+        (1, "2024-01-01"), (2, "2024-01-31"), (3, "2024-01-31", None), (4, "2024-02-01"), (5, None)
+    ]
     found = report("slicer_retention_measures", [(1, "2024-02-01"), (4, "2024-03-31")], users)
     assert_same_rows(
         [row for row in found if row[0] in ("all", "channel")],

@@ -243,10 +243,10 @@ def test_a_forecast_remembers_history_older_than_half_a_year(spark):
     weekly = [(0, str(at("2023-01-02") + timedelta(7 * week))) for week in range(40)]
     old_tuesday = [(user, "2023-01-03") for user in range(40)]
     plain, remembering = (
-        rows(forecasts.dau_forecast(users, events_table(spark, *log), days=1, holdout_days=0))[0][-1]
+        forecasts.dau_forecast(users, events_table(spark, *log), days=1, holdout_days=0).first()
         for log in (weekly, weekly + old_tuesday)
     )
-    assert remembering > 1.2 * plain
+    assert remembering.forecast_dau > 1.2 * plain.forecast_dau
 
 
 def test_causal_estimates_cover_every_eligible_user(spark, messy_dir):
@@ -280,7 +280,9 @@ def test_the_first_priority_is_a_planted_weakness_and_not_a_tiny_segment(spark):
 
 def test_every_segment_with_something_to_gain_is_ranked(spark):
     """Channel n onboards n of its 60 users, and exactly the onboarded ones stay."""
-    members = [(60 * channel + place, channel, place) for channel in range(60) for place in range(60)]
+    members = [
+        (60 * channel + place, channel, place) for channel in range(60) for place in range(60)
+    ]
     users = users_table(spark, *[(user, "2024-01-01", f"{n:02}") for user, n, _ in members])
     steps = [("2024-01-01", "onboarding_completed"), ("2024-04-15",)]
     actions = [(user, *step) for user, n, place in members if place < n for step in steps]

@@ -93,7 +93,8 @@ def raw_log_shuffles(plan: str) -> int:
         depth = re.search("[A-Z]|$", line).start()
         path = [*[(level, text) for level, text in path if level < depth], (depth, line)]
         if "FileScan" in line and re.search("app_events|stored_events", line):
-            _, shuffle, below = "".join(text for _, text in path).rpartition("Exchange hashpartitioning")
+            above = "".join(text for _, text in path)
+            _, shuffle, below = above.rpartition("Exchange hashpartitioning")
             count += bool(shuffle) and not re.search("Aggregate|_bits", below)
     return count
 
@@ -102,10 +103,13 @@ def raw_log_shuffles(plan: str) -> int:
     ("name", "allowed"),
     [("ordered_funnel", 0), ("active_users_by_plan_held", 0), ("erase_deleted_users", 1)],
 )
-def test_large_lookups_do_not_shuffle_the_raw_log(spark, messy_dir, plan_of, monkeypatch, name, allowed):
+def test_large_lookups_do_not_shuffle_the_raw_log(
+    spark, messy_dir, plan_of, monkeypatch, name, allowed
+):
     """Erasure shuffles the log once, by month, when it makes its copy."""
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
-    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as spy:
+    write = DataFrameWriter.parquet
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as spy:
         result = QUERIES[name](spark, messy_dir)
     computed = [result, *[call.args[0]._df for call in spy.call_args_list]]
     assert sum(raw_log_shuffles(plan_of(step)) for step in computed) == allowed

@@ -84,6 +84,17 @@ def test_the_ordered_funnel_waits_for_a_stage_in_its_turn_and_includes_the_deadl
     ]
 
 
+def test_the_ordered_funnel_looks_inside_a_day_that_surrounds_the_time_left(spark):
+    steps = [("2024-06-01 12:00", "signup"), ("2024-06-02", "onboarding_completed")]
+    steps += [
+        ("2024-06-15 10:00", "first_key_action"), ("2024-06-15 09:00",), ("2024-06-15 13:00",)
+    ]
+    both = [(user, *step) for user in (1, 2) for step in steps]
+    events = events_table(spark, *both, (1, "2024-06-15 12:00"))
+    found = funnel.ordered_funnel(users_table(spark, (1, None), (2, None)), events)
+    assert rows(found, "stage_order", "users") == [(1, 2), (2, 2), (3, 2), (4, 1)]
+
+
 def test_a_configured_funnel_may_have_any_number_of_stages(spark):
     stages = [("long", 10 * n, "feature_used", f"step {n}") for n in range(130)]
     actions = [(user, None, "feature_used", f"step {n}") for user in (1, 2) for n in range(130)]

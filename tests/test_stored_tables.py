@@ -96,7 +96,9 @@ def test_what_a_batch_shuffles_does_not_grow_with_the_stored_month(spark, tmp_pa
     def keys(first: int, last: int):
         return spark.range(first, last).select(F.lit(june).alias("month"), F.col("id").alias("key"))
 
-    stored = DistinctTable(spark, str(tmp_path), {"month": "date", "key": "bigint"}, "month", ["month", "key"])
+    stored = DistinctTable(
+        spark, str(tmp_path), {"month": "date", "key": "bigint"}, "month", ["month", "key"]
+    )
     for batch, history in enumerate([1_000, 200_000]):
         stored.add(batch, keys(0, history))
         assert 500 <= stored.possible_copies(keys(-500, 500), [june], [june], 1000).count() < 550

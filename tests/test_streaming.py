@@ -157,7 +157,8 @@ def test_a_signup_that_comes_out_of_order_is_nudged_once(spark, folder, deliver)
     job = OnboardingNudges(spark, folder)
     deliver(job, (1, "2024-06-02", "signup"), (None, "2024-06-20"))
     deliver(job, (1, "2024-06-01", "signup"), (2, "2024-06-01", "signup"))
-    assert rows(job.result(), "user_id", "nudge_at") == [(1, at("2024-06-03")), (2, at("2024-06-02"))]
+    nudges = rows(job.result(), "user_id", "nudge_at")
+    assert nudges == [(1, at("2024-06-03")), (2, at("2024-06-02"))]
 
 
 def test_a_silent_user_is_nudged_once_and_only_after_the_deadline(spark, folder, deliver):
