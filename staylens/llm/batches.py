@@ -17,7 +17,9 @@ from pyspark.sql.types import StructType
 from staylens.sources import files
 from staylens.sources.scratch import scratch_folder
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+# What a row counts for besides its content, so that empty rows fill a slice too.
+_ROW_SIZE = 8
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _contexts_with_package = WeakSet()
 
@@ -108,14 +110,21 @@ def distinct_words(words: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarra
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows that hold `size` bytes or list elements of `column`, plus one row."""
+    """Runs of whole rows that hold about `size` bytes or list elements of `column`."""
+    waiting, filled = [], 0
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        starts = offsets_of(measure(values).fill_null(0).to_numpy())[:-1]
-        cuts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()
-        for start, stop in zip(cuts, [*cuts[1:], len(batch)]):
-            yield batch.slice(start, stop - start)
+        edges, start = offsets_of(measure(values).fill_null(0).to_numpy() + _ROW_SIZE), 0
+        while start < len(batch):
+            stop = min(len(batch), np.searchsorted(edges, edges[start] + size - filled))
+            waiting.append(batch.slice(start, stop - start))
+            filled, start = filled + edges[stop] - edges[start], stop
+            if filled >= size:
+                yield pa.concat_batches(waiting)
+                waiting, filled = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def map_batches(table: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:

@@ -24,7 +24,8 @@ from staylens.llm.vocabularies import Piece
 from staylens.sources.scratch import materialize
 
 FREQUENT_WORD_BYTES = 24 << 20
-_LATTICE_BYTES = 1 << 17
+_TEXT_BYTES = 4 << 20
+_LATTICE_BYTES = 1 << 18
 _END_SHARE = 1e-3
 _RANK_OFFSET = 10
 # What each occurrence of a word adds to its document's figures.
@@ -66,7 +67,7 @@ def _word_counts(rows: DataFrame) -> DataFrame:
     """Each distinct `word`, its `uses` in all texts and its `count` in the training texts."""
 
     def count(texts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches.slices(texts, "text"):
+        for part in batches.slices(texts, "text", _TEXT_BYTES):
             words, offsets = _words(part["text"])
             coded = words.dictionary_encode()
             numbers, size = coded.indices.to_numpy(), len(coded.dictionary)
@@ -142,12 +143,13 @@ def _document_sums(rows: DataFrame, terms: DataFrame) -> DataFrame:
         return [np.diff(offsets), rare_words, *[batches.run_sums(v, offsets) for v in found]]
 
     schema = "n_words bigint, rare array<string>, " + ", ".join(f"{t} double" for t in _TERMS)
-    begun = batches.derive(rows, F.col("text"), add_frequent, schema, ["doc_id", "held_out"])
+    kept = ["doc_id", "held_out"]
+    begun = batches.derive(rows, F.col("text"), add_frequent, schema, kept, _TEXT_BYTES)
     begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
     rare = begun.select("row", F.explode("rare").alias("word")).join(terms, "word")
     rest = rare.groupBy("row").agg(*[F.sum(term).alias(f"rare_{term}") for term in _TERMS])
     sums = [(F.col(term) + or_zero(f"rare_{term}")).alias(term) for term in _TERMS]
-    return begun.join(rest, "row", "left").select("doc_id", "held_out", "n_words", *sums)
+    return begun.join(rest, "row", "left").select(*kept, "n_words", *sums)
 
 
 def score_documents(

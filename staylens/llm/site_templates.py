@@ -69,7 +69,7 @@ def extract_text(
     whose URL is null or has no host belongs to no site. Repeated rows are repeated.
     """
     parsed = batches.derive(
-        pages, batches.text_or_empty("html"), _parse, _OUTLINES, ["page_id", "url"], 1 << 20
+        pages, batches.text_or_empty("html"), _parse, _OUTLINES, ["page_id", "url"]
     )
     outlines = materialize(parsed.withColumn("host", urls.host("url")))
     known = Lookup(_templates(outlines, wrappers, prose)).join_to(outlines, ["host"])

@@ -125,4 +125,5 @@ def count_tokens(
         lambda texts: shared.value.count_texts(texts),
         "n_words bigint, n_tokens bigint, n_unknown bigint",
         keep,
+        4 * batches.SLICE_BYTES,
     )
