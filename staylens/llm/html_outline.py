@@ -40,6 +40,8 @@ _FURNITURE_HINTS = _ADVERT_HINTS | set(
     "cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup related replies reply share sidebar social subscribe widget".split()
 )
+# Classes such as `has-sidebar` or `tag-social` say nothing about the element's own role.
+_STATE_CLASSES = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _HINT_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MENU_LINK_SHARE = 0.7
@@ -104,7 +106,7 @@ class _BlockParser(HTMLParser):
             hints = _ADVERT_HINTS
         outer_place = self._open_blocks[-1].place if self._open_blocks else 0
         place = xxh3_64_intdigest(tag.encode(), outer_place)
-        in_article = self._open_tags["article"] > 0
+        in_article = self._open_tags["article"] + self._open_tags["main"] > 0
         self._open.append(_Element(tag, hints, place, len(self.blocks), is_silent, in_article))
         self._open_tags[tag] += 1
         self._silent += is_silent
@@ -161,8 +163,9 @@ class _BlockParser(HTMLParser):
 def _read_attributes(attrs: list) -> tuple[frozenset[str], bool]:
     values = {name: value or "" for name, value in attrs}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    words = _HINT_WORDS.findall(_STATE_CLASSES.sub("", names))
     is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    return frozenset(map(str.lower, _HINT_WORDS.findall(names))), is_hidden
+    return frozenset(map(str.lower, words)), is_hidden
 
 
 def _outside(elements: list[_Element], count: int) -> list[bool]:
@@ -197,8 +200,11 @@ def _furniture(page: _BlockParser) -> list[_Element]:
 def _main_blocks(page: _BlockParser) -> list[bool]:
     """Which blocks belong to the marked article, or else to the region around the title."""
     kept = _outside(_furniture(page), len(page.blocks))
-    length, _ = _measure(page.blocks, kept)
+    length, total = _measure(page.blocks, kept)
     marked = [element for element in page.elements if element.is_article and length(element)]
+    if any(element.tag == "h1" and length(element) for element in page.elements):
+        # A small article away from the title only teases another page.
+        marked = [e for e in marked if e.holds_title or 2 * length(e) >= total]
     main = max(marked, key=lambda e: (e.holds_title, e.tag == "article", length(e)), default=None)
     if main is None:
         shares = (links / len(text) for links, text in zip(page.link_lengths, page.blocks))

@@ -40,6 +40,11 @@ def test_each_filter_drops_its_own_cases_and_keeps_whole_rows(spark, data_dir):
         assert (docs.dtypes, Counter(row[:3] for row in docs.collect())) == (columns, expected)
 
 
+def test_an_unlabelled_corpus_loses_only_its_texts_without_letters(spark):
+    docs = documents(spark, [(1, prose(1, 9)), (2, "123"), (3, None)])
+    assert [row.doc_id for row in corpus_pipeline.STAGES[0][1](spark, docs, "").collect()] == [1]
+
+
 @pytest.mark.parametrize(("records", "kept"), [(RECORDS, CLEAN), ([], [])])
 def test_the_tokens_decode_to_the_clean_documents(spark, data_dir, records, kept):
     documents(spark, records).write.parquet(f"{data_dir}/documents.parquet")

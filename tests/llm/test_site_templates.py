@@ -30,6 +30,7 @@ FRAGMENTS = "< > </ <p> </p> <div> </div> <li> <a> </a> <script> <!-- <![ &# &#x
         f"<div class='cookieBanner'>OK?</div><div class='has-sidebar'>{STORY}</div>",
         f"<body class=nav-open><form><div class=ad-slot>Buy</div><article>{STORY}</article></form>",
         f"<ul><li><a href=/>Home</a><li><a href=/a>News</a></ul>{STORY}<p hidden>Secret</p>",
+        f"<div>{STORY}</div><article><h2>Teaser</h2></article>",
         f"<div><div>{STORY}</div><div>Unmarked side column</div></div>",
         f"<article>{STORY}<span style='display: none'>x</span><svg><text>y</text></svg>",
     ],
@@ -38,6 +39,10 @@ def test_markup_gives_furniture_away(page):
     assert outline(page)[0] == BLOCKS
 
 
+def test_a_class_that_only_describes_a_state_hides_nothing():
+    assert outline("<div class='post has-comments tag-social'>Text</div>")[0] == ["Text"]
+
+
 def test_blocks_references_and_white_space():
     page = "<p> a &amp;\n\tb&nbsp;<b>c</b>d&#233;<br>e<p><i>f<ul><li>g<li>h</ul><td>1 < 2"
     assert outline(page)[0] == ["a & b cdé", "e", "f", "g", "h", "1 < 2"]
