@@ -19,6 +19,8 @@ BLOCK_STATES = 1024
 _PRECISION = 1e-14
 # After a pass that leaves more than this share of the residual, the search turns elsewhere.
 _STALLED = 0.9
+# A direction of which less than this share is new only repeats the earlier ones.
+_DEPENDENT = 1e-14
 
 
 def _solve_blocks(search: DataFrame, links: DataFrame, size: int) -> DataFrame:
@@ -43,16 +45,37 @@ def _with_effect(search: DataFrame, links: DataFrame, steps: DataFrame) -> DataF
     ahead = links.join(steps.withColumnRenamed("state", "following"), "following")
     onward = ahead.groupBy("state").agg(F.sum(F.col("chance") * F.col("step")).alias("onward"))
     joined = search.join(steps, "state").join(onward, "state", "left")
-    return joined.withColumn("effect", F.col("step") - or_zero("onward"))
+    return joined.withColumn("effect", F.col("step") - or_zero("onward")).drop("onward")
 
 
 def _inner_products(table: DataFrame, pairs: list[tuple[Column, Column]]) -> list[float]:
-    return list(table.agg(*[or_zero(F.sum(a * b)) for a, b in pairs]).first()) if pairs else []
+    return list(table.agg(*[or_zero(F.sum(a * b)) for a, b in pairs]).first())
 
 
-def _less_earlier(name: str, overlaps: list[float]) -> Column:
-    parts = F.zip_with(f"{name}s", F.lit(overlaps).cast("array<double>"), lambda a, b: a * b)
-    return F.aggregate(parts, name, lambda rest, part: rest - part)
+def _combined(directions: str, factors: list[float]) -> Column:
+    parts = F.zip_with(directions, F.lit(factors).cast("array<double>"), lambda a, b: a * b)
+    return F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
+
+
+def _with_direction(search: DataFrame, known: int) -> tuple[DataFrame, list[float]]:
+    """Add what is new in `step` to the `known` directions, and say how far to go along each.
+
+    Their effects are kept orthonormal. If nothing is new, the search starts afresh from `step`.
+    """
+    earlier = [F.col("effects")[number] for number in range(known)]
+    step, effect = F.col("step"), F.col("effect")
+    whole, *overlaps = _inner_products(search, [(effect, other) for other in (effect, *earlier)])
+    if whole - sum(overlap**2 for overlap in overlaps) > _DEPENDENT * whole:
+        step, effect = step - _combined("steps", overlaps), effect - _combined("effects", overlaps)
+    else:
+        earlier = []
+    gains = [(F.col("residual"), other) for other in (*earlier, effect)]
+    square, *factors, gain = _inner_products(search, [(effect, effect), *gains])
+    directions = {
+        name: F.array_append(F.slice(name, 1, len(earlier)), newest / square**0.5)
+        for name, newest in (("steps", step), ("effects", effect))
+    }
+    return search.withColumns(directions).drop("step", "effect"), [*factors, gain / square**0.5]
 
 
 def success_chances(states: DataFrame, links: DataFrame) -> DataFrame:
@@ -65,25 +88,20 @@ def success_chances(states: DataFrame, links: DataFrame) -> DataFrame:
     search = states.select("state", F.lit(0.0).alias("odds"), F.col("win").alias("residual"))
     search = search.withColumns({"seed": search.residual, **history})
     stored_steps, stored_search = Generations(), Generations()
-    residual, odds, passes = F.col("residual"), F.col("odds"), 0
+    residual, odds, factors = F.col("residual"), F.col("odds"), []
     (error,), scale = _inner_products(search, [(residual, residual)]), 0.0
     while error > _PRECISION**2 * scale:
         steps = stored_steps.advance(_solve_blocks(search, links, BLOCK_STATES))
         search = stored_search.advance(_with_effect(search, links, steps))
-        earlier = [(F.col("effect"), F.col("effects")[number]) for number in range(passes)]
-        overlaps = _inner_products(search, earlier)
-        step, effect = _less_earlier("step", overlaps), _less_earlier("effect", overlaps)
-        square, gain = _inner_products(search, [(effect, effect), (effect, residual)])
-        search = search.select(
-            "state",
-            (odds + gain / square * step).alias("odds"),
-            (residual - gain / square * effect).alias("residual"),
-            F.array_append("steps", step / square**0.5).alias("steps"),
-            F.array_append("effects", effect / square**0.5).alias("effects"),
+        search, factors = _with_direction(search, len(factors))
+        search = search.withColumns(
+            {
+                "odds": odds + _combined("steps", factors),
+                "residual": residual - _combined("effects", factors),
+            }
         )
         before = error
         error, scale = _inner_products(search, [(residual, residual), (odds, odds)])
         is_stalled = error > _STALLED * before
-        search = search.withColumn("seed", F.col("effects")[passes] if is_stalled else residual)
-        passes += 1
+        search = search.withColumn("seed", F.element_at("effects", -1) if is_stalled else residual)
     return search.select("state", "odds")
