@@ -11,7 +11,7 @@ from staylens.operators.shaping import stack
 from staylens.sources import files, schemas
 from staylens.sources.deliveries import received_between
 from staylens.sources.monthly_table import MonthlyTable
-from staylens.sources.scratch import materialize
+from staylens.sources.scratch import materialize, temporary_tables
 from staylens.vocabulary import DEFAULT, Vocabulary
 
 _KEY = ("user_id", "activity_month")
@@ -47,6 +47,7 @@ class ActivityTable:
         active_days = F.bit_count("day_mask").alias("active_days")
         return self._table.read().select(*_KEY, active_days, "first_event_time", "last_event_time")
 
+    @temporary_tables()
     def refresh(self, events: DataFrame, until: datetime | None = None) -> None:
         """Merge the rows that arrived since the last load, up to `until`, into their own months."""
         self._table.recover()

@@ -17,7 +17,7 @@ from staylens.operators import cohorts, funnel, kpis
 from staylens.operators.shaping import stack
 from staylens.plans import csv_load
 from staylens.sources import csv_lines, extracts, files
-from staylens.sources.scratch import run_together
+from staylens.sources.scratch import run_together, temporary_tables
 from staylens.vocabulary import DEFAULT, Vocabulary
 
 _LOG = logging.getLogger(__name__)
@@ -117,6 +117,7 @@ def manifest(tables: Tables) -> DataFrame:
     )
 
 
+@temporary_tables()
 def export_metrics(
     users: DataFrame,
     events: DataFrame,
@@ -137,6 +138,7 @@ def _rejections(**exports: csv_load.LoadedExport) -> str:
     return ", ".join(f"{count} {status} in {export}" for export, status, count in counts)
 
 
+@temporary_tables()
 def csv_to_dashboard(
     spark: SparkSession,
     input_dir: str,

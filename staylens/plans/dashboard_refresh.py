@@ -18,7 +18,7 @@ from staylens.plans.user_merge import UserTable
 from staylens.sources import extracts, files, schemas
 from staylens.sources.deliveries import received_between
 from staylens.sources.monthly_table import MonthlyTable
-from staylens.sources.scratch import materialize, run_together
+from staylens.sources.scratch import materialize, run_together, temporary_tables
 from staylens.vocabulary import DEFAULT, Vocabulary
 
 _EVENT_COLUMNS = schemas.without(schemas.RECEIVED_EVENTS, "feature")
@@ -68,6 +68,7 @@ class LiveDashboard:
         nothing = dict.fromkeys(("received_through", "last_update_id", "changed_before"))
         return self._intake.last() or nothing
 
+    @temporary_tables()
     def refresh(
         self, events: DataFrame, updates: DataFrame, before: datetime | None = None
     ) -> dashboard.Tables:

@@ -12,7 +12,7 @@ from staylens.operators.shaping import stack
 from staylens.sources import files, schemas
 from staylens.sources.lookup import Lookup
 from staylens.sources.monthly_table import MonthlyTable
-from staylens.sources.scratch import run_together
+from staylens.sources.scratch import run_together, temporary_tables
 
 _LOSSES = "array<struct<event_month: date, rows_erased: bigint, users_erased: bigint>>"
 
@@ -35,6 +35,7 @@ class ErasableStore:
         ]
         run_together(self._spark, writes)
 
+    @temporary_tables()
     def erase(self, updates: DataFrame) -> DataFrame:
         """Remove every row of the users whom the feed leaves deleted, and report on each month.
 

@@ -16,7 +16,7 @@ from staylens.operators.shaping import stack
 from staylens.plans import dashboard
 from staylens.plans.dashboard import Tables
 from staylens.sources import extracts, files, schemas
-from staylens.sources.scratch import run_together
+from staylens.sources.scratch import run_together, temporary_tables
 from staylens.vocabulary import DEFAULT, SEGMENTS, Vocabulary
 
 # Tables that count the same things, so that their control totals must agree.
@@ -106,6 +106,7 @@ def publish_files(tables: Tables, output_dir: str) -> DataFrame:
     )
 
 
+@temporary_tables()
 def dashboard_handoff(
     users: DataFrame, events: DataFrame, output_dir: str, vocabulary: Vocabulary = DEFAULT
 ) -> DataFrame:

@@ -4,12 +4,15 @@ import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.sources import files
 
+_temporary: ContextVar[list[files.TemporaryFolder]] = ContextVar("temporary")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -31,9 +34,26 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, for several readers or to cut the lineage of a loop.
 
     Parquet, unlike a cache or an RDD checkpoint, lets each reader prune columns and tells the
-    optimizer the true size of the result.
+    optimizer the true size of the result. The table lasts until the enclosing `temporary_tables`
+    block ends, or else the application.
     """
-    return _stored(table, scratch_folder(table.sparkSession, "table"))
+    spark = table.sparkSession
+    folder = files.TemporaryFolder(spark, shared_folder(spark), "staylens-table")
+    _temporary.get([]).append(folder)
+    return _stored(table, folder.path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Release what `materialize` stores inside the block, for work whose result is written out."""
+    made = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in made:
+            folder.release()
 
 
 def _stored(table: DataFrame, folder: str) -> DataFrame:
@@ -70,5 +90,6 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, actions: Sequence[Callable]) -> list:
     """The results of independent Spark actions, run at once so that they share the cluster."""
     with ThreadPoolExecutor(len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [job.result() for job in running]

@@ -1,6 +1,7 @@
 """What keeps the queries fast on a large, skewed log: plan shapes and the routes for big inputs."""
 
 import re
+from functools import partial
 from unittest import mock
 
 import pytest
@@ -120,12 +121,14 @@ def test_journeys_find_their_goal_and_their_order_in_one_shuffle(spark, messy_di
     assert raw_log_shuffles(plan) == 1
 
 
-def test_a_loop_keeps_only_its_newest_table(spark, tmp_path, settings):
+def test_loops_and_jobs_release_the_tables_they_are_done_with(spark, tmp_path, settings):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     settings({"spark.checkpoint.dir": str(tmp_path)})
     generations, value = scratch.Generations(), spark.range(1)
     for _ in range(3):
-        value = generations.advance(value.selectExpr("id + 1 AS id"))
+        with scratch.temporary_tables():
+            (copy,) = scratch.run_together(spark, [partial(scratch.materialize, value)])
+            value = generations.advance(copy.selectExpr("id + 1 AS id"))
     assert rows(value) == [(3,)] and len(list(tmp_path.iterdir())) == 1
 
 
