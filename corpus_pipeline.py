@@ -1,7 +1,8 @@
 """From raw documents to clean token ids, in four stages that each leave a Parquet table.
 
 Every stage takes `(spark, docs, sf_dir)`: the session, all that the stage before it kept, and the
-data folder. The first three return whole rows of `docs`.
+data folder. The first three return whole rows of `docs`, whatever further columns they have. All
+read whole texts, and turn an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,21 @@ from pyspark.sql import functions as F
 
 from staylens.llm import byte_bpe, decontamination, language_mixture, near_duplicates
 from staylens.llm.queries import byte_vocabulary, read_table
-from staylens.sources.scratch import Generations
+from staylens.sources.scratch import Generations, temporary_tables
 
 # The least proportion of the main language, times the certainty about it, that a document needs.
 MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters or without a main language, as learned from the labelled rows."""
+    """Drop texts without letters or without a main language, as learned from the labelled rows.
+
+    Null and empty texts go. A null `lang` only keeps a row out of the training, and if no row has
+    one, every text with a letter stays. Repeated rows stay repeated.
+    """
     model = language_mixture.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select("text", F.struct("*").dropFields("text").alias("others"))
     judged = language_mixture.identify(rows, model, keep=rows.columns)
     kept = judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("text", "others.*")
@@ -25,17 +32,26 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep the document with the smallest id."""
+    """Of each class of exact and near copies, keep the document with the smallest id.
+
+    A repeated row stays once, null and empty texts are copies, and a null id loses to any other.
+    """
     return near_duplicates.drop_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark."""
+    """Drop the documents that contain an item of the folder's benchmark.
+
+    Null and empty texts are clean, and clean repeated rows stay repeated.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, its byte-level BPE `token_ids` and their number."""
+    """Each document's `doc_id`, its byte-level BPE `token_ids` and their number.
+
+    Null and empty texts have no tokens, and repeated rows are repeated.
+    """
     tokens = byte_bpe.encode(docs, byte_vocabulary(), offsets=False)
     return tokens.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
@@ -52,5 +68,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. A stage's table goes once the next is written."""
     docs, tables = read_table(spark, sf_dir, "documents"), Generations()
     for _, stage in STAGES:
-        docs = tables.advance(stage(spark, docs, sf_dir))
+        with temporary_tables():
+            docs = tables.advance(stage(spark, docs, sf_dir))
     return docs
