@@ -153,23 +153,27 @@ def encode(
     documents: DataFrame,
     vocabulary: ByteBpe,
     offsets: bool = True,
+    round_trip: bool = False,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """For each row, the columns `keep` and the `token_ids` of its whole `text`.
 
     With `offsets`, `token_starts` and `token_ends` give each token's span in code points. Tokens
-    that share the bytes of one character all cover that character. A null or empty text has no
-    tokens, the name of a special token is ordinary text, and repeated rows are repeated.
+    that share the bytes of one character all cover that character. With `round_trip`, the same
+    task decodes the ids again into `decoded_bytes`. A null or empty text has no tokens, the name
+    of a special token is ordinary text, and repeated rows are repeated.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode_texts(texts: pa.Array) -> list[pa.Array]:
         ids = shared.value.encode(texts)
-        return [ids, *(shared.value.character_spans(texts, ids) if offsets else [])]
+        spans = shared.value.character_spans(texts, ids) if offsets else []
+        return [ids, *spans, *([shared.value.decode(ids)] if round_trip else [])]
 
-    names = ["token_ids", *(["token_starts", "token_ends"] if offsets else [])]
-    schema = ", ".join(f"{name} array<int>" for name in names)
-    return batches.derive(documents, batches.text_or_empty(), encode_texts, schema, keep, 2 << 20)
+    schema = "token_ids array<int>"
+    schema += ", token_starts array<int>, token_ends array<int>" if offsets else ""
+    schema += ", decoded_bytes binary" if round_trip else ""
+    return batches.derive(documents, batches.text_or_empty(), encode_texts, schema, keep)
 
 
 def decode(tokens: DataFrame, vocabulary: ByteBpe, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -186,6 +190,5 @@ def decode(tokens: DataFrame, vocabulary: ByteBpe, keep: Sequence[str] = ("doc_i
         lambda ids: [shared.value.decode(ids)],
         "decoded_bytes binary",
         keep,
-        1 << 20,
     )
     return decoded.withColumn("decoded_text", batches.text_or_empty("decoded_bytes"))

@@ -59,16 +59,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
-    vocabulary = byte_vocabulary()
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    documents = read_table(spark, data_dir, "documents")
     covered = F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).cast("bigint")
-    tokens = encoded.select("doc_id", "token_ids", covered.alias("chars_covered"))
-    return byte_bpe.decode(tokens, vocabulary, keep=tokens.columns).select(
+    return byte_bpe.encode(documents, byte_vocabulary(), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        "chars_covered",
+        covered.alias("chars_covered"),
     )
 
 
