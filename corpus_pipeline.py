@@ -48,12 +48,20 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, its byte-level BPE `token_ids` and their number.
+    """Each document's `doc_id`, BPE `token_ids`, their number, and whether they decode to its text.
 
     Null and empty texts have no tokens, and repeated rows are repeated.
     """
-    tokens = byte_bpe.encode(docs, byte_vocabulary(), offsets=False)
-    return tokens.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    rows = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    tokens = byte_bpe.encode(
+        rows, byte_vocabulary(), offsets=False, round_trip=True, keep=["doc_id", "digest"]
+    )
+    return tokens.select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        (F.md5("decoded_bytes") == F.col("digest")).alias("is_lossless"),
+    )
 
 
 STAGES = [
