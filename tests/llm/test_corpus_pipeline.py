@@ -48,5 +48,7 @@ def test_an_unlabelled_corpus_loses_only_its_texts_without_letters(spark):
 @pytest.mark.parametrize(("records", "kept"), [(RECORDS, CLEAN), ([], [])])
 def test_the_tokens_decode_to_the_clean_documents(spark, data_dir, records, kept):
     documents(spark, records).write.parquet(f"{data_dir}/documents.parquet")
-    decoded = byte_bpe.decode(corpus_pipeline.run(spark, data_dir), queries.byte_vocabulary())
+    tokens = corpus_pipeline.run(spark, data_dir)
+    assert tokens.where("is_lossless").count() == len(kept)
+    decoded = byte_bpe.decode(tokens, queries.byte_vocabulary())
     assert dict(decoded["doc_id", "decoded_text"].collect()) == {n: text for n, text, _ in kept}
