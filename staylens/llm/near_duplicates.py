@@ -23,12 +23,12 @@ def _identified(documents: DataFrame, *columns: Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), digest, *columns)
 
 
-def _representatives(rows: DataFrame, grouped: Lookup) -> DataFrame:
+def _representatives(rows: DataFrame, grouped: Lookup) -> tuple[DataFrame, DataFrame]:
     """The rows whose text is in no group, and one row of each text that gives a group its id."""
     alone = grouped.join_to(rows, ["digest"], "left_anti")
     members = grouped.join_to(rows, ["digest"], "inner")
     first = members.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).drop("class_id")
-    return alone.unionByName(first.dropDuplicates(["digest"]))
+    return alone, first.dropDuplicates(["digest"])
 
 
 def _grouped_texts(documents: DataFrame, minhash: WeightedMinHash) -> Lookup:
@@ -44,7 +44,9 @@ def _grouped_texts(documents: DataFrame, minhash: WeightedMinHash) -> Lookup:
     is_repeated = F.col("copies") > 1
     repeated = Lookup(texts.where(is_repeated).select("digest", F.col("node").alias("class_id")))
     named = _identified(documents, text_or_empty().alias("text")).where(F.col("doc_id").isNotNull())
-    distinct = _representatives(named, repeated).withColumnRenamed("doc_id", "node")
+    alone, first = _representatives(named, repeated)
+    # Spark reuses a shuffle over stored rows, but not one over `dropDuplicates` of texts.
+    distinct = alone.unionByName(materialize(first)).withColumnRenamed("doc_id", "node")
     totals = texts.where(F.col("node").isNotNull()).agg(F.count("*"), or_zero(F.sum("bytes")))
     sketches = materialize(
         map_vectors(distinct, *totals.first(), minhash.width, minhash.sketch, SKETCHES)
@@ -83,4 +85,5 @@ def drop_duplicates(
 ) -> DataFrame:
     """The rows, with all their columns, that are no duplicates. A repeated row stays once."""
     rows = _identified(documents, F.struct("*").alias("row"))
-    return _representatives(rows, _grouped_texts(documents, minhash)).select("row.*")
+    alone, first = _representatives(rows, _grouped_texts(documents, minhash))
+    return alone.unionByName(first).select("row.*")
