@@ -55,10 +55,13 @@ class LongestMatchAutomaton:
 
     @classmethod
     def from_sentencepiece(cls, path: str | Path) -> "LongestMatchAutomaton":
-        """From a SentencePiece model: pieces with a leading space start a word, others continue."""
+        """From a SentencePiece model: pieces with a leading space start a word, others continue.
+
+        As in word-piece vocabularies, a single character can stand in both places.
+        """
         pieces = [p.spelling.decode() for p in read_pieces(path) if not p.is_fallback_byte]
-        first = [piece[1:] for piece in pieces if piece.startswith(" ")]
-        return cls(first, [piece for piece in pieces if not piece.startswith(" ")])
+        first = [piece.removeprefix(" ") for piece in pieces if piece[0] == " " or len(piece) == 1]
+        return cls(first, [piece for piece in pieces if piece[0] != " "])
 
     def __getstate__(self) -> dict:
         return {name: vars(self)[name] for name in ("_children", "_failure", "_popped")}

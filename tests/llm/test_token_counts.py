@@ -49,11 +49,17 @@ def test_odd_rows(spark):
     assert count_tokens(table.limit(0), automaton).collect() == []
 
 
+def test_a_number_is_spelled_digit_by_digit():
+    automaton = LongestMatchAutomaton.from_sentencepiece(tokenizer_file(queries.PIECES_FILE))
+    assert automaton.count("2024") == 4
+
+
 def test_the_query_agrees_with_greedy_matching(spark, sample_root):
     data_dir = str(sample_root / "sf0.001")
     pieces = read_pieces(tokenizer_file(queries.PIECES_FILE))
     spellings = {piece.spelling.decode() for piece in pieces if not piece.is_fallback_byte}
     first = {piece[1:] for piece in spellings if piece.startswith(" ")}
+    first |= {piece for piece in spellings if len(piece) == 1}
     found = dict(queries.word_piece_counts(spark, data_dir)["doc_id", "n_tokens"].collect())
     rows = queries.read_table(spark, data_dir, "documents").collect()
     assert len(found) == len(rows)
