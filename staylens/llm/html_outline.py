@@ -44,6 +44,7 @@ _FURNITURE_HINTS = _ADVERT_HINTS | set(
 _STATE_CLASSES = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _HINT_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _MENU_LINK_SHARE = 0.7
 
 
@@ -219,8 +220,9 @@ def _main_blocks(page: _BlockParser) -> list[bool]:
 def outline(html: str) -> tuple[list[str], list[Subtree]]:
     """The page's main text blocks in order, and every element subtree that holds some of them."""
     page = _BlockParser()
-    # Browsers read `<![...]>` as a comment, whereas the standard parser may reject it.
-    page.feed(html.removeprefix("﻿").replace("<![", "<!_["))
+    # The standard parser may reject `<![...]>` and huge references, which browsers pass over.
+    html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<!_[")
+    page.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     page.close()
     kept = _main_blocks(page)
     blocks = [text for text, keep in zip(page.blocks, kept) if keep]

@@ -45,6 +45,10 @@ def _resource(url: str) -> Column:
     return F.unhex(F.md5(urls.normal_form(url)))
 
 
+def _depth(host: Column | str) -> Column:
+    return F.size(F.split(host, r"\."))
+
+
 def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Each distinct `url` that a rule fits, with the longest such `rule` and its `is_allowed`."""
     usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
@@ -52,13 +56,15 @@ def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         F.coalesce("path", F.lit("")).alias("prefix"),
         (F.col("verdict") == ALLOW).alias("is_allowed"),
     )
+    listed = Lookup(usable.distinct())
+    deepest = listed.rows.agg(F.max(_depth("domain"))).first()[0] or 1
 
     def suffixes(host: Column) -> Column:
-        dot, depths = F.lit("."), F.sequence(F.lit(1), F.size(F.split(host, r"\.")))
+        dot, depths = F.lit("."), F.sequence(F.lit(1), F.least(_depth(host), F.lit(deepest)))
         return F.transform(depths, lambda n: F.call_function("substring_index", host, dot, -n))
 
     domains = addresses.select("url", F.explode(let(urls.host("url"), suffixes)).alias("domain"))
-    near = Lookup(usable.distinct()).join_to(domains, ["domain"], "inner")
+    near = listed.join_to(domains, ["domain"], "inner")
     rule = F.concat("domain", "prefix")
     longest = F.max(F.struct(F.length(rule), "is_allowed", rule.alias("rule"))).alias("longest")
     fitting = near.where(urls.path("url").startswith(F.col("prefix")))

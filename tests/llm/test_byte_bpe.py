@@ -14,7 +14,7 @@ from staylens.llm.vocabularies import read_ranks, tokenizer_file
 from tests.llm.corpus import documents, odd_records, physical_plan, with_clashing_columns
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-AWKWARD = "  \n\n\t\r'satle1.!\x00\x1c\x7f\x85\xa0 　​﻿é日😀"
+AWKWARD = "  \n\n\t\r'satle1.!\x00\x1c\x7f\x85\xa0\u2003\u3000\u200b\ufeffé日😀"
 
 
 def tiktoken_encoding(name: str) -> tiktoken.Encoding:
@@ -67,7 +67,7 @@ def test_ids_cut_inside_a_character_keep_their_bytes(spark, expected):
     rows = [(1, ids[:-1]), (2, None), (3, [None, -1, 50256, *ids])]
     table = spark.createDataFrame(rows, "doc_id bigint, token_ids array<int>")
     cut, missing, padded = byte_bpe.decode(table, queries.byte_vocabulary()).collect()
-    assert cut.decoded_text == "a�" and "a😀".encode().startswith(cut.decoded_bytes)
+    assert cut.decoded_text == "a\ufffd" and "a😀".encode().startswith(cut.decoded_bytes)
     assert (missing.decoded_text, padded.decoded_text) == ("", "a😀")
 
 

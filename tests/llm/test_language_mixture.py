@@ -50,7 +50,7 @@ def test_expectation_maximisation_finds_the_best_proportions_of_a_grid():
 
 
 def test_odd_rows(spark, model):
-    wordless = [None, "", " 12 + 3 ", "́́", "😀"]
+    wordless = [None, "", " 12 + 3 ", "\u0301\u0301", "😀"]
     texts = [*wordless, prose(6, 9).upper(), prose(6, 9).upper(), prose(7, 100_000, "east")]
     table = with_clashing_columns(documents(spark, [(None, text) for text in texts]), "score")
     result = identify(table, model, keep=["doc_id", "score"])

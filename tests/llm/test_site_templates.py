@@ -49,7 +49,7 @@ def test_blocks_references_and_white_space():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from(FRAGMENTS.split()), max_size=25))
+@given(st.lists(st.sampled_from([*FRAGMENTS.split(), "&#" + "9" * 5000]), max_size=25))
 def test_any_tag_soup_has_an_outline(fragments):
     blocks, subtrees = outline("".join(fragments))
     assert all(blocks) and all(0 <= tree.first < tree.last <= len(blocks) for tree in subtrees)
