@@ -45,8 +45,6 @@ class MonthlyTable:
     def write(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table, and forget any note or unfinished change."""
         self._overwrite(self._gathered(rows), self.path, "static")
-        if self._journal.last():
-            self._finish({})
 
     def replace(
         self,
