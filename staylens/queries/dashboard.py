@@ -1,6 +1,5 @@
 """Queries that load the raw exports and produce the dashboard and its headline figures."""
 
-from dataclasses import replace
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from staylens.plans.sql_views import MONTHLY_OVERVIEW, register_views
 from staylens.sources import csv_lines, tables
 from staylens.sources.deliveries import cut_points, received_between
 from staylens.sources.extracts import write_extract
-from staylens.sources.scratch import materialize, scratch_folder
+from staylens.sources.scratch import scratch_folder
 
 
 def _reports(spark: SparkSession, data_dir: str) -> kpis.CoreReports:
@@ -75,8 +74,7 @@ def insight_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's measures, computed from the CSV tables as a BI tool would load them."""
-    reports, folder = _reports(spark, data_dir), scratch_folder(spark, "measures")
-    reports = replace(reports, retention=materialize(reports.retention))
+    reports, folder = _reports(spark, data_dir).materialized(), scratch_folder(spark, "measures")
     needed = {"dashboard_summary": kpis.kpi_summary(reports), "cohort_retention": reports.retention}
     dashboard.publish(spark, needed, folder, "csv")
     return dashboard.read_measures(spark, folder)
