@@ -173,7 +173,9 @@ def encode(
     schema = "token_ids array<int>"
     schema += ", token_starts array<int>, token_ends array<int>" if offsets else ""
     schema += ", decoded_bytes binary" if round_trip else ""
-    return batches.derive(documents, batches.text_or_empty(), encode_texts, schema, keep)
+    # Larger slices repeat fewer words, and ids alone take little memory.
+    size = batches.SLICE_BYTES * (1 if offsets or round_trip else 3)
+    return batches.derive(documents, batches.text_or_empty(), encode_texts, schema, keep, size)
 
 
 def decode(tokens: DataFrame, vocabulary: ByteBpe, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

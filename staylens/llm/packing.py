@@ -178,7 +178,7 @@ def _sequences(name: str, shard: Shard) -> Iterator[pa.RecordBatch]:
         batches.lists(starts, pa.array(shard.doc_ids, mask=shard.doc_id_is_null)),
         batches.lists(starts, shard.doc_offsets),
     ]
-    step = max(1, batches.SLICE_BYTES // (8 * length))
+    step = max(1, batches.SLICE_BYTES // (2 * length))
     for first in range(0, count, step):
         rows = np.arange(first, min(first + step, count), dtype=np.int32)
         edges = np.arange(len(rows) + 1) * length
