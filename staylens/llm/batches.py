@@ -160,25 +160,36 @@ def derive(
 
 
 class Memo:
-    """A function of a list of distinct words that remembers its answers, within a memory budget."""
+    """A function from words to answers, both binary columns, that is computed once per word.
 
-    _ENTRY_BYTES = 160
+    Nothing leaves Arrow, so a known word costs one hash lookup. When words and answers outgrow
+    `budget` bytes, the least used ones are forgotten until half of it is free.
+    """
 
-    def __init__(self, compute: Callable[[list], Iterable], budget: int = 64 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], budget: int = 8 << 20):
         self._compute = compute
         self._budget = budget
-        self._known = {}
-        self._used = 0
-
-    def __call__(self, words: list) -> list:
-        known = self._known
-        missing = [word for word in words if word not in known]
-        known.update(zip(missing, self._compute(missing)))
-        answers = [known[word] for word in words]
-        self._used += self._size(missing)
-        if self._used > self._budget:
-            self._known, self._used = dict(zip(words, answers)), self._size(words)
-        return answers
-
-    def _size(self, words: list) -> int:
-        return self._ENTRY_BYTES * len(words) + 3 * sum(map(len, words))
+        self._words = self._answers = pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        known = len(self)
+        # Words are numbered as they first come, so the known ones keep their numbers.
+        coded = pa.concat_arrays([self._words, words.cast(pa.binary())]).dictionary_encode()
+        numbers = coded.indices[known:]
+        answers = pa.concat_arrays([self._answers, self._compute(coded.dictionary[known:])])
+        uses = np.bincount(numbers.to_numpy(), minlength=len(answers))
+        uses[:known] += self._uses
+        self._remember(coded.dictionary, answers, uses)
+        return answers.take(numbers)
+
+    def _remember(self, words: pa.Array, answers: pa.Array, uses: np.ndarray) -> None:
+        sizes = _ROW_SIZE + sum(pc.binary_length(part).to_numpy() for part in (words, answers))
+        if sizes.sum() > self._budget:
+            order = np.argsort(-uses / sizes)
+            kept = order[np.cumsum(sizes[order]) <= self._budget // 2]
+            words, answers, uses = words.take(kept), answers.take(kept), uses[kept]
+        self._words, self._answers, self._uses = words, answers, uses

@@ -1,11 +1,11 @@
 """Byte-level BPE: texts to token ids with character offsets, and ids back to text.
 
 Both directions are row-local and need no shuffle. The `tokenizers` library does the splitting and
-merging. Because most words recur, it sees only the distinct words of each Arrow batch.
+merging. Because most words recur, it sees only those that a worker does not remember.
 """
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
@@ -105,28 +105,28 @@ class ByteBpe:
     def _byte_edges(self, ids: np.ndarray | pa.Array) -> np.ndarray:
         return batches.offsets_of(pc.binary_length(self._token_bytes).take(ids).to_numpy())
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_runs(self, runs: list[str]) -> Iterable[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+        return (encoding.ids for encoding in encodings)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids as packed int32. Words that a safe cut separates share one call."""
-        joined = b"".join(words)
-        edges = batches.offsets_of([len(word) for word in words])
-        data, starts = np.frombuffer(joined + b" ", np.uint8), edges[:-1]
-        follows = (data[starts] == _SPACE) & _starts_visible(data[starts + 1])
+        data, edges = batches.flat_bytes(words)
+        joined, starts = data.tobytes(), edges[:-1]
+        follows = (data[starts] == _SPACE) & _starts_visible(data.take(starts + 1, mode="clip"))
         follows &= np.diff(edges) > 1
         follows[::_WORDS_PER_CALL] = False
         calls = pairwise([*starts[~follows].tolist(), len(joined)])
         runs = [joined[start:stop].decode() for start, stop in calls]
-        encodings = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        ids = np.fromiter(chain.from_iterable(self._encode_runs(runs)), np.int32)
         id_edges = np.searchsorted(self._byte_edges(ids), edges)
-        return batches.cut_bytes(ids.view(np.uint8), 4 * id_edges).to_numpy(False).tolist()
+        return batches.cut_bytes(ids.view(np.uint8), 4 * id_edges)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         data, row_offsets = batches.flat_bytes(texts)
         cuts = _word_cuts(data, row_offsets)
-        words = batches.cut_bytes(data, cuts).dictionary_encode()
-        encoded = pa.array(self._word_ids(words.dictionary.to_numpy(False).tolist()), pa.binary())
-        ids, word_offsets = batches.flat_bytes(encoded.take(words.indices))
+        ids, word_offsets = batches.flat_bytes(self._word_ids(batches.cut_bytes(data, cuts)))
         id_offsets = word_offsets[np.searchsorted(cuts, row_offsets)] // 4
         return batches.lists(id_offsets, ids.view(np.int32))
 

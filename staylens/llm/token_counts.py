@@ -100,15 +100,18 @@ class LongestMatchAutomaton:
         unknown = counts.count(None)
         return _THREE_COUNTS.pack(len(counts), sum(filter(None, counts)) + unknown, unknown)
 
+    def _count_runs(self, runs: pa.Array) -> pa.Array:
+        counts = [self._count_run(run.decode()) for run in runs.to_numpy(False)]
+        return pa.array(counts, pa.binary())
+
     @cached_property
     def _run_counts(self) -> batches.Memo:
-        return batches.Memo(lambda runs: map(self._count_run, runs))
+        return batches.Memo(self._count_runs)
 
     def count_texts(self, texts: pa.Array) -> list[np.ndarray]:
         """The words, tokens and unknown words of each text."""
         runs, numbers, offsets = batches.distinct_words(pc.utf8_split_whitespace(texts))
-        packed = b"".join(self._run_counts(runs.to_numpy(False).tolist()))
-        counts = np.frombuffer(packed, np.int64).reshape(-1, 3)
+        counts = batches.flat_bytes(self._run_counts(runs))[0].view(np.int64).reshape(-1, 3)
         return [batches.run_sums(column[numbers], offsets) for column in counts.T]
 
 

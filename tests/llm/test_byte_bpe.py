@@ -83,8 +83,14 @@ def test_the_query_digests_match_tiktoken(spark, sample_dir, expected):
         assert row.decoded_sha256 == sha256(text.encode()).hexdigest()
 
 
-def test_a_full_memo_forgets_but_stays_right():
-    memo = batches.Memo(lambda words: map(len, words), budget=1000)
-    for size in range(1, 40):
-        assert memo(["a" * size, "b"]) == [size, 1]
-    assert len(memo._known) < 10
+def test_a_full_memo_forgets_the_rare_words_but_stays_right():
+    computed = []
+
+    def shout(words: pa.Array) -> pa.Array:
+        computed.extend(words.to_pylist())
+        return pa.array([word.upper() for word in words.to_pylist()], pa.binary())
+
+    memo = batches.Memo(shout, budget=1000)
+    for size in [*range(40), 2000]:
+        assert memo(pa.array([b"b", b"a" * size, b"b"])).to_pylist() == [b"B", b"A" * size, b"B"]
+    assert len(memo) < 20 and computed.count(b"b") == 1
