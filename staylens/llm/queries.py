@@ -17,6 +17,7 @@ from staylens.llm import (
     token_counts,
     url_filter,
 )
+from staylens.llm.rank_bpe import RankBpe
 from staylens.llm.vocabularies import read_pieces, tokenizer_file
 from staylens.sources import files
 from staylens.sources.scratch import scratch_folder
@@ -51,7 +52,8 @@ def held_out(folds: int) -> Column:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as sequences of 2,048 token ids, written as NumPy shards and read back."""
-    vocabulary, folder = byte_vocabulary(), scratch_folder(spark, "packed")
+    vocabulary = RankBpe.from_rank_file(tokenizer_file(BYTE_BPE_FILE))
+    folder = scratch_folder(spark, "packed")
     tokens = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, offsets=False)
     packing.write_packed(tokens, packing.Layout(end_id=vocabulary.size), folder)
     return packing.read_packed(spark, folder)

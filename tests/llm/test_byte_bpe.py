@@ -1,5 +1,6 @@
 """Byte-level BPE against the tiktoken library, and exact round trips."""
 
+import pickle
 from hashlib import sha256
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from staylens.llm import batches, byte_bpe, queries
+from staylens.llm.rank_bpe import RankBpe
 from staylens.llm.vocabularies import read_ranks, tokenizer_file
 from tests.llm.corpus import documents, odd_records, physical_plan, with_clashing_columns
 
@@ -27,6 +29,11 @@ def expected():
     return tiktoken_encoding(queries.BYTE_BPE_FILE).encode_ordinary
 
 
+@pytest.fixture(scope="module")
+def by_rank():
+    return pickle.loads(pickle.dumps(RankBpe.from_rank_file(tokenizer_file(queries.BYTE_BPE_FILE))))
+
+
 @settings(max_examples=300, deadline=None)
 @given(texts=st.lists(st.text(AWKWARD, max_size=14) | st.text(max_size=14), max_size=12))
 def test_any_batch_encodes_like_tiktoken_and_decodes_to_itself(expected, texts):
@@ -35,6 +42,18 @@ def test_any_batch_encodes_like_tiktoken_and_decodes_to_itself(expected, texts):
     assert queries.byte_vocabulary().decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(st.text(AWKWARD, max_size=14) | st.text(max_size=14), max_size=12))
+def test_merging_by_rank_gives_the_same_ids(expected, by_rank, texts):
+    ids = by_rank.encode(pa.array(texts, pa.string()))
+    assert ids.to_pylist() == [expected(text) for text in texts]
+
+
+def test_merging_by_rank_survives_endless_words_and_gaps(by_rank):
+    texts = pa.array(["one " + "ab" * 20_000 + " two", "one" + " " * 1_100_000 + "two", "three"])
+    assert by_rank.encode(texts) == queries.byte_vocabulary().encode(texts)
+
+
 def test_another_rank_file_works_too():
     name, texts = "byte_bpe_multi_50k.tiktoken", ["Привет, мир!  Grüße\n\n你好 it's 2024"]
     ids = byte_bpe.ByteBpe.from_rank_file(tokenizer_file(name)).encode(pa.array(texts))
