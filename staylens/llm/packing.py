@@ -8,7 +8,7 @@ size, so no token is shuffled. A shard holds thousands of segments, which leaves
 import hashlib
 import io
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote
@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm import batches
+from staylens.llm.byte_bpe import ByteBpe
 from staylens.sources import files
 
 SEQUENCES = """shard string, row int, n_tokens int, input_ids array<int>, position_ids array<int>,
     cu_seqlens array<int>, doc_ids array<bigint>, doc_offsets array<bigint>"""
 MANIFEST = "shard string, sequences bigint, segments bigint, tokens bigint"
 
+_TEXT_BYTES = 6 << 20
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -189,25 +192,45 @@ def _sequences(name: str, shard: Shard) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, names=SEQUENCES.split()[::2])
 
 
-def _tokenized(tokens: DataFrame) -> DataFrame:
-    return tokens.select(F.col("doc_id").cast("bigint"), F.col("token_ids").cast("array<int>"))
+def _encoded(texts: Iterable[pa.RecordBatch], vocabulary: ByteBpe) -> Iterator[pa.RecordBatch]:
+    for rows in batches.slices(texts, "text", _TEXT_BYTES):
+        columns = {"doc_id": rows["doc_id"], "token_ids": vocabulary.encode(rows["text"])}
+        yield pa.record_batch(columns)
+
+
+def _map_shards(
+    documents: DataFrame,
+    layout: Layout,
+    vocabulary: ByteBpe | None,
+    function: Callable[[str, Shard], Iterable[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """The rows that `function` makes of each shard and its name."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    ids, text = F.col("token_ids").cast("array<int>"), batches.text_or_empty().alias("text")
+    source = documents.select(F.col("doc_id").cast("bigint"), text if vocabulary else ids)
+
+    def run(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = _encoded(rows, shared.value) if shared.value else rows
+        for name, shard in _named_shards(tokens, layout):
+            yield from function(name, shard)
+
+    return batches.map_batches(source, run, schema)
 
 
-def pack(tokens: DataFrame, layout: Layout) -> DataFrame:
+def pack(documents: DataFrame, layout: Layout, vocabulary: ByteBpe | None = None) -> DataFrame:
     """One row per packed sequence of documents given as `doc_id` and `token_ids`.
 
+    With a `vocabulary`, they are given as `doc_id` and `text`, and the task that packs them also
+    encodes them, which spares the ids a trip through the JVM.
+
     Segment i of a sequence is `input_ids[cu_seqlens[i]:cu_seqlens[i + 1]]`. It continues document
     `doc_ids[i]` at token `doc_offsets[i]`, and `position_ids` restarts at 0 with it. Places from
     `n_tokens` on are padding. A null or empty document is its end token alone, null tokens are
     skipped, a null `doc_id` stays null, and a repeated row is packed as often as it comes.
     Segments of equal length are placed in the order of their rows.
     """
-
-    def run(documents: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, shard in _named_shards(documents, layout):
-            yield from _sequences(name, shard)
-
-    return batches.map_batches(_tokenized(tokens), run, SEQUENCES)
+    return _map_shards(documents, layout, vocabulary, _sequences, SEQUENCES)
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
@@ -232,28 +255,29 @@ def _load(uri: str):
         return np.load(io.BytesIO(stream.read()))
 
 
-def write_packed(tokens: DataFrame, layout: Layout, folder: str) -> DataFrame:
+def write_packed(
+    documents: DataFrame, layout: Layout, folder: str, vocabulary: ByteBpe | None = None
+) -> DataFrame:
     """Pack as `pack` does, write NumPy files into a new shared folder and return its manifest.
 
     `<shard>.ids.npy` is the id matrix, ready to be memory-mapped, and `<shard>.layout.npz` has
     the other arrays of `Shard`. Files appear whole or not at all. Spark commits the table
     `manifest` last, and only the shards in it count, so a lost executor does no harm.
     """
-    spark = tokens.sparkSession
+    spark = documents.sparkSession
     folder = files.qualified(spark, folder)
 
-    def run(documents: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, shard in _named_shards(documents, layout):
-            arrays, matrix, rest = shard._asdict(), io.BytesIO(), io.BytesIO()
-            np.save(matrix, arrays.pop("input_ids"))
-            np.savez_compressed(rest, **arrays)
-            _put(f"{folder}/{name}.ids.npy", matrix)
-            _put(f"{folder}/{name}.layout.npz", rest)
-            filled = shard.segment_ends[shard.row_segments[1:] - 1]
-            entry = name, len(filled), len(shard.segment_ends), int(filled.sum())
-            yield pa.record_batch([[value] for value in entry], names=MANIFEST.split()[::2])
-
-    batches.map_batches(_tokenized(tokens), run, MANIFEST).write.parquet(f"{folder}/manifest")
+    def store(name: str, shard: Shard) -> Iterator[pa.RecordBatch]:
+        arrays, matrix, rest = shard._asdict(), io.BytesIO(), io.BytesIO()
+        np.save(matrix, arrays.pop("input_ids"))
+        np.savez_compressed(rest, **arrays)
+        _put(f"{folder}/{name}.ids.npy", matrix)
+        _put(f"{folder}/{name}.layout.npz", rest)
+        filled = shard.segment_ends[shard.row_segments[1:] - 1]
+        entry = name, len(filled), len(shard.segment_ends), int(filled.sum())
+        yield pa.record_batch([[value] for value in entry], names=MANIFEST.split()[::2])
+
+    _map_shards(documents, layout, vocabulary, store, MANIFEST).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
 

@@ -53,9 +53,8 @@ def held_out(folds: int) -> Column:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as sequences of 2,048 token ids, written as NumPy shards and read back."""
     vocabulary = RankBpe.from_rank_file(tokenizer_file(BYTE_BPE_FILE))
-    folder = scratch_folder(spark, "packed")
-    tokens = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, offsets=False)
-    packing.write_packed(tokens, packing.Layout(end_id=vocabulary.size), folder)
+    documents, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "packed")
+    packing.write_packed(documents, packing.Layout(end_id=vocabulary.size), folder, vocabulary)
     return packing.read_packed(spark, folder)
 
 

@@ -4,12 +4,13 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from staylens.llm import packing
-from tests.llm.corpus import physical_plan, with_clashing_columns
+from staylens.llm import byte_bpe, packing, queries
+from tests.llm.corpus import documents, odd_records, physical_plan, with_clashing_columns
 
 END = 99
 LAYOUT = packing.Layout(end_id=END, length=8, shard_tokens=64)
@@ -88,6 +89,27 @@ def test_files_give_back_every_token_and_split_only_overlong_documents(spark, tm
     assert restored == {doc_id: [*ids, END] for doc_id, ids in texts.items()}
 
 
+def test_packing_texts_equals_packing_their_tokens(spark):
+    vocabulary = queries.byte_vocabulary()
+    layout = packing.Layout(end_id=vocabulary.size, length=512)
+    texts = with_clashing_columns(documents(spark, odd_records()), "token_ids").coalesce(1)
+    in_two_steps = packing.pack(byte_bpe.encode(texts, vocabulary, offsets=False), layout)
+    assert packing.pack(texts, layout, vocabulary).collect() == in_two_steps.collect()
+    assert packing.pack(texts.limit(0), layout, vocabulary).collect() == []
+
+
+def test_the_packed_corpus_decodes_to_every_document(spark, sample_dir):
+    vocabulary, parts = queries.byte_vocabulary(), defaultdict(dict)
+    for row in queries.packed_sequences(spark, sample_dir).drop("position_ids").collect():
+        for doc_id, offset, span in zip(row.doc_ids, row.doc_offsets, pairwise(row.cu_seqlens)):
+            parts[doc_id][offset] = row.input_ids[slice(*span)]
+    ids = [[token for offset in sorted(own) for token in own[offset]] for own in parts.values()]
+    texts = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
+    assert dict(zip(parts, vocabulary.decode(pa.array(ids)).to_pylist())) == {
+        doc_id: (text or "").encode() for doc_id, text in texts
+    }
+
+
 def test_an_empty_table_gives_no_shard(spark, tmp_path):
     assert packing.write_packed(tokens(spark, []), LAYOUT, str(tmp_path)).collect() == []
     assert packing.read_packed(spark, str(tmp_path)).collect() == []
