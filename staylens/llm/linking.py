@@ -17,6 +17,8 @@ from staylens.sources.scratch import materialize
 
 # Work is cut into tiles whose probes, and whose targets, have about this total `size`.
 TILE_SIZE = 200_000
+# A tile costs its probes times its targets, so it holds about this many of each, however small.
+TILE_MEMBERS = 2_000
 
 # Takes rows of `tile`, `is_probe`, `node`, `label` and `bucket` (null for the tiles of a pivot).
 # Returns as `a` and `b` the labels of each probe and target of a tile that are similar.
@@ -71,7 +73,7 @@ def link_buckets(candidates: DataFrame, compare: Comparison) -> DataFrame:
     `centrality`. The most central member of a bucket is its pivot.
     """
     counted = with_group_totals(
-        candidates,
+        candidates.withColumn("size", F.greatest("size", F.lit(TILE_SIZE // TILE_MEMBERS))),
         ["bucket"],
         "node",
         bucket_size=(F.sum, "size"),
