@@ -2,6 +2,7 @@
 
 Exact copies are set aside first, so the rest of the work sees each text once. Shingles that many
 texts have weigh little: shared boilerplate does not make two documents copies of each other.
+An edit weighs no more than the bulk of its text, so large families hold together like small ones.
 Banded signatures propose candidates, the exact weighted Jaccard similarity verifies them, and the
 connected components of the verified links are the classes.
 """

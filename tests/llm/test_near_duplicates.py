@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from itertools import combinations
+from statistics import median
 
 import numpy as np
 import pytest
@@ -20,6 +21,7 @@ from tests.llm.corpus import (
     odd_records,
     prose,
     with_clashing_columns,
+    words,
 )
 
 
@@ -30,16 +32,18 @@ def brute_force_classes(texts: dict[int, str]) -> dict[int, int]:
 
     counts = {text: shingles(text) for text in texts.values()}
     holders = Counter(shingle for own in counts.values() for shingle in own)
-    idf = {s: 1 + math.log((1 + len(counts)) / (1 + n)) for s, n in holders.items()}
 
-    def weight(vector: Counter) -> float:
-        return sum(count * idf[shingle] for shingle, count in vector.items())
+    def weighted(own: Counter) -> Counter:
+        least = min(median(holders[s] for s in own), len(counts) / 4)
+        idf = {s: 1 + math.log((1 + len(counts)) / (1 + max(holders[s], least))) for s in own}
+        return Counter({shingle: count * idf[shingle] for shingle, count in own.items()})
 
     def similar(a: Counter, b: Counter) -> bool:
-        return not a.keys().isdisjoint(b) and weight(a & b) >= 0.8 * weight(a | b)
+        return not a.keys().isdisjoint(b) and (a & b).total() >= 0.8 * (a | b).total()
 
+    vectors = {text: weighted(own) for text, own in counts.items()}
     pairs = combinations(texts, 2)
-    links = [(a, b) for a, b in pairs if similar(counts[texts[a]], counts[texts[b]])]
+    links = [(a, b) for a, b in pairs if similar(vectors[texts[a]], vectors[texts[b]])]
     return components(texts, links)
 
 
@@ -77,6 +81,22 @@ def test_shared_boilerplate_weighs_too_little_to_make_copies(spark):
     assert [tuple(row) for row in found.collect()] == [(99, 1, True)]
 
 
+def test_the_same_edits_make_copies_in_a_large_family_as_in_a_pair(spark):
+    def edited(family: int, number: int, edits: int) -> str:
+        version = words(family, 204)
+        for edit in range(edits):
+            version[5 + 30 * edit + number % 25] = f"edit{number}"
+        return " ".join(version)
+
+    # Four edits leave a Jaccard similarity of 180 / 220 with the original, and five 175 / 225.
+    copies = {n: 0 for n in range(1, 150)} | {201: 200}
+    records = [(n, edited(family, n, 4)) for n, family in copies.items()]
+    records += [(0, prose(0, 204)), (200, prose(200, 204)), (300, edited(0, 300, 5))]
+    records += [(n, prose(n, 10)) for n in range(1000, 2000)]
+    found = duplicate_classes(documents(spark, records)).where("is_duplicate")
+    assert {row.doc_id: row.class_id for row in found.collect()} == copies
+
+
 def test_odd_rows(spark):
     records = [*odd_records(), (20, prose(8, 29_000)), (21, "Two words"), (22, "two, WORDS!")]
     clashing = ("digest", "class_id", "node", "row", "block")
