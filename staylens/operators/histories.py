@@ -1,9 +1,11 @@
 """Putting each user's rows in order when one account may hold a large part of them.
 
 Ordinary users are shuffled once and ordered whole. Accounts that flood the log are found first,
-lose their copies before any shuffle, and are ordered an hour at a time.
+lose their copies before any shuffle, and are ordered an hour at a time. Both parts are dealt
+over as many tasks as their measured rows call for, so a larger log makes more tasks, not larger.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -11,31 +13,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import hour_of
+from staylens.functions.rates import or_zero
 from staylens.sources.lookup import Lookup
 
 # An account with more rows than this floods the log.
 FLOOD_ROWS = 20_000
+# One task orders about this many rows.
+TASK_ROWS = 500_000
 
 
 class Histories(NamedTuple):
-    """Distinct rows: those of ordinary users, partitioned by user, and those of all others."""
+    """Distinct rows: ordinary users', partitioned by user, and all others', by user and `hour`."""
 
     ordinary: DataFrame
     flooding: DataFrame
 
 
 def flooding_users(rows: DataFrame) -> Lookup:
-    """The users who have more than `FLOOD_ROWS` of the rows."""
+    """The users who have more than `FLOOD_ROWS` of the rows, each with their `row_count`.
+
+    The rows of all other users are counted under a null user, which no join matches.
+    """
     sizes = rows.groupBy("user_id").count()
-    return Lookup(sizes.where(F.col("count") > FLOOD_ROWS).select("user_id"))
+    flooder = F.when(F.col("count") > FLOOD_ROWS, F.col("user_id")).alias("user_id")
+    return Lookup(sizes.groupBy(flooder).agg(F.sum("count").alias("row_count")))
+
+
+def _dealt(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    # Left to itself, Spark sizes partitions by compressed bytes and never adds any.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(row_count / TASK_ROWS)), *keys)
 
 
 def split_histories(rows: DataFrame) -> Histories:
     """Remove the repeats from `rows`, and part them by how many of them their user has."""
     floods = flooding_users(rows)
+    is_ordinary = F.col("user_id").isNull()
+    ordinary_rows, flooding_rows = floods.rows.agg(
+        *[or_zero(F.sum(F.when(part, F.col("row_count")))) for part in (is_ordinary, ~is_ordinary)]
+    ).first()
+    ordinary = floods.join_to(rows, ["user_id"], "left_anti")
+    flooding = floods.join_to(rows, ["user_id"], "left_semi").distinct()
+    hours = flooding.withColumn("hour", hour_of("event_time"))
     return Histories(
-        floods.join_to(rows, ["user_id"], "left_anti").repartition("user_id").distinct(),
-        floods.join_to(rows, ["user_id"], "left_semi").distinct(),
+        _dealt(ordinary, ordinary_rows, "user_id").distinct(),
+        _dealt(hours, flooding_rows, "user_id", "hour"),
     )
 
 
@@ -71,5 +93,5 @@ def with_next_step(histories: Histories, step: str, name: str) -> Histories:
     following = F.lead(step).over(Window.partitionBy("user_id").orderBy(*order))
     return Histories(
         histories.ordinary.withColumn(name, following),
-        with_neighbour(histories.flooding, hour_of("event_time"), order, step, name),
+        with_neighbour(histories.flooding, F.col("hour"), order, step, name).drop("hour"),
     )
