@@ -38,3 +38,12 @@ def test_journeys_are_ordered_in_tasks_of_bounded_size(events):
             ("board", "board", 6999, 0),
         ]
     assert max(map(fullest_task, spy.call_args.args[0])) < 2 * TASK_ROWS
+
+
+def test_transitions_are_ordered_in_tasks_of_bounded_size(events):
+    with mock.patch.object(journeys, "with_next_step", wraps=journeys.with_next_step) as spy:
+        assert rows(journeys.step_transitions(events), "to_step", "transitions", "users") == [
+            ("end", 1001, 1001),
+            ("feature_used", 6999, 1001),
+        ]
+    assert max(map(fullest_task, spy.call_args.args[0])) < 2 * TASK_ROWS
