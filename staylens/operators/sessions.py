@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.dates import hour_of, slot_of, whole_seconds
+from staylens.functions.dates import slot_of, whole_seconds
 from staylens.functions.event_types import type_position
 from staylens.operators.engagement import engaged
 from staylens.operators.histories import split_histories
@@ -44,13 +44,12 @@ def merge_spans(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     return runs.agg(F.max("ended_at").alias("ended_at"))
 
 
-def _flooding_sessions(moments: DataFrame, gap: timedelta) -> DataFrame:
+def _flooding_sessions(hours: DataFrame, gap: timedelta) -> DataFrame:
     """The events of flooding accounts per visit and feature, each with its session's start.
 
     Visits are found hour by hour. Only their first and last times, at most a few rows an hour,
     meet in an account's own window, which joins those that run from one hour into the next.
     """
-    hours = moments.withColumn("hour", hour_of("event_time"))
     visits = materialize(
         _with_session_start(hours, gap, "user_id", "hour")
         .groupBy("user_id", "hour", F.col("started_at").alias("visit"), "feature")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators import histories, journeys
+from staylens.operators import histories, journeys, sessions
 from tests.support import rows
 
 TASK_ROWS = 250
@@ -47,3 +47,11 @@ def test_transitions_are_ordered_in_tasks_of_bounded_size(events):
             ("feature_used", 6999, 1001),
         ]
     assert max(map(fullest_task, spy.call_args.args[0])) < 2 * TASK_ROWS
+
+
+def test_sessions_are_found_in_tasks_of_bounded_size(events):
+    with mock.patch.object(sessions, "materialize", wraps=sessions.materialize) as spy:
+        found = sessions.user_sessions(events)
+    assert rows(found, "event_count") == [(4,)] * 1000 + [(4000,)]
+    assert fullest_task(found.where("user_id != 0"), F.col("event_count")) < 2 * TASK_ROWS
+    assert fullest_task(spy.call_args.args[0], F.col("events")) < 2 * TASK_ROWS
