@@ -5,7 +5,7 @@ batch is therefore invisible and is simply written again, and a finished one is
 skipped. The entry also carries the job's progress, so data and progress cannot drift apart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,8 +42,13 @@ class BatchTable:
         """The current rows, or those of some finished batches."""
         return self._versions(self._live() if batches is None else batches).drop("batch")
 
-    def write(self, batch: int, rows: DataFrame, **progress) -> None:
-        """Store `rows` as batch number `batch`, unless that batch is stored already."""
+    def write(
+        self, batch: int, rows: DataFrame, before_commit: Callable | None = None, **progress
+    ) -> None:
+        """Store `rows` as batch number `batch`, unless that batch is stored already.
+
+        `before_commit` is called once the rows are written. The batch counts only if it returns.
+        """
         live = self._live()
         if batch < live.stop:
             return
@@ -53,6 +58,8 @@ class BatchTable:
         if self.max_live is not None and len(live) >= self.max_live:
             rows, first_live = self._superseding(rows, live), batch
         rows.write.mode("overwrite").parquet(self._folder(batch))
+        if before_commit:
+            before_commit()
         entry = {"batch": batch, "first_live_batch": first_live, "progress": progress}
         self._journal.write(batch, entry)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,6 +111,14 @@ class MonthlyTable:
         writer.mode("overwrite").partitionBy(self.month_column, *subfolders).parquet(path)
 
 
+class Extent(NamedTuple):
+    """All the months and days that a batch touches, and about how many rows it has."""
+
+    months: Collection[Month]
+    days: Collection[date]
+    row_count: int
+
+
 class DistinctTable(MonthlyTable):
     """A monthly table that takes in each key once, however far apart its copies arrive.
 
@@ -131,15 +140,14 @@ class DistinctTable(MonthlyTable):
         self._keys = keys
         self._day_column = day_column or month_column
 
-    def add(self, batch: int, rows: DataFrame) -> DataFrame:
+    def add(self, batch: int, rows: DataFrame, extent: Extent | None = None) -> DataFrame:
         """Store the keys of `rows` that no earlier batch had, and return them as stored.
 
         The keys must include the month and the non-null day. Any other column keeps its least
-        value in the batch.
+        value in the batch. A caller who knows the `extent` of the rows saves a pass over them.
         """
-        days = rows.groupBy(self.month_column, F.col(self._day_column).alias("_day")).count()
-        months, days, sizes = list(zip(*days.collect())) or ((), (), ())
-        known = self.possible_copies(rows, set(months), days, sum(sizes))
+        months, days, count = extent or self._extent_of(rows)
+        known = self.possible_copies(rows, months, days, count)
         known = known.where(F.col("batch") < batch)
         others = [name for name in self.schema if name not in self._keys]
         both = rows.withColumn("batch", F.lit(batch)).unionByName(known, allowMissingColumns=True)
@@ -149,7 +157,12 @@ class DistinctTable(MonthlyTable):
         layout = dict.fromkeys((self.month_column, "batch", self._day_column))
         new_rows = self._gathered(first_seen.where(is_new)).sortWithinPartitions(*layout)
         self._overwrite(new_rows, self.path, "dynamic", "batch")
-        return self.read(set(months)).where(is_new)
+        return self.read(months).where(is_new)
+
+    def _extent_of(self, rows: DataFrame) -> Extent:
+        days = rows.groupBy(self.month_column, F.col(self._day_column).alias("_day")).count()
+        months, days, sizes = list(zip(*days.collect())) or ((), (), ())
+        return Extent(set(months), days, sum(sizes))
 
     def possible_copies(
         self, rows: DataFrame, months: Collection[Month], days: Collection[date], count: int

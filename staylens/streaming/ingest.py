@@ -1,13 +1,13 @@
 """Land the event stream in a clean table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import month_of
 from staylens.sources import schemas
 from staylens.sources.batch_table import BatchTable
-from staylens.sources.monthly_table import DistinctTable
-from staylens.streaming.job import StreamJob
+from staylens.sources.monthly_table import DistinctTable, Extent
+from staylens.streaming.job import StreamJob, observed_values
 
 _REQUIRED = ("user_id", "event_time", "event_type")
 
@@ -32,10 +32,23 @@ class EventIngest(StreamJob):
         return events.select(*schemas.RECEIVED_EVENTS, F.coalesce(*faults).alias("reason"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        usable = rows.where(F.col("reason").isNull())
+        is_usable = F.col("reason").isNull()
         dates = {"event_date": F.to_date("event_time"), "event_month": month_of("event_time")}
-        self.clean.add(batch, usable.withColumns(dates))
-        self.table.write(batch, rows.where(F.col("reason").isNotNull()))
+        # The pass that fills the quarantine sees every row, so it also notes the usable ones' days.
+        usable = Observation()
+        watched = rows.observe(
+            usable,
+            F.collect_set(F.when(is_usable, dates["event_date"])).alias("days"),
+            F.count_if(is_usable).alias("row_count"),
+        )
+
+        def add_usable() -> None:
+            extent = None
+            if seen := observed_values(usable):
+                extent = Extent(months={day.replace(day=1) for day in seen["days"]}, **seen)
+            self.clean.add(batch, rows.where(is_usable).withColumns(dates), extent)
+
+        self.table.write(batch, watched.where(~is_usable), before_commit=add_usable)
 
     def quarantined(self) -> DataFrame:
         """The unusable rows, each with the reason."""

@@ -6,7 +6,7 @@ from datetime import timedelta
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,6 +56,12 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema).dropDuplicates()
 
 
+def observed_values(observation: Observation) -> dict:
+    """What a finished action observed; nothing if Spark dropped that part of its plan as empty."""
+    # `Observation.get` fails on the row without fields that Spark reports in that case.
+    return observation.get if observation._jo.getRow().size() else {}
+
+
 def _session_for(spark: SparkSession, log_bytes: int) -> SparkSession:
     """A session like `spark` with no more shuffle partitions than the cores or the log call for.
 
@@ -76,7 +82,7 @@ def _session_for(spark: SparkSession, log_bytes: int) -> SparkSession:
 class StreamJob(ABC):
     """A streaming computation whose tables and checkpoint live together in one folder.
 
-    A job writes its `table` last in each micro-batch, and all its other writes can be repeated.
+    A job commits its `table` last in each micro-batch, and all its other writes can be repeated.
     After a stop Spark replays the unfinished micro-batch, so no row is lost or doubled.
     """
 

@@ -51,6 +51,14 @@ def arriving(received, user, time, event_type="feature_used"):
     return (user, time, event_type, None, received)
 
 
+def passes_over(job, inbox: str, *events) -> float:
+    """How many times a job reads the events when they come as one batch."""
+    events_table(job.spark, *events).write.parquet(inbox, "append")
+    (query,) = job.start(read_inbox(job.spark, inbox), availableNow=True)
+    query.awaitTermination()
+    return sum(progress.numInputRows for progress in query.recentProgress) / len(events)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_stops_around_the_last_write_change_nothing(spark, messy_dir, inbox, folder, name):
     def restarted():
@@ -115,6 +123,37 @@ def test_ingest_drops_a_copy_that_comes_years_later_and_says_why_rows_are_unusab
     assert reasons == ["null_event_time", "null_event_type", "null_user_id"]
 
 
+def test_ingest_makes_no_pass_just_to_find_the_days_of_a_batch(spark, inbox, folder):
+    job, events = EventIngest(spark, folder), [(user, "2024-06-01") for user in (1, 2, None)]
+    # The quarantine, the clean table and, once there is a history, the filter for stored copies.
+    assert [passes_over(job, inbox, *events) for _ in range(2)] == [2, 3]
+    assert rows(job.result()) == [(day("2024-06-01"), "feature_used", 2, 2)]
+
+
+def test_ingest_takes_empty_batches_unusable_batches_and_copies_on_odd_days(spark, folder, deliver):
+    job = EventIngest(spark, folder)
+    times = ["1500-03-01", "1969-12-31 23:59:59.999999", "2024-09-08 00:30", "9999-12-31"]
+    copies = [arriving("2024-10-01", 1, time) for time in times] * 2
+    deliver(job)
+    deliver(job, (None, "2024-06-01"), (None, "2024-06-01"), (1, None))
+    for _ in range(2):
+        deliver(job, *copies)
+    assert rows(job.clean.read(), "event_time", "batch") == [(at(time), 2) for time in times]
+    assert rows(job.quarantined(), "reason") == [("null_event_time",), *[("null_user_id",)] * 2]
+
+
+def test_ingest_stopped_between_its_two_tables_loses_and_doubles_nothing(
+    spark, inbox, folder, deliver
+):
+    job = EventIngest(spark, folder)
+    with stopping_at(job.clean, "add"):
+        deliver(job, (1, "2024-06-01"), (None, "2024-06-01"))
+    assert rows(job.quarantined()) == []
+    job.catch_up(inbox)
+    assert rows(job.clean.read(), "user_id") == [(1,)]
+    assert rows(job.quarantined(), "user_id") == [(None,)]
+
+
 def test_an_early_row_does_not_close_a_day_that_an_on_time_row_can_still_reach(
     spark, folder, deliver
 ):
