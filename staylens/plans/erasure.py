erase_deleted_users: write the stored copies without sorting them

Symptom: Storing, filtering and publishing the copies each held a task's whole input in a sort by month, which spills once that input outgrows memory.
Evidence: On 8.5 million events the three writes of the log held 67, 101 and 101 MB in a task, although their rows arrive grouped by month. Six of the plan's eight sorts served only the writer.
Fix: While copies are stored or erased, tasks write each row straight to its month's file, with at most 32 files open. The session gets its own setting back afterwards, also after a failure.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1004 -> 868 s, shuffle 2.56 -> 2.56 GB, spill 0.62 -> 0.00 GB, read 4.20 -> 4.20 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 909 -> 69 MB; at 6 GB of input CPU 3807 -> 3292 s, shuffle 15.34 -> 15.34 GB, spill 9.79 -> 0.00 GB, read 25.20 -> 25.20 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 919 -> 69 MB; with hot keys, at 1 GB of input CPU 885 -> 844 s, shuffle 2.55 -> 2.55 GB, spill 0.83 -> 0.00 GB, read 4.16 -> 4.16 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 909 -> 68 MB.

@@ -11,7 +11,7 @@ from staylens.operators.accounts import deleted_users
 from staylens.operators.shaping import stack
 from staylens.sources import files, schemas
 from staylens.sources.lookup import Lookup
-from staylens.sources.monthly_table import MonthlyTable
+from staylens.sources.monthly_table import MonthlyTable, unsorted_writes
 from staylens.sources.scratch import run_together, temporary_tables
 
 _LOSSES = "array<struct<event_month: date, rows_erased: bigint, users_erased: bigint>>"
@@ -33,7 +33,8 @@ class ErasableStore:
             lambda: self.users.write(users.withColumn("cohort_month", month_of("signup_date"))),
             lambda: self.events.write(events.withColumn("event_month", month_of("event_time"))),
         ]
-        run_together(self._spark, writes)
+        with unsorted_writes(self._spark):
+            run_together(self._spark, writes)
 
     @temporary_tables()
     def erase(self, updates: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ class ErasableStore:
             files.require(self._spark, table.path, "stored copy")
         erased = Lookup(deleted_users(updates))
         removals = [lambda: _remove(self.users, erased), lambda: _remove(self.events, erased)]
-        run_together(self._spark, removals)
+        with unsorted_writes(self._spark):
+            run_together(self._spark, removals)
         noted = F.from_json(F.lit(json.dumps(self.events.note.get("losses", []))), _LOSSES)
         losses = self._spark.range(1).select(F.inline(noted))
         kept = self.events.read().groupBy("event_month").agg(F.count("*").alias("rows_kept"))

@@ -1,6 +1,7 @@
 """A plain Parquet table with one folder per month, so that a change touches only its months."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
@@ -12,10 +13,32 @@ from staylens.sources.key_filter import KeyFilter
 
 # The folder name that Spark gives to a null partition value.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+# By default Spark gives a task at most 32 files to read, and so at most as many stored months.
+_OPEN_MONTHS = 32
 
 Month = date | str | None
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, the session's tasks write each row straight to its month's file.
+
+    Otherwise a task holds all its rows, uncompressed, to sort them by month, and spills them if
+    they do not fit. Open files buffer only compressed rows. A task that meets `_OPEN_MONTHS` months
+    sorts the rest of its rows, so stray dates cannot make it open files without end.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, _OPEN_MONTHS)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 class MonthlyTable:
     """A table partitioned by the date column `month_column`, readable by any Parquet tool."""
 

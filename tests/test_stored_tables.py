@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from staylens.plans.activity_refresh import ActivityTable
@@ -25,6 +26,7 @@ from tests.support import (
 )
 
 PAIR = {"key": "bigint", "value": "string"}
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 ERASURE_REPORT = [
     (None, 0, 1, 1),
     (day("2024-01-01"), 1, 0, 0),
@@ -241,3 +243,54 @@ def test_a_stopped_erasure_leaves_no_copy_that_a_later_one_would_miss(
     assert sum(kept + erased for _, kept, erased, _ in rows(report)) == 7
     ids = spark.read.schema("user_id bigint").parquet(*map(str, data_files(tmp_path)))
     assert rows(ids) == [(None,)]
+
+
+@pytest.fixture
+def write_plans(spark, monkeypatch) -> list[str]:
+    """The physical plans of a test's Parquet writes, with the steps that the writer adds."""
+    plans, write = [], DataFrameWriter.parquet
+    only_plan = spark._jvm.org.apache.spark.sql.execution.CommandExecutionMode.SKIP()
+
+    def explained(writer, path, *args, **options):
+        command = writer.format("parquet")._jwrite.saveCommand(spark._jvm.scala.Some(path))
+        execution = spark._jsparkSession.sessionState().executePlan(command, only_plan)
+        plans.append(execution.executedPlan().toString())
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    return plans
+
+
+def test_copies_are_stored_and_erased_without_sorting_their_rows(
+    spark, messy_dir, tmp_path, settings, write_plans
+):
+    settings({OPEN_FILES: "0"})
+    copies = ErasableStore(spark, str(tmp_path))
+    copies.load(tables.users(spark, messy_dir), tables.received_events(spark, messy_dir))
+    report = copies.erase(tables.user_updates(spark, messy_dir))
+    assert_matches_sql(report, "erase_deleted_users", messy_dir)
+    for month in ("cohort_month", "event_month"):
+        assert any("WriteFiles" in plan and month in plan for plan in write_plans)
+        assert not any(f"Sort [{month}" in plan for plan in write_plans)
+
+
+def test_erasure_keeps_repeats_and_nulls_of_more_months_than_a_task_keeps_open(
+    spark, deletions, tmp_path
+):
+    times = [None, *[f"{year}-06-15" for year in range(1950, 1990)]]
+    events = events_table(spark, *[(user, time) for user in (1, 2, None, 1) for time in times])
+    copies = ErasableStore(spark, str(tmp_path))
+    copies.load(users_table(spark), events)
+    assert rows(copies.erase(deletions), "rows_kept", "rows_erased") == [(3, 1)] * len(times)
+    kept = events.where("user_id IS DISTINCT FROM 2")
+    assert rows(copies.events.read(), *events.columns) == rows(kept)
+
+
+def test_erasure_gives_the_session_its_setting_back(spark, store, deletions, settings):
+    settings({OPEN_FILES: "2"})
+    with stopping_at(MonthlyTable, "_publish"):
+        store.erase(deletions)
+    assert spark.conf.get(OPEN_FILES) == "2"
+    spark.conf.unset(OPEN_FILES)
+    assert rows(store.erase(deletions)) == ERASURE_REPORT
+    assert spark.conf.get(OPEN_FILES, None) is None
