@@ -1,6 +1,6 @@
 """Live sessions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import time_literal
@@ -14,7 +14,7 @@ from staylens.operators.sessions import (
 from staylens.sources import schemas
 from staylens.sources.batch_table import BatchTable, SnapshotTable
 from staylens.sources.scratch import cached
-from staylens.streaming.job import ALLOWANCE, DISORDER, StreamJob, is_on_time
+from staylens.streaming.job import ALLOWANCE, DISORDER, StreamJob, is_on_time, observed_values
 
 
 class Sessions(StreamJob):
@@ -37,9 +37,13 @@ class Sessions(StreamJob):
         return counted.select("user_id", "event_time", "received_at")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        clock = time_literal(rows.agg(F.max("received_at")).first()[0])
-        out_of_reach = F.col("ended_at") + F.lit(SESSION_GAP + ALLOWANCE + DISORDER) < clock
-        with cached(merge_spans(activity_spans(rows).unionByName(self.table.read()))) as sessions:
+        arrivals = Observation()
+        spans = activity_spans(rows.observe(arrivals, F.max("received_at").alias("latest")))
+        with cached(merge_spans(spans.unionByName(self.table.read()))) as sessions:
+            # The first action on the sessions reads the batch, and so finds its latest arrival too.
+            latest = observed_values(arrivals).get("latest") if sessions.take(1) else None
+            clock = time_literal(latest)
+            out_of_reach = F.col("ended_at") + F.lit(SESSION_GAP + ALLOWANCE + DISORDER) < clock
             self._closed.write(batch, sessions.where(out_of_reach))
             self.table.write(batch, sessions.where(clock.isNull() | ~out_of_reach))
 

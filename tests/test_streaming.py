@@ -238,3 +238,31 @@ def test_a_late_row_joins_two_sessions_and_old_sessions_close(spark, folder, del
         (2, at("2024-06-05"), at("2024-06-05"), False),
         (2, at("2024-06-08"), at("2024-06-08"), False),
     ]
+
+
+def test_sessions_read_each_batch_once(spark, inbox, folder):
+    job = Sessions(spark, folder)
+    assert [passes_over(job, inbox, (1, time)) for time in ("2024-06-01", "2024-07-01")] == [1, 1]
+    assert rows(job.sessions(), "started_at", "is_closed") == [
+        (at("2024-06-01"), True),
+        (at("2024-07-01"), False),
+    ]
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_only_the_arrival_of_a_counted_row_closes_sessions(
+    spark, folder, deliver, settings, adaptive
+):
+    settings({"spark.sql.adaptive.enabled": adaptive})
+    job, start, reach = Sessions(spark, folder), "2024-09-04", "2024-09-08 00:30:00"
+    deliver(job)
+    deliver(job, (1, start), (1, start), (2, reach))
+    too_late = [arriving("2025-01-01", 3, time) for time in (start, None)]
+    deliver(job, *too_late, (None, "2025-01-01"), (3, "2025-01-01", None))
+    deliver(job)
+    assert rows(job.sessions(), "user_id", "is_closed") == [(1, False), (2, False)]
+    deliver(job, arriving(f"{reach}.000001", 2, reach))
+    assert rows(job.sessions()) == [
+        (1, at(start), at(start), True),
+        (2, at(reach), at(reach), False),
+    ]
