@@ -191,6 +191,10 @@ class DistinctTable(MonthlyTable):
         self, rows: DataFrame, months: Collection[Month], days: Collection[date], count: int
     ) -> DataFrame:
         """The stored keys, with their batch, that may be among `count` rows of the given days."""
-        stored = self.read(months).where(F.col(self._day_column).isin(*days))
-        batch_keys = KeyFilter(rows, F.xxhash64(*self._keys), count)
+        begun = [month for month in months if files.exists(self.spark, self._folder(month))]
+        stored = self.read(begun).where(F.col(self._day_column).isin(*days))
+        # A row of a new month has no stored copy, so its key need not go into the filter.
+        month = F.col(self.month_column)
+        may_repeat = rows.where(month.isin(*begun) | month.isNull())
+        batch_keys = KeyFilter(may_repeat, F.xxhash64(*self._keys), count)
         return batch_keys.split(stored.select(*self._keys, "batch"))[0]

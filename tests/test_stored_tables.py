@@ -1,6 +1,7 @@
 """Stored tables and the batch jobs that keep them: replays, stops and untouched files."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,7 +11,7 @@ from staylens.plans.activity_refresh import ActivityTable
 from staylens.plans.engagement_store import EngagementStore
 from staylens.plans.erasure import ErasableStore
 from staylens.plans.user_merge import UserTable
-from staylens.sources import files, schemas, tables
+from staylens.sources import files, monthly_table, schemas, tables
 from staylens.sources.batch_table import BatchTable, UpsertTable
 from staylens.sources.deliveries import deliveries, received_between
 from staylens.sources.monthly_table import DistinctTable, MonthlyTable
@@ -106,6 +107,18 @@ def test_what_a_batch_shuffles_does_not_grow_with_the_stored_month(spark, tmp_pa
         assert 500 <= stored.possible_copies(keys(-500, 500), [june], [june], 1000).count() < 550
 
 
+def test_rows_of_new_months_stay_out_of_the_filter_for_stored_copies(spark, tmp_path):
+    schema = {"month": "date", "day": "date", "key": "bigint"}
+    june, july = day("2024-06-01"), day("2024-07-01")
+    stored = DistinctTable(spark, str(tmp_path), schema, "month", [*schema], "day")
+    early = [(None, june, 1), (june, june, None), (june, june, 1)]
+    stored.add(0, table(spark, schema, early))
+    with mock.patch.object(monthly_table, "KeyFilter", wraps=monthly_table.KeyFilter) as spy:
+        added = stored.add(1, table(spark, schema, [*early, (july, july, 1), (july, july, 1)]))
+    assert rows(added) == [(july, july, 1, 1)]
+    assert rows(spy.call_args.args[0]) == early
+
+
 def test_files_follow_the_months_and_not_the_tasks(spark, tmp_path):
     scattered = spark.range(4800, numPartitions=16)
     months = scattered.withColumn("month", F.add_months(F.lit(day("2024-01-01")), F.col("id") % 12))
